@@ -1,0 +1,73 @@
+"""Streams that keep the archive and its history current."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rainledger.operators import countries, yearly
+from rainledger.sources import observations, tables
+from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
+from rainledger.sources.keyed_table import KeyedTable
+from rainledger.streaming.runner import Streams
+
+HISTORY = "country string, yy int, n_stations bigint, avg_prcp double"
+
+
+def stream_csv_ingest(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Watch a landing folder and append each delivered CSV file to the table exactly once.
+
+    ``source`` is the landing folder or an input folder. Reports go to ``observations`` by year and
+    unreadable lines to ``quarantine``. Returns a summary of the table per element and year.
+    """
+    inputs = Inputs.around(spark, source, "observation_lines")
+    checked = observations.check_lines(inputs.stream("observation_lines", files_per_batch))
+    reports = observations.readable(checked)
+    with Streams(spark, output_dir, every) as streams:
+        streams.append("observations", reports, by_year=True)
+        streams.append("quarantine", observations.unreadable(checked))
+    return (
+        streams.appended("observations", reports)
+        .groupBy("element", "yy")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("station").alias("n_stations"),
+            F.count("value").alias("n_values"),
+            F.sum("value").alias("value_sum"),
+        )
+    )
+
+
+def stream_country_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the yearly means and the country history current as reports arrive, however late.
+
+    Spark's state is one sum and count per station-year. Each batch stores the means that changed,
+    then the history of the years they fall in.
+    """
+    inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
+    entries = inputs.countries()
+    means = tables.means_table(spark, streams.outputs.path("yearly_means"))
+    history = KeyedTable(spark, streams.outputs.path("history"), HISTORY, ["country", "yy"])
+
+    def store(changed: DataFrame, _: int) -> None:
+        years = means.upsert(changed.withColumn("refreshed", F.lit(True))).select("yy").distinct()
+        history.upsert(countries.history(means.read().join(years, "yy", "left_semi"), entries))
+
+    with streams:
+        arriving = inputs.stream("observations", files_per_batch)
+        streams.each_batch("history", yearly.yearly_means(arriving), store)
+    return history.read()

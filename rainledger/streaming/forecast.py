@@ -1,0 +1,76 @@
+"""Streams that answer forecast requests and keep the model current."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rainledger.models import forecasts, linear
+from rainledger.models.features import RIDGE
+from rainledger.operators import changes, yearly
+from rainledger.operators.stations import attach_coordinates
+from rainledger.plans.archive import refresh_means, stored_means
+from rainledger.plans.training import WEIGHTS
+from rainledger.sources import tables
+from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
+from rainledger.sources.keyed_table import KeyedTable
+from rainledger.streaming.feed import FEED, merge_changes
+from rainledger.streaming.runner import Streams
+
+
+def stream_request_scoring(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Answer each request for a place and year once, with the saved model that it names."""
+    inputs = Inputs(spark, input_dir, saved_models=model)
+    requests = inputs.stream("forecast_requests", files_per_batch).dropDuplicates(["request_id"])
+    answers = forecasts.answer(requests, inputs.table("saved_models"))
+    with Streams(spark, output_dir, every) as streams:
+        streams.append("answers", answers)
+    return streams.appended("answers", answers)
+
+
+def stream_model_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = RIDGE.penalty,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the penalised model current as the feed amends the archive, saving it after each batch.
+
+    A batch recomputes only the yearly means that it touches. The fit then reads the stored means,
+    all of which train, and never the daily reports.
+    """
+    inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
+    archive, stations = inputs.observations(), inputs.stations()
+    preset = replace(RIDGE, penalty=penalty, train_share=1.0)
+    amendments = tables.report_table(spark, streams.outputs.path("amendments"))
+    means = stored_means(archive, streams.outputs)
+    models = KeyedTable(spark, streams.outputs.path("models"), linear.TRAINED_MODELS, ["model_id"])
+
+    def publish(model_id: int) -> None:
+        models.replace(linear.train(attach_coordinates(means.read(), stations), preset, model_id))
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        touched = merge_changes(amendments, batch).select(*changes.STATION_YEAR).distinct()
+        winners = amendments.read().join(touched, changes.STATION_YEAR, "left_semi")
+        refresh_means(means, archive, winners)
+        publish(number + 1)
+
+    with streams:
+        feed = inputs.stream(FEED, files_per_batch)
+        streams.each_batch("models", yearly.select_element(feed), refresh)
+    if not models.exists():
+        publish(0)
+    return models.read().select(F.col("n_train").alias("n_examples"), *WEIGHTS, "intercept")
