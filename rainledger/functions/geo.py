@@ -43,6 +43,11 @@ def grid_cell(latitude: Column, longitude: Column) -> dict[str, Column]:
     return {"grid_row": row.cast("int"), "grid_col": column.cast("int")}
 
 
+def cell_number(grid_row: Column, grid_col: Column) -> Column:
+    """One number for a cell, counting along the rows from the south-west."""
+    return grid_row * GRID_COLUMNS + grid_col
+
+
 def row_latitude(grid_row: Column) -> Column:
     """The latitude of a grid row's centre."""
     return (grid_row + 0.5) * CELL_DEGREES - 90

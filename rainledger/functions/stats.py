@@ -27,6 +27,12 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def mean_of(values: Column) -> Column:
+    """The mean of an array without nulls; null if it is empty."""
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.try_divide(total, F.array_size(values))
+
+
 def middle_of(ordered: Column) -> Column:
     """The median of a sorted array: its middle value, or the mean of the two middle ones."""
     size = F.size(ordered)

@@ -129,6 +129,8 @@ def descend(
         weights -= change
         if iteration > 1 and np.linalg.norm(change) < tolerance * max(1, np.linalg.norm(weights)):
             break
+    if not np.isfinite(weights).all():
+        log.warning("Gradient descent diverged; look for impossible years or lower the step")
     return LinearModel(scaling, tuple(weights.tolist())), iteration
 
 

@@ -154,7 +154,7 @@ def country_extent(totals: DataFrame, countries: DataFrame) -> DataFrame:
 
 def regions(totals: DataFrame, positions: DataFrame) -> DataFrame:
     """Droughts as connected sets of cell-months in which over half the rated stations are dry."""
-    cell = F.col("grid_row") * geo.GRID_COLUMNS + F.col("grid_col")
+    cell = geo.cell_number(F.col("grid_row"), F.col("grid_col"))
     dry_cells = (
         place_in_cells(monthly.rated_months(totals), positions)
         .groupBy("month", cell.alias("cell"))

@@ -46,5 +46,4 @@ def driest_wettest_stations(spark: SparkSession, input_dir: str, *, places: int
 
 def aridity_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine rain and temperature into a yearly aridity index, and count hot, dry days."""
-    months = daily.weather_months(Inputs(spark, input_dir).observations())
-    return climate.aridity(daily.weather_days(months))
+    return climate.aridity(daily.weather_days(common.weather_months(spark, input_dir)))

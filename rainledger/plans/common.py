@@ -35,6 +35,16 @@ def positions(spark: SparkSession, input_dir: str) -> DataFrame:
     return stations.positions(Inputs(spark, input_dir).stations())
 
 
+def located_years(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The full years of the stations that have a position, with that position."""
+    return stations.attach_coordinates(full_years(spark, input_dir), positions(spark, input_dir))
+
+
+def weather_months(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The screened daily rain, snow and temperatures, a row per station and month."""
+    return daily.weather_months(Inputs(spark, input_dir).observations())
+
+
 def network(spark: SparkSession, input_dir: str) -> Network:
     """The stations with amounts, each linked to its five nearest within 100 km."""
     return Network.of(station_months(spark, input_dir), positions(spark, input_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import drought, monthly
+from rainledger.operators import drought, evaporation, monthly, water_balance
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
 
@@ -46,3 +46,12 @@ def drought_regions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace droughts as connected regions in space and time, with their duration and reach."""
     totals = common.month_totals(spark, input_dir)
     return drought.regions(totals, common.positions(spark, input_dir))
+
+
+def soil_moisture_drought_index(
+    spark: SparkSession, input_dir: str, *, capacity_mm: float = 150.0
+) -> DataFrame:
+    """Compute a self-calibrating drought index from the monthly balance of water in the soil."""
+    weather, positions = common.weather_months(spark, input_dir), common.positions(spark, input_dir)
+    months = evaporation.supply_and_demand(weather, positions)
+    return water_balance.drought_index(months, capacity_mm)

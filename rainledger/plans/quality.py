@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import neighbourhood, quality
+from rainledger.operators import homogenisation, neighbourhood, quality
 from rainledger.plans import common
 
 
@@ -37,3 +37,11 @@ def monthly_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
 def station_break_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Locate the most likely abrupt shift in each station's yearly rain, as from a moved gauge."""
     return quality.break_points(common.full_years(spark, input_dir))
+
+
+def station_homogenisation(
+    spark: SparkSession, input_dir: str, *, k: int = 8, radius_km: float = 150.0
+) -> DataFrame:
+    """Adjust each station's monthly series for the artificial shifts that its neighbours reveal."""
+    totals, positions = common.month_totals(spark, input_dir), common.positions(spark, input_dir)
+    return homogenisation.homogenise(totals, positions, k, radius_km)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.models import kriging
 from rainledger.operators import grid, nearest, neighbourhood
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
@@ -39,3 +40,8 @@ def site_rain_interpolation(
 def neighbour_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how closely each station's monthly rain follows that of its neighbours."""
     return neighbourhood.correlations(common.network(spark, input_dir))
+
+
+def kriged_rain_map(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Interpolate the full years' means to a gap-free yearly grid with an uncertainty per cell."""
+    return kriging.krige(common.located_years(spark, input_dir))

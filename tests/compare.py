@@ -42,7 +42,7 @@ def assert_matches_definition(result: DataFrame, name: str, folder: Path | str)
     """Check column names, types and rows against a SQL definition; return the number of rows."""
     expected = database(folder).sql(definition(name))
     types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns, types)
+    assert result.dtypes == list(zip(expected.columns, types))
     rows = expected.fetchall()
     assert_rows(result, rows)
     return len(rows)
@@ -61,10 +61,13 @@ def _ordered(rows: DataFrame | list) -> list[tuple]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
+    if isinstance(rows, DataFrame):
+        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+    return sorted(map(tuple, rows), key=key)
 
 
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
