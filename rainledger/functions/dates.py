@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_YEAR = 1700
-LAST_YEAR = 2999
+FIRST_DATE = 1700_01_01
+LAST_DATE = 2999_12_31
 SECONDS_PER_DAY = 86_400
 
 
@@ -20,11 +20,8 @@ def year_of(date: Column) -> Column:
 
 
 def month_of(date: Column) -> Column:
-    """The running month of a date; null unless its year and month are real."""
-    year = year_of(date)
-    number = F.floor(date / 100).cast("int") % 100
-    is_real = year.between(FIRST_YEAR, LAST_YEAR) & number.between(1, 12)
-    return F.when(is_real, year * 12 + number - 1)
+    """The running month of a real date."""
+    return year_of(date) * 12 + F.floor(date / 100).cast("int") % 100 - 1
 
 
 def day_of(date: Column) -> Column:
@@ -62,6 +59,11 @@ def month_start(month: Column) -> Column:
     return F.add_months(F.date_from_unix_date(F.lit(0)), month - 1970 * 12)
 
 
+def day_in_month(month: Column, day: Column) -> Column:
+    """The ``date`` of a running month's day, counted from 1."""
+    return F.date_add(month_start(month), day - 1)
+
+
 def days_in_month(month: Column) -> Column:
     """The length of a running month."""
     return F.dayofmonth(F.last_day(month_start(month)))
@@ -69,14 +71,15 @@ def days_in_month(month: Column) -> Column:
 
 def is_real_date(date: Column) -> Column:
     """Whether the date is a Gregorian calendar day from 1700 to 2999."""
-    month, day = month_of(date), day_of(date)
+    day = day_of(date)
+    is_plausible = date.between(FIRST_DATE, LAST_DATE) & (date % 10_000).between(101, 1231)
     # Most rows pass the comparison with 28 and never pay for the calendar lookup.
-    return month.isNotNull() & (day >= 1) & ((day <= 28) | (day <= days_in_month(month)))
+    return is_plausible & (day >= 1) & ((day <= 28) | (day <= days_in_month(month_of(date))))
 
 
 def real_date(date: Column) -> Column:
     """The date as a ``date``; null unless it is real."""
-    return F.when(is_real_date(date), F.date_add(month_start(month_of(date)), day_of(date) - 1))
+    return F.when(is_real_date(date), day_in_month(month_of(date), day_of(date)))
 
 
 def utc_day(instant: Column) -> Column:

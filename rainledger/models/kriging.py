@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rainledger.functions import geo
 from rainledger.models.variogram import Variogram, learn_variogram
 from rainledger.operators.nearest import nearest
+from rainledger.session import spread
 from rainledger.sources.storage import materialise
 
 TILE_SIDE = 4
@@ -78,7 +79,7 @@ def _cell_observations(values: DataFrame) -> DataFrame:
 def _tiles(years: DataFrame) -> DataFrame:
     """Each year once per tile, with the tile's centre. ``site`` is the year and its first cell."""
     to_middle = (TILE_SIDE - 1) / 2
-    return (
+    tiles = (
         years.withColumn("grid_row", F.explode(_steps(geo.GRID_ROWS, TILE_SIDE)))
         .withColumn("grid_col", F.explode(_steps(geo.GRID_COLUMNS, TILE_SIDE)))
         .select(
@@ -87,9 +88,8 @@ def _tiles(years: DataFrame) -> DataFrame:
             geo.row_latitude(F.col("grid_row") + to_middle).alias("latitude"),
             geo.column_longitude(F.col("grid_col") + to_middle).alias("longitude"),
         )
-        # A row per year fans out to all this work, which would otherwise stay in a single task.
-        .repartition(years.sparkSession.sparkContext.defaultParallelism, "site")
     )
+    return spread(tiles, "site")
 
 
 def _steps(end: int, step: int = 1) -> Column:

@@ -35,8 +35,8 @@ def fit(examples: DataFrame) -> DataFrame:
     tables = []
     for stage in STAGES:
         sites = materialise(sites)
-        cells = _in_cells(sites, [stage]).groupBy(*CELL)
-        tables.append(cells.agg(F.sum(weight).alias("n"), F.sum(weight * residual).alias("total")))
+        sums = F.sum(weight).alias("n"), F.sum(weight * residual).alias("total")
+        tables.append(materialise(_in_cells(sites, [stage]).groupBy(*CELL).agg(*sums)))
         explained = _stage_effects(sites, tables[-1], [stage])
         sites = explained.select(*FEATURES, weight, (residual - F.col("effect")).alias("residual"))
     return reduce(DataFrame.unionByName, tables)

@@ -31,7 +31,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if profiles.isEmpty():
         return literal_frame(profiles.sparkSession, REGIMES)
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=50)
+    # Spark's block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=50, solver="row")
     assigned = k_means.fit(vectors).transform(vectors)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[month]) for month in range(12)))

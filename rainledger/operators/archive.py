@@ -5,74 +5,79 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions import dates
+from rainledger.functions import dates, day_sets
+from rainledger.operators import packing
 from rainledger.operators.countries import with_country_code
-from rainledger.operators.yearly import with_year
+from rainledger.operators.yearly import PRECIPITATION
 from rainledger.sources.observations import REASONS
 from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
+from rainledger.sources.storage import materialise
+
+
+def repeated_keys(observations: DataFrame) -> DataFrame:
+    """Each ``station``, ``date`` and ``element`` that has more than one row."""
+    counts = packing.each_day("count(*)").alias("n_rows")
+    months = packing.by_month(observations, "station", "element").agg(counts)
+    days = packing.unpack(months.where(F.array_max("n_rows") > 1), "n_rows")
+    return days.where(F.col("n_rows") > 1).select(*OBSERVATION_KEY)
 
 
 def compact(observations: DataFrame) -> DataFrame:
     """The best report per station, date and element, with how many rows and values it stands for.
 
-    A value beats none, then an unflagged report a flagged one, then the larger value wins. Rows
-    collapse per value before the first shuffle. The second one is by range, so that each task ends
-    up with a stretch of one year in station order: few, well-compressed files when written.
+    A value beats none, then an unflagged report a flagged one, then the larger value wins. Nearly
+    every report is alone under its key and passes straight through. The others collapse per value
+    in each task before they meet their rivals.
     """
-    report = F.struct(
-        F.col("value").isNotNull().alias("has_value"),
-        F.col("qflag").isNull().alias("passed"),
-        *OBSERVATION_REPORT,
-    )
-    per_value = observations.groupBy(*OBSERVATION_KEY, "value").agg(
-        F.count("*").alias("n_rows"), F.max(report).alias("report")
+    repeated = materialise(repeated_keys(observations))
+    has_value = F.col("value").isNotNull()
+    alone = observations.join(repeated, OBSERVATION_KEY, "left_anti").withColumns(
+        {"n_rows": F.lit(1).cast("bigint"), "n_values": has_value.cast("bigint")}
     )
-    return (
-        with_year(per_value)
-        .repartitionByRange("yy", *OBSERVATION_KEY)
-        .groupBy("yy", *OBSERVATION_KEY)
+    report = F.struct(has_value, F.col("qflag").isNull(), *OBSERVATION_REPORT)
+    best = (
+        observations.join(repeated, OBSERVATION_KEY, "left_semi")
+        .groupBy(*OBSERVATION_KEY, "value")
+        .agg(F.count("*").alias("n_rows"), F.max(report).alias("report"))
+        .groupBy(*OBSERVATION_KEY)
         .agg(
-            F.max("report").alias("report"),
+            *(F.max("report")[name].alias(name) for name in OBSERVATION_REPORT),
             F.sum("n_rows").alias("n_rows"),
-            F.count("report.value").alias("n_values"),
+            F.count("value").alias("n_values"),
         )
-        .select(*OBSERVATION_KEY, "report.*", "n_rows", "n_values", "yy")
-        .drop("has_value", "passed")
     )
+    return alone.unionByName(best)
 
 
 def inventory(observations: DataFrame) -> DataFrame:
     """Per station and element: its rows, their defects, and its period of record.
 
-    A reported day is a real date with a value. The reported days of a month are the bits of one
-    integer, so only a row per month is shuffled.
+    A reported day is a real date with a value. Only a row per month is shuffled and sorted.
     """
-    date = F.col("date")
     is_real, has_value = F.col("is_real"), F.col("value").isNotNull()
-    day_bit = F.call_function("shiftleft", F.lit(1), dates.day_of(date) - 1)
     counts = {
         "n_rows": F.count("*"),
         "n_null": F.count_if(~has_value),
         "n_flagged": F.count("qflag"),
         "n_bad_dates": F.count_if(~is_real),
     }
-    months = (
-        observations.withColumn("is_real", dates.is_real_date(date))
-        .groupBy("station", "element", dates.month_of(date).alias("month"))
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.bit_or(F.when(is_real & has_value, day_bit)).alias("reported"),
-        )
-        .withColumns(_reported_span(F.col("month"), F.col("reported")))
+    checked = observations.withColumn("is_real", dates.is_real_date(F.col("date")))
+    month = dates.month_of(F.col("base"))
+    reported = day_sets.gather(F.when(is_real & has_value, F.col("day")))
+    months = packing.by_month(checked, "station", "element").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.bit_count(reported).alias("n_days"),
+        dates.day_in_month(month, day_sets.first(reported)).alias("first_day"),
+        dates.day_in_month(month, day_sets.last(reported)).alias("last_day"),
+        day_sets.longest_gap(reported).alias("gap_within"),
     )
-    in_time = Window.partitionBy("station", "element").orderBy("month")
+    in_time = Window.partitionBy("station", "element").orderBy("base")
     previous_day = F.max("last_day").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         months.withColumn("gap_before", F.datediff("first_day", previous_day) - 1)
         .groupBy("station", "element")
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.coalesce(F.sum(F.bit_count("reported")), F.lit(0)).alias("n_days"),
+            *(F.sum(name).alias(name) for name in [*counts, "n_days"]),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             F.max(F.greatest("gap_before", "gap_within")).alias("longest_gap"),
@@ -100,6 +105,29 @@ def delivery_audit(checked_lines: DataFrame) -> DataFrame:
     )
 
 
+def means_and_rejects(routed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan of delivered lines: the yearly means, and the unreadable lines with ``copies``.
+
+    The two share an aggregate, in which a report's key is its station-year and any other line's is
+    its own text.
+    """
+    is_readable = F.col("reason").isNull()
+    origin = F.when(~is_readable, F.col("file_name")).alias("file_name")
+    groups = materialise(
+        routed_lines.where(~is_readable | (F.col("element") == PRECIPITATION))
+        .groupBy("station", "yy", origin, "line", "reason")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count("value").alias("n_values"),
+            F.avg("value").alias("avg_prcp"),
+        )
+    )
+    return (
+        groups.where(is_readable).select("station", "yy", "n_values", "avg_prcp"),
+        groups.where(~is_readable).select("file_name", "line", "reason", "copies"),
+    )
+
+
 def join_losses(means: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Per observed or catalogued station: whether the catalogue joins drop or multiply it."""
     observed = means.select("station", F.lit(True).alias("is_year"))
@@ -125,15 +153,3 @@ def join_losses(means: DataFrame, stations: DataFrame, countries: DataFrame) ->
             (F.greatest(*entries) > 1).alias("multiplied"),
         )
     )
-
-
-def _reported_span(month: Column, reported: Column) -> dict[str, Column]:
-    """A month's first and last reported day and its longest gap, from the runs of zero bits."""
-    digits = F.bin(reported)
-    zero_runs = F.transform(F.split(digits, "1"), lambda zeros: F.length(zeros))
-    start = dates.month_start(month)
-    return {
-        "first_day": F.date_add(start, F.element_at(zero_runs, -1)),
-        "last_day": F.date_add(start, F.length(digits) - 1),
-        "gap_within": F.array_max(F.slice(zero_runs, 1, F.bit_count(reported))),
-    }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates
-from rainledger.functions.stats import middle_of
+from rainledger.functions.stats import add_up, middle_of
 from rainledger.operators import daily
 from rainledger.operators.countries import with_country_code
 
@@ -21,25 +21,27 @@ EULER_GAMMA = 0.5772156649
 def annual_indices(months: DataFrame) -> DataFrame:
     """Per station and year: total, wet and heavy days, intensity, and the wettest 1 and 5 days.
 
-    The five days must be consecutive, all present and all within the year.
+    The five days must be consecutive, all present and all within the year. Each month borrows the
+    first days of the next, so only months are sorted, never days.
     """
-    prcp = F.col("prcp")
-    in_year = Window.partitionBy("station", "yy").orderBy("day")
-    is_unbroken = F.datediff("day", F.lag("day", 4).over(in_year)) == 4
-    five_days = sum((F.lag(prcp, back).over(in_year) for back in range(1, 5)), prcp.cast("bigint"))
+    month, prcp = F.col("month"), F.col("prcp")
+    in_year = Window.partitionBy("station", "yy").orderBy(month)
+    next_days = F.when(F.lead(month).over(in_year) == month + 1, F.lead("amounts").over(in_year))
+    stretch = F.concat("amounts", F.coalesce(F.slice(next_days, 1, 4), F.array()))
+    five_days = add_up(F.get("stretch", F.col("offset") + ahead) for ahead in range(5))
     return (
-        daily.daily_series(months)
-        .withColumn("yy", F.year("day"))
-        .withColumn("five_days", F.when(is_unbroken, five_days))
+        months.withColumn("yy", dates.calendar_year(month))
+        .withColumn("stretch", stretch.cast("array<bigint>"))
+        .select("station", "yy", "stretch", F.posexplode("amounts").alias("offset", "prcp"))
         .groupBy("station", "yy")
         .agg(
-            F.count("*").cast("int").alias("n_days"),
+            F.count(prcp).cast("int").alias("n_days"),
             F.sum(prcp).alias("total"),
             F.count_if(daily.is_wet(prcp)).cast("int").alias("wet_days"),
             F.count_if(prcp >= HEAVY_DAY_AMOUNT).cast("int").alias("heavy_days"),
             F.avg(F.when(daily.is_wet(prcp), prcp)).alias("intensity"),
             F.max(prcp).alias("max_1day"),
-            F.max("five_days").alias("max_5day"),
+            F.max(five_days).alias("max_5day"),
         )
     )
 
@@ -48,15 +50,14 @@ def wet_day_percentiles(months: DataFrame) -> DataFrame:
     """Each station's exact wet-day percentiles, and the share of its rain above the 95th.
 
     A percentile is the smallest amount that at least that percentage of wet days do not exceed. It
-    is read from a histogram of the amounts, so no station's days are gathered or sorted.
+    is read from a histogram of the amounts, so no station's days are sorted.
     """
     station = Window.partitionBy("station")
     prcp, n_days = F.col("prcp"), F.col("count")
     so_far, n_wet = F.col("days_so_far"), F.col("n_wet")
     histogram = (
-        daily.daily_amounts(months)
+        daily.daily_series(months)
         .where(daily.is_wet(prcp))
-        .repartition("station")
         .groupBy("station", "prcp")
         .count()
         .withColumn("days_so_far", F.sum(n_days).over(station.orderBy("prcp")))
@@ -72,15 +73,14 @@ def wet_day_percentiles(months: DataFrame) -> DataFrame:
 
 def records(months: DataFrame, min_days: int = 365) -> DataFrame:
     """Each well-observed station's largest amount, and the day it was first reached."""
-    largest = F.array_max("amounts")
-    offset = F.array_position("amounts", largest).cast("int") - 1
-    day = F.date_add(dates.month_start(F.col("month")), offset)
+    month, largest = F.col("month"), F.col("largest")
+    day = dates.day_in_month(month, F.array_position("amounts", largest).cast("int"))
     return (
         months.groupBy("station")
         .agg(
             F.sum("n_days").alias("n_days"),
             F.max(largest).alias("record_prcp"),
-            F.max_by(day, F.struct(largest, -F.col("month"))).alias("record_day"),
+            F.max_by(day, F.struct(largest, -month)).alias("record_day"),
         )
         .where(F.col("n_days") >= min_days)
         .drop("n_days")

@@ -3,11 +3,9 @@
 A station's *amount* for a real date is its largest precipitation value that is neither negative
 nor flagged, in 0.1 mm. A day without one is missing, never zero.
 
-The archive is reduced straight to one row per station and month, with the days in an array. Each
-scanning task does that for its own rows before anything is shuffled, so a station that resends its
-figures all day costs no more than any other, and all later shuffles move a row per month, not per
-day. From there on a station has at most one value per calendar day, which bounds every window that
-is partitioned by station.
+The archive is reduced straight to one row per station and month (see
+:mod:`rainledger.operators.packing`). From there on a station has at most one value per calendar
+day, which bounds every window that is partitioned by station.
 """
 
 from __future__ import annotations
@@ -15,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions import dates
-from rainledger.operators.yearly import PRECIPITATION, select_element
+from rainledger.functions import dates, day_sets
+from rainledger.operators import packing
+from rainledger.operators.yearly import PRECIPITATION
 
 WET_DAY_AMOUNT = 10
 FULL_YEAR_DAYS = 330
@@ -26,24 +25,38 @@ TEMPERATURE_ELEMENTS = ["TMAX", "TMIN"]
 WEATHER_ELEMENTS = DEPTH_ELEMENTS + TEMPERATURE_ELEMENTS
 
 
-def station_months(observations: DataFrame) -> DataFrame:
+def is_usable_rain() -> Column:
+    """Whether a report can give its day an amount."""
+    is_sound = F.col("qflag").isNull() & (F.col("value") >= 0)
+    return (F.col("element") == PRECIPITATION) & is_sound & dates.is_real_date(F.col("date"))
+
+
+def is_wet(amount: Column) -> Column:
+    """Whether a day had at least 1 mm."""
+    return amount >= WET_DAY_AMOUNT
+
+
+def station_months(observations: DataFrame, at_least: int = 0) -> DataFrame:
     """One row per ``station`` and running ``month`` with an amount.
 
-    ``amounts`` has a place for each day of the month, null where the day is missing. ``n_days``
-    counts the amounts and ``total`` adds them.
+    ``amounts`` has a place for each day of the month, null where the day is missing; ``n_days``,
+    ``total`` and ``largest`` sum them up. ``known_days`` and ``wet_days`` are day sets. Spark
+    computes only the columns that are used. A measure that ignores small amounts can name the
+    smallest it needs, ``at_least``, so that the scan drops the others.
     """
-    usable = select_element(observations).where(F.col("qflag").isNull() & (F.col("value") >= 0))
-    present = F.array_compact("days")
+    day, value = F.col("day"), F.col("value")
     return (
-        _largest_per_day(usable, "station")
-        .select(
-            "station",
-            "month",
-            F.col("days").alias("amounts"),
-            F.array_size(present).alias("n_days"),
-            F.aggregate(present, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("total"),
+        packing.by_month(observations.where(is_usable_rain() & (value >= at_least)), "station")
+        .agg(
+            _month().alias("month"),
+            _largest_per_day().alias("amounts"),
+            F.bit_count(day_sets.gather(day)).alias("n_days"),
+            packing.sum_of_days("max(value)").alias("total"),
+            F.max(value).alias("largest"),
+            day_sets.gather(day).alias("known_days"),
+            day_sets.gather(F.when(is_wet(value), day)).alias("wet_days"),
         )
-        .where(F.array_max("amounts").isNotNull())
+        .drop("base")
     )
 
 
@@ -59,12 +72,13 @@ def daily_amounts(months: DataFrame) -> DataFrame:
 
 def daily_series(months: DataFrame) -> DataFrame:
     """:func:`daily_amounts`, gathered by station before unfolding, for windows along the days."""
-    return daily_amounts(months.select("station", "month", "amounts").repartition("station"))
+    gathered = months.select("station", "month", "amounts").repartition("station")
+    return daily_amounts(gathered.sortWithinPartitions("station", "month"))
 
 
 def complete_months(months: DataFrame) -> DataFrame:
     """The station-months without a missing day."""
-    return months.where(F.col("n_days") == F.size("amounts"))
+    return months.where(F.col("n_days") == dates.days_in_month(F.col("month")))
 
 
 def month_totals(months: DataFrame) -> DataFrame:
@@ -79,78 +93,69 @@ def full_years(months: DataFrame, min_days: int = FULL_YEAR_DAYS) -> DataFrame:
         .agg(
             F.sum("n_days").alias("n_days"),
             (F.sum("total") / F.sum("n_days")).alias("avg_prcp"),
-            F.max(F.array_max("amounts")).alias("max_prcp"),
+            F.max("largest").alias("max_prcp"),
         )
         .where(F.col("n_days") >= min_days)
     )
 
 
-def weather_months(observations: DataFrame) -> DataFrame:
-    """Per station and month, an array of days for each of ``prcp``, ``snow``, ``tmax``, ``tmin``.
+def element_months(observations: DataFrame) -> DataFrame:
+    """Per ``station``, ``month`` and each of ``WEATHER_ELEMENTS``, the array ``days``.
 
-    A day takes its largest usable value, but its smallest for ``tmin``.
+    A day takes its largest usable value, but its smallest for the minimum temperature.
     """
     element, value = F.col("element"), F.col("value")
-    usable = observations.where(
-        F.col("qflag").isNull()
-        & (
-            (element.isin(DEPTH_ELEMENTS) & (value >= 0))
-            | (element.isin(TEMPERATURE_ELEMENTS) & (value != MISSING_VALUE))
-        )
+    is_measured = (element.isin(DEPTH_ELEMENTS) & (value >= 0)) | (
+        element.isin(TEMPERATURE_ELEMENTS) & (value != MISSING_VALUE)
     )
+    is_usable = is_measured & F.col("qflag").isNull() & dates.is_real_date(F.col("date"))
     # Inverting the bits reverses the order without overflow, so one aggregate serves both ends.
-    ordered = F.when(element == "TMIN", F.bitwise_not(value)).otherwise(value)
-    per_element = _largest_per_day(usable.withColumn("value", ordered), "station", "element")
+    flip = "if(element = 'TMIN', -1, 0)"
+    ordered = observations.where(is_usable).withColumn("value", F.expr(f"{flip} ^ value"))
+    return (
+        packing.by_month(ordered, "station", "element")
+        .agg(_month().alias("month"), _largest_per_day(f"{flip} ^ max(value)").alias("days"))
+        .drop("base")
+    )
+
+
+def weather_months(per_element: DataFrame) -> DataFrame:
+    """Element months side by side, as the arrays ``prcp``, ``snow``, ``tmax`` and ``tmin``."""
+    keys = [name for name in per_element.columns if name not in ("element", "days")]
     columns = (
-        F.first(F.when(element == name, F.col("days")), ignorenulls=True).alias(name.lower())
+        F.first(F.when(F.col("element") == name, F.col("days")), True).alias(name.lower())
         for name in WEATHER_ELEMENTS
     )
-    wide = per_element.groupBy("station", "month").agg(*columns)
-    return wide.withColumn("tmin", F.transform("tmin", lambda low: F.bitwise_not(low)))
+    return per_element.groupBy(*keys).agg(*columns)
 
 
 def weather_days(months: DataFrame) -> DataFrame:
     """Weather months unfolded to one row per ``station`` and ``day`` with any value."""
-    names = [name.lower() for name in WEATHER_ELEMENTS]
+    values = {name: F.get(name, "offset") for name in map(str.lower, WEATHER_ELEMENTS)}
     return (
-        months.withColumns({name: F.coalesce(name, F.array()) for name in names})
-        .withColumn("first_day", dates.month_start(F.col("month")))
-        .select("station", "first_day", F.posexplode(F.arrays_zip(*names)).alias("offset", "of"))
-        .select("station", F.date_add("first_day", "offset").alias("day"), "of.*")
-        .where(F.coalesce(*names).isNotNull())
+        months.withColumn("first_day", dates.month_start(F.col("month")))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(packing.PLACES - 1))))
+        .withColumns(values | {"day": F.date_add("first_day", "offset")})
+        .where(F.coalesce(*values).isNotNull())
+        .drop("month", "first_day", "offset")
     )
 
 
 def in_everyday_units(days: DataFrame) -> DataFrame:
-    """Weather days in millimetres and degrees Celsius instead of tenths."""
-    return days.select(
-        "station",
-        F.col("day").alias("obs_date"),
-        (F.col("prcp") / 10).alias("prcp_mm"),
-        F.col("snow").alias("snow_mm"),
-        (F.col("tmax") / 10).alias("tmax_c"),
-        (F.col("tmin") / 10).alias("tmin_c"),
-    )
+    """Weather days as ``obs_date`` in millimetres and degrees Celsius instead of tenths."""
+    converted = {
+        "obs_date": F.col("day"),
+        "prcp_mm": F.col("prcp") / 10,
+        "snow_mm": F.col("snow"),
+        "tmax_c": F.col("tmax") / 10,
+        "tmin_c": F.col("tmin") / 10,
+    }
+    return days.withColumns(converted).drop("day", *map(str.lower, WEATHER_ELEMENTS))
 
 
-def is_wet(amount: Column) -> Column:
-    """Whether a day had at least 1 mm."""
-    return amount >= WET_DAY_AMOUNT
-
+def _month() -> Column:
+    return dates.month_of(F.col("base"))
 
-def _largest_per_day(reports: DataFrame, *keys: str) -> DataFrame:
-    """Per key and ``month``, the array ``days`` of each day's largest value.
 
-    Dates are validated after grouping, once per month: an impossible month has a null ``month`` and
-    null ``days``, and the days past a month's end are cut off.
-    """
-    slots = ", ".join(f"max(if(day = {day}, value, null))" for day in range(1, 32))
-    date = F.col("date")
-    return (
-        reports.withColumn("day", dates.day_of(date))
-        .groupBy(*keys, (date - F.col("day")).alias("date"))
-        .agg(F.expr(f"array({slots})").alias("slots"))
-        .withColumn("month", dates.month_of(date))
-        .withColumn("days", F.slice("slots", 1, dates.days_in_month(F.col("month"))))
-        .select(*keys, "month", "days")
-    )
+def _largest_per_day(aggregate: str = "max(value)") -> Column:
+    return F.slice(packing.each_day(aggregate), 1, dates.days_in_month(_month()))

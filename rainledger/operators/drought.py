@@ -10,30 +10,15 @@ from rainledger.operators import daily, monthly
 from rainledger.operators.countries import attach_country, with_country_code
 from rainledger.operators.grid import place_in_cells
 from rainledger.operators.regions import label_regions
-from rainledger.operators.runs import day_runs, group_runs
+from rainledger.operators.runs import day_runs, group_runs, spells
 
 INDEX_LIMIT = 3.09
 
 
 def dry_spells(months: DataFrame, min_days: int = 15) -> DataFrame:
     """Runs of consecutive days below 1 mm, and whether rain or a missing day ended them."""
-    is_dry = ~daily.is_wet(F.col("prcp"))
-    earlier = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    # Counts the wet and missing days so far, which a spell shares with the wet day that ends it.
-    spell = F.unix_date("day") - F.count_if(is_dry).over(earlier)
-    return (
-        daily.daily_series(months)
-        .withColumn("spell", spell)
-        .groupBy("station", "spell")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max(F.when(is_dry, F.col("day"))).alias("last_day"),
-            F.count_if(is_dry).cast("int").alias("n_days"),
-            F.bool_or(~is_dry).alias("ended_by_rain"),
-        )
-        .where(F.col("n_days") >= max(min_days, 1))
-        .drop("spell")
-    )
+    dry_days = F.col("known_days") - F.col("wet_days")
+    return spells(months, dry_days, min_days).withColumnRenamed("is_closed", "ended_by_rain")
 
 
 def dry_streaks(days: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def heavy_rain_check(network: Network, min_amount: int = 500, ratio: int = 5) ->
     Without a neighbour that reported on the day, the verdict is null.
     """
     day = F.col("day")
-    stormy = network.months.where(F.array_max("amounts") >= min_amount)
+    stormy = network.months.where(F.col("largest") >= min_amount)
     heavy = daily.daily_amounts(stormy).where(F.col("prcp") >= min_amount)
     nearby = network.months.select(F.col("station").alias("neighbour"), "month", "amounts")
     same_day = F.get("amounts", F.dayofmonth(day) - 1)

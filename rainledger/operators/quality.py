@@ -5,29 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions import dates
-from rainledger.operators import daily
+from rainledger.functions import dates, day_sets
+from rainledger.operators import daily, packing, yearly
 from rainledger.operators.countries import with_country_code
 from rainledger.operators.runs import day_runs
-from rainledger.operators.yearly import known_means
 from rainledger.sources.storage import materialise
 
 
-def screening_effect(means: DataFrame, full_years: DataFrame) -> DataFrame:
-    """Per code and year, the mean of the unscreened yearly means beside that of the full years."""
+def screening_effect(observations: DataFrame) -> DataFrame:
+    """Per code and year, the mean of the unscreened yearly means beside that of the full years.
 
-    def per_code(rows: DataFrame, kind: str) -> DataFrame:
-        groups = with_country_code(rows).groupBy("code", "yy")
-        return groups.agg(F.count("*").alias(f"n_{kind}"), F.avg("avg_prcp").alias(f"{kind}_prcp"))
-
-    raw, screened = per_code(known_means(means), "raw"), per_code(full_years, "screened")
-    return raw.join(screened, ["code", "yy"], "left").fillna({"n_screened": 0})
+    Both come from one scan, in which every report is summed and the usable ones also set their day.
+    """
+    reports = yearly.with_year(yearly.select_element(observations)).withColumn(
+        "amount", F.when(daily.is_usable_rain(), F.col("value"))
+    )
+    known_days = day_sets.gather(F.when(F.col("amount").isNotNull(), F.col("day")))
+    months = packing.by_month(reports.dropna(subset="value"), "station", "yy").agg(
+        F.count("*").alias("n_values"),
+        F.sum("value").alias("value_sum"),
+        F.bit_count(known_days).alias("n_days"),
+        packing.sum_of_days("max(amount)").alias("total"),
+    )
+    n_days = F.sum("n_days")
+    years = months.groupBy("station", "yy").agg(
+        (F.sum("value_sum") / F.sum("n_values")).alias("raw"),
+        F.when(n_days >= daily.FULL_YEAR_DAYS, F.sum("total") / n_days).alias("screened"),
+    )
+    return (
+        with_country_code(years)
+        .groupBy("code", "yy")
+        .agg(
+            F.count("raw").alias("n_raw"),
+            F.avg("raw").alias("raw_prcp"),
+            F.count("screened").alias("n_screened"),
+            F.avg("screened").alias("screened_prcp"),
+        )
+    )
 
 
 def stuck_runs(months: DataFrame, min_days: int = 5) -> DataFrame:
-    """Runs of consecutive days on which a station reports the same positive amount."""
-    rainy = daily.daily_series(months).where(F.col("prcp") > 0)
-    runs = day_runs(rainy, "station", "prcp").where(F.col("n_days") >= min_days)
+    """Runs of consecutive days on which a station reports the same positive amount.
+
+    Only a day that repeats the one beside it, or lies at the edge of its month, can be part of one.
+    All others are dropped before the days are shuffled and sorted.
+    """
+    if min_days < 2:
+        raise ValueError("A stuck gauge takes at least two days to show")
+    offset, prcp = F.col("offset"), F.col("prcp")
+    is_repeated = prcp.isin(F.get("amounts", offset - 1), F.get("amounts", offset + 1))
+    suspects = (
+        months.select("*", F.posexplode("amounts").alias("offset", "prcp"))
+        .where((prcp > 0) & (is_repeated | offset.isin(0, F.size("amounts") - 1)))
+        .withColumn("day", dates.day_in_month(F.col("month"), offset + 1))
+    )
+    runs = day_runs(suspects, "station", "prcp").where(F.col("n_days") >= min_days)
     return runs.select("station", "first_day", "last_day", "n_days", "prcp")
 
 
@@ -38,8 +70,9 @@ def copied_months(months: DataFrame, min_rainy_days: int = 3) -> DataFrame:
     themselves, so no pairs are formed and no hash can collide.
     """
     rainy_days = F.size(F.array_remove("amounts", 0))
-    candidates = materialise(daily.complete_months(months).where(rainy_days >= min_rainy_days))
-    groups = (
+    rainy = daily.complete_months(months).where(rainy_days >= min_rainy_days)
+    candidates = materialise(rainy.select("station", "month", "total", "amounts"))
+    groups = materialise(
         candidates.groupBy("month", "total", "amounts")
         .agg(F.min("station").alias("first_station"), F.count("*").alias("n_stations"))
         .where(F.col("n_stations") > 1)

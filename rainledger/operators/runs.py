@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from rainledger.functions import dates, day_sets
+
 
 def group_runs(rows: DataFrame, step: Column, *keys: str) -> GroupedData:
     """Group the rows of each key into runs whose whole-number ``step`` rises by one.
@@ -27,3 +29,45 @@ def day_runs(days: DataFrame, *keys: str) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def spells(months: DataFrame, days: Column, min_days: int) -> DataFrame:
+    """Like :func:`day_runs`, for the long runs of a day set ``days`` in station-months.
+
+    ``is_closed`` tells whether the day after a run is among the ``known_days``. Runs are first
+    found inside each month. Only those that are long or touch the month's edge are sorted and
+    joined up, a twentieth as many rows as there are days.
+    """
+    month, day, n_days = F.col("month"), F.col("day"), F.col("n_days")
+    chosen, known = F.col("chosen"), F.col("known_days")
+    station = Window.partitionBy("station")
+    in_time = station.orderBy(month)
+    is_followed = F.lead(month).over(in_time).eqNullSafe(month + 1)
+    is_month_end = day == F.col("length")
+    pieces = (
+        months.withColumns({"chosen": days, "length": dates.days_in_month(month)})
+        .withColumn("goes_on", is_followed & day_sets.has(F.lead(known).over(in_time), 1))
+        .withColumn("day", F.explode(F.sequence(F.lit(1), "length")))
+        .where(day_sets.has(chosen, day) & ~day_sets.has(chosen, day + 1))
+        .withColumn("n_days", day_sets.run_length(chosen, day))
+        .where(is_month_end | (n_days >= F.least(day, F.lit(min_days))))
+        .select(
+            "station",
+            dates.day_in_month(month, day).alias("last_day"),
+            n_days,
+            (day_sets.has(known, day + 1) | (is_month_end & F.col("goes_on"))).alias("is_closed"),
+        )
+    )
+    days_so_far = F.sum(n_days).over(station.orderBy("last_day"))
+    return (
+        pieces.withColumn("run", F.unix_date("last_day") - days_so_far)
+        .groupBy("station", "run")
+        .agg(
+            F.min(F.date_sub("last_day", n_days - 1)).alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum(n_days).cast("int").alias("n_days"),
+            F.max_by("is_closed", "last_day").alias("is_closed"),
+        )
+        .where(n_days >= min_days)
+        .drop("run")
+    )

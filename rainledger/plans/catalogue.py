@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import stations
+from rainledger.session import concurrently
 from rainledger.sources import catalogues, tables
 from rainledger.sources.inputs import Inputs
 from rainledger.sources.outputs import Outputs, export_files
@@ -72,8 +73,11 @@ def station_numeric_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def export_stations(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Write ``stations/table``, ``stations/text`` and ``stations/rejected``; read the text back."""
-    outputs.table(f"{STATIONS}/rejected", catalogues.rejected_station_lines(lines))
-    table = outputs.table(STATION_TABLE, catalogues.station_entries(lines))
+    table, _ = concurrently(
+        outputs.spark,
+        lambda: outputs.table(STATION_TABLE, catalogues.station_entries(lines)),
+        lambda: outputs.table(f"{STATIONS}/rejected", catalogues.rejected_station_lines(lines)),
+    )
     text = outputs.text(f"{STATIONS}/text", catalogues.station_text(table), export_files(table))
     return catalogues.station_entries(text)
 

@@ -26,7 +26,8 @@ def annual_rain_indices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def wet_day_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each station's exact wet-day percentiles, and its share of rain on very wet days."""
-    return climate.wet_day_percentiles(common.station_months(spark, input_dir))
+    months = common.station_months(spark, input_dir, at_least=daily.WET_DAY_AMOUNT)
+    return climate.wet_day_percentiles(months)
 
 
 def rain_return_levels(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ def yearly_means(spark: SparkSession, input_dir: str) -> DataFrame:
     return yearly.yearly_means(Inputs(spark, input_dir).observations())
 
 
-def station_months(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_months(spark: SparkSession, input_dir: str, at_least: int = 0) -> DataFrame:
     """The screened daily amounts, a row per station and month."""
-    return daily.station_months(Inputs(spark, input_dir).observations())
+    return daily.station_months(Inputs(spark, input_dir).observations(), at_least)
 
 
 def month_totals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def located_years(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def weather_months(spark: SparkSession, input_dir: str) -> DataFrame:
     """The screened daily rain, snow and temperatures, a row per station and month."""
-    return daily.weather_months(Inputs(spark, input_dir).observations())
+    per_element = daily.element_months(Inputs(spark, input_dir).observations())
+    return daily.weather_months(per_element.repartition("station"))
 
 
 def network(spark: SparkSession, input_dir: str) -> Network:

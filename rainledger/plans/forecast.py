@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.models import features, forecasts, linear
 from rainledger.models.features import RIDGE
 from rainledger.models.linear import LinearModel
-from rainledger.plans.catalogue import COUNTRIES, STATIONS, export_countries, export_stations
+from rainledger.plans.catalogue import (
+    COUNTRIES,
+    STATION_TABLE,
+    STATIONS,
+    export_countries,
+    export_stations,
+)
 from rainledger.plans.history import observed_history
 from rainledger.plans.training import MODEL, TRAINING, store_model, store_training_table
+from rainledger.session import concurrently
+from rainledger.sources import tables
 from rainledger.sources.inputs import Inputs
 from rainledger.sources.outputs import Outputs
 from rainledger.sources.storage import materialise
@@ -115,7 +123,15 @@ def _prepare(
 ) -> tuple[LinearModel | None, DataFrame, DataFrame]:
     """Store both catalogues, the training table and the model; return the stored copies."""
     preset = replace(RIDGE, penalty=penalty)
-    stations = export_stations(inputs.catalogue_lines("station_lines"), outputs)
-    countries = export_countries(inputs.catalogue_lines("country_lines"), outputs)
-    training = store_training_table(inputs.observations(), stations, preset, outputs)
-    return linear.current_model(store_model(training, preset, outputs)), stations, countries
+
+    def train() -> LinearModel | None:
+        training = store_training_table(inputs.observations(), inputs.stations(), preset, outputs)
+        return linear.current_model(store_model(training, preset, outputs))
+
+    model, _, countries = concurrently(
+        inputs.spark,
+        train,
+        lambda: export_stations(inputs.catalogue_lines("station_lines"), outputs),
+        lambda: export_countries(inputs.catalogue_lines("country_lines"), outputs),
+    )
+    return model, tables.read_stations(inputs.spark, outputs.path(STATION_TABLE)), countries

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.operators import countries, views, yearly
+from rainledger.operators import archive, countries, views, yearly
 from rainledger.plans.catalogue import COUNTRIES, export_countries
-from rainledger.sources import observations
+from rainledger.session import concurrently
 from rainledger.sources.frames import literal_frame
 from rainledger.sources.inputs import Inputs
+from rainledger.sources.observations import QUARANTINE, check_lines, routed
 from rainledger.sources.outputs import Outputs
 from rainledger.sources.progress import Build, fingerprint
 from rainledger.sources.storage import materialise
@@ -20,7 +21,6 @@ from rainledger.sources.storage import materialise
 log = logging.getLogger(__name__)
 
 YEAR_FILES = "prevYears"
-QUARANTINE = "quarantine"
 HISTORY = "country string, yy int, avg_prcp double"
 HISTORY_COLUMNS = ["country", "yy", "avg_prcp"]
 BACKFILL_YEARS = (2000, 2001, 2002, 2003, 2004)
@@ -42,9 +42,12 @@ def country_history(
     """
     inputs = Inputs(spark, input_dir, country_lines=country_list)
     outputs = Outputs(spark, output_dir, overwrite, [COUNTRIES, YEAR_FILES])
-    entries = export_countries(inputs.catalogue_lines("country_lines"), outputs)
-    history = countries.history(yearly.yearly_means(inputs.observations()), entries, names)
-    stored = outputs.csv_by_year(YEAR_FILES, history.select(*HISTORY_COLUMNS))
+    history = observed_history(inputs, names).select(*HISTORY_COLUMNS)
+    stored, _ = concurrently(
+        spark,
+        lambda: outputs.csv_by_year(YEAR_FILES, history),
+        lambda: export_countries(inputs.catalogue_lines("country_lines"), outputs),
+    )
     log.info("The history covers %d distinct years", countries.count_years(stored).first().n_years)
     return stored
 
@@ -54,14 +57,13 @@ def country_history_from_csv(
 ) -> DataFrame:
     """Export the history by full country names straight from raw CSV deliveries.
 
-    Unreadable lines go to ``quarantine``. Returns the year files as read back, with the number of
-    stations behind each value.
+    Unreadable lines go to ``quarantine``, with the number of their copies. Returns the year files
+    as read back, with the number of stations behind each value.
     """
     inputs = Inputs(spark, input_dir)
     outputs = Outputs(spark, output_dir, overwrite, [QUARANTINE, YEAR_FILES])
-    checked = observations.check_lines(inputs.delivery_lines())
-    outputs.table(QUARANTINE, observations.unreadable(checked))
-    means = yearly.yearly_means(observations.readable(checked))
+    means, unreadable = archive.means_and_rejects(routed(check_lines(inputs.delivery_lines())))
+    outputs.table(QUARANTINE, unreadable)
     history = materialise(countries.history(means, inputs.countries()))
     stored = outputs.csv_by_year(YEAR_FILES, history.select(*HISTORY_COLUMNS))
     return history.drop("avg_prcp").join(stored, ["country", "yy"])
@@ -126,6 +128,6 @@ def element_yearly_means_sql(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.sql(views.ELEMENT_YEARLY_MEANS)
 
 
-def observed_history(inputs: Inputs) -> DataFrame:
-    """The history of an input folder by full country names."""
-    return countries.history(yearly.yearly_means(inputs.observations()), inputs.countries())
+def observed_history(inputs: Inputs, names: str = "full") -> DataFrame:
+    """The history of an input folder."""
+    return countries.history(yearly.yearly_means(inputs.observations()), inputs.countries(), names)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import homogenisation, neighbourhood, quality
 from rainledger.plans import common
+from rainledger.sources.inputs import Inputs
 
 
 def quality_screened_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how far flagged values, sentinels, repeats and short years distort the history."""
-    means, full_years = common.yearly_means(spark, input_dir), common.full_years(spark, input_dir)
-    return quality.screening_effect(means, full_years)
+    return quality.screening_effect(Inputs(spark, input_dir).observations())
 
 
 def stuck_gauge_runs(spark: SparkSession, input_dir: str, *, min_days: int = 5) -> DataFrame:
     """Find gauges that report the same positive amount day after day."""
-    return quality.stuck_runs(common.station_months(spark, input_dir), min_days)
+    return quality.stuck_runs(common.station_months(spark, input_dir, at_least=1), min_days)
 
 
 def copied_station_months(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ No result depends on them: every job also runs in a session that the caller buil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +18,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where that costs the following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the years of a table side by side instead of sorting its rows by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches are small; keep one per group in memory instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
@@ -46,3 +51,21 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that small writes do not hold up a large scan.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows by key among all cores, for work that is far larger than the rows themselves.
+
+    Spark sizes tasks by the bytes they read, and would leave such work to a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from rainledger.sources import storage
 from rainledger.sources.frames import literal_frame
-from rainledger.sources.observations import check_lines, readable, unreadable
+from rainledger.sources.observations import QUARANTINE, REPORTS, check_lines, routed
 from rainledger.sources.schemas import OBSERVATIONS
 
 PARTS = {
-    "observations": f"line_id bigint, {OBSERVATIONS}, yy int",
-    "quarantine": "line_id bigint, file_name string, line string, reason string",
+    REPORTS: f"line_id bigint, file_name string, {OBSERVATIONS}, yy int",
+    QUARANTINE: "line_id bigint, file_name string, line string, reason string",
     "files": "file_name string",
 }
 
@@ -22,8 +22,9 @@ PARTS = {
 class DeliveryStore:
     """Reports divided by year, the quarantined lines, and a ledger of the files behind both.
 
-    A load writes all three under ``load=<id>`` and counts once its ledger entry is committed. One
-    that stops midway is never read, and its files are still new to the next load.
+    A load parses its lines once, without a shuffle, into ``part=<part>/load=<id>``. It counts once
+    its ledger entry is committed. One that stops midway is never read, and its files are still new
+    to the next load.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,25 +32,29 @@ class DeliveryStore:
         self.folder = folder
 
     def load(self, lines: DataFrame) -> None:
-        """Store the numbered lines of every ``file_name`` that has not been loaded before."""
+        """Store the lines of every ``file_name`` that has not been loaded before."""
+        load = uuid.uuid4().hex
         new = lines.join(self.read("files"), "file_name", "left_anti")
-        if new.isEmpty():
-            return
-        load = f"load={uuid.uuid4().hex}"
-        checked = check_lines(new)
-        reports = readable(checked).drop("file_name").hint("rebalance", "yy")
-        reports.write.partitionBy("yy").parquet(f"{self.folder}/observations/{load}")
-        unreadable(checked).write.parquet(f"{self.folder}/quarantine/{load}")
-        new.select("file_name").distinct().write.parquet(f"{self.folder}/files/{load}")
-        storage.commit(self.spark, f"{self.folder}/files/{load}")
-
-    def read(self, part: str = "observations") -> DataFrame:
+        rows = routed(check_lines(new)).withColumn("load", F.lit(load))
+        rows.write.mode("append").partitionBy("part", "load", "yy").parquet(self.folder)
+
+        reports, rejects = (self._read(part, [load]) for part in (REPORTS, QUARANTINE))
+        files = reports.select("file_name").union(rejects.select("file_name")).distinct()
+        ledger_entry = f"{self._path('files')}/load={load}"
+        files.write.parquet(ledger_entry)
+        storage.commit(self.spark, ledger_entry)
+
+    def read(self, part: str = REPORTS) -> DataFrame:
         """One of ``PARTS`` over all finished loads."""
+        finished = storage.committed(self.spark, self._path("files"))
+        return self._read(part, [name.removeprefix("load=") for name in finished])
+
+    def _read(self, part: str, loads: list[str]) -> DataFrame:
         empty = literal_frame(self.spark, PARTS[part])
-        finished = storage.committed(self.spark, f"{self.folder}/files")
-        if not finished:
+        if not loads or not storage.exists(self.spark, self._path(part)):
             return empty
-        loads = [name.removeprefix("load=") for name in finished]
-        reader = self.spark.read.schema(f"{PARTS[part]}, load string")
-        stored = reader.parquet(f"{self.folder}/{part}")
+        stored = self.spark.read.schema(f"{PARTS[part]}, load string").parquet(self._path(part))
         return stored.where(F.col("load").isin(loads)).select(*empty.columns)
+
+    def _path(self, part: str) -> str:
+        return f"{self.folder}/part={part}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.sources import catalogues, lines, storage
 from rainledger.sources.observations import read_observations, scan_observations
@@ -56,13 +57,15 @@ class Inputs:
             return read_observations(self.spark, self.path("observations"))
         return self.table("observations")
 
-    def delivery_lines(self, numbered: bool = False) -> DataFrame:
-        """Delivered CSV lines by ``file_name``. Text costs a second scan if ``numbered``."""
+    def delivery_lines(self) -> DataFrame:
+        """Delivered CSV lines as ``line_id``, ``file_name`` and ``line``.
+
+        From text the ids are unique within one read but have gaps, which saves a second scan.
+        """
         if self._is_text("observation_lines"):
-            read = lines.read_numbered_lines if numbered else lines.read_lines
-            return read(self.spark, self.path("observation_lines"))
-        table = self.table("observation_lines")
-        return table if numbered else table.drop("line_id")
+            text = lines.read_lines(self.spark, self.path("observation_lines"))
+            return text.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        return self.table("observation_lines")
 
     def catalogue_lines(self, name: str) -> DataFrame:
         """A catalogue as ``line_id`` and ``line``."""

@@ -18,6 +18,7 @@ class KeyedTable:
     Each write goes to a folder of its own that counts only once it is committed. A stopped write
     is therefore invisible, repeating an upsert changes nothing, and a frame from :meth:`read` keeps
     showing the table as it was. Nothing is ever deleted; :meth:`superseded` lists what may be.
+    A table that is divided ``by_year`` has ``yy`` among its keys.
     """
 
     def __init__(
@@ -44,18 +45,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows: the full copy, with each patched key replaced by its latest patch."""
         copy, patches = self._current()
-        rows = self._load(copy, self.schema).select(*self._empty.columns) if copy else self._empty
-        if not patches:
-            return rows
-        latest = self._latest(patches)
-        untouched = rows.join(latest, self.keys, "left_anti")
-        patched = latest.where(~F.col("removed")).drop("removed")
-        return untouched.unionByName(patched).select(*self._empty.columns)
+        parts = [self._unpatched(copy, patches) if copy else self._empty]
+        if patches:
+            parts.append(self._latest(patches).where(~F.col("removed")))
+        return _union([part.select(*self._empty.columns) for part in parts])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Keys may repeat, and missing columns are null."""
-        complete = self._empty.unionByName(rows, allowMissingColumns=True)
-        self._write("full", complete.select(*self._empty.columns), self.by_year)
+        self._write("full", rows.select(*(n for n in self._empty.columns if n in rows.columns)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make each row the only one of its key, or drop the key if ``removed`` is true.
@@ -64,12 +61,11 @@ class KeyedTable:
         stored, which are cheap to read again.
         """
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        patch = rows.select(*self._empty.columns, removed.alias("removed"))
-        self._write("patch", patch, by_year=False)
+        self._write("patch", rows.select(*self._empty.columns, removed.alias("removed")))
         _, patches = self._current()
         if len(patches) > self.max_patches:
             self.compact()
-        return self._latest(patches[-1:])
+        return self._load(patches[-1])
 
     def compact(self) -> None:
         """Fold the patches into a new full copy, which any Parquet reader can use."""
@@ -86,25 +82,50 @@ class KeyedTable:
         copy = max((name for name in names if "-full-" in name), default=None)
         return copy, [name for name in names if copy is None or name > copy]
 
+    def _unpatched(self, copy: str, patches: list[str]) -> DataFrame:
+        """The copy's rows whose key is in no patch. Years that only one side has skip the join."""
+        rows = self._load(copy)
+        if self.by_year:
+            held = self._years(copy)
+            shared = {patch: held & self._years(patch) for patch in patches}
+            rivals = [self._load(patch, years) for patch, years in shared.items() if years]
+            is_contested = F.col("yy").isin(sorted(set().union(*shared.values())))
+        else:
+            rivals, is_contested = [self._load(patch) for patch in patches], F.lit(True)
+        if not rivals:
+            return rows
+        surviving = rows.where(is_contested).join(_union(rivals), self.keys, "left_anti")
+        return rows.where(~is_contested).unionByName(surviving)
+
     def _latest(self, names: list[str]) -> DataFrame:
-        patches = [self._load(name, f"{self.schema}, removed boolean") for name in names]
+        patches = [self._load(name) for name in names]
         if len(patches) == 1:
             return patches[0]
         values = [name for name in patches[0].columns if name not in self.keys]
-        numbered = (patch.withColumn("patch", F.lit(index)) for index, patch in enumerate(patches))
         return (
-            reduce(DataFrame.unionByName, numbered)
+            _union([patch.withColumn("patch", F.lit(n)) for n, patch in enumerate(patches)])
             .groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values), "patch").alias("latest"))
             .select(*self.keys, "latest.*")
         )
 
-    def _load(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+    def _years(self, name: str) -> set[int]:
+        folders = storage.find(self.spark, f"{self.path}/{name}", "yy=*")
+        return {int(folder.rpartition("=")[2]) for folder in folders}
 
-    def _write(self, kind: str, rows: DataFrame, by_year: bool) -> None:
+    def _load(self, name: str, years: set[int] | None = None) -> DataFrame:
+        folder = f"{self.path}/{name}"
+        paths = [f"{folder}/yy={year}" for year in sorted(years)] if years else [folder]
+        reader = self.spark.read.schema(f"{self.schema}, removed boolean")
+        return reader.option("basePath", folder).parquet(*paths)
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
         names = storage.committed(self.spark, self.path)
         number = int(names[-1].split("-")[0]) + 1 if names else 0
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy="yy" if by_year else None)
+        rows.write.parquet(folder, partitionBy="yy" if self.by_year else None)
         storage.commit(self.spark, folder)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

@@ -10,6 +10,8 @@ from rainledger.functions import dates, text
 from rainledger.sources.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, OBSERVATIONS
 
 REASONS = ("blank", "no_key", "bad_date", "bad_value")
+REPORTS = "observations"
+QUARANTINE = "quarantine"
 
 
 def read_observations(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
@@ -60,12 +62,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns(typed | verdict).drop("fields")
 
 
-def readable(checked: DataFrame) -> DataFrame:
-    """The checked lines that hold a report, as typed fields with the year ``yy``."""
-    reports = checked.where(F.col("reason").isNull()).drop("line", "is_regular", "reason")
-    return reports.withColumn("yy", dates.year_of(F.col("date")))
+def routed(checked: DataFrame) -> DataFrame:
+    """Name each checked line's ``part``, so that one pass serves the table and the quarantine.
 
-
-def unreadable(checked: DataFrame) -> DataFrame:
-    """The other checked lines, with their origin, whole text and ``reason``."""
-    return checked.where(F.col("reason").isNotNull()).drop("is_regular", *OBSERVATION_FIELDS)
+    A line in ``REPORTS`` has the typed fields and the year ``yy``; one in ``QUARANTINE`` has its
+    whole text and the ``reason`` instead.
+    """
+    is_readable = F.col("reason").isNull()
+    report = {name: F.col(name) for name in OBSERVATION_FIELDS}
+    report["yy"] = dates.year_of(F.col("date"))
+    columns = {name: F.when(is_readable, value) for name, value in report.items()}
+    columns["line"] = F.when(~is_readable, F.col("line"))
+    columns["part"] = F.when(is_readable, REPORTS).otherwise(QUARANTINE)
+    return checked.withColumns(columns).drop("is_regular")

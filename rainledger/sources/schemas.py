@@ -15,6 +15,7 @@ OBSERVATION_KEY = ["station", "date", "element"]
 OBSERVATION_REPORT = [name for name in OBSERVATION_FIELDS if name not in OBSERVATION_KEY]
 
 OBSERVATIONS = ", ".join(f"{name} {kind}" for name, kind in OBSERVATION_FIELDS.items())
+WINNERS = f"{OBSERVATIONS}, update_id bigint, issued_at timestamp, deleted boolean, yy int"
 TEXT_LINES = "line_id bigint, line string"
 STATIONS = "line_id bigint, station string, latitude double, longitude double"
 TRAINING = "avg_prcp double, station string, yy int, latitude double, longitude double"

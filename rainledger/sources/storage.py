@@ -30,9 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so that its readers do not repeat the work."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Write a frame to the shared folder and read it back, so that it is computed only once.
+
+    The copy survives the loss of executors, and Spark knows its true size: in a join it is
+    broadcast if it is under the session's threshold, and shuffled, with hot keys split, if not.
+    """
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

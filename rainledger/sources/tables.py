@@ -23,13 +23,20 @@ def read_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MODELS).parquet(path)
 
 
-def report_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Daily reports under a change feed.
+def archive_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Daily reports by year. A key that the feed has changed holds its winning change."""
+    return KeyedTable(spark, path, schemas.WINNERS, ["yy", *schemas.OBSERVATION_KEY], by_year=True)
 
-    A changed key remembers its winning change, and a withdrawn one stays marked ``deleted``.
-    """
-    schema = f"{schemas.OBSERVATIONS}, update_id bigint, issued_at timestamp, deleted boolean, yy int"
-    return KeyedTable(spark, path, schema, ["yy", *schemas.OBSERVATION_KEY], by_year=True)
+
+def winners_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The winning change of each key; a withdrawn key stays, marked ``deleted``."""
+    return KeyedTable(spark, path, schemas.WINNERS, schemas.OBSERVATION_KEY)
+
+
+def day_sums_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The archive's precipitation as a count and a sum per day, packed by month."""
+    schema = "station string, yy int, base bigint, n_values array<bigint>, total array<bigint>"
+    return KeyedTable(spark, path, schema, ["station", "yy", "base"], by_year=True)
 
 
 def means_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -24,17 +24,18 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Watch a landing folder and append each delivered CSV file to the table exactly once.
 
-    ``source`` is the landing folder or an input folder. Reports go to ``observations`` by year and
-    unreadable lines to ``quarantine``. Returns a summary of the table per element and year.
+    ``source`` is the landing folder or an input folder. One commit per batch adds its reports, by
+    year, to ``lines/part=observations`` and its unreadable lines to ``lines/part=quarantine``.
+    Returns a summary of the reports per element and year.
     """
     inputs = Inputs.around(spark, source, "observation_lines")
     checked = observations.check_lines(inputs.stream("observation_lines", files_per_batch))
-    reports = observations.readable(checked)
+    lines = observations.routed(checked)
     with Streams(spark, output_dir, every) as streams:
-        streams.append("observations", reports, by_year=True)
-        streams.append("quarantine", observations.unreadable(checked))
+        streams.append("lines", lines, divided_by=["part", "yy"])
     return (
-        streams.appended("observations", reports)
+        streams.appended("lines", lines)
+        .where(F.col("part") == observations.REPORTS)
         .groupBy("element", "yy")
         .agg(
             F.count("*").alias("n_rows"),

@@ -29,11 +29,14 @@ def stream_observation_state(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Maintain the current value of every key in the feed, whatever order its changes come in."""
+    """Maintain the current value of every key in the feed, whatever order its changes come in.
+
+    Spark's state holds each key's winner, so a batch reads and writes only its own keys.
+    """
     with Streams(spark, output_dir, every) as streams:
-        state = tables.report_table(spark, streams.outputs.path("state"))
+        state = tables.winners_table(spark, streams.outputs.path("state"))
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
-        streams.each_batch("state", feed, lambda batch, _: merge_changes(state, batch))
+        streams.each_batch("state", changes.winners(feed), lambda won, _: state.upsert(won))
     return state.read().select(*OBSERVATION_KEY, "update_id", "deleted", "value", "qflag")
 
 
@@ -91,21 +94,16 @@ def stream_dry_streaks(
     each batch works out afresh the streaks of the stations that it touches.
     """
     streams = Streams(spark, output_dir, every)
-    days = tables.report_table(spark, streams.outputs.path("streak_reports"))
+    days = tables.winners_table(spark, streams.outputs.path("streak_reports"))
     streaks = KeyedTable(spark, streams.outputs.path("streaks"), STREAKS, ["station"])
 
-    def revise(batch: DataFrame, _: int) -> None:
-        touched = merge_changes(days, batch).select("station").distinct()
+    def revise(won: DataFrame, _: int) -> None:
+        touched = days.upsert(won).select("station").distinct()
         known = changes.known_days(days.read()).join(touched, "station", "left_semi")
         revised = touched.join(drought.dry_streaks(known), "station", "left")
         streaks.upsert(revised.withColumn("removed", F.col("last_day").isNull()))
 
     with streams:
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
-        streams.each_batch("streaks", yearly.select_element(feed), revise)
+        streams.each_batch("streaks", changes.winners(yearly.select_element(feed)), revise)
     return streaks.read()
-
-
-def merge_changes(reports: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Weigh a batch against a report table's winners; store and return those of its keys."""
-    return reports.upsert(changes.winners(batch, reports.read() if reports.exists() else None))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,10 +35,10 @@ class Streams:
             for query in self._queries:
                 query.stop()
 
-    def append(self, part: str, rows: DataFrame, by_year: bool = False) -> None:
+    def append(self, part: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> None:
         """Append a stream to a Parquet table. Spark's file sink commits each batch exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.outputs.path(part))
-        self._start(part, writer.partitionBy("yy") if by_year else writer)
+        self._start(part, writer.partitionBy(*divided_by))
 
     def appended(self, part: str, rows: DataFrame) -> DataFrame:
         """All that has been committed of a stream given to :meth:`append`."""

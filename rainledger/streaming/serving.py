@@ -11,12 +11,11 @@ from rainledger.models import forecasts, linear
 from rainledger.models.features import RIDGE
 from rainledger.operators import changes, yearly
 from rainledger.operators.stations import attach_coordinates
-from rainledger.plans.archive import refresh_means, stored_means
+from rainledger.plans.means_store import MeansStore
 from rainledger.plans.training import WEIGHTS
-from rainledger.sources import tables
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
 from rainledger.sources.keyed_table import KeyedTable
-from rainledger.streaming.feed import FEED, merge_changes
+from rainledger.streaming.feed import FEED
 from rainledger.streaming.runner import Streams
 
 
@@ -49,28 +48,25 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Keep the penalised model current as the feed amends the archive, saving it after each batch.
 
-    A batch recomputes only the yearly means that it touches. The fit then reads the stored means,
-    all of which train, and never the daily reports.
+    The archive is read once, at the first start. A batch recomputes only the yearly means that it
+    touches; the fit then reads the stored means, all of which train.
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
-    archive, stations = inputs.observations(), inputs.stations()
     preset = replace(RIDGE, penalty=penalty, train_share=1.0)
-    amendments = tables.report_table(spark, streams.outputs.path("amendments"))
-    means = stored_means(archive, streams.outputs)
+    store, stations = MeansStore(streams.outputs, inputs.observations()), inputs.stations()
     models = KeyedTable(spark, streams.outputs.path("models"), linear.TRAINED_MODELS, ["model_id"])
 
     def publish(model_id: int) -> None:
-        models.replace(linear.train(attach_coordinates(means.read(), stations), preset, model_id))
+        training = attach_coordinates(store.means.read(), stations)
+        models.replace(linear.train(training, preset, model_id))
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        touched = merge_changes(amendments, batch).select(*changes.STATION_YEAR).distinct()
-        winners = amendments.read().join(touched, changes.STATION_YEAR, "left_semi")
-        refresh_means(means, archive, winners)
+    def refresh(won: DataFrame, number: int) -> None:
+        store.amend(won)
         publish(number + 1)
 
     with streams:
         feed = inputs.stream(FEED, files_per_batch)
-        streams.each_batch("models", yearly.select_element(feed), refresh)
+        streams.each_batch("models", changes.winners(yearly.select_element(feed)), refresh)
     if not models.exists():
         publish(0)
     return models.read().select(F.col("n_train").alias("n_examples"), *WEIGHTS, "intercept")
