@@ -44,6 +44,20 @@ def gamma_cdf(value: Column, shape: Column, scale: Column) -> Column:
     return _special("Gamma", "regularizedGammaP", shape, value / scale)
 
 
+def logistic_cdf(value: Column, mean: Column, l_scale: Column, l_skew: Column) -> Column:
+    """The distribution function of the generalised logistic distribution with these L-moments."""
+    standard = (value - mean) / l_scale
+    angle = math.pi * l_skew
+    stretch = (1 + l_skew * standard) * angle / F.sin(angle)
+    # A skewed distribution ends on one side; beyond that end the odds are zero or infinite.
+    log_odds = (
+        F.when(F.abs(l_skew) < 1e-9, standard)
+        .when(stretch > 0, F.log(stretch) / l_skew)
+        .otherwise(-l_skew * math.inf)
+    )
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def normal_quantile(probability: Column) -> Column:
     """The standard normal value with that probability below it; infinite at 0 and 1."""
     return math.sqrt(2) * _special("Erf", "erfInv", 2 * clamp(probability, 0.0, 1.0) - 1)

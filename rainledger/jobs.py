@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.country_history_backfill,
         history.history_year_coverage,
         history.country_year_change,
+        history.country_anomaly_history,
         history.precipitation_rollup,
         history.station_yearly_means,
         history.element_yearly_means_sql,
@@ -70,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.quality_screened_history,
         quality.stuck_gauge_runs,
         quality.copied_station_months,
+        quality.wet_only_station_years,
         quality.neighbour_rain_check,
         quality.monthly_gap_fill,
         quality.station_break_points,
@@ -79,6 +81,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         climate.annual_rain_indices,
         climate.wet_day_percentiles,
         climate.rain_return_levels,
+        climate.rainy_season_dates,
+        climate.rain_persistence,
         climate.station_trends,
         climate.driest_wettest_stations,
         climate.aridity_index,
@@ -86,6 +90,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         drought.dry_spells,
         drought.driest_90_days,
         drought.standardized_precipitation_index,
+        drought.precipitation_evaporation_index,
         drought.drought_events,
         drought.country_drought_extent,
         drought.drought_regions,

@@ -81,6 +81,19 @@ def history(means: DataFrame, countries: DataFrame, names: str = "full") -> Data
     return rows.select("country", "yy", "n_stations", "avg_prcp")
 
 
+def anomaly_history(full_years: DataFrame, countries: DataFrame, min_years: int = 5) -> DataFrame:
+    """Per country and year, the mean of its stations' rain as a percentage of their own average.
+
+    Unlike :func:`history`, it does not jump when a wet or a dry station joins or leaves the
+    network. A station needs ``min_years`` full years to have an average.
+    """
+    station = Window.partitionBy("station")
+    usual = F.when(F.count("*").over(station) >= min_years, F.avg("avg_prcp").over(station))
+    relative = full_years.withColumn("percent", F.try_divide(100 * F.col("avg_prcp"), usual))
+    rows = country_means(relative.dropna(subset="percent"), countries, "percent", by=["yy"])
+    return rows.select("country", "yy", "n_stations", F.col("avg_prcp").alias("percent_of_usual"))
+
+
 def count_years(country_years: DataFrame) -> DataFrame:
     """One row with the exact number ``n_years`` of distinct years."""
     return country_years.agg(F.count_distinct("yy").alias("n_years"))

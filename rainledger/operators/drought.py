@@ -13,6 +13,8 @@ from rainledger.operators.regions import label_regions
 from rainledger.operators.runs import day_runs, group_runs, spells
 
 INDEX_LIMIT = 3.09
+SMALLEST_SPREAD_MM = 1e-6
+LARGEST_SKEW = 1 - 1e-6
 
 
 def dry_spells(months: DataFrame, min_days: int = 15) -> DataFrame:
@@ -75,17 +77,10 @@ def precipitation_index(totals: DataFrame, months: int = 3, min_positive: int =
     """
     name = f"total_{months}m"
     total, shape, scale = F.col(name), F.col("shape"), F.col("scale")
-    recent = Window.partitionBy("station").orderBy("month").rangeBetween(1 - months, 0)
-    sums = totals.select(
-        "station",
-        *dates.year_and_month(F.col("month")),
-        F.when(F.count("*").over(recent) == months, F.sum("total").over(recent)).alias(name),
-    ).where(total.isNotNull())
-
     group = monthly.same_calendar_month()
     positive = F.when(total > 0, total)
     is_varied = F.min(positive).over(group) < F.max(positive).over(group)
-    fittable = sums.select(
+    fittable = _recent_sums(totals, F.col("total"), months, name).select(
         "*",
         F.avg(positive).over(group).alias("mean"),
         F.avg((total == 0).cast("double")).over(group).alias("zero_share"),
@@ -97,11 +92,39 @@ def precipitation_index(totals: DataFrame, months: int = 3, min_positive: int =
     skew = F.avg(excess - F.log1p(excess)).over(group)
     zero_share = F.col("zero_share")
     probability = zero_share + (1 - zero_share) * stats.gamma_cdf(total, shape, scale)
-    index = stats.clamp(stats.normal_quantile(probability), -INDEX_LIMIT, INDEX_LIMIT)
     return (
         fittable.withColumn("shape", (1 + F.sqrt(1 + 4 * skew / 3)) / (4 * skew))
         .withColumn("scale", F.col("mean") / shape)
-        .select("station", "yy", "mm", name, "shape", "scale", index.alias("spi"))
+        .select("station", "yy", "mm", name, "shape", "scale", _index(probability).alias("spi"))
+    )
+
+
+def balance_index(water: DataFrame, months: int = 3, min_years: int = 6) -> DataFrame:
+    """The standardized precipitation-evapotranspiration index (Vicente-Serrano et al. 2010).
+
+    It rates ``rain_mm`` minus ``pet_mm`` over consecutive months, so heat counts towards drought. A
+    generalised logistic distribution is fitted per station and calendar month by L-moments
+    (Hosking and Wallis 1997). Groups with too few sums, or too alike to fit, give no rows.
+    """
+    balance, n, rank = F.col("balance_mm"), F.col("n_years"), F.col("rank")
+    group = monthly.same_calendar_month()
+    ranked = (
+        _recent_sums(water, F.col("rain_mm") - F.col("pet_mm"), months, "balance_mm")
+        .withColumn("n_years", F.count("*").over(group))
+        .withColumn("rank", F.row_number().over(group.orderBy(balance)) - 1)
+        .where(n >= max(min_years, 3))
+    )
+    above, above_two = rank / (n - 1), rank * (rank - 1) / ((n - 1) * (n - 2))
+    mean, spread, tilt = (
+        F.avg(weight * balance).over(group)
+        for weight in (1, 2 * above - 1, 6 * above_two - 6 * above + 1)
+    )
+    skew = F.when(spread > SMALLEST_SPREAD_MM, tilt / spread)
+    probability = stats.logistic_cdf(balance, F.col("mean"), F.col("spread"), F.col("skew"))
+    return (
+        ranked.withColumns({"mean": mean, "spread": spread, "skew": skew})
+        .where(F.abs("skew") < LARGEST_SKEW)
+        .select("station", "yy", "mm", "balance_mm", _index(probability).alias("spei"))
     )
 
 
@@ -158,3 +181,15 @@ def regions(totals: DataFrame, positions: DataFrame) -> DataFrame:
         )
         .drop("region")
     )
+
+
+def _recent_sums(rows: DataFrame, amount: Column, months: int, name: str) -> DataFrame:
+    """Per ``station``, ``yy`` and ``mm``: the sum over that many months, if none is missing."""
+    recent = Window.partitionBy("station").orderBy("month").rangeBetween(1 - months, 0)
+    total = F.when(F.count("*").over(recent) == months, F.sum(amount).over(recent))
+    sums = rows.select("station", *dates.year_and_month(F.col("month")), total.alias(name))
+    return sums.where(F.col(name).isNotNull())
+
+
+def _index(probability: Column) -> Column:
+    return stats.clamp(stats.normal_quantile(probability), -INDEX_LIMIT, INDEX_LIMIT)

@@ -1,4 +1,4 @@
-"""Faults that carry no flag: stuck gauges, copied records and shifts in level."""
+"""Faults that carry no flag: stuck gauges, copied or lopsided records, and shifts in level."""
 
 from __future__ import annotations
 
@@ -82,6 +82,31 @@ def copied_months(months: DataFrame, min_rainy_days: int = 3) -> DataFrame:
     )
 
 
+def wet_only_years(months: DataFrame, min_days: int = 20, max_coverage: float = 0.8) -> DataFrame:
+    """The station-years that leave out their rainless days, and how far that inflates their mean.
+
+    Such a year has no amount of zero, yet covers at most ``max_coverage`` of the ``span_days`` from
+    its first amount to its last. ``filled_prcp`` is its mean with the missing days taken as zero.
+    """
+    month, known = F.col("month"), F.col("known_days")
+    first_day = F.min(dates.day_in_month(month, day_sets.first(known)))
+    last_day = F.max(dates.day_in_month(month, day_sets.last(known)))
+    n_days, span_days = F.sum("n_days"), F.datediff(last_day, first_day) + 1
+    is_patchy = n_days.between(min_days, max_coverage * span_days)
+    return (
+        months.groupBy("station", dates.calendar_year(month).alias("yy"))
+        .agg(
+            n_days.cast("int").alias("n_days"),
+            span_days.alias("span_days"),
+            (F.sum("total") / n_days).alias("reported_prcp"),
+            (F.sum("total") / span_days).alias("filled_prcp"),
+            (is_patchy & (F.min(F.array_min("amounts")) > 0)).alias("is_wet_only"),
+        )
+        .where("is_wet_only")
+        .drop("is_wet_only")
+    )
+
+
 def break_points(full_years: DataFrame, min_years: int = 8) -> DataFrame:
     """Each station's most likely abrupt shift in yearly rain, by Pettitt's test (1979).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import climate, daily, monthly
+from rainledger.operators import climate, daily, monthly, seasons
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
 
@@ -35,6 +35,16 @@ def rain_return_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     return climate.return_levels(common.full_years(spark, input_dir))
 
 
+def rainy_season_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Date the start and end of each station's rainy seasons, to show late or short ones."""
+    return seasons.rainy_seasons(common.station_months(spark, input_dir))
+
+
+def rain_persistence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the chance of rain after a dry and after a wet day, per station and calendar month."""
+    return seasons.persistence(common.station_months(spark, input_dir))
+
+
 def station_trends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure whether each station is getting wetter or drier, also in outlier-proof ways."""
     return climate.trends(common.full_years(spark, input_dir))

@@ -31,6 +31,13 @@ def standardized_precipitation_index(
     return drought.precipitation_index(common.month_totals(spark, input_dir), months)
 
 
+def precipitation_evaporation_index(
+    spark: SparkSession, input_dir: str, *, months: int = 3
+) -> DataFrame:
+    """Compute the drought index that sets rain against evaporation, so that warming shows."""
+    return drought.balance_index(_supply_and_demand(spark, input_dir), months)
+
+
 def drought_events(spark: SparkSession, input_dir: str, *, min_months: int = 3) -> DataFrame:
     """Catalogue each station's droughts, with start, end, length and rain deficit."""
     return drought.events(common.month_totals(spark, input_dir), min_months)
@@ -52,6 +59,9 @@ def soil_moisture_drought_index(
     spark: SparkSession, input_dir: str, *, capacity_mm: float = 150.0
 ) -> DataFrame:
     """Compute a self-calibrating drought index from the monthly balance of water in the soil."""
+    return water_balance.drought_index(_supply_and_demand(spark, input_dir), capacity_mm)
+
+
+def _supply_and_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     weather, positions = common.weather_months(spark, input_dir), common.positions(spark, input_dir)
-    months = evaporation.supply_and_demand(weather, positions)
-    return water_balance.drought_index(months, capacity_mm)
+    return evaporation.supply_and_demand(weather, positions)

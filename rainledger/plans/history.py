@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.operators import archive, countries, views, yearly
+from rainledger.plans import common
 from rainledger.plans.catalogue import COUNTRIES, export_countries
 from rainledger.session import concurrently
 from rainledger.sources.frames import literal_frame
@@ -112,6 +113,12 @@ def country_year_change(spark: SparkSession, input_dir: str) -> DataFrame:
     return countries.year_change(observed_history(Inputs(spark, input_dir)))
 
 
+def country_anomaly_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rate each country's years against its stations' own averages, whichever stations report."""
+    entries = Inputs(spark, input_dir).countries()
+    return countries.anomaly_history(common.full_years(spark, input_dir), entries)
+
+
 def precipitation_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise mean precipitation by country code and year, by code, by year and overall."""
     return countries.rollup(station_yearly_means(spark, input_dir))
@@ -119,7 +126,7 @@ def precipitation_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def station_yearly_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average each station's precipitation reports per year, catalogued or not."""
-    return yearly.yearly_means(Inputs(spark, input_dir).observations())
+    return common.yearly_means(spark, input_dir)
 
 
 def element_yearly_means_sql(spark: SparkSession, input_dir: str) -> DataFrame:

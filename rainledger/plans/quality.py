@@ -24,7 +24,14 @@ def copied_station_months(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.copied_months(common.station_months(spark, input_dir))
 
 
-def neighbour_rain_check(spark: SparkSession, input_dir: str, *, min_amount: int = 500) -> DataFrame:
+def wet_only_station_years(spark: SparkSession, input_dir: str, *, min_days: int = 20) -> DataFrame:
+    """Find years in which a station filed only its rainy days, which inflates its mean."""
+    return quality.wet_only_years(common.station_months(spark, input_dir), min_days)
+
+
+def neighbour_rain_check(
+    spark: SparkSession, input_dir: str, *, min_amount: int = 500
+) -> DataFrame:
     """Check every very heavy daily rain against nearby stations, to catch keying errors."""
     return neighbourhood.heavy_rain_check(common.network(spark, input_dir), min_amount)
 
