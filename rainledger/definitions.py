@@ -1,8 +1,8 @@
 """The jobs' results stated in plain SQL, for DuckDB over views named after the input tables.
 
-The statements lie in the ``sql`` folders beside the code they describe. They are written to be read,
-not to scale, and the tests hold every job to its statement. ``${name}`` in one file stands for the
-statement in another.
+The statements lie in the ``sql`` folders beside the code they describe. They are written to be
+read, not to scale, and the tests hold every job to its statement. ``${name}`` in one file stands
+for the statement in another.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"\A[+-]?[0-9]++\z"
-PLAIN_DECIMAL = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
+INTEGER = r"[+-]?[0-9]++"
+PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?"
 
 # At least the catalogues' usual four decimals, and as many more as the smallest double needs.
 DECIMAL_FORMAT = "0.0000" + "#" * 336
@@ -39,12 +39,12 @@ def spaced_fields(line: Column) -> Column:
 
 def integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
-    return F.when(text.rlike(INTEGER), text.try_cast("int"))
+    return F.when(text.rlike(rf"\A{INTEGER}\z"), text.try_cast("int"))
 
 
 def plain_decimal(text: Column) -> Column:
     """A decimal without exponent as a double; null for anything else, ``NaN`` included."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{PLAIN_DECIMAL}\z"), text.try_cast("double"))
 
 
 def is_missing(field: Column) -> Column:

@@ -33,7 +33,8 @@ def dry_month_probabilities(totals: DataFrame, first_year: int = 2009) -> DataFr
     rated = materialise(with_country_code(monthly.rated_months(totals, baseline=is_past)))
     if rated.isEmpty():
         return literal_frame(totals.sparkSession, WARNINGS)
-    examples = materialise(_with_features(rated)).withColumn("features", array_to_vector("features"))
+    examples = materialise(_with_features(rated))
+    examples = examples.withColumn("features", array_to_vector("features"))
 
     training = examples.where(is_past).withColumn("label", F.col("is_dry").cast("double"))
     model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)

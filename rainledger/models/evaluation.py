@@ -1,4 +1,4 @@
-"""How good the linear model is: where it extrapolates, errs and drifts, and what penalty it needs."""
+"""How good the linear model is: where it extrapolates, errs and drifts, and its best penalty."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 
 
 def compare_bounds(examples: DataFrame, stations: DataFrame) -> DataFrame:
-    """The bounds of the examples and of the catalogue, and how many entries lie outside the former."""
+    """The examples' and the catalogue's bounds, and how many entries lie outside the former."""
     n_rows = F.count("*").alias("n_rows")
     training = materialise(
         examples.agg(n_rows, *features.bounds(LABEL, *COORDINATES)).select(

@@ -53,7 +53,8 @@ def by_country(
     names: str = "full",
 ) -> DataFrame:
     """The year's mean, lowest and highest forecast over each country's station entries."""
-    rolled_up = country_means(at_stations(model, stations, year), countries, "prediction", (), names)
+    points = at_stations(model, stations, year)
+    rolled_up = country_means(points, countries, "prediction", names=names)
     return rolled_up.drop("n_stations").withColumnRenamed("n_joined", "n_forecasts")
 
 
@@ -82,7 +83,7 @@ def horizon(
 
 
 def outlook(history: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Each country's forecast as a percentage of the mean of its past years, if that is positive."""
+    """Each country's forecast as a percentage of its past years' mean, if that is positive."""
     past = known_means(history).groupBy("country").agg(F.avg("avg_prcp").alias("history_prcp"))
     ahead = forecast.select("country", F.col("avg_prcp").alias("forecast_prcp"))
     usual = F.col("history_prcp")

@@ -109,6 +109,7 @@ def fit(moments: Moments, scaling: Scaling, penalty: float, intercept: bool = Tr
     return LinearModel(scaling, tuple(solution[: len(FEATURES)]), *solution[len(FEATURES) :])
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def descend(
     moments: Moments,
     scaling: Scaling,
@@ -146,8 +147,9 @@ def train(training: DataFrame, preset: Preset, model_id: int = 0) -> DataFrame:
     if trained is None:
         log.warning("No model: there are no training examples")
         return no_model
+    scaling = pooled(sides.values()).scaling(preset)
     try:
-        model = fit(trained, pooled(sides.values()).scaling(preset), preset.penalty, preset.intercept)
+        model = fit(trained, scaling, preset.penalty, preset.intercept)
     except NoUniqueFit as reason:
         log.warning("No model, as the fit has no unique solution: %s", reason)
         return no_model
@@ -178,8 +180,8 @@ def train_per_group(examples: DataFrame, key: str, preset: Preset) -> DataFrame:
     def solve_group(group: Any) -> dict:
         moments = Moments.from_row(group)
         model = fit(moments, scaling, preset.penalty, preset.intercept)
-        report = {key: getattr(group, key), "n_examples": moments.n, "train_mse": model.mse(moments)}
-        return model.fields() | report
+        report = {"n_examples": moments.n, "train_mse": model.mse(moments)}
+        return {key: getattr(group, key)} | model.fields() | report
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -198,8 +200,9 @@ def predict(rows: DataFrame, model: LinearModel | None) -> DataFrame:
     """Add ``score``, ``raw_score`` and ``prediction``. Without a model there are no rows."""
     names = ("score", "raw_score", "prediction")
     if model is None:
-        return rows.where(F.lit(False)).withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
-    return rows.withColumns(dict(zip(names, (model.score(), model.raw_score(), model.prediction()))))
+        return rows.limit(0).withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
+    values = (model.score(), model.raw_score(), model.prediction())
+    return rows.withColumns(dict(zip(names, values)))
 
 
 def evaluate(examples: DataFrame, model: LinearModel) -> DataFrame:

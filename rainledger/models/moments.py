@@ -42,7 +42,8 @@ def summary() -> list[Column]:
 
 def moments_by(examples: DataFrame, key: Column | str) -> dict[Any, Moments]:
     """The moments for each value of a key with few values, such as the side of a split."""
-    return {row[0]: Moments.from_row(row) for row in examples.groupBy(key).agg(*summary()).collect()}
+    summaries = examples.groupBy(key).agg(*summary())
+    return {row[0]: Moments.from_row(row) for row in summaries.collect()}
 
 
 def moments_of(examples: DataFrame) -> Moments | None:

@@ -14,7 +14,7 @@ REGIMES = "station string, peak_month int, cluster int, distance double"
 
 
 def seasonal_profiles(normals: DataFrame) -> DataFrame:
-    """Per station with twelve normals and any rain: each month's share, and the earliest largest."""
+    """Per station with twelve normals and any rain: each month's share, and the first peak."""
     by_month = F.sort_array(F.collect_list(F.struct("mm", "share_of_year")))
     peak = F.array_position("profile", F.array_max("profile"))
     return (

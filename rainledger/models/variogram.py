@@ -59,7 +59,7 @@ def distance_classes(values: DataFrame) -> np.ndarray:
             F.var_pop("value").alias("variance"),
         )
         .groupBy("size")
-        .agg(F.sum(n * (n - 1) / 2), F.sum(n * n * F.col("scatter")), F.sum(n * n * F.col("variance")))
+        .agg(F.sum(n * (n - 1) / 2), *(F.sum(n * n * F.col(x)) for x in ("scatter", "variance")))
     )
     within = np.array(sorted(totals.collect())).reshape(-1, 4)[:, 1:]
     classes = np.diff(within, axis=0, prepend=0).clip(min=0)

@@ -27,8 +27,8 @@ def supply_and_demand(
 ) -> DataFrame:
     """Per ``station``, ``month`` and ``mm``: ``rain_mm`` and potential evaporation ``pet_mm``.
 
-    A month may lack three days of rain, which are taken to be like the others, and needs twenty days
-    with a high and a low. A station needs ``min_years`` such months for each month of the year.
+    A month may lack three days of rain, which are taken to be like the others, and needs twenty
+    days with a high and a low. A station needs ``min_years`` of those for each calendar month.
     """
     rain = F.array_compact("prcp")
     midpoints = F.zip_with("tmax", "tmin", lambda high, low: high / 20 + low / 20)
@@ -50,6 +50,7 @@ def supply_and_demand(
     station, season = Window.partitionBy("station"), monthly.same_calendar_month()
     month_heat = F.pow(F.greatest(F.avg("temp_c").over(season), F.lit(0.0)) / 5, 1.514)
     has_all_seasons = F.size(F.collect_set("mm").over(station)) == 12
+    demand = thornthwaite(F.col("temp_c"), F.col("heat_index"), F.col("latitude"), F.col("month"))
     return (
         attach_coordinates(months, positions)
         .repartition("station")
@@ -58,7 +59,7 @@ def supply_and_demand(
         .withColumn("heat_index", F.sum(F.col("month_heat") / F.col("n_years")).over(station))
         .withColumn("has_all_seasons", has_all_seasons)
         .where("has_all_seasons")
-        .withColumn("pet_mm", thornthwaite(*map(F.col, ("temp_c", "heat_index", "latitude", "month"))))
+        .withColumn("pet_mm", demand)
         .select("station", "month", "mm", "rain_mm", "pet_mm")
     )
 

@@ -1,10 +1,10 @@
 """Removing artificial shifts from monthly series by pairwise comparison with neighbours.
 
 This follows the idea of Menne and Williams (2009). Weather cancels in the ratio of two nearby
-gauges, so a step in that ratio means that one of them changed. A step is blamed on a station only if
-most of its neighbours see it, in the same month and direction. Each pass splits every segment of a
-series at its strongest such step and rescales all segments to the latest; the next pass looks inside
-the new segments, against the neighbours as adjusted.
+gauges, so a step in that ratio means that one of them changed. A step is blamed on a station only
+if most of its neighbours see it, in the same month and direction. Each pass splits every segment of
+a series at its strongest such step and rescales all segments to the latest; the next pass looks
+inside the new segments, against the neighbours as adjusted.
 """
 
 from __future__ import annotations

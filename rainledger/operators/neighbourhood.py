@@ -1,8 +1,10 @@
-"""Checks and estimates that lean on the stations nearby."""
+"""Checks and estimates that lean on the stations nearby.
 
-from __future__ import annotations
+A station's *neighbours* are the five nearest others within 100 km that have any amounts. Stations
+without a position are left out.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,54 +12,29 @@ from pyspark.sql import functions as F
 from rainledger.functions import dates, geo
 from rainledger.operators import daily
 from rainledger.operators.nearest import nearest, neighbours
-from rainledger.operators.stations import attach_coordinates
+from rainledger.operators.stations import COORDINATES, attach_coordinates
 from rainledger.operators.yearly import known_means
 from rainledger.sources.storage import materialise
 
+NEIGHBOUR_TOTALS = ("neighbour", "month", "neighbour_total")
 
-@dataclass(frozen=True)
-class Network:
-    """The stations that have both amounts and a position: their months and their neighbours."""
-
-    months: DataFrame
-    links: DataFrame
-
-    @classmethod
-    def of(
-        cls, months: DataFrame, positions: DataFrame, k: int = 5, radius_km: float = 100.0
-    ) -> Network:
-        """Link each such station to its nearest others, scanning the archive once."""
-        placed = materialise(attach_coordinates(months, positions))
-        gauges = placed.select("station", "latitude", "longitude").distinct()
-        return cls(placed.select(*months.columns), neighbours(gauges, k, radius_km))
-
-    def totals(self) -> DataFrame:
-        """The totals of the complete months."""
-        return daily.month_totals(self.months)
-
-    def neighbour_totals(self) -> DataFrame:
-        """:meth:`totals` as ``neighbour``, ``month`` and ``neighbour_total``."""
-        return self.totals().toDF("neighbour", "month", "neighbour_total")
-
-    def paired_totals(self) -> DataFrame:
-        """Every link, once per month in which both of its stations have a total."""
-        own = self.links.join(self.totals(), "station")
-        return own.join(self.neighbour_totals(), ["neighbour", "month"])
 
-
-def heavy_rain_check(network: Network, min_amount: int = 500, ratio: int = 5) -> DataFrame:
-    """Each very heavy day, ``suspect`` if it exceeds ``ratio`` times its neighbours' largest amount.
+def heavy_rain_check(
+    months: DataFrame, positions: DataFrame, min_amount: int = 500, ratio: int = 5
+) -> DataFrame:
+    """Each very heavy day, ``suspect`` if it exceeds ``ratio`` times its neighbours' largest.
 
     Without a neighbour that reported on the day, the verdict is null.
     """
     day = F.col("day")
-    stormy = network.months.where(F.col("largest") >= min_amount)
+    placed, links = _network(months.select("station", "month", "amounts", "largest"), positions)
+    stormy = placed.where(F.col("largest") >= min_amount)
     heavy = daily.daily_amounts(stormy).where(F.col("prcp") >= min_amount)
-    nearby = network.months.select(F.col("station").alias("neighbour"), "month", "amounts")
+    nearby = placed.select(F.col("station").alias("neighbour"), "month", "amounts")
     same_day = F.get("amounts", F.dayofmonth(day) - 1)
     witnesses = (
         heavy.withColumn("month", dates.month_of_day(day))
-        .join(network.links, "station")
+        .join(links, "station")
         .join(nearby, ["neighbour", "month"])
         .groupBy("station", "day")
         .agg(F.count(same_day).alias("n"), F.max(same_day).alias("neighbour_max"))
@@ -72,19 +49,20 @@ def heavy_rain_check(network: Network, min_amount: int = 500, ratio: int = 5) ->
     )
 
 
-def fill_gaps(network: Network) -> DataFrame:
+def fill_gaps(months: DataFrame, positions: DataFrame) -> DataFrame:
     """An estimate for each month missing inside a record, from the neighbours' observed totals."""
     month, following = F.col("month"), F.col("following")
+    in_time = Window.partitionBy("station").orderBy(month)
+    totals, links = _network_of_totals(months, positions)
     gaps = (
-        network.totals()
-        .withColumn("following", F.lead(month).over(Window.partitionBy("station").orderBy(month)))
+        totals.withColumn("following", F.lead(month).over(in_time))
         .where(following > month + 1)
         .select("station", F.explode(F.sequence(month + 1, following - 1)).alias("month"))
     )
     estimate = geo.inverse_distance_mean(F.col("neighbour_total"), F.col("distance_km"))
     estimates = (
-        gaps.join(network.links, "station")
-        .join(network.neighbour_totals(), ["neighbour", "month"])
+        gaps.join(links, "station")
+        .join(totals.toDF(*NEIGHBOUR_TOTALS), ["neighbour", "month"])
         .groupBy("station", "month")
         .agg(F.count("*").alias("n"), estimate.alias("estimate"))
     )
@@ -96,13 +74,15 @@ def fill_gaps(network: Network) -> DataFrame:
     )
 
 
-def correlations(network: Network, min_months: int = 12) -> DataFrame:
+def correlations(months: DataFrame, positions: DataFrame, min_months: int = 12) -> DataFrame:
     """The Pearson correlation of monthly totals along each link; null if a series is constant."""
     own, other = "total", "neighbour_total"
     both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
     pearson = F.try_divide(F.covar_pop(own, other), F.sqrt(F.var_pop(own) * F.var_pop(other)))
+    totals, links = _network_of_totals(months, positions)
     return (
-        network.paired_totals()
+        links.join(totals, "station")
+        .join(totals.toDF(*NEIGHBOUR_TOTALS), ["neighbour", "month"])
         .groupBy("station", "neighbour", "distance_km")
         .agg(
             F.count("*").cast("int").alias("n_months"),
@@ -119,7 +99,7 @@ def interpolate(
     k: int = 5,
     radius_km: float = 200.0,
 ) -> DataFrame:
-    """Per valid request, the distance-weighted mean of the nearest stations observed in its year."""
+    """Per valid request, the distance-weighted mean of the nearest stations in its year."""
     is_valid = F.col("yy").isNotNull() & geo.is_position(F.col("latitude"), F.col("longitude"))
     sites = (
         requests.where(is_valid)
@@ -142,3 +122,15 @@ def interpolate(
         "nearest_station",
         "estimate",
     )
+
+
+def _network(months: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed stations' months and the links to their neighbours, from one scan."""
+    placed = materialise(attach_coordinates(months, positions))
+    gauges = placed.select("station", *COORDINATES).distinct()
+    return placed.drop(*COORDINATES), materialise(neighbours(gauges))
+
+
+def _network_of_totals(months: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    placed, links = _network(months.select("station", "month", "n_days", "total"), positions)
+    return daily.month_totals(placed), links

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.models import features
 from rainledger.operators import daily, stations, yearly
-from rainledger.operators.neighbourhood import Network
 from rainledger.sources.inputs import Inputs
 
 
@@ -46,11 +45,6 @@ def weather_months(spark: SparkSession, input_dir: str) -> DataFrame:
     return daily.weather_months(per_element.repartition("station"))
 
 
-def network(spark: SparkSession, input_dir: str) -> Network:
-    """The stations with amounts, each linked to its five nearest within 100 km."""
-    return Network.of(station_months(spark, input_dir), positions(spark, input_dir))
-
-
 def examples(
     spark: SparkSession, input_dir: str, preset: features.Preset = features.RIDGE
 ) -> DataFrame:

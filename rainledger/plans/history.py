@@ -88,7 +88,7 @@ def country_history_backfill(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, overwrite=True)
     sources = fingerprint(spark, inputs.path("observations"), inputs.path("country_lines"))
     parts = {year: f"{YEAR_FILES}/yy={year}" for year in years}
-    builds = {year: Build(spark, outputs.path(part), sources, names) for year, part in parts.items()}
+    builds = {year: Build(spark, outputs.path(parts[year]), sources, names) for year in parts}
 
     pending = [year for year, build in builds.items() if not build.is_finished()]
     if pending:

@@ -33,12 +33,14 @@ def neighbour_rain_check(
     spark: SparkSession, input_dir: str, *, min_amount: int = 500
 ) -> DataFrame:
     """Check every very heavy daily rain against nearby stations, to catch keying errors."""
-    return neighbourhood.heavy_rain_check(common.network(spark, input_dir), min_amount)
+    months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
+    return neighbourhood.heavy_rain_check(months, positions, min_amount)
 
 
 def monthly_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the missing monthly totals inside each station's record from its neighbours."""
-    return neighbourhood.fill_gaps(common.network(spark, input_dir))
+    months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
+    return neighbourhood.fill_gaps(months, positions)
 
 
 def station_break_points(spark: SparkSession, input_dir: str) -> DataFrame:

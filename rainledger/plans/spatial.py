@@ -39,7 +39,8 @@ def site_rain_interpolation(
 
 def neighbour_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how closely each station's monthly rain follows that of its neighbours."""
-    return neighbourhood.correlations(common.network(spark, input_dir))
+    months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
+    return neighbourhood.correlations(months, positions)
 
 
 def kriged_rain_map(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ WITH normals AS (
     GROUP BY station, mm
     HAVING count(*) >= 5
 )
-SELECT *, if(count(*) OVER own = 12, normal / nullif(sum(normal) OVER own, 0), NULL) AS share_of_year
+SELECT *, if(count(*) OVER own = 12, normal / nullif(sum(normal) OVER own, 0), NULL)
+           AS share_of_year
 FROM normals
 WINDOW own AS (PARTITION BY station)

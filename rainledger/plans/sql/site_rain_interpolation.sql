@@ -13,7 +13,8 @@ WITH sites AS (
     WHERE distance_km <= 200
     QUALIFY place <= 5
 )
-SELECT request_id, count(station)::INTEGER AS n_stations, arg_min(station, place) AS nearest_station,
+SELECT request_id, count(station)::INTEGER AS n_stations,
+       arg_min(station, place) AS nearest_station,
        sum(avg_prcp / pow(greatest(distance_km, 1), 2)) / sum(1 / pow(greatest(distance_km, 1), 2))
            AS estimate
 FROM sites LEFT JOIN nearby USING (request_id)

@@ -1,5 +1,7 @@
 WITH touched AS (
-    SELECT DISTINCT station, floor(date / 10000)::INTEGER AS yy FROM ${winners} WHERE element = 'PRCP'
+    SELECT DISTINCT station, floor(date / 10000)::INTEGER AS yy
+    FROM ${winners}
+    WHERE element = 'PRCP'
 ), means AS (
     SELECT station, floor(date / 10000)::INTEGER AS yy, count(value) AS n_values,
            sum(value)::DOUBLE / count(value) AS avg_prcp

@@ -38,7 +38,7 @@ def point_forecast(
     folder, _, part = target.rpartition("/")
     outputs = Outputs(spark, folder or ".", overwrite, [part])
     saved = linear.current_model(inputs.table("saved_models"))
-    points = forecasts.at_stations(saved, inputs.stations(), year)
+    points = storage.materialise(forecasts.at_stations(saved, inputs.stations(), year))
     _write_points(points, outputs, part)
     return points.select(*POINT_COLUMNS, "raw_score")
 

@@ -22,6 +22,7 @@ from rainledger.sources.storage import materialise
 TRAINING = "training"
 MODEL = "model"
 WEIGHTS = [f"w_{feature}" for feature in FEATURES]
+DESCENT = "iterations int, w_year double, w_latitude double, w_longitude double, train_mse double"
 
 
 def training_table_build(
@@ -72,7 +73,7 @@ def train_ridge_model(
     penalty: float = RIDGE.penalty,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Fit the penalised model on unrounded means, save it with its bounds, and report its errors."""
+    """Fit the penalised model on unrounded means, save it with its bounds, and give its errors."""
     inputs, preset = Inputs(spark, input_dir), replace(RIDGE, penalty=penalty)
     outputs = Outputs(spark, output_dir, overwrite, [TRAINING, MODEL])
     training = store_training_table(inputs.observations(), inputs.stations(), preset, outputs)
@@ -99,15 +100,14 @@ def gradient_descent_fit(
     spark: SparkSession, input_dir: str, *, step: float = 0.1, max_iterations: int = 5000
 ) -> DataFrame:
     """Fit the unpenalised model by gradient descent, to reproduce weights that were made so."""
-    schema = "iterations int, w_year double, w_latitude double, w_longitude double, train_mse double"
     examples = common.examples(spark, input_dir, PLAIN)
     sides = moments_by(features.split(examples, PLAIN.train_share), "is_train")
     if True not in sides:
-        return literal_frame(spark, schema)
+        return literal_frame(spark, DESCENT)
     scaling = pooled(sides.values()).scaling(PLAIN)
     model, iterations = linear.descend(sides[True], scaling, step, max_iterations)
     report = {"iterations": iterations, "train_mse": model.mse(sides[True])}
-    return literal_frame(spark, schema, [model.fields() | report])
+    return literal_frame(spark, DESCENT, [model.fields() | report])
 
 
 def country_models(
@@ -118,7 +118,7 @@ def country_models(
     penalty: float = RIDGE.penalty,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Fit a penalised model for every country code, and save them with their bounds in one table."""
+    """Fit a penalised model per country code, and save them with their bounds in one table."""
     outputs = Outputs(spark, output_dir, overwrite, ["country_models"])
     examples = with_country_code(common.examples(spark, input_dir))
     models = linear.train_per_group(examples, "code", replace(RIDGE, penalty=penalty))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import geo, text
 
+ENTRY = rf"\A\s*+(\S++)\s++({text.PLAIN_DECIMAL})\s++({text.PLAIN_DECIMAL})(?!\S)"
+
 # The normalised layout: fields three spaces apart, and one space after a station's longitude.
 FIELD_GAP = "   "
 STATION_LINE_END = " "
@@ -24,8 +26,8 @@ def station_entries(lines: DataFrame) -> DataFrame:
 
 def rejected_station_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor station entries."""
-    parsed = _parse_stations(lines)
-    return parsed.where(~F.col("is_entry") & F.col("station").isNotNull()).select(*lines.columns)
+    parsed = _parse_stations(lines.where(~text.is_blank(F.col("line"))))
+    return parsed.where(~F.col("is_entry")).select(*lines.columns)
 
 
 def lenient_stations(lines: DataFrame) -> DataFrame:
@@ -76,11 +78,11 @@ def country_text(countries: DataFrame) -> DataFrame:
 
 
 def _parse_stations(lines: DataFrame) -> DataFrame:
-    tokens = text.tokens(F.col("line"))
+    station, latitude, longitude = (F.regexp_extract("line", ENTRY, group) for group in (1, 2, 3))
     fields = F.struct(
-        F.get(tokens, 0).alias("station"),
-        text.plain_decimal(F.get(tokens, 1)).alias("latitude"),
-        text.plain_decimal(F.get(tokens, 2)).alias("longitude"),
+        station.alias("station"),
+        latitude.try_cast("double").alias("latitude"),
+        longitude.try_cast("double").alias("longitude"),
     )
     # A generator keeps later filters from parsing the line again for every field they test.
     parsed = lines.select("*", F.inline(F.array(fields)))

@@ -99,7 +99,7 @@ class Inputs:
             return reader.schema(TABLES[name]).parquet(path)
         if name == "observations":
             return scan_observations(reader, path)
-        return lines.named_lines(reader.text(path))
+        return lines.scan_lines(reader, path)
 
     def _candidates(self, name: str) -> list[str]:
         raw = [f"{self.folder}/{RAW_FILES[name]}"] if name in RAW_FILES else []

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 SPLIT = ["file_path", "file_block_start"]
 
 
-def named_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as ``file_name`` and ``line``."""
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, *origin: str) -> DataFrame:
+    """The lines of a file or folder as ``file_name`` and ``line``, in a batch or as a stream.
+
+    Lines end in LF or CRLF; a stray CR inside one does not cut it. ``origin`` names further fields
+    of Spark's file metadata to keep.
+    """
+    metadata = (f"_metadata.{name}" for name in (*origin, "file_name"))
+    line = F.rtrim("value", F.lit("\r")).alias("line")
+    return reader.text(path, lineSep="\n").select(*metadata, line)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder as ``file_name`` and ``line``."""
-    return named_lines(spark.read.text(path))
+    """:func:`scan_lines` in a batch."""
+    return scan_lines(spark.read, path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,13 +31,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     The text is never sorted. One scan counts the lines of each input split; a running total over
     those counts, one row per split, tells the second scan where each split's numbers start.
     """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+    position = F.monotonically_increasing_id()
+    lines = scan_lines(spark.read, path, *SPLIT).withColumn("position", position)
     lines_so_far = F.sum("n_lines").over(Window.orderBy(*SPLIT))
     offsets = (
         lines.groupBy(*SPLIT)

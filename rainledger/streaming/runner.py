@@ -47,7 +47,9 @@ class Streams:
             return literal_frame(self.spark, rows.schema.toDDL())
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def each_batch(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def each_batch(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], object]
+    ) -> None:
         """Hand each batch, or an aggregate's changed rows, to ``apply`` with the batch's number.
 
         A batch that was interrupted is handed over again, so ``apply`` must be safe to repeat.

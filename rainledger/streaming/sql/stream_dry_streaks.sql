@@ -11,5 +11,6 @@ WITH known AS (
 )
 SELECT station, last_day, coalesce(max(n_days) FILTER (run_end = last_day), 0) AS streak_days,
        coalesce(max(n_days), 0) AS longest_streak
-FROM (SELECT station, max(day) AS last_day FROM known GROUP BY station) LEFT JOIN runs USING (station)
+FROM (SELECT station, max(day) AS last_day FROM known GROUP BY station)
+LEFT JOIN runs USING (station)
 GROUP BY station, last_day

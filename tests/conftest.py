@@ -56,7 +56,8 @@ def odd_world(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_world(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An input folder in which every table is empty."""
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(made_up.TABLES, []))
+    tables = dict.fromkeys(made_up.TABLES, [])
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture

@@ -221,7 +221,7 @@ def _odd_reports(chance: random.Random) -> list[tuple]:
 
 
 def _delivery_lines(chance: random.Random, archive: list[tuple]) -> list[tuple]:
-    whole = [",".join("" if field is None else str(field) for field in row) for row in archive[:900]]
+    whole = [",".join("" if cell is None else str(cell) for cell in row) for row in archive[:900]]
     broken = [
         "",
         " \t",
@@ -230,11 +230,12 @@ def _delivery_lines(chance: random.Random, archive: list[tuple]) -> list[tuple]:
         "AA01,2000-01-01,PRCP,1",
         "AA01,,PRCP,1",
         "AA01,20000101",
+        "AA01,20000101,PRCP,1\rAA01,20000102,PRCP,2",
         " ,20000101, ,",
         "AA01,+20000101,PRCP,+007,,,S,0700",
         "AA01,20000101,PRCP,-0,,,S,0700,surplus,fields",
         '"AA01,20000101,PRCP,3,",,S,0700',
-        *(f"AA01,20000101,PRCP,{value}" for value in ["T", "12.5", " 12", "12 ", "١٢", "+", 2**31]),
+        *(f"AA01,20000101,PRCP,{bad}" for bad in ["T", "12.5", " 12", "12 ", "١٢", "+", 2**31]),
         "x," * 30_000,
     ]
     lines = whole + whole[:40] + broken * 2
@@ -273,7 +274,7 @@ def _station_lines() -> list[tuple]:
     return numbered(
         [
             "AA01 44.0 11.0 an earlier position",
-            *(f"{station}\t{north}  {east} 12.0 NAME" for station, (north, east) in LONG_RECORDS.items()),
+            *(f"{station}\t{at[0]}  {at[1]} 12.0 NAME" for station, at in LONG_RECORDS.items()),
             "AA03 44.9 9.9",
             "  aa01 +45 -0.0",
             "A 0.00001 180",

@@ -37,8 +37,8 @@ def test_a_feed_in_overlapping_parts_with_a_stop_equals_the_whole(
     spark, odd_world, tmp_path, job, last_table
 ):
     tables, output = made_up.odd_world(), tmp_path / "output"
-    reports, feed = tables["observations"], tables["observation_updates"]
-    first = made_up.write_tables(tmp_path / "1", observations=reports, observation_updates=feed[:400])
+    feed = tables.pop("observation_updates")
+    first = made_up.write_tables(tmp_path / "1", **tables, observation_updates=feed[:400])
     later = made_up.write_tables(tmp_path / "2", observations=[], observation_updates=feed[300:])
 
     job(spark, first, str(output))

@@ -17,6 +17,7 @@ from tests.compare import assert_rows, defined_rows
 from tests.made_up import frame
 
 START = date(2003, 11, 20)
+TOTALS = "station string, month int, total bigint"
 WATER = "station string, month int, mm int, rain_mm double, pet_mm double"
 DROUGHT_YEAR = 2010
 
@@ -110,7 +111,7 @@ def test_the_precipitation_index(spark, odd_world):
             expected.append((station, year, mm, total, shape, scale, as_index(below)))
 
     given = [(*key, total) for key, total in totals.items()]
-    found = drought.precipitation_index(frame(spark, "station string, month int, total bigint", given))
+    found = drought.precipitation_index(frame(spark, TOTALS, given))
     assert any(row[3] == 0 for row in expected)
     assert_rows(found, expected)
 

@@ -1,7 +1,6 @@
 """Column expressions against Python's own calendar, text handling and mathematics."""
 
 import hashlib
-import math
 import random
 from datetime import date
 from statistics import NormalDist

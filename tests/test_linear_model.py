@@ -6,7 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from rainledger.models import features, forecasts, linear
 from rainledger.models.features import PLAIN, RIDGE
@@ -84,7 +83,7 @@ def test_unscaling_undoes_scaling(examples):
 @pytest.mark.parametrize("method", ["hash", "random"])
 def test_a_split_gives_about_the_share_asked_for(examples, method):
     sides = features.split(examples, 0.8, method=method)
-    assert sides.agg(F.avg(F.col("is_train").cast("int"))).first()[0] == pytest.approx(0.8, abs=0.07)
+    assert sides.where("is_train").count() / sides.count() == pytest.approx(0.8, abs=0.07)
 
 
 def test_the_hash_split_ignores_partitioning(examples):

@@ -59,7 +59,8 @@ def test_the_top_stations_are_cut_down_before_the_shuffle(spark, odd_world, caps
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_compaction", "copied_station_months", "observation_upsert", "monthly_gap_fill"]
+    "name",
+    ["archive_compaction", "copied_station_months", "observation_upsert", "monthly_gap_fill"],
 )
 def test_joins_also_work_when_nothing_fits_a_broadcast(spark, configure, odd_world, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
