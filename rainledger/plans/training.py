@@ -84,7 +84,10 @@ def train_ridge_model(
 def scaled_examples(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, overwrite: bool = False
 ) -> DataFrame:
-    """Store the penalised model's scaled examples with a repeatable split, and their bounds."""
+    """Store the penalised model's scaled examples with a repeatable split, and their bounds.
+
+    The stored table also has the vector ``features`` (year, latitude, longitude) for Spark ML.
+    """
     inputs = Inputs(spark, input_dir)
     outputs = Outputs(spark, output_dir, overwrite, ["bounds", "examples"])
     means = yearly.known_means(yearly.yearly_means(inputs.observations()))
@@ -93,7 +96,8 @@ def scaled_examples(
     scaling = Scaling.from_fields(bounds.fillna(0.0).first())
     scaled = features.split(features.scale_examples(examples, scaling), RIDGE.train_share)
     columns = ["label", *(f"x_{feature}" for feature in FEATURES), "is_train"]
-    return outputs.table("examples", scaled.select("station", "yy", "line_id", *columns))
+    vectors = features.assemble(scaled.select("station", "yy", "line_id", *columns))
+    return outputs.table("examples", vectors).drop("features")
 
 
 def gradient_descent_fit(

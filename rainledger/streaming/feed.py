@@ -9,7 +9,8 @@ from rainledger.operators import changes, climate, daily, drought, yearly
 from rainledger.sources import tables
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
 from rainledger.sources.keyed_table import KeyedTable
-from rainledger.sources.schemas import OBSERVATION_KEY
+from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
+from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
 
 FEED = "observation_updates"
@@ -18,6 +19,7 @@ LATENESS = (
     "max_lag_days int"
 )
 RECORDS = "station string, record_prcp int, record_day date"
+ALERTS = "update_id bigint, station string, date int, value int, record_prcp int, record_day date"
 STREAKS = "station string, last_day date, streak_days int, longest_streak int"
 
 
@@ -52,7 +54,8 @@ def stream_feed_lateness(
     with Streams(spark, output_dir, every) as streams:
         table = KeyedTable(spark, streams.outputs.path("lateness"), LATENESS, ["issue_day", "code"])
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
-        figures = changes.lateness(feed.dropDuplicates(["update_id"]))
+        issued = feed.drop("element", *OBSERVATION_REPORT)
+        figures = changes.lateness(first_deliveries(issued, "update_id"))
         streams.each_batch("lateness", figures, lambda changed, _: table.upsert(changed))
     return table.read()
 
@@ -68,16 +71,22 @@ def stream_record_rain_alerts(
     """Raise one alert whenever an incoming report beats its station's wettest day in the archive.
 
     The records are worked out once and stored, so neither a batch nor a restart reads the archive.
+    Alerts are rare, so their own table serves as the memory of which have been raised.
     """
-    inputs = Inputs(spark, input_dir)
-    with Streams(spark, output_dir, every) as streams:
-        records = KeyedTable(spark, streams.outputs.path("records"), RECORDS, ["station"])
-        if not records.exists():
-            records.replace(climate.records(daily.station_months(inputs.observations())))
-        beaten = changes.record_breakers(inputs.stream(FEED, files_per_batch), records.read())
-        alerts = beaten.dropDuplicates(["update_id"])
-        streams.append("alerts", alerts)
-    return streams.appended("alerts", alerts)
+    inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
+    records = KeyedTable(spark, streams.outputs.path("records"), RECORDS, ["station"])
+    alerts = KeyedTable(spark, streams.outputs.path("alerts"), ALERTS, ["update_id"])
+    if not records.exists():
+        records.replace(climate.records(daily.station_months(inputs.observations())))
+
+    def raise_alerts(reports: DataFrame, _: int) -> None:
+        beaten = reports.join(records.read(), "station").where("value > record_prcp").distinct()
+        alerts.upsert(beaten.join(alerts.read(), "update_id", "left_anti"))
+
+    with streams:
+        feed = inputs.stream(FEED, files_per_batch)
+        streams.each_batch("alerts", changes.rain_reports(feed), raise_alerts)
+    return alerts.read()
 
 
 def stream_dry_streaks(

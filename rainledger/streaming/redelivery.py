@@ -1,0 +1,24 @@
+"""Rows that are delivered more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, by a never-null key, however often and late it comes again.
+
+    Spark's deduplication has no step before its shuffle, so a storm of retries would all go to one
+    task. Each reading task therefore drops the copies within its own batches first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key], return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

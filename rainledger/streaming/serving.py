@@ -16,6 +16,7 @@ from rainledger.plans.training import WEIGHTS
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.streaming.feed import FEED
+from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
 
 
@@ -30,7 +31,7 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Answer each request for a place and year once, with the saved model that it names."""
     inputs = Inputs(spark, input_dir, saved_models=model)
-    requests = inputs.stream("forecast_requests", files_per_batch).dropDuplicates(["request_id"])
+    requests = first_deliveries(inputs.stream("forecast_requests", files_per_batch), "request_id")
     answers = forecasts.answer(requests, inputs.table("saved_models"))
     with Streams(spark, output_dir, every) as streams:
         streams.append("answers", answers)

@@ -15,7 +15,7 @@ STREAMS = [
     ("stream_country_history", "observations", "/history/"),
     ("stream_observation_state", "observation_updates", "/state/"),
     ("stream_feed_lateness", "observation_updates", "/lateness/"),
-    ("stream_record_rain_alerts", "observation_updates", None),
+    ("stream_record_rain_alerts", "observation_updates", "/alerts/"),
     ("stream_dry_streaks", "observation_updates", "/streaks/"),
     ("stream_request_scoring", "forecast_requests", None),
     ("stream_model_refresh", "observation_updates", "/models/"),
