@@ -18,8 +18,6 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where that costs the following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write the years of a table side by side instead of sorting its rows by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches are small; keep one per group in memory instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -36,7 +36,7 @@ class DeliveryStore:
         load = uuid.uuid4().hex
         new = lines.join(self.read("files"), "file_name", "left_anti")
         rows = routed(check_lines(new)).withColumn("load", F.lit(load))
-        rows.write.mode("append").partitionBy("part", "load", "yy").parquet(self.folder)
+        storage.write_divided(rows, self.folder, ["part", "load", "yy"], mode="append")
 
         reports, rejects = (self._read(part, [load]) for part in (REPORTS, QUARANTINE))
         files = reports.select("file_name").union(rejects.select("file_name")).distinct()

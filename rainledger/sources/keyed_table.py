@@ -123,7 +123,7 @@ class KeyedTable:
         names = storage.committed(self.spark, self.path)
         number = int(names[-1].split("-")[0]) + 1 if names else 0
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy="yy" if self.by_year else None)
+        storage.write_divided(rows, folder, ["yy"] if self.by_year else [])
         storage.commit(self.spark, folder)
 
 

@@ -63,7 +63,7 @@ class Outputs:
 
     def table_by_year(self, part: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table divided by ``yy``. Each task writes a file per year it holds."""
-        self._writer(rows).partitionBy("yy").parquet(self.path(part))
+        storage.write_divided(rows, self.path(part), ["yy"], self.mode)
         return self.spark.read.schema(rows.schema).parquet(self.path(part))
 
     def set_aside(self, part: str, rows: DataFrame) -> None:

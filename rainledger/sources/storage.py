@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 16
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -41,6 +44,23 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def write_divided(rows: DataFrame, path: str, by: Sequence[str], mode: str = "error") -> None:
+    """Write a Parquet table with a folder for each value of the columns ``by``.
+
+    Unless the session says otherwise, a task keeps a file open for each of its first few values,
+    which spares it sorting its rows.
+    """
+    settings = rows.sparkSession.conf
+    is_ours = settings.get(OPEN_FILES_SETTING, None) is None
+    if is_ours:
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(by))
+    finally:
+        if is_ours:
+            settings.unset(OPEN_FILES_SETTING)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
