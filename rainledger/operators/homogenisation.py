@@ -1,10 +1,10 @@
-"""Removing artificial shifts from monthly series by pairwise comparison with neighbours.
+"""Removing artificial shifts from monthly series by repeated comparison with neighbours.
 
-This follows the idea of Menne and Williams (2009). Weather cancels in the ratio of two nearby
-gauges, so a step in that ratio means that one of them changed. A step is blamed on a station only
-if most of its neighbours see it, in the same month and direction. Each pass splits every segment of
-a series at its strongest such step and rescales all segments to the latest; the next pass looks
-inside the new segments, against the neighbours as adjusted.
+Weather cancels in the ratio of a station's rain to what its neighbours lead one to expect, so a
+step in that ratio means that a gauge changed (Alexandersson 1986). Each pass cuts every segment of
+a series at its strongest step, unless that may be the echo of a neighbour's, and scales all
+segments to the latest. The next pass looks inside the new segments, against the neighbours as
+adjusted.
 """
 
 from __future__ import annotations
@@ -13,128 +13,161 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates
+from rainledger.operators import monthly
 from rainledger.operators.nearest import neighbours
+from rainledger.sources.frames import literal_frame
 from rainledger.sources.storage import materialise
 
-MIN_SEGMENT_MONTHS = 12
+SEGMENTS = "station string, since int, until int, levelling double, factor double"
+MIN_SEGMENT_MONTHS = 18
 MIN_WITNESSES = 2
+SAME_STEP_MONTHS = 12
 
-# Standard errors that a step must exceed: near the 97.5% point of the standard normal homogeneity
-# test for a series of a hundred values.
-CRITICAL_STEP = 3.25
-
-# Added to both totals of a ratio (10 mm), so that nearly dry months do not dominate.
-DAMPING = 100
+# Standard errors that a step must exceed. For independent months a little over 3 would do, but
+# local wet and dry spells last, and a false break would erase a real trend.
+CRITICAL_STEP = 4.0
 
 
 def homogenise(
     totals: DataFrame,
     positions: DataFrame,
     k: int = 8,
-    radius_km: float = 150.0,
-    max_passes: int = 4,
+    radius_km: float = 400.0,
+    passes: int = 3,
 ) -> DataFrame:
     """Every month total with its ``factor`` and ``adjusted_total``, at the level of the latest.
 
-    ``is_break`` marks the first month after a shift. A station with fewer than two long-running
-    neighbours (``n_neighbours``) cannot be judged and keeps a factor of 1.
+    ``is_break`` marks the first month after a shift; each pass can double a station's segments. A
+    station with fewer than two long-running neighbours (``n_neighbours``) cannot be judged and
+    keeps a factor of 1.
     """
-    series = materialise(totals).withColumns({"since": F.lit(0), "factor": F.lit(1.0)})
+    usual = F.avg("total").over(monthly.same_calendar_month())
+    dated = totals.select("station", "month", *dates.year_and_month(F.col("month")), "total")
+    series = materialise(dated.withColumn("usual", usual))
     long_running = series.groupBy("station").count().where(F.col("count") >= 2 * MIN_SEGMENT_MONTHS)
     gauges = positions.join(long_running, "station", "left_semi")
     links = materialise(neighbours(gauges, k, radius_km).select("station", "neighbour"))
 
-    to_test = links
-    for _ in range(max_passes):
-        breaks = materialise(_strongest_steps(_compared(series, to_test)))
-        if breaks.isEmpty():
+    segments, to_test = literal_frame(totals.sparkSession, SEGMENTS), links
+    for _ in range(passes):
+        compared = materialise(_with_expected(_in_segments(series, segments), to_test))
+        steps = materialise(_strongest_steps(compared))
+        if steps.isEmpty():
             break
-        series = materialise(_adjusted(series, breaks, links))
-        to_test = _affected(links, breaks)
+        breaks = materialise(_own_steps(steps, links))
+        unchanged = segments.join(breaks, "station", "left_anti")
+        segments = materialise(unchanged.unionByName(_new_segments(compared, breaks)))
+        to_test = _affected(links, steps)
 
     n_neighbours = links.groupBy("station").agg(F.count("*").cast("int").alias("n_neighbours"))
-    return series.join(n_neighbours, "station", "left").select(
-        "station",
-        *dates.year_and_month(F.col("month")),
-        "total",
-        "factor",
-        (F.col("total") * F.col("factor")).alias("adjusted_total"),
-        (F.col("month") == F.col("since")).alias("is_break"),
-        F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+    return (
+        _in_segments(series, segments)
+        .join(n_neighbours, "station", "left")
+        .select(
+            "station",
+            "yy",
+            "mm",
+            "total",
+            "factor",
+            (F.col("total") * F.col("factor")).alias("adjusted_total"),
+            (F.col("month") == F.col("since")).alias("is_break"),
+            F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+        )
     )
 
 
-def _compared(series: DataFrame, links: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """A station's months once per neighbour, with that one's adjusted total ``other`` if known."""
-    adjusted = (series if others is None else others).select(
-        F.col("station").alias("neighbour"),
-        "month",
-        (F.col("total") * F.col("factor")).alias("other"),
+def _in_segments(series: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add each month's segment. A station without any is one segment, as measured."""
+    is_inside = F.expr("station = owner AND month >= since AND (month < until OR until IS NULL)")
+    placed = series.join(segments.withColumnRenamed("station", "owner"), is_inside, "left")
+    return placed.fillna({"since": 0, "levelling": 1.0, "factor": 1.0})
+
+
+def _with_expected(series: DataFrame, links: DataFrame) -> DataFrame:
+    """The months with an ``expected`` total: the usual one, times how wet the neighbours were."""
+    wetness = F.try_divide(F.sum(F.col("total") * F.col("levelling")), F.sum("usual"))
+    around = (
+        links.join(series.withColumnRenamed("station", "neighbour"), "neighbour")
+        .groupBy("station", "month")
+        .agg(F.when(F.count("*") >= MIN_WITNESSES, wetness).alias("wetness"))
+        .dropna()
     )
-    return series.join(links, "station").join(adjusted, ["neighbour", "month"], "left")
+    expected = (F.col("usual") * F.col("wetness")).alias("expected")
+    compared = series.join(around, ["station", "month"])
+    return compared.select("station", "month", "since", "total", expected)
 
 
 def _strongest_steps(compared: DataFrame) -> DataFrame:
-    """Per segment, the ``month`` that starts the strongest step that most neighbours confirm."""
-    pair = Window.partitionBy("station", "since", "neighbour")
-    before = pair.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    ratio = F.log((F.col("total") + DAMPING) / (F.col("other") + DAMPING))
-    n, n_before = F.count("ratio").over(pair), F.count("ratio").over(before)
-    shortfall = n_before * F.avg("ratio").over(pair) - F.sum("ratio").over(before)
-    standard_error = F.stddev_pop("ratio").over(pair) * F.sqrt(n_before * (n - n_before) / n)
-    is_inside = F.least(n_before, n - n_before) >= MIN_SEGMENT_MONTHS
-
-    # More than half of the neighbours see a rise of at least the one, or a fall of the other.
-    n_witnesses = F.size("steps")
-    rise = F.get("steps", F.shiftright(n_witnesses - 1, 1))
-    fall = -F.get("steps", F.shiftright(n_witnesses, 1))
+    """Per segment with a significant step, the strongest one's ``month`` and relative ``size``.
+
+    Its ``strength`` is the rain in excess of expectation before that month, in standard errors. A
+    total's variance is taken to grow with its expected size, so dry months carry little weight.
+    """
+    segment = Window.partitionBy("station", "since")
+    before = segment.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.try_divide(F.sum("total").over(segment), F.sum("expected").over(segment))
+    excess = F.col("excess")
+    share = F.try_divide(F.sum("expected").over(before), F.sum("expected").over(segment))
+    variance = F.sum(excess * excess).over(segment) * share * (1 - share)
+    n, n_before = F.count("*").over(segment), F.count("*").over(before)
+    # Totals are whole numbers, so a variance below 1 is rounding noise.
+    is_testable = (F.least(n_before, n - n_before) >= MIN_SEGMENT_MONTHS) & (variance > 1)
+    surplus = F.abs(F.sum(excess).over(before))
+    strength = F.when(is_testable, surplus / F.sqrt(variance))
+    size = F.try_divide(surplus, F.sum("total").over(segment) * share * (1 - share))
     return (
-        compared.select("station", "since", "neighbour", "month", ratio.alias("ratio"))
-        .repartition("station")
-        .withColumn("step", F.when(is_inside, F.try_divide(shortfall, standard_error)))
-        .where(F.col("step").isNotNull())
-        .groupBy("station", "since", "month")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .withColumn("strength", F.greatest(rise, fall))
-        .where((n_witnesses >= MIN_WITNESSES) & (F.col("strength") > CRITICAL_STEP))
+        compared.withColumn("excess", F.col("total") - level * F.col("expected"))
+        .withColumns({"strength": strength, "size": size})
+        .where(F.col("strength") > CRITICAL_STEP)
         .groupBy("station", "since")
-        .agg(F.max_by("month", F.struct("strength", "month")).alias("month"))
-        .drop("since")
+        .agg(F.max(F.struct("strength", "month", "size")).alias("step"))
+        .select("station", "step.*")
     )
 
 
-def _adjusted(series: DataFrame, breaks: DataFrame, links: DataFrame) -> DataFrame:
-    """The series with new segments from the breaks on, and new factors for their stations."""
-    latest_break = F.max("new_since").over(Window.partitionBy("station").orderBy("month"))
-    split = (
-        series.join(breaks, "station", "left_semi")
-        .join(breaks.withColumn("new_since", F.col("month")), ["station", "month"], "left")
-        .withColumn("since", F.greatest("since", latest_break))
-    )
-    factors = _factors(_compared(split, links, series))
-    rescaled = split.drop("factor").join(factors, ["station", "since"]).select(*series.columns)
-    return series.join(breaks, "station", "left_anti").unionByName(rescaled)
+def _own_steps(steps: DataFrame, links: DataFrame) -> DataFrame:
+    """The steps, as ``station`` and ``month``, that are no echo of a neighbour's.
+
+    A step is in doubt, and waits for the next pass, if a neighbour has a stronger one that either
+    comes at about the same time or is more than twice its size.
+    """
+    rivals = steps.select(F.col("station").alias("neighbour"), F.struct("*").alias("rival"))
+    rival = F.col("rival")
+    is_near = F.abs(rival.month - F.col("month")) <= SAME_STEP_MONTHS
+    is_echo = (rival.strength > F.col("strength")) & (is_near | (rival.size > 2 * F.col("size")))
+    echoes = steps.join(links, "station").join(rivals, "neighbour").where(is_echo)
+    return steps.join(echoes, ["station", "month"], "left_anti").select("station", "month")
 
 
-def _factors(compared: DataFrame) -> DataFrame:
-    """Per segment, the product of the later steps; a step is the median over the neighbours."""
-    shared_total = F.sum(F.when(F.col("other").isNotNull(), F.col("total")))
-    level = F.log(F.try_divide(shared_total, F.sum("other")))
-    next_level = F.lead("level").over(Window.partitionBy("station", "neighbour").orderBy("since"))
-    later_steps = F.sum("step").over(Window.partitionBy("station").orderBy(F.desc("since")))
+def _new_segments(compared: DataFrame, breaks: DataFrame) -> DataFrame:
+    """All segments of the stations with new breaks.
+
+    ``levelling`` brings a segment to the level of the whole record, and ``factor`` to that of the
+    latest segment with any rain.
+    """
+    station = Window.partitionBy("station")
+    total, expected, level = F.col("total"), F.col("expected"), F.col("level")
+    overall = F.try_divide(F.sum(total).over(station), F.sum(expected).over(station))
+    latest = F.first(level, ignorenulls=True).over(station.orderBy(F.desc("since")))
     return (
-        compared.repartition("station")
-        .groupBy("station", "neighbour", "since")
-        .agg(level.alias("level"))
-        .withColumn("step", next_level - F.col("level"))
+        compared.join(breaks, "station", "left_semi")
+        .join(breaks.withColumn("new_since", F.col("month")), ["station", "month"], "left")
+        .withColumn("since", F.greatest("since", F.max("new_since").over(station.orderBy("month"))))
         .groupBy("station", "since")
-        .agg(F.coalesce(F.median("step"), F.lit(0.0)).alias("step"))
-        .select("station", "since", F.exp(later_steps).alias("factor"))
+        .agg(F.sum(total).alias("total"), F.sum(expected).alias("expected"))
+        .withColumn("level", F.when(total > 0, F.try_divide(total, expected)))
+        .select(
+            "station",
+            "since",
+            F.lead("since").over(station.orderBy("since")).alias("until"),
+            (overall / level).alias("levelling"),
+            (latest / level).alias("factor"),
+        )
     )
 
 
-def _affected(links: DataFrame, breaks: DataFrame) -> DataFrame:
-    """The links of the stations whose own series, or a neighbour's, has just been adjusted."""
+def _affected(links: DataFrame, steps: DataFrame) -> DataFrame:
+    """The links of the stations that showed a step, or whose neighbour did."""
     ends = links.select("station", F.explode(F.array("station", "neighbour")).alias("end"))
-    changed = ends.join(breaks.select(F.col("station").alias("end")), "end", "left_semi")
+    changed = ends.join(steps.select(F.col("station").alias("end")), "end", "left_semi")
     return links.join(changed, "station", "left_semi")

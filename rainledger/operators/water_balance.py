@@ -22,12 +22,12 @@ from rainledger.sources.storage import materialise
 MM_PER_INCH = 25.4
 TOP_LAYER_MM = 25.4
 SPELL_MONTHS = (3, 6, 9, 12, 18, 24, 30, 36, 42, 48)
+MIN_REPEATS = 5
 EXTREME_INDEX = 4.0
 EXTREME_SHARE = 0.02
 
 # Palmer's own rates, for a station whose record is too broken to fit any.
-DEFAULT_MEMORY = 0.897
-DEFAULT_GAIN = 1 / 3
+DEFAULT_RATES = {"dry_memory": 0.897, "dry_gain": 1 / 3, "wet_memory": 0.897, "wet_gain": 1 / 3}
 
 
 def drought_index(months: DataFrame, capacity_mm: float = 150.0) -> DataFrame:
@@ -39,7 +39,7 @@ def drought_index(months: DataFrame, capacity_mm: float = 150.0) -> DataFrame:
     if capacity_mm <= TOP_LAYER_MM:
         raise ValueError(f"The soil must hold more than its top layer's {TOP_LAYER_MM} mm")
     anomalies = materialise(_with_z_index(_with_soil(months, capacity_mm), capacity_mm))
-    rated = anomalies.join(_duration_factors(anomalies), "station")
+    rated = anomalies.join(_duration_factors(anomalies), "station", "left").fillna(DEFAULT_RATES)
     accumulated = rated.groupBy("station").applyInPandas(
         _accumulate, f"{anomalies.schema.toDDL()}, raw_index double"
     )
@@ -122,7 +122,8 @@ def _duration_factors(anomalies: DataFrame) -> DataFrame:
     """Per station and for ``dry`` and ``wet`` spells: the index's ``memory`` and ``gain``.
 
     They follow from the line that just encloses the most extreme sums of the anomaly over each of
-    ``SPELL_MONTHS``: a spell on that line holds the index at 4.
+    ``SPELL_MONTHS``: a spell on that line holds the index at 4. A length that the record does not
+    hold several times over has no telling extremes, and is left out.
     """
     in_time = Window.partitionBy("station").orderBy("month")
 
@@ -137,7 +138,12 @@ def _duration_factors(anomalies: DataFrame) -> DataFrame:
         .withColumn("spells", F.array(*map(spell, SPELL_MONTHS)))
         .select("station", F.inline("spells"))
         .groupBy("station", "length")
-        .agg((-F.min("total")).alias("dry"), F.max("total").alias("wet"))
+        .agg(
+            (-F.min("total")).alias("dry"),
+            F.max("total").alias("wet"),
+            F.count("total").alias("n"),
+        )
+        .where(F.col("n") >= MIN_REPEATS * F.col("length"))
     )
     slopes, factors = {}, []
     for side in ("dry", "wet"):
@@ -145,10 +151,8 @@ def _duration_factors(anomalies: DataFrame) -> DataFrame:
         slope = F.max(f"{side}_slope")
         intercept = F.max(F.col(side) - F.col(f"{side}_slope") * F.col("length"))
         first_month = F.when((slope > 0) & (intercept > 0), slope + intercept)
-        factors += [
-            F.coalesce(intercept / first_month, F.lit(DEFAULT_MEMORY)).alias(f"{side}_memory"),
-            F.coalesce(EXTREME_INDEX / first_month, F.lit(DEFAULT_GAIN)).alias(f"{side}_gain"),
-        ]
+        factors.append((intercept / first_month).alias(f"{side}_memory"))
+        factors.append((EXTREME_INDEX / first_month).alias(f"{side}_gain"))
     return extremes.withColumns(slopes).groupBy("station").agg(*factors)
 
 

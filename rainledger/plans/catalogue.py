@@ -67,7 +67,11 @@ def station_lenient_read(spark: SparkSession, source: str) -> DataFrame:
 
 
 def station_numeric_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every station a collision-free number, for tools that carry only numeric labels."""
+    """Give every station a collision-free number, for tools that carry only numeric labels.
+
+    A row per station id, at the position of its last entry. The number is exact as a double;
+    ``operators.stations.locate`` leads from it back to the station.
+    """
     return stations.numeric_keys(stations.positions(Inputs(spark, input_dir).stations()))
 
 

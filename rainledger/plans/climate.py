@@ -10,51 +10,87 @@ from rainledger.sources.inputs import Inputs
 
 
 def monthly_climate_means(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Average each station's minimum and maximum temperature and precipitation per month."""
+    """Average each station's minimum and maximum temperature and precipitation per month.
+
+    A row per station and month of each year. As in the yearly means, no value is screened out.
+    """
     return monthly.climate_means(Inputs(spark, input_dir).observations())
 
 
 def monthly_normals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Work out each station's normal rain per calendar month: the baseline for drought."""
+    """Work out each station's normal rain per calendar month: the baseline for drought.
+
+    A row per station and calendar month with five totals: their mean, spread and median, and the
+    month's share of the year's rain.
+    """
     return monthly.normals(common.month_totals(spark, input_dir))
 
 
 def annual_rain_indices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the usual yearly rain indices per station, from the total to the wettest days."""
+    """Compute the usual yearly rain indices per station, from the total to the wettest days.
+
+    A row per station and year. A wet day has 1 mm and a heavy one 10 mm; ``intensity`` is the mean
+    of the wet days.
+    """
     return climate.annual_indices(common.station_months(spark, input_dir))
 
 
 def wet_day_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each station's exact wet-day percentiles, and its share of rain on very wet days."""
+    """Give each station's exact wet-day percentiles, and its share of rain on very wet days.
+
+    A row per station, over its whole record. A very wet day lies above the 95th percentile.
+    """
     months = common.station_months(spark, input_dir, at_least=daily.WET_DAY_AMOUNT)
     return climate.wet_day_percentiles(months)
 
 
 def rain_return_levels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the daily rain that each station should expect once in 10, 50 and 100 years."""
+    """Estimate the daily rain that each station should expect once in 10, 50 and 100 years.
+
+    A row per station with eight full years, from the wettest day of each.
+    """
     return climate.return_levels(common.full_years(spark, input_dir))
 
 
 def rainy_season_dates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Date the start and end of each station's rainy seasons, to show late or short ones."""
+    """Date the start and end of each station's rainy seasons, to show late or short ones.
+
+    A row per station and complete water year, which starts in the station's driest calendar month.
+    The season runs from the day by which 15% of that year's rain had fallen to the day of 85%.
+    """
     return seasons.rainy_seasons(common.station_months(spark, input_dir))
 
 
 def rain_persistence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the chance of rain after a dry and after a wet day, per station and calendar month."""
+    """Give the chance of rain after a dry and after a wet day, per station and calendar month.
+
+    Two places with the same total can have very different dry runs. Each chance comes with the
+    number of days it is based on.
+    """
     return seasons.persistence(common.station_months(spark, input_dir))
 
 
 def station_trends(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure whether each station is getting wetter or drier, also in outlier-proof ways."""
+    """Measure whether each station is getting wetter or drier, also in outlier-proof ways.
+
+    A row per station with five full years. Slopes are in 0.1 mm a day per year; ``s_stat`` is the
+    number of rising pairs of years minus the falling ones.
+    """
     return climate.trends(common.full_years(spark, input_dir))
 
 
 def driest_wettest_stations(spark: SparkSession, input_dir: str, *, places: int = 3) -> DataFrame:
-    """List the driest and wettest stations of each country code and year."""
+    """List the driest and wettest stations of each country code and year.
+
+    Only full years compete. A row per code, year, ``side`` and ``place``.
+    """
     return climate.driest_and_wettest(common.full_years(spark, input_dir), places)
 
 
 def aridity_index(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Combine rain and temperature into a yearly aridity index, and count hot, dry days."""
+    """Combine rain and temperature into a yearly aridity index, and count hot, dry days.
+
+    A row per station and year with 330 days of rain, high and low. The lower the index, the more
+    arid the year. A hot day reaches 30 °C.
+    """
     return climate.aridity(daily.weather_days(common.weather_months(spark, input_dir)))

@@ -10,47 +10,78 @@ from rainledger.sources.inputs import Inputs
 
 
 def monthly_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Express every station-month's rain as a percentage of normal, and rank it."""
+    """Express every station-month's rain as a percentage of normal, and rank it.
+
+    A row per complete month with a normal. ``dry_rank`` is 1 for the driest on record of that
+    calendar month.
+    """
     return monthly.anomalies(common.month_totals(spark, input_dir))
 
 
 def dry_spells(spark: SparkSession, input_dir: str, *, min_days: int = 15) -> DataFrame:
-    """List every long run of rainless days at every station."""
+    """List every long run of rainless days at every station.
+
+    A row per run of at least ``min_days`` below 1 mm. One that was not ``ended_by_rain`` ran into a
+    gap in the record and may have been longer.
+    """
     return drought.dry_spells(common.station_months(spark, input_dir), min_days)
 
 
 def driest_90_days(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each station's driest 90 days of every year, wherever they fall in the calendar."""
+    """Find each station's driest 90 days of every year, wherever they fall in the calendar.
+
+    A row per station and year in which 90 unbroken days end, with the total and last day of the
+    driest such period and the mean total of all.
+    """
     return drought.driest_periods(common.station_months(spark, input_dir), length=90)
 
 
 def standardized_precipitation_index(
     spark: SparkSession, input_dir: str, *, months: int = 3
 ) -> DataFrame:
-    """Compute the usual drought index, which is comparable between wet and dry climates."""
+    """Compute the usual drought index, which is comparable between wet and dry climates.
+
+    A row per station and month rates the rain of the latest ``months`` months against other years.
+    ``spi`` is in standard deviations: below -1 is a drought, below -2 an extreme one.
+    """
     return drought.precipitation_index(common.month_totals(spark, input_dir), months)
 
 
 def precipitation_evaporation_index(
     spark: SparkSession, input_dir: str, *, months: int = 3
 ) -> DataFrame:
-    """Compute the drought index that sets rain against evaporation, so that warming shows."""
+    """Compute the drought index that sets rain against evaporation, so that warming shows.
+
+    A row per month of each station that also reports temperatures. ``balance_mm`` is rain minus
+    potential evaporation over the latest ``months`` months, and ``spei`` reads like ``spi``.
+    """
     return drought.balance_index(_supply_and_demand(spark, input_dir), months)
 
 
 def drought_events(spark: SparkSession, input_dir: str, *, min_months: int = 3) -> DataFrame:
-    """Catalogue each station's droughts, with start, end, length and rain deficit."""
+    """Catalogue each station's droughts, with start, end, length and rain deficit.
+
+    A row per run of at least ``min_months`` below 75% of normal. Months are given as ``yyyyMM``.
+    """
     return drought.events(common.month_totals(spark, input_dir), min_months)
 
 
 def country_drought_extent(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Track, month by month, the share of each country's stations that are in drought."""
+    """Track, month by month, the share of each country's stations that are in drought.
+
+    A row per country and month. A station is rated if the month is complete and has a normal, and
+    dry if it is below 75% of that.
+    """
     countries = Inputs(spark, input_dir).countries()
     return drought.country_extent(common.month_totals(spark, input_dir), countries)
 
 
 def drought_regions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Trace droughts as connected regions in space and time, with their duration and reach."""
+    """Trace droughts as connected regions in space and time, with their duration and reach.
+
+    A row per set of dry 2.5-degree cells that touch in space or follow each other in time, across
+    any border. Its first month and first cell name it.
+    """
     totals = common.month_totals(spark, input_dir)
     return drought.regions(totals, common.positions(spark, input_dir))
 
@@ -58,7 +89,12 @@ def drought_regions(spark: SparkSession, input_dir: str) -> DataFrame:
 def soil_moisture_drought_index(
     spark: SparkSession, input_dir: str, *, capacity_mm: float = 150.0
 ) -> DataFrame:
-    """Compute a self-calibrating drought index from the monthly balance of water in the soil."""
+    """Compute a self-calibrating drought index from the monthly balance of water in the soil.
+
+    A row per month of each station that also reports temperatures: rain, potential evaporation, the
+    water left in the soil, the month's own anomaly ``z_index``, and the accumulated
+    ``drought_index``, on which -4 is an extreme drought anywhere.
+    """
     return water_balance.drought_index(_supply_and_demand(spark, input_dir), capacity_mm)
 
 

@@ -14,7 +14,10 @@ from rainledger.sources.inputs import Inputs
 
 
 def scaling_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare training and catalogue bounds, counting stations whose forecasts extrapolate."""
+    """Compare training and catalogue bounds, counting stations whose forecasts extrapolate.
+
+    The result has the two rows ``training`` and ``catalogue``.
+    """
     stations = Inputs(spark, input_dir).stations()
     return evaluation.compare_bounds(common.examples(spark, input_dir), stations)
 
@@ -22,7 +25,10 @@ def scaling_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
 def holdout_predictions(
     spark: SparkSession, input_dir: str, *, penalty: float = RIDGE.penalty
 ) -> DataFrame:
-    """Pair every held-out station-year with the penalised model's prediction for it."""
+    """Pair every held-out station-year with the penalised model's prediction for it.
+
+    A row per held-out example; ``avg_prcp`` is what was observed. Both are in 0.1 mm a day.
+    """
     preset = replace(RIDGE, penalty=penalty)
     pairs = evaluation.holdout_predictions(common.examples(spark, input_dir), preset)
     return pairs.select("station", "yy", "latitude", "longitude", "avg_prcp", "prediction")
@@ -31,14 +37,22 @@ def holdout_predictions(
 def holdout_error_by_country(
     spark: SparkSession, input_dir: str, *, penalty: float = RIDGE.penalty
 ) -> DataFrame:
-    """Show per country code how far the penalised model is off on held-out station-years."""
+    """Show per country code how far the penalised model is off on held-out station-years.
+
+    A row per code, with the observed and predicted means and the root mean squared error, all in
+    0.1 mm a day.
+    """
     return evaluation.error_by_code(holdout_predictions(spark, input_dir, penalty=penalty))
 
 
 def saved_model_evaluation(
     spark: SparkSession, input_dir: str, *, model: str | None = None
 ) -> DataFrame:
-    """Score every saved model against the whole archive, year by year, to notice drift."""
+    """Score every saved model against the whole archive, year by year, to notice drift.
+
+    A row per model and year. ``mse`` is in the model's own scaled units; ``rmse`` is in 0.1 mm a
+    day and so can be compared between models.
+    """
     models = Inputs(spark, input_dir, saved_models=model).table("saved_models")
     return evaluation.errors_by_year(models, common.examples(spark, input_dir))
 
@@ -50,12 +64,19 @@ def penalty_cross_validation(
     penalties: Sequence[float] = evaluation.PENALTIES,
     folds: int = 5,
 ) -> DataFrame:
-    """Choose the model's penalty by cross-validation."""
+    """Choose the model's penalty by cross-validation.
+
+    A row per penalty, with its error on the folds it was not fitted to. One is marked ``is_best``.
+    """
     return evaluation.cross_validate(common.examples(spark, input_dir), RIDGE, penalties, folds)
 
 
 def forecast_backtest(
     spark: SparkSession, input_dir: str, *, penalty: float = RIDGE.penalty
 ) -> DataFrame:
-    """Predict each past year from earlier ones only, against each station's own average."""
+    """Predict each past year from earlier ones only, against each station's own average.
+
+    A row per year but the first. The model is worth using only where ``model_rmse`` is below
+    ``baseline_rmse``.
+    """
     return evaluation.backtest(common.examples(spark, input_dir), replace(RIDGE, penalty=penalty))

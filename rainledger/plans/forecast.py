@@ -60,7 +60,11 @@ def country_forecast_corrected(
     penalty: float = RIDGE.penalty,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Fit the penalised model and forecast every country, by full name and in 0.1 mm a day."""
+    """Fit the penalised model and forecast every country, by full name and in 0.1 mm a day.
+
+    Stations are scaled by the bounds saved with the model. A row per country gives the number of
+    its station forecasts and their mean; the ``country,value`` file goes to ``prediction/<year>``.
+    """
     outputs = _forecast_outputs(spark, output_dir, year, overwrite)
     model, stations, countries = _prepare(Inputs(spark, input_dir), outputs, penalty)
     forecast = materialise(forecasts.by_country(model, stations, countries, year))
@@ -94,7 +98,11 @@ def country_forecast_horizon(
 def country_drought_outlook(
     spark: SparkSession, input_dir: str, *, year: int = FORECAST_YEAR, model: str | None = None
 ) -> DataFrame:
-    """Set each country's forecast against its own history, to show where less rain is expected."""
+    """Set each country's forecast against its own history, to show where less rain is expected.
+
+    A row per country with both a past and a forecast. ``percent_of_history`` is below 100 where the
+    current saved model expects the year to be drier than the mean of the observed ones.
+    """
     inputs = Inputs(spark, input_dir, saved_models=model)
     saved = linear.current_model(inputs.table("saved_models"))
     forecast = forecasts.by_country(saved, inputs.stations(), inputs.countries(), year)
@@ -104,7 +112,11 @@ def country_drought_outlook(
 def forecast_intervals(
     spark: SparkSession, input_dir: str, *, year: int = FORECAST_YEAR
 ) -> DataFrame:
-    """Give each station's forecast a 95% prediction interval."""
+    """Give each station's forecast a 95% prediction interval.
+
+    A row per station entry, from an unpenalised fit to all examples. The interval is ``prediction``
+    plus or minus ``half_width``, and widens away from the observed places and years.
+    """
     inputs = Inputs(spark, input_dir)
     stations = inputs.stations()
     examples = features.examples(inputs.observations(), stations)

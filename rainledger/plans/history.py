@@ -104,33 +104,56 @@ def country_history_backfill(
 
 
 def history_year_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the years the history covers, per country and overall, to see where maps have holes."""
+    """Count the years the history covers, per country and overall, to see where maps have holes.
+
+    A row per country with its first and last year. An empty year has reports, but no values.
+    """
     return countries.year_coverage(observed_history(Inputs(spark, input_dir)))
 
 
 def country_year_change(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Put each country's year in context: change, five-year mean and rank among its dry years."""
+    """Put each country's year in context: change, five-year mean and rank among its dry years.
+
+    A row per country and year with a value. The change is a ratio to the year before, and is null
+    if that year is missing or rainless.
+    """
     return countries.year_change(observed_history(Inputs(spark, input_dir)))
 
 
 def country_anomaly_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rate each country's years against its stations' own averages, whichever stations report."""
+    """Rate each country's years against its stations' own averages, whichever stations report.
+
+    A row per country and year, from the full years of the stations that have at least five. A
+    ``percent_of_usual`` of 100 is an ordinary year.
+    """
     entries = Inputs(spark, input_dir).countries()
     return countries.anomaly_history(common.full_years(spark, input_dir), entries)
 
 
 def precipitation_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise mean precipitation by country code and year, by code, by year and overall."""
+    """Summarise mean precipitation by country code and year, by code, by year and overall.
+
+    ``code`` or ``period`` is ``all`` in the rows that total over it. Every level averages the
+    stations' yearly means themselves, never the subtotals below it.
+    """
     return countries.rollup(station_yearly_means(spark, input_dir))
 
 
 def station_yearly_means(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Average each station's precipitation reports per year, catalogued or not."""
+    """Average each station's precipitation reports per year, catalogued or not.
+
+    A row per station and year with any such report; the mean is null if none has a value.
+    """
     return common.yearly_means(spark, input_dir)
 
 
 def element_yearly_means_sql(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Register the archive's SQL views, and ask them for the yearly means of every element."""
+    """Register the archive's SQL views, and ask them for the yearly means of every element.
+
+    A row per station, element and year, each spelt as in the archive. The views
+    ``dated_observations``, ``precipitation`` and ``yearly_means`` stay in the session for further
+    questions.
+    """
     views.register_views(Inputs(spark, input_dir).observations())
     return spark.sql(views.ELEMENT_YEARLY_MEANS)
 

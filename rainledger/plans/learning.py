@@ -20,7 +20,10 @@ def nonlinear_rain_model(
     train_share: float = 0.8,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Learn wet and dry belts and years, save the model, and score the held-out station-years."""
+    """Learn wet and dry belts and years, save the model, and score the held-out station-years.
+
+    A row per held-out full year sets the ``observed`` mean beside the saved model's ``prediction``.
+    """
     outputs = Outputs(spark, output_dir, overwrite, ["nonlinear_model"])
     examples = materialise(features.split(common.located_years(spark, input_dir), train_share))
     saved = outputs.table("nonlinear_model", nested_grid.fit(examples.where("is_train")))
@@ -29,7 +32,11 @@ def nonlinear_rain_model(
 
 
 def rain_regime_clusters(spark: SparkSession, input_dir: str, *, clusters: int = 4) -> DataFrame:
-    """Group stations by the shape of their rainy season, into regions that ignore borders."""
+    """Group stations by the shape of their rainy season, into regions that ignore borders.
+
+    A row per station with twelve normals: its wettest month, its ``cluster``, and its ``distance``
+    from that cluster's mean shape.
+    """
     normals = monthly.normals(common.month_totals(spark, input_dir))
     return regimes.cluster_profiles(regimes.seasonal_profiles(normals), clusters)
 
@@ -37,5 +44,9 @@ def rain_regime_clusters(spark: SparkSession, input_dir: str, *, clusters: int =
 def dry_month_classifier(
     spark: SparkSession, input_dir: str, *, first_year: int = 2009
 ) -> DataFrame:
-    """Warn of drought: the chance that a station's coming month is dry, from the months before."""
+    """Warn of drought: the chance that a station's coming month is dry, from the months before.
+
+    The model learns from the years before ``first_year``. A row per station and later month sets
+    its ``probability`` beside the outcome ``is_dry``.
+    """
     return dry_months.dry_month_probabilities(common.month_totals(spark, input_dir), first_year)

@@ -10,47 +10,79 @@ from rainledger.sources.inputs import Inputs
 
 
 def quality_screened_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far flagged values, sentinels, repeats and short years distort the history."""
+    """Show how far flagged values, sentinels, repeats and short years distort the history.
+
+    A row per country code and year sets the mean of all yearly means, ``raw_prcp``, beside that of
+    the screened full years.
+    """
     return quality.screening_effect(Inputs(spark, input_dir).observations())
 
 
 def stuck_gauge_runs(spark: SparkSession, input_dir: str, *, min_days: int = 5) -> DataFrame:
-    """Find gauges that report the same positive amount day after day."""
+    """Find gauges that report the same positive amount day after day.
+
+    Such runs inflate a station's means. A row per run gives its dates, length and amount.
+    """
     return quality.stuck_runs(common.station_months(spark, input_dir, at_least=1), min_days)
 
 
 def copied_station_months(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find months of identical daily rain filed under several ids, which count one gauge twice."""
+    """Find months of identical daily rain filed under several ids, which count one gauge twice.
+
+    A row per station and month in such a group, which ``first_station`` names. Only complete months
+    with at least three rainy days are telling.
+    """
     return quality.copied_months(common.station_months(spark, input_dir))
 
 
 def wet_only_station_years(spark: SparkSession, input_dir: str, *, min_days: int = 20) -> DataFrame:
-    """Find years in which a station filed only its rainy days, which inflates its mean."""
+    """Find years in which a station filed only its rainy days, which inflates its mean.
+
+    A row per such station-year sets ``reported_prcp`` beside ``filled_prcp``, the mean with the
+    days between taken as rainless.
+    """
     return quality.wet_only_years(common.station_months(spark, input_dir), min_days)
 
 
 def neighbour_rain_check(
     spark: SparkSession, input_dir: str, *, min_amount: int = 500
 ) -> DataFrame:
-    """Check every very heavy daily rain against nearby stations, to catch keying errors."""
+    """Check every very heavy daily rain against nearby stations, to catch keying errors.
+
+    A row per day with at least ``min_amount``. It is ``suspect`` if it is over five times the most
+    that any of the five nearest stations within 100 km had that day.
+    """
     months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
     return neighbourhood.heavy_rain_check(months, positions, min_amount)
 
 
 def monthly_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the missing monthly totals inside each station's record from its neighbours."""
+    """Estimate the missing monthly totals inside each station's record from its neighbours.
+
+    A row per missing month, so that drought indices get unbroken series. Nearer neighbours weigh
+    more; the ``estimate`` is null if none has that month.
+    """
     months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
     return neighbourhood.fill_gaps(months, positions)
 
 
 def station_break_points(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Locate the most likely abrupt shift in each station's yearly rain, as from a moved gauge."""
+    """Locate the most likely abrupt shift in each station's yearly rain, as from a moved gauge.
+
+    A row per station with eight full years: the first year at the new level, the means on both
+    sides, and the chance ``p_value`` of so clear a shift in a steady record.
+    """
     return quality.break_points(common.full_years(spark, input_dir))
 
 
 def station_homogenisation(
-    spark: SparkSession, input_dir: str, *, k: int = 8, radius_km: float = 150.0
+    spark: SparkSession, input_dir: str, *, k: int = 8, radius_km: float = 400.0, passes: int = 3
 ) -> DataFrame:
-    """Adjust each station's monthly series for the artificial shifts that its neighbours reveal."""
+    """Adjust each station's monthly series for the artificial shifts that its neighbours reveal.
+
+    A moved or replaced gauge would otherwise pass for a trend. A row per complete month gives the
+    measured ``total``, the ``factor`` to today's level and the ``adjusted_total``; ``is_break``
+    marks the first month after a shift.
+    """
     totals, positions = common.month_totals(spark, input_dir), common.positions(spark, input_dir)
-    return homogenisation.homogenise(totals, positions, k, radius_km)
+    return homogenisation.homogenise(totals, positions, k, radius_km, passes)

@@ -11,38 +11,59 @@ from rainledger.sources.inputs import Inputs
 
 
 def grid_cell_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Grid the observed yearly means into 2.5-degree cells, for maps finer than countries."""
+    """Grid the observed yearly means into 2.5-degree cells, for maps finer than countries.
+
+    A row per occupied cell and year. Rows count from the South Pole and columns from the date line.
+    """
     means = common.yearly_means(spark, input_dir)
     return grid.cell_history(means, common.positions(spark, input_dir))
 
 
 def global_area_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Weight the world's yearly precipitation by area, so that dense networks do not dominate."""
+    """Weight the world's yearly precipitation by area, so that dense networks do not dominate.
+
+    A row per year sets the plain mean of the stations beside that of the occupied grid cells.
+    """
     return grid.area_weighted_mean(grid_cell_history(spark, input_dir))
 
 
 def nearest_stations(
     spark: SparkSession, input_dir: str, *, k: int = 5, radius_km: float = 100.0
 ) -> DataFrame:
-    """Find each catalogued station's nearest neighbours, for cross-checks and double listings."""
+    """Find each catalogued station's nearest neighbours, for cross-checks and double listings.
+
+    A row per station and each of its ``k`` nearest others within the radius, by great circle.
+    """
     return nearest.neighbours(common.positions(spark, input_dir), k, radius_km)
 
 
 def site_rain_interpolation(
     spark: SparkSession, input_dir: str, *, k: int = 5, radius_km: float = 200.0
 ) -> DataFrame:
-    """Estimate the observed yearly precipitation at requested places from the stations around."""
+    """Estimate the observed yearly precipitation at requested places from the stations around.
+
+    A row per valid request. The ``estimate`` weights the nearest stations observed in its year by
+    inverse squared distance, and is null if none is within the radius.
+    """
     requests = Inputs(spark, input_dir).table("forecast_requests")
     means, positions = common.yearly_means(spark, input_dir), common.positions(spark, input_dir)
     return neighbourhood.interpolate(requests, means, positions, k, radius_km)
 
 
 def neighbour_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how closely each station's monthly rain follows that of its neighbours."""
+    """Measure how closely each station's monthly rain follows that of its neighbours.
+
+    A row per station and neighbour with twelve months in common. A correlation near 1 marks a
+    redundant gauge; low ones all round mark an odd one.
+    """
     months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
     return neighbourhood.correlations(months, positions)
 
 
 def kriged_rain_map(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Interpolate the full years' means to a gap-free yearly grid with an uncertainty per cell."""
+    """Interpolate the full years' means to a gap-free yearly grid with an uncertainty per cell.
+
+    A row per year and 2.5-degree cell of the whole globe, with the estimate ``avg_prcp`` and its
+    standard error ``sd``. How far a station's influence reaches is learned from the stations.
+    """
     return kriging.krige(common.located_years(spark, input_dir))

@@ -73,7 +73,11 @@ def train_ridge_model(
     penalty: float = RIDGE.penalty,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Fit the penalised model on unrounded means, save it with its bounds, and give its errors."""
+    """Fit the penalised model on unrounded means, save it with its bounds, and give its errors.
+
+    The result is one row, read back from ``model``, or none if nothing trains. The training table
+    is kept in ``training``.
+    """
     inputs, preset = Inputs(spark, input_dir), replace(RIDGE, penalty=penalty)
     outputs = Outputs(spark, output_dir, overwrite, [TRAINING, MODEL])
     training = store_training_table(inputs.observations(), inputs.stations(), preset, outputs)
@@ -103,7 +107,11 @@ def scaled_examples(
 def gradient_descent_fit(
     spark: SparkSession, input_dir: str, *, step: float = 0.1, max_iterations: int = 5000
 ) -> DataFrame:
-    """Fit the unpenalised model by gradient descent, to reproduce weights that were made so."""
+    """Fit the unpenalised model by gradient descent, to reproduce weights that were made so.
+
+    The result is one row with the iterations run, the weights and their training error. Descent
+    stops short of the optimum that ``train_plain_model`` finds.
+    """
     examples = common.examples(spark, input_dir, PLAIN)
     sides = moments_by(features.split(examples, PLAIN.train_share), "is_train")
     if True not in sides:
@@ -122,7 +130,11 @@ def country_models(
     penalty: float = RIDGE.penalty,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Fit a penalised model per country code, and save them with their bounds in one table."""
+    """Fit a penalised model per country code, and save them with their bounds in one table.
+
+    One plane cannot describe the whole world's rain. The scaling bounds are worldwide all the same,
+    so that the rows, one per code, can be compared.
+    """
     outputs = Outputs(spark, output_dir, overwrite, ["country_models"])
     examples = with_country_code(common.examples(spark, input_dir))
     models = linear.train_per_group(examples, "code", replace(RIDGE, penalty=penalty))

@@ -50,7 +50,11 @@ def stream_feed_lateness(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Monitor the feed per day and country code: its volume, and how far new reports lag."""
+    """Monitor the feed per day and country code: its volume, and how far new reports lag.
+
+    A row per UTC day of issue and code, in which a redelivered change counts once. An insert is
+    late if it comes over a week after the day it reports.
+    """
     with Streams(spark, output_dir, every) as streams:
         table = KeyedTable(spark, streams.outputs.path("lateness"), LATENESS, ["issue_day", "code"])
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)

@@ -29,7 +29,11 @@ def stream_request_scoring(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Answer each request for a place and year once, with the saved model that it names."""
+    """Answer each request for a place and year once, with the saved model that it names.
+
+    Answers are appended to ``answers``. The ``status`` is ``ok``, ``bad_input`` or
+    ``unknown_model``.
+    """
     inputs = Inputs(spark, input_dir, saved_models=model)
     requests = first_deliveries(inputs.stream("forecast_requests", files_per_batch), "request_id")
     answers = forecasts.answer(requests, inputs.table("saved_models"))

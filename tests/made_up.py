@@ -215,6 +215,7 @@ def _odd_reports(chance: random.Random) -> list[tuple]:
         ("EE13", 20020202, "PRCP", None),
         *[("AA03", 20060606, "PRCP", amount % 700) for amount in range(3000)],
         *rain("DD12", date(2001, 12, 28), [25] * 7 + [None] + [25] * 4 + [0] * 20),
+        *rain("DD12", date(2007, 11, 1), [30, None, None, 8] * 50),
         *rain("ZZ18", date(2005, 1, 28), [LARGEST_INT] * 100),
         ("ZZ18", 20050101, "TMIN", -LARGEST_INT - 1),
     ]
