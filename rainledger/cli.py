@@ -12,6 +12,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rainledger.jobs import JOBS
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rainledger").setLevel(logging.INFO)
     try:
         result = run(options.pop("job"), options.pop("input"), options.pop("output"), **options)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
         print(f"rainledger: {problem}", file=sys.stderr)
         return 1
     result.show(PREVIEW_ROWS, truncate=False)

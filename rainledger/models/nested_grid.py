@@ -46,6 +46,7 @@ def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``prediction`` for each row's year and position. An empty model gives no rows."""
     predictions = (
         _stage_effects(rows.select(*FEATURES).distinct(), model, STAGES)
+        .dropna(subset="effect")
         .groupBy(*FEATURES)
         .agg(F.greatest(F.expm1(F.sum("effect")), F.lit(0.0)).alias("prediction"))
     )
@@ -64,16 +65,17 @@ def _in_cells(sites: DataFrame, stages: list[str]) -> DataFrame:
 
 
 def _stage_effects(sites: DataFrame, model: DataFrame, stages: list[str]) -> DataFrame:
-    """Each distinct site with the ``effect`` of every stage that knows anything about it."""
+    """Each distinct site with every stage's ``effect``; null if the stage knows nothing of it."""
 
     def refine(parent: Column, cell: Column) -> Column:
         parent_weight = F.when(cell.level > 0, PARENT_WEIGHT).otherwise(0.0)
         return (cell.total + parent_weight * parent) / (cell.n + parent_weight)
 
-    coarse_to_fine = F.sort_array(F.collect_list(F.struct("level", "n", "total")))
+    known = F.when(F.col("n").isNotNull(), F.struct("level", "n", "total"))
+    effect = F.aggregate(F.sort_array(F.collect_list(known)), F.lit(0.0), refine)
     return (
         _in_cells(sites, stages)
-        .join(model, CELL)
+        .join(model, CELL, "left")
         .groupBy(*sites.columns, "stage")
-        .agg(F.aggregate(coarse_to_fine, F.lit(0.0), refine).alias("effect"))
+        .agg(F.when(F.count("n") > 0, effect).alias("effect"))
     )

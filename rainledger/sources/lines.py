@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from rainledger.sources.frames import literal_frame
+from rainledger.sources.storage import materialise
+
 SPLIT = ["file_path", "file_block_start"]
+OFFSETS = "file_path string, file_block_start bigint, offset bigint"
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, *origin: str) -> DataFrame:
@@ -16,7 +20,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, *origin: s
     of Spark's file metadata to keep.
     """
     metadata = (f"_metadata.{name}" for name in (*origin, "file_name"))
-    line = F.rtrim("value", F.lit("\r")).alias("line")
+    line = F.expr(r"trim(TRAILING '\r' FROM value)").alias("line")
     return reader.text(path, lineSep="\n").select(*metadata, line)
 
 
@@ -28,16 +32,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with a ``line_id`` that counts from 1 through the files by name.
 
-    The text is never sorted. One scan counts the lines of each input split; a running total over
-    those counts, one row per split, tells the second scan where each split's numbers start.
+    The text is never sorted or shuffled. Lines are numbered within the input split that they are
+    read from, and one count per split tells where each split's numbers start.
     """
     position = F.monotonically_increasing_id()
-    lines = scan_lines(spark.read, path, *SPLIT).withColumn("position", position)
-    lines_so_far = F.sum("n_lines").over(Window.orderBy(*SPLIT))
-    offsets = (
-        lines.groupBy(*SPLIT)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select(*SPLIT, (lines_so_far - F.col("last_position")).alias("offset"))
-    )
+    lines = materialise(scan_lines(spark.read, path, *SPLIT).withColumn("position", position))
+    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    offsets, next_id = [], 1
+    for split in sorted(splits.collect()):
+        offsets.append(split.asDict() | {"offset": next_id - split.first})
+        next_id += split.n
+    numbered = lines.join(literal_frame(spark, OFFSETS, offsets), SPLIT, "left")
     line_id = F.col("position") + F.col("offset")
-    return lines.join(offsets, SPLIT).select(line_id.alias("line_id"), "file_name", "line")
+    return numbered.select(line_id.alias("line_id"), "file_name", "line")
