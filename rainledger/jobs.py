@@ -72,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.stuck_gauge_runs,
         quality.copied_station_months,
         quality.wet_only_station_years,
+        quality.element_consistency_check,
         quality.neighbour_rain_check,
         quality.monthly_gap_fill,
         quality.station_break_points,
@@ -102,6 +103,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         spatial.neighbour_correlation,
         spatial.kriged_rain_map,
         learning.nonlinear_rain_model,
+        learning.forecast_method_comparison,
         learning.rain_regime_clusters,
         learning.dry_month_classifier,
         deliveries.stream_csv_ingest,

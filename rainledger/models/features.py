@@ -22,7 +22,11 @@ LABEL = "prcp"
 
 @dataclass(frozen=True)
 class Preset:
-    """How examples are prepared and fitted."""
+    """How examples are prepared and fitted.
+
+    Labels are rounded to ``digits``, if given. Every variable is scaled to run from 0 to ``span``:
+    the year between its fixed bounds, the others between their extremes.
+    """
 
     digits: int | None
     span: float
@@ -33,6 +37,7 @@ class Preset:
     intercept: bool
 
 
+# The settings of the country forecast's penalised model, and of the staged jobs' plain one.
 RIDGE = Preset(
     digits=None, span=3, min_year=1990, max_year=2050, train_share=0.8, penalty=10, intercept=True
 )

@@ -43,9 +43,8 @@ def driest_periods(months: DataFrame, length: int = 90) -> DataFrame:
     so_far = F.sum("prcp").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     before_start = F.lag(F.col("so_far") - F.col("prcp"), length - 1).over(in_time)
     # Total and day of the year in one number, so that a plain minimum takes the earliest on ties.
-    day_bits = 9
-    ranked = F.shiftleft("total", day_bits) + F.dayofyear("day") - 1
-    day_in_year = (F.col("driest") % 2**day_bits).cast("int")
+    ranked = F.col("total") * 1000 + F.dayofyear("day")
+    day_of_year = (F.col("driest") % 1000).cast("int")
     return (
         daily.daily_series(months)
         .withColumn("so_far", so_far)
@@ -63,7 +62,7 @@ def driest_periods(months: DataFrame, length: int = 90) -> DataFrame:
             F.min("total").alias("min_total"),
             F.min(ranked).alias("driest"),
         )
-        .withColumn("last_day", F.date_add(dates.month_start(F.col("yy") * 12), day_in_year))
+        .withColumn("last_day", dates.day_in_month(F.col("yy") * 12, day_of_year))
         .drop("driest")
     )
 

@@ -22,7 +22,8 @@ def by_month(reports: DataFrame, *keys: str) -> GroupedData:
     """
     date = F.col("date").cast("bigint")
     day = F.pmod(F.pmod(date, 100) - 1, PLACES).cast("int") + 1
-    return reports.withColumn("day", day).groupBy(*keys, (date - F.col("day")).alias("base"))
+    split = reports.withColumn("day", day).withColumn("base", date - F.col("day"))
+    return split.groupBy(*keys, "base")
 
 
 def each_day(aggregate: str) -> Column:

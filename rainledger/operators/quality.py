@@ -1,4 +1,4 @@
-"""Faults that carry no flag: stuck gauges, copied or lopsided records, and shifts in level."""
+"""Faults that carry no flag: stuck gauges, copied, lopsided or contradictory records, shifts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from rainledger.operators.countries import with_country_code
 from rainledger.operators.runs import day_runs
 from rainledger.sources.storage import materialise
 
+MEASURABLE_SNOW_MM = 10
+TOO_WARM_FOR_SNOW_C = 7
+
 
 def screening_effect(observations: DataFrame) -> DataFrame:
     """Per code and year, the mean of the unscreened yearly means beside that of the full years.
@@ -107,6 +110,19 @@ def wet_only_years(months: DataFrame, min_days: int = 20, max_coverage: float =
     )
 
 
+def contradictions(days: DataFrame) -> DataFrame:
+    """Weather days in everyday units, once for each ``fault`` that their elements show together."""
+    snow, low = F.col("snow_mm"), F.col("tmin_c")
+    faults = {
+        "low_above_high": low > F.col("tmax_c"),
+        "snow_without_precipitation": (snow >= MEASURABLE_SNOW_MM) & (F.col("prcp_mm") == 0),
+        "snow_on_a_warm_day": (snow > 0) & (low >= TOO_WARM_FOR_SNOW_C),
+    }
+    found = F.array(*(F.when(applies, name) for name, applies in faults.items()))
+    faulty = days.where(F.greatest(*faults.values()))
+    return faulty.withColumn("fault", F.explode(found)).dropna(subset="fault")
+
+
 def break_points(full_years: DataFrame, min_years: int = 8) -> DataFrame:
     """Each station's most likely abrupt shift in yearly rain, by Pettitt's test (1979).
 
@@ -116,7 +132,8 @@ def break_points(full_years: DataFrame, min_years: int = 8) -> DataFrame:
     """
     station = Window.partitionBy("station")
     by_mean, in_time = station.orderBy("avg_prcp"), station.orderBy("yy")
-    n, so_far, k = F.col("n_years"), F.col("years_so_far"), F.col("k_stat")
+    later = in_time.rowsBetween(1, Window.unboundedFollowing)
+    n, k = F.col("n_years"), F.col("k_stat")
     above, below = n - F.count("*").over(by_mean), F.rank().over(by_mean) - 1
     splits = (
         full_years.withColumn("n_years", F.count("*").over(station))
@@ -124,26 +141,18 @@ def break_points(full_years: DataFrame, min_years: int = 8) -> DataFrame:
         .withColumn("balance", above - below)
         .select(
             "station",
-            "n_years",
+            n.cast("int").alias("n_years"),
             F.lead("yy").over(in_time).alias("break_year"),
             F.abs(F.sum("balance").over(in_time)).alias("k_stat"),
-            F.row_number().over(in_time).alias("years_so_far"),
-            F.sum("avg_prcp").over(in_time).alias("sum_so_far"),
-            F.sum("avg_prcp").over(station).alias("sum_of_all"),
+            F.avg("avg_prcp").over(in_time).alias("mean_before"),
+            F.avg("avg_prcp").over(later).alias("mean_after"),
         )
-        .where(so_far < n)
+        .dropna(subset="break_year")
     )
-    strongest = F.row_number().over(station.orderBy(k.desc(), so_far))
+    strongest = F.row_number().over(station.orderBy(k.desc(), "break_year"))
     return (
         splits.withColumn("place", strongest)
         .where(F.col("place") == 1)
-        .select(
-            "station",
-            n.cast("int").alias("n_years"),
-            "break_year",
-            "k_stat",
-            (F.col("sum_so_far") / so_far).alias("mean_before"),
-            ((F.col("sum_of_all") - F.col("sum_so_far")) / (n - so_far)).alias("mean_after"),
-            F.least(2 * F.exp(-6 * k**2 / (n**3 + n**2)), F.lit(1.0)).alias("p_value"),
-        )
+        .withColumn("p_value", F.least(2 * F.exp(-6 * k**2 / (n**3 + n**2)), F.lit(1.0)))
+        .drop("place")
     )

@@ -19,7 +19,7 @@ from rainledger.plans.catalogue import (
 from rainledger.plans.history import observed_history
 from rainledger.plans.training import MODEL, TRAINING, store_model, store_training_table
 from rainledger.session import concurrently
-from rainledger.sources import tables
+from rainledger.sources import catalogues, tables
 from rainledger.sources.inputs import Inputs
 from rainledger.sources.outputs import Outputs
 from rainledger.sources.storage import materialise
@@ -134,16 +134,18 @@ def _prepare(
     inputs: Inputs, outputs: Outputs, penalty: float
 ) -> tuple[LinearModel | None, DataFrame, DataFrame]:
     """Store both catalogues, the training table and the model; return the stored copies."""
-    preset = replace(RIDGE, penalty=penalty)
+    preset, observations = replace(RIDGE, penalty=penalty), inputs.observations()
+    station_lines, country_lines = map(inputs.catalogue_lines, ("station_lines", "country_lines"))
 
     def train() -> LinearModel | None:
-        training = store_training_table(inputs.observations(), inputs.stations(), preset, outputs)
+        stations = catalogues.station_entries(station_lines)
+        training = store_training_table(observations, stations, preset, outputs)
         return linear.current_model(store_model(training, preset, outputs))
 
     model, _, countries = concurrently(
         inputs.spark,
         train,
-        lambda: export_stations(inputs.catalogue_lines("station_lines"), outputs),
-        lambda: export_countries(inputs.catalogue_lines("country_lines"), outputs),
+        lambda: export_stations(station_lines, outputs),
+        lambda: export_countries(country_lines, outputs),
     )
     return model, tables.read_stations(inputs.spark, outputs.path(STATION_TABLE)), countries

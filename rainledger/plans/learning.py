@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.models import dry_months, features, nested_grid, regimes
+from rainledger.models import comparison, dry_months, features, nested_grid, regimes
 from rainledger.operators import monthly
 from rainledger.plans import common
 from rainledger.sources.outputs import Outputs
@@ -31,6 +31,14 @@ def nonlinear_rain_model(
     return scored.select("station", "yy", F.col("avg_prcp").alias("observed"), "prediction")
 
 
+def forecast_method_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Try plain averages, the planes and the nonlinear model on the same held-out full years.
+
+    A row per method, with its errors in 0.1 mm a day, shows which one deserves to be published.
+    """
+    return comparison.compare(common.located_years(spark, input_dir), features.RIDGE)
+
+
 def rain_regime_clusters(spark: SparkSession, input_dir: str, *, clusters: int = 4) -> DataFrame:
     """Group stations by the shape of their rainy season, into regions that ignore borders.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import homogenisation, neighbourhood, quality
+from rainledger.operators import daily, homogenisation, neighbourhood, quality
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
 
@@ -44,6 +44,16 @@ def wet_only_station_years(spark: SparkSession, input_dir: str, *, min_days: int
     return quality.wet_only_years(common.station_months(spark, input_dir), min_days)
 
 
+def element_consistency_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find days whose unflagged elements contradict each other, so that one must be wrong.
+
+    A row per station, day and ``fault``: a low above the high, snow without precipitation, or snow
+    on a day that stayed far above freezing.
+    """
+    days = daily.weather_days(common.weather_months(spark, input_dir))
+    return quality.contradictions(daily.in_everyday_units(days))
+
+
 def neighbour_rain_check(
     spark: SparkSession, input_dir: str, *, min_amount: int = 500
 ) -> DataFrame:

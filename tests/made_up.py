@@ -66,6 +66,7 @@ LONG_RECORDS = {
     "É€08": (89.9, 60.0),
     "É€09": (90.0, -120.0),
 }
+CONTRADICTIONS = {"PRCP": 0, "SNOW": 10, "TMIN": 70, "TMAX": 69}
 SHORT_RECORDS = ["aa01", "A", "", "𝔸B10", "ZZ11", "DD12", "EE13", "AA 14"]
 
 
@@ -217,6 +218,7 @@ def _odd_reports(chance: random.Random) -> list[tuple]:
         *rain("DD12", date(2001, 12, 28), [25] * 7 + [None] + [25] * 4 + [0] * 20),
         *rain("DD12", date(2007, 11, 1), [30, None, None, 8] * 50),
         *rain("ZZ18", date(2005, 1, 28), [LARGEST_INT] * 100),
+        *(("ZZ19", 20080229, *report) for report in CONTRADICTIONS.items()),
         ("ZZ18", 20050101, "TMIN", -LARGEST_INT - 1),
     ]
 
