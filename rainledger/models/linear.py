@@ -135,7 +135,7 @@ def descend(
     return LinearModel(scaling, tuple(weights.tolist())), iteration
 
 
-def train(training: DataFrame, preset: Preset, model_id: int = 0) -> DataFrame:
+def train(training: DataFrame, preset: Preset) -> DataFrame:
     """Bound, split, fit and evaluate in one pass over a training table.
 
     Returns a model table (``TRAINED_MODELS``) of one row, or of none, with a warning, if nothing
@@ -154,7 +154,7 @@ def train(training: DataFrame, preset: Preset, model_id: int = 0) -> DataFrame:
         log.warning("No model, as the fit has no unique solution: %s", reason)
         return no_model
     report = {
-        "model_id": model_id,
+        "model_id": 0,
         "n_train": trained.n,
         "n_test": held_out.n if held_out else 0,
         "train_mse": model.mse(trained),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import stations
 from rainledger.session import concurrently
-from rainledger.sources import catalogues, tables
+from rainledger.sources import catalogues
 from rainledger.sources.inputs import Inputs
 from rainledger.sources.outputs import Outputs, export_files
 
@@ -45,7 +45,7 @@ def station_catalogue_upsert(
     The first run stores the catalogue. Within either list a station's last entry counts.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    table = tables.position_table(spark, outputs.path("positions"))
+    table = outputs.keyed_table("positions")
     if not table.exists():
         table.replace(stations.positions(inputs.stations()))
     before = table.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators import changes
-from rainledger.sources import tables
 from rainledger.sources.outputs import Outputs
 
 
@@ -18,10 +17,9 @@ class MeansStore:
     """
 
     def __init__(self, outputs: Outputs, archive: DataFrame):
-        spark = outputs.spark
-        self.day_sums = tables.day_sums_table(spark, outputs.path("day_sums"))
-        self.amendments = tables.winners_table(spark, outputs.path("amendments"))
-        self.means = tables.means_table(spark, outputs.path("yearly_means"))
+        self.day_sums = outputs.keyed_table("day_sums")
+        self.amendments = outputs.keyed_table("amendments")
+        self.means = outputs.keyed_table("yearly_means")
         if not self.means.exists():
             self.day_sums.replace(changes.day_sums(archive))
             means = changes.archived_means(self.day_sums.read())

@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from rainledger.sources import lines, storage
+from rainledger.sources import lines, storage, tables
+from rainledger.sources.keyed_table import KeyedTable
 
 # Quote as RFC 4180 does and trim nothing, so that any name reads back intact.
 CSV_OPTIONS = {
@@ -66,6 +67,10 @@ class Outputs:
         storage.write_divided(rows, self.path(part), ["yy"], self.mode)
         return self.spark.read.schema(rows.schema).parquet(self.path(part))
 
+    def keyed_table(self, part: str) -> KeyedTable:
+        """A table that recurring jobs keep up to date."""
+        return tables.keyed_table(self.spark, self.folder, part)
+
     def set_aside(self, part: str, rows: DataFrame) -> None:
         """Keep the rows that a recurring job could not use, under ``run=<UTC time>``."""
         self.table(f"{part}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}", rows)

@@ -1,4 +1,4 @@
-"""The declared schema of every input. Nothing is inferred from the data."""
+"""The declared schema of every input and stored table. Nothing is inferred from the data."""
 
 # The eight columns of a daily report, in the order of the CSV deliveries.
 OBSERVATION_FIELDS = {
@@ -15,7 +15,6 @@ OBSERVATION_KEY = ["station", "date", "element"]
 OBSERVATION_REPORT = [name for name in OBSERVATION_FIELDS if name not in OBSERVATION_KEY]
 
 OBSERVATIONS = ", ".join(f"{name} {kind}" for name, kind in OBSERVATION_FIELDS.items())
-WINNERS = f"{OBSERVATIONS}, update_id bigint, issued_at timestamp, deleted boolean, yy int"
 TEXT_LINES = "line_id bigint, line string"
 STATIONS = "line_id bigint, station string, latitude double, longitude double"
 TRAINING = "avg_prcp double, station string, yy int, latitude double, longitude double"
@@ -26,6 +25,20 @@ MODEL_FIELDS = (
 )
 MODELS = f"model_id bigint, {MODEL_FIELDS}"
 
+# A report with the change that set it. A withdrawn key stays, marked as deleted.
+WINNERS = f"{OBSERVATIONS}, update_id bigint, issued_at timestamp, deleted boolean, yy int"
+POSITIONS = "station string, latitude double, longitude double"
+DAY_SUMS = "station string, yy int, base bigint, n_values array<bigint>, total array<bigint>"
+MEANS = "station string, yy int, n_values bigint, avg_prcp double"
+HISTORY = "country string, yy int, n_stations bigint, avg_prcp double"
+LATENESS = (
+    "issue_day date, code string, n_changes bigint, n_deletes bigint, n_late bigint, "
+    "max_lag_days int"
+)
+RECORDS = "station string, record_prcp int, record_day date"
+ALERTS = "update_id bigint, station string, date int, value int, record_prcp int, record_day date"
+STREAKS = "station string, last_day date, streak_days int, longest_streak int"
+
 TABLES = {
     "observations": OBSERVATIONS,
     "observation_lines": "line_id bigint, file_name string, line string",

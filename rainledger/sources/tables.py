@@ -6,6 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.sources import schemas
 from rainledger.sources.keyed_table import KeyedTable
+from rainledger.sources.schemas import OBSERVATION_KEY
+
+# The tables that are kept up to date in place: their folder names, schemas and keys.
+KEYED_TABLES = {
+    "archive": (schemas.WINNERS, ["yy", *OBSERVATION_KEY]),
+    "state": (schemas.WINNERS, OBSERVATION_KEY),
+    "amendments": (schemas.WINNERS, OBSERVATION_KEY),
+    "streak_reports": (schemas.WINNERS, OBSERVATION_KEY),
+    "positions": (schemas.POSITIONS, ["station"]),
+    "day_sums": (schemas.DAY_SUMS, ["station", "yy", "base"]),
+    "yearly_means": (f"{schemas.MEANS}, refreshed boolean", ["station", "yy"]),
+    "history_means": (schemas.MEANS, ["station", "yy"]),
+    "history": (schemas.HISTORY, ["country", "yy"]),
+    "lateness": (schemas.LATENESS, ["issue_day", "code"]),
+    "records": (schemas.RECORDS, ["station"]),
+    "alerts": (schemas.ALERTS, ["update_id"]),
+    "streaks": (schemas.STREAKS, ["station"]),
+}
+DIVIDED_BY_YEAR = {"archive", "day_sums"}
+
+
+def keyed_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+    """One of ``KEYED_TABLES`` in a job's output folder."""
+    schema, keys = KEYED_TABLES[name]
+    return KeyedTable(spark, f"{output_dir}/{name}", schema, keys, by_year=name in DIVIDED_BY_YEAR)
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -21,30 +46,3 @@ def read_training(spark: SparkSession, path: str) -> DataFrame:
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     """Saved linear models, one per row, each with its scaling bounds."""
     return spark.read.schema(schemas.MODELS).parquet(path)
-
-
-def archive_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Daily reports by year. A key that the feed has changed holds its winning change."""
-    return KeyedTable(spark, path, schemas.WINNERS, ["yy", *schemas.OBSERVATION_KEY], by_year=True)
-
-
-def winners_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The winning change of each key; a withdrawn key stays, marked ``deleted``."""
-    return KeyedTable(spark, path, schemas.WINNERS, schemas.OBSERVATION_KEY)
-
-
-def day_sums_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The archive's precipitation as a count and a sum per day, packed by month."""
-    schema = "station string, yy int, base bigint, n_values array<bigint>, total array<bigint>"
-    return KeyedTable(spark, path, schema, ["station", "yy", "base"], by_year=True)
-
-
-def means_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Yearly precipitation means; ``refreshed`` marks those that a feed or stream has set."""
-    schema = "station string, yy int, n_values bigint, avg_prcp double, refreshed boolean"
-    return KeyedTable(spark, path, schema, ["station", "yy"])
-
-
-def position_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One position per station."""
-    return KeyedTable(spark, path, "station string, latitude double, longitude double", ["station"])

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.operators import countries, yearly
-from rainledger.sources import observations, tables
+from rainledger.sources import observations
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
-from rainledger.sources.keyed_table import KeyedTable
 from rainledger.streaming.runner import Streams
 
-HISTORY = "country string, yy int, n_stations bigint, avg_prcp double"
-
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -61,11 +58,10 @@ def stream_country_history(
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
     entries = inputs.countries()
-    means = tables.means_table(spark, streams.outputs.path("yearly_means"))
-    history = KeyedTable(spark, streams.outputs.path("history"), HISTORY, ["country", "yy"])
+    means, history = map(streams.outputs.keyed_table, ("history_means", "history"))
 
     def store(changed: DataFrame, _: int) -> None:
-        years = means.upsert(changed.withColumn("refreshed", F.lit(True))).select("yy").distinct()
+        years = means.upsert(changed).select("yy").distinct()
         history.upsert(countries.history(means.read().join(years, "yy", "left_semi"), entries))
 
     with streams:

@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.operators import changes, climate, daily, drought, yearly
-from rainledger.sources import tables
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
-from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
 
 FEED = "observation_updates"
-LATENESS = (
-    "issue_day date, code string, n_changes bigint, n_deletes bigint, n_late bigint, "
-    "max_lag_days int"
-)
-RECORDS = "station string, record_prcp int, record_day date"
-ALERTS = "update_id bigint, station string, date int, value int, record_prcp int, record_day date"
-STREAKS = "station string, last_day date, streak_days int, longest_streak int"
 
 
 def stream_observation_state(
@@ -36,7 +27,7 @@ def stream_observation_state(
     Spark's state holds each key's winner, so a batch reads and writes only its own keys.
     """
     with Streams(spark, output_dir, every) as streams:
-        state = tables.winners_table(spark, streams.outputs.path("state"))
+        state = streams.outputs.keyed_table("state")
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
         streams.each_batch("state", changes.winners(feed), lambda won, _: state.upsert(won))
     return state.read().select(*OBSERVATION_KEY, "update_id", "deleted", "value", "qflag")
@@ -56,7 +47,7 @@ def stream_feed_lateness(
     late if it comes over a week after the day it reports.
     """
     with Streams(spark, output_dir, every) as streams:
-        table = KeyedTable(spark, streams.outputs.path("lateness"), LATENESS, ["issue_day", "code"])
+        table = streams.outputs.keyed_table("lateness")
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
         issued = feed.drop("element", *OBSERVATION_REPORT)
         figures = changes.lateness(first_deliveries(issued, "update_id"))
@@ -78,8 +69,8 @@ def stream_record_rain_alerts(
     Alerts are rare, so their own table serves as the memory of which have been raised.
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
-    records = KeyedTable(spark, streams.outputs.path("records"), RECORDS, ["station"])
-    alerts = KeyedTable(spark, streams.outputs.path("alerts"), ALERTS, ["update_id"])
+    records = streams.outputs.keyed_table("records")
+    alerts = streams.outputs.keyed_table("alerts")
     if not records.exists():
         records.replace(climate.records(daily.station_months(inputs.observations())))
 
@@ -107,8 +98,8 @@ def stream_dry_streaks(
     each batch works out afresh the streaks of the stations that it touches.
     """
     streams = Streams(spark, output_dir, every)
-    days = tables.winners_table(spark, streams.outputs.path("streak_reports"))
-    streaks = KeyedTable(spark, streams.outputs.path("streaks"), STREAKS, ["station"])
+    days = streams.outputs.keyed_table("streak_reports")
+    streaks = streams.outputs.keyed_table("streaks")
 
     def revise(won: DataFrame, _: int) -> None:
         touched = days.upsert(won).select("station").distinct()

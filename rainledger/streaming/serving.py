@@ -13,8 +13,8 @@ from rainledger.operators import changes, yearly
 from rainledger.operators.stations import attach_coordinates
 from rainledger.plans.means_store import MeansStore
 from rainledger.plans.training import WEIGHTS
+from rainledger.sources import storage
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
-from rainledger.sources.keyed_table import KeyedTable
 from rainledger.streaming.feed import FEED
 from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
@@ -54,16 +54,19 @@ def stream_model_refresh(
     """Keep the penalised model current as the feed amends the archive, saving it after each batch.
 
     The archive is read once, at the first start. A batch recomputes only the yearly means that it
-    touches; the fit then reads the stored means, all of which train.
+    touches; the fit then reads the stored means, all of which train. Each model is added to
+    ``models`` under a higher id, so that folder can be given to any job that takes saved models.
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
     preset = replace(RIDGE, penalty=penalty, train_share=1.0)
     store, stations = MeansStore(streams.outputs, inputs.observations()), inputs.stations()
-    models = KeyedTable(spark, streams.outputs.path("models"), linear.TRAINED_MODELS, ["model_id"])
+    models = streams.outputs.path("models")
 
     def publish(model_id: int) -> None:
-        training = attach_coordinates(store.means.read(), stations)
-        models.replace(linear.train(training, preset, model_id))
+        model = linear.train(attach_coordinates(store.means.read(), stations), preset)
+        folder = f"{models}/model_id={model_id:010d}"
+        model.drop("model_id").write.parquet(folder, mode="overwrite")
+        storage.commit(spark, folder)
 
     def refresh(won: DataFrame, number: int) -> None:
         store.amend(won)
@@ -72,6 +75,7 @@ def stream_model_refresh(
     with streams:
         feed = inputs.stream(FEED, files_per_batch)
         streams.each_batch("models", changes.winners(yearly.select_element(feed)), refresh)
-    if not models.exists():
+    if not storage.committed(spark, models):
         publish(0)
-    return models.read().select(F.col("n_train").alias("n_examples"), *WEIGHTS, "intercept")
+    latest = spark.read.parquet(f"{models}/{storage.committed(spark, models)[-1]}")
+    return latest.select(F.col("n_train").alias("n_examples"), *WEIGHTS, "intercept")

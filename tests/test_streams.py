@@ -3,7 +3,8 @@
 import pytest
 
 from rainledger.jobs import JOBS
-from rainledger.streaming import deliveries, feed
+from rainledger.plans.staged import point_forecast
+from rainledger.streaming import deliveries, feed, serving
 from tests import made_up
 from tests.compare import assert_matches_definition, assert_rows
 from tests.files import stopped_before_marking
@@ -76,3 +77,20 @@ def test_late_changes_join_split_and_remove_streaks(spark, configure, tmp_path):
     assert streaks_after((1, "insert", days[0]), (2, "insert", days[2])) == [(1, 1)]
     assert streaks_after((3, "insert", days[1]), (0, "delete", days[0])) == [(3, 3)]
     assert streaks_after(*((4 + n, "delete", day) for n, day in enumerate(days))) == []
+
+
+def test_forecasts_pick_up_the_latest_published_model(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    folder, output = tmp_path / "input", str(tmp_path / "output")
+    key = ("AA01", 20000101, "PRCP")
+    made_up.write_tables(folder, observations=[(*key, 10)], station_lines=[(1, "AA01 45 10")])
+
+    def refreshed_by(number, kind, value):
+        made_up.write_tables(folder, observation_updates=[(number, FEED_START, kind, *key, value)])
+        return serving.stream_model_refresh(spark, str(folder), output)
+
+    for number, value in enumerate([20, 30]):
+        assert refreshed_by(number, "update", value).first().n_examples == 1
+        points = point_forecast(spark, str(folder), model=f"{output}/models")
+        assert points.first().prediction == value
+    assert refreshed_by(2, "delete", None).isEmpty()
