@@ -40,19 +40,20 @@ def driest_periods(months: DataFrame, length: int = 90) -> DataFrame:
     A period's total is a difference of running totals, so the cost does not grow with its length.
     """
     in_time = Window.partitionBy("station").orderBy("day")
-    so_far = F.sum("prcp").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    before_start = F.lag(F.col("so_far") - F.col("prcp"), length - 1).over(in_time)
+    so_far, before_start = (
+        F.sum("prcp").over(in_time.rowsBetween(Window.unboundedPreceding, last))
+        for last in (0, -length)
+    )
     # Total and day of the year in one number, so that a plain minimum takes the earliest on ties.
     ranked = F.col("total") * 1000 + F.dayofyear("day")
     day_of_year = (F.col("driest") % 1000).cast("int")
     return (
         daily.daily_series(months)
-        .withColumn("so_far", so_far)
         .select(
             "station",
             "day",
             F.lag("day", length - 1).over(in_time).alias("first_day"),
-            (F.col("so_far") - before_start).alias("total"),
+            (so_far - F.coalesce(before_start, F.lit(0))).alias("total"),
         )
         .where(F.datediff("day", "first_day") == length - 1)
         .groupBy("station", F.year("day").alias("yy"))

@@ -84,7 +84,8 @@ def country_forecast_horizon(
 ) -> DataFrame:
     """Forecast every country for a range of years from the current saved model.
 
-    Writes one ``country,value`` file under ``prediction/<year>`` for each year.
+    Writes one ``country,value`` file under ``prediction/<year>`` for each year. With ``overwrite``
+    the whole of ``prediction`` is replaced, so that it never mixes the years of two models.
     """
     inputs = Inputs(spark, input_dir, saved_models=model)
     outputs = Outputs(spark, output_dir, overwrite, [PREDICTION])

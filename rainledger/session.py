@@ -66,4 +66,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, and would leave such work to a few.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may not have all its executors yet.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

@@ -38,7 +38,7 @@ class DeliveryStore:
         rows = routed(check_lines(new)).withColumn("load", F.lit(load))
         storage.write_divided(rows, self.folder, ["part", "load", "yy"], mode="append")
 
-        reports, rejects = (self._read(part, [load]) for part in (REPORTS, QUARANTINE))
+        reports, rejects = (self._read(part, {f"load={load}"}) for part in (REPORTS, QUARANTINE))
         files = reports.select("file_name").union(rejects.select("file_name")).distinct()
         ledger_entry = f"{self._path('files')}/load={load}"
         files.write.parquet(ledger_entry)
@@ -46,15 +46,15 @@ class DeliveryStore:
 
     def read(self, part: str = REPORTS) -> DataFrame:
         """One of ``PARTS`` over all finished loads."""
-        finished = storage.committed(self.spark, self._path("files"))
-        return self._read(part, [name.removeprefix("load=") for name in finished])
+        return self._read(part, set(storage.committed(self.spark, self._path("files"))))
 
-    def _read(self, part: str, loads: list[str]) -> DataFrame:
-        empty = literal_frame(self.spark, PARTS[part])
-        if not loads or not storage.exists(self.spark, self._path(part)):
+    def _read(self, part: str, loads: set[str]) -> DataFrame:
+        empty, table = literal_frame(self.spark, PARTS[part]), self._path(part)
+        folders = [path for path in storage.find(self.spark, table) if path.split("/")[-1] in loads]
+        if not folders:
             return empty
-        stored = self.spark.read.schema(f"{PARTS[part]}, load string").parquet(self._path(part))
-        return stored.where(F.col("load").isin(loads)).select(*empty.columns)
+        reader = self.spark.read.schema(f"{PARTS[part]}, load string").option("basePath", table)
+        return reader.parquet(*folders).select(*empty.columns)
 
     def _path(self, part: str) -> str:
         return f"{self.folder}/part={part}"

@@ -25,14 +25,20 @@ def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north_b - north_a) / 2) ** 2 + across)))
 
 
+def nearest(here: tuple[float, float], places: dict, k: int, radius_km: float) -> list[tuple]:
+    """Rows of place, station and distance, from the distances to all stations."""
+    away = {station: distance_km(here, there) for station, there in places.items()}
+    in_reach = [station for station in away if away[station] <= radius_km]
+    in_reach.sort(key=lambda station: (round(away[station], 9), station))
+    return [(place, station, away[station]) for place, station in enumerate(in_reach[:k], 1)]
+
+
 def neighbours(places: dict[str, tuple[float, float]], k: int, radius_km: float) -> list[tuple]:
-    """Rows of station, place, neighbour and distance, from the distances to all other stations."""
+    """Rows of station, place, neighbour and distance."""
     rows = []
     for station, here in places.items():
-        away = {other: distance_km(here, there) for other, there in places.items()}
-        in_reach = [other for other in away if other != station and away[other] <= radius_km]
-        in_reach.sort(key=lambda other: (round(away[other], 9), other))
-        rows += [(station, n, other, away[other]) for n, other in enumerate(in_reach[:k], 1)]
+        others = {other: there for other, there in places.items() if other != station}
+        rows += [(station, *found) for found in nearest(here, others, k, radius_km)]
     return rows
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, conf
     configure("spark.sql.files.maxPartitionBytes", "2000")
     texts = [f"line {number}" * (number % 3) for number in range(1500)]
     for name, start in (("a", 0), ("b", 500), ("c", 1000)):
-        (tmp_path / name).write_text("\n".join(texts[start : start + 500]) + "\n")
+        (tmp_path / name).write_text("\r\n".join(texts[start : start + 500]) + "\n")
     numbered = lines.read_numbered_lines(spark, str(tmp_path))
     assert_rows(numbered.select("line_id", "line"), list(enumerate(texts, 1)))
 
@@ -87,12 +88,18 @@ def test_a_stopped_write_to_a_keyed_table_is_never_read(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = storage.materialise(spark.range(3))
-    shared = storage.shared_folder(spark).removeprefix("file:")
-    assert spark.conf.get(storage.SHARED_FOLDER_SETTING, "") in shared
+    shared = urlparse(storage.shared_folder(spark)).path
+    assert urlparse(spark.conf.get(storage.SHARED_FOLDER_SETTING, "")).path in shared
     assert all(shared in path for path in stored.inputFiles())
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_divided_write_leaves_the_session_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    storage.write_divided(frame(spark, ROWS, [("a", 1, 1)]), str(tmp_path / "table"), ["yy"])
+    assert (tmp_path / "table/yy=1").exists() and spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
