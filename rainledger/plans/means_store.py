@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainledger.operators import changes
 from rainledger.sources.outputs import Outputs
+from rainledger.sources.storage import materialise
 
 
 class MeansStore:
@@ -16,23 +17,30 @@ class MeansStore:
     From then on a mean follows from those sums and the winning changes so far, the ``amendments``.
     """
 
-    def __init__(self, outputs: Outputs, archive: DataFrame):
+    def __init__(self, outputs: Outputs):
         self.day_sums = outputs.keyed_table("day_sums")
         self.amendments = outputs.keyed_table("amendments")
         self.means = outputs.keyed_table("yearly_means")
+
+    def fill(self, archive: DataFrame) -> None:
+        """Store the archive's day sums and means, unless an earlier run has."""
         if not self.means.exists():
             self.day_sums.replace(changes.day_sums(archive))
             means = changes.archived_means(self.day_sums.read())
             self.means.replace(means.withColumn("refreshed", F.lit(False)))
 
-    def amend(self, winners: DataFrame) -> None:
-        """Update, add or remove the means of the station-years that these winners fall in.
-
-        They are recomputed rather than adjusted, so a stopped or repeated call does no harm.
-        """
+    def record(self, winners: DataFrame) -> DataFrame:
+        """Add winners to the amendments; return the station-years they fall in, to refresh."""
         is_first = not self.amendments.exists()
         won = self.amendments.upsert(winners)
         if not is_first:
             won = self.amendments.read().join(won, changes.STATION_YEAR, "left_semi")
-        fresh = changes.refreshed_means(self.day_sums.read(), won)
+        return materialise(changes.changed_years(won))
+
+    def refresh(self, changed_years: DataFrame) -> None:
+        """Update, add or remove the means of these station-years.
+
+        They are recomputed rather than adjusted, so a stopped or repeated refresh does no harm.
+        """
+        fresh = changes.refreshed_means(self.day_sums.read(), changed_years)
         self.means.upsert(fresh.withColumn("refreshed", F.lit(True)))

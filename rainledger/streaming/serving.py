@@ -59,7 +59,8 @@ def stream_model_refresh(
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
     preset = replace(RIDGE, penalty=penalty, train_share=1.0)
-    store, stations = MeansStore(streams.outputs, inputs.observations()), inputs.stations()
+    store, stations = MeansStore(streams.outputs), inputs.stations()
+    store.fill(inputs.observations())
     models = streams.outputs.path("models")
 
     def publish(model_id: int) -> None:
@@ -69,7 +70,7 @@ def stream_model_refresh(
         storage.commit(spark, folder)
 
     def refresh(won: DataFrame, number: int) -> None:
-        store.amend(won)
+        store.refresh(store.record(won))
         publish(number + 1)
 
     with streams:
