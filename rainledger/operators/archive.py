@@ -13,6 +13,8 @@ from rainledger.sources.observations import REASONS
 from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.sources.storage import materialise
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def repeated_keys(observations: DataFrame) -> DataFrame:
     """Each ``station``, ``date`` and ``element`` that has more than one row."""
@@ -30,6 +32,9 @@ def compact(observations: DataFrame) -> DataFrame:
     in each task before they meet their rivals.
     """
     repeated = materialise(repeated_keys(observations))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        # Spark would go by file size, and the keys of a resent delivery compress to almost nothing.
+        repeated = repeated.hint("merge")
     has_value = F.col("value").isNotNull()
     alone = observations.join(repeated, OBSERVATION_KEY, "left_anti").withColumns(
         {"n_rows": F.lit(1).cast("bigint"), "n_values": has_value.cast("bigint")}

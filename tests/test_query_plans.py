@@ -5,7 +5,9 @@ import re
 import pytest
 
 from rainledger.jobs import JOBS
+from rainledger.operators import archive
 from rainledger.plans import common
+from rainledger.sources.inputs import Inputs
 from tests.compare import assert_matches_definition
 
 # Jobs that read the archive once, and how many shuffles each may take.
@@ -67,6 +69,15 @@ def test_joins_also_work_when_nothing_fits_a_broadcast(spark, configure, odd_wor
     assert_matches_definition(JOBS[name](spark, odd_world), name, odd_world)
 
 
+@pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_repeated_keys_are_broadcast_only_while_few(
+    spark, odd_world, capsys, monkeypatch, limit, join
+):
+    monkeypatch.setattr(archive, "MAX_BROADCAST_KEYS", limit)
+    steps = operators(plan_of(archive.compact(Inputs(spark, odd_world).observations()), capsys))
+    assert {step for step in steps if step.endswith("Join")} == {join}
+
+
 def test_a_hot_key_is_split_when_the_feed_is_joined_by_shuffle(spark, configure, odd_world, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
