@@ -27,22 +27,29 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
 def compact(observations: DataFrame) -> DataFrame:
     """The best report per station, date and element, with how many rows and values it stands for.
 
-    A value beats none, then an unflagged report a flagged one, then the larger value wins. Nearly
-    every report is alone under its key and passes straight through. The others collapse per value
-    in each task before they meet their rivals.
+    Nearly every report is alone under its key. While the repeated keys are few enough to broadcast,
+    the lone reports pass straight through and only the others are shuffled.
     """
     repeated = materialise(repeated_keys(observations))
     if repeated.count() > MAX_BROADCAST_KEYS:
-        # Spark would go by file size, and the keys of a resent delivery compress to almost nothing.
-        repeated = repeated.hint("merge")
-    has_value = F.col("value").isNotNull()
-    alone = observations.join(repeated, OBSERVATION_KEY, "left_anti").withColumns(
-        {"n_rows": F.lit(1).cast("bigint"), "n_values": has_value.cast("bigint")}
+        return best_reports(observations)
+    alone, rivals = (
+        observations.join(F.broadcast(repeated), OBSERVATION_KEY, how)
+        for how in ("left_anti", "left_semi")
     )
-    report = F.struct(has_value, F.col("qflag").isNull(), *OBSERVATION_REPORT)
-    best = (
-        observations.join(repeated, OBSERVATION_KEY, "left_semi")
-        .groupBy(*OBSERVATION_KEY, "value")
+    counts = {"n_rows": F.lit(1), "n_values": F.col("value").isNotNull().cast("int")}
+    return best_reports(rivals).unionByName(alone.withColumns(counts))
+
+
+def best_reports(observations: DataFrame) -> DataFrame:
+    """:func:`compact` by aggregation alone.
+
+    A value beats none, then an unflagged report a flagged one, then the larger value wins. Rows
+    collapse in each task, first per value and then per key, so no key is ever gathered whole.
+    """
+    report = F.struct(F.col("value").isNotNull(), F.col("qflag").isNull(), *OBSERVATION_REPORT)
+    return (
+        observations.groupBy(*OBSERVATION_KEY, "value")
         .agg(F.count("*").alias("n_rows"), F.max(report).alias("report"))
         .groupBy(*OBSERVATION_KEY)
         .agg(
@@ -51,7 +58,6 @@ def compact(observations: DataFrame) -> DataFrame:
             F.count("value").alias("n_values"),
         )
     )
-    return alone.unionByName(best)
 
 
 def inventory(observations: DataFrame) -> DataFrame:

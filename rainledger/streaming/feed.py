@@ -75,8 +75,9 @@ def stream_record_rain_alerts(
         records.replace(climate.records(daily.station_months(inputs.observations())))
 
     def raise_alerts(reports: DataFrame, _: int) -> None:
-        beaten = reports.join(records.read(), "station").where("value > record_prcp").distinct()
-        alerts.upsert(beaten.join(alerts.read(), "update_id", "left_anti"))
+        beaten = reports.join(records.read(), "station").where("value > record_prcp")
+        new = beaten.dropDuplicates(["update_id"]).join(alerts.read(), "update_id", "left_anti")
+        alerts.upsert(new)
 
     with streams:
         feed = inputs.stream(FEED, files_per_batch)

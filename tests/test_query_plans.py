@@ -69,13 +69,11 @@ def test_joins_also_work_when_nothing_fits_a_broadcast(spark, configure, odd_wor
     assert_matches_definition(JOBS[name](spark, odd_world), name, odd_world)
 
 
-@pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_repeated_keys_are_broadcast_only_while_few(
-    spark, odd_world, capsys, monkeypatch, limit, join
-):
-    monkeypatch.setattr(archive, "MAX_BROADCAST_KEYS", limit)
-    steps = operators(plan_of(archive.compact(Inputs(spark, odd_world).observations()), capsys))
-    assert {step for step in steps if step.endswith("Join")} == {join}
+def test_compaction_joins_nothing_when_many_keys_repeat(spark, odd_world, capsys, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_BROADCAST_KEYS", 10)
+    compacted = archive.compact(Inputs(spark, odd_world).observations())
+    assert "Join" not in plan_of(compacted, capsys)
+    assert_matches_definition(compacted, "archive_compaction", odd_world)
 
 
 def test_a_hot_key_is_split_when_the_feed_is_joined_by_shuffle(spark, configure, odd_world, capsys):
