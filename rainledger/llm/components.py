@@ -1,0 +1,45 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rainledger.sources.storage import materialise
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give every ``node`` in the columns ``a`` and ``b`` a ``root`` that its component shares.
+
+    Each pass merges every node into the neighbour with the lowest hash, which may be itself. The
+    hash changes from pass to pass, so even a long chain loses a fixed share of its nodes each time.
+    Neighbours are aggregated and never listed, and each pass is written to the shared folder.
+    """
+    links = materialise(links.select("a", "b"))
+    merges = []
+    while not links.isEmpty():
+        merges.append(materialise(_lowest_neighbours(links, seed=len(merges))))
+        links = materialise(_contract(links, merges[-1]))
+
+    roots = merges.pop() if merges else links.toDF("node", "root")
+    for merge in reversed(merges):
+        onward = merge.join(roots.toDF("root", "later"), "root", "left")
+        roots = onward.select("node", F.coalesce("later", "root").alias("root"))
+        roots = materialise(roots)
+    return roots
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("root"))
+        for end in ("a", "b")
+    ]
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+    return offers.groupBy("node").agg(F.min_by("end.root", "end.rank").alias("root"))
+
+
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+    between = moved.where(F.col("new_a") != F.col("new_b"))
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    return between.select(*ends).distinct()
