@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import frames, text
-from rainledger.llm.components import connected_components
+from rainledger.operators.components import connected_components
 from rainledger.sources.storage import materialise
 
 BITS = 64

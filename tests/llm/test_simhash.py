@@ -7,7 +7,6 @@ import pytest
 import xxhash
 
 from rainledger.llm import queries, simhash
-from rainledger.llm.components import connected_components
 from rainledger.llm.tables import read_table
 from tests.llm.corpus import TEXTS, bag, odd_texts, prose, table, with_clashing_columns
 
@@ -75,13 +74,6 @@ def test_signatures_find_every_close_pair_also_in_a_crowd(spark, distance, crowd
     assert expected and bag(simhash.close_pairs(frame, distance, crowd)) == expected
 
 
-def test_a_chain_and_a_star_are_two_components(spark):
-    links = [(n, n + 1) for n in range(120)] + [(1000, n) for n in range(1001, 1200)]
-    roots = dict(connected_components(table(spark, "a long, b long", links)).collect())
-    assert len(roots) == 321 and roots[0] != roots[1000]
-    assert all(roots[a] == roots[b] for a, b in links)
-
-
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(table(spark, TEXTS)).collect() == []
 
