@@ -2,7 +2,8 @@
 
 Every word is looked up in a lexicon through its Levenshtein automaton. A hit counts for less inside
 quotation marks or shortly after a word that reports speech, and for more near a word that addresses
-someone. The sum over the whole text goes through a logistic curve that is fitted to labels.
+someone. A text is judged by its worst passage, wherever that lies, so chance look-alikes do not add
+up over a long one. The sum of that passage's hits goes through a logistic curve fitted to labels.
 """
 
 from __future__ import annotations
@@ -46,10 +47,11 @@ EVIDENCE = "evidence double, n_hits long, n_quoted long"
 class Context:
     """The factors on a hit that is quoted, or else reported, or else addressed to someone.
 
-    Cue words count up to ``window`` words away.
+    Cue words count up to ``window`` words away, and hits add up within any ``passage`` words.
     """
 
     window: int = 4
+    passage: int = 600
     quoted: float = 0.15
     reported: float = 0.3
     addressed: float = 1.75
@@ -148,7 +150,7 @@ def _evidence(lexicon: Lexicon, context: Context) -> Column:
         )
         rows = words.rows[hits]
         return batches.struct_array(
-            evidence=np.bincount(rows, weights[hits] * factor, len(texts)).astype(float),
+            evidence=_worst_passages(words, hits, weights[hits] * factor, context.passage),
             n_hits=np.bincount(rows, minlength=len(texts)),
             n_quoted=np.bincount(rows[quoted | reported], minlength=len(texts)),
         )
@@ -156,6 +158,16 @@ def _evidence(lexicon: Lexicon, context: Context) -> Column:
     return batches.chunked_udf(weigh_abuse, EVIDENCE)(batches.readable("text"))
 
 
+def _worst_passages(words: Words, hits: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+    """Per text, the highest sum of the hits' weights within ``length`` consecutive words."""
+    rows, so_far = words.rows[hits], np.cumsum(np.append(0.0, weights))
+    ends = np.minimum(hits + length, np.cumsum(words.counts)[rows])
+    worst = np.zeros(len(words.origins))
+    np.maximum.at(worst, rows, so_far[np.searchsorted(hits, ends)] - so_far[:-1])
+    # The last digits of a difference of running sums depend on the other texts in the chunk.
+    return worst.round(6)
+
+
 def _is_quoted(words: Words, hits: np.ndarray) -> np.ndarray:
     """Whether each hit lies between a pair of quotation marks on its line."""
     edges = [edge for match in QUOTATION.finditer(words.text) for edge in match.span()]

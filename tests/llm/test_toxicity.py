@@ -75,6 +75,12 @@ def test_context_separates_quotation_from_abuse(spark):
     assert aimed > 0.7 > plain > 0.3 and max(mentioned) < 0.1
 
 
+def test_hits_add_up_only_within_a_passage(spark):
+    close, apart = (f"grubwit {prose(0, gap)} flarp" for gap in (598, 599))
+    together, scattered, single = scores(spark, HAND_MADE, [close, apart, "flarp"])
+    assert together > 0.7 > scattered == single
+
+
 def test_training_finds_the_insults_and_ignores_a_much_copied_text(spark):
     def insulting(n):
         return f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)} {INSULTS[(n + 1) % 3]} {n}"
