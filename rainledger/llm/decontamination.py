@@ -5,12 +5,14 @@ A document contains the window only if it has every one of them, so the prefix t
 single shingle, and the rarest in the corpus is the cheapest to join on. Candidates must then leave
 room for the rest of the window on both sides, and are verified word for word.
 
-The corpus is read once. Only shingles that occur in the benchmark leave the scan.
+The corpus is read once. A Bloom filter of bounded size keeps nearly all shingles that the benchmark
+lacks from leaving the scan; those that slip through fail the exact join.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_SHARE = 0.05
+# So many rows of 64 bits let about 1% of other shingles pass with ten million in the benchmark.
+FILTER_ROWS = 1 << 21
 
 
 def find_contamination(
@@ -114,14 +118,14 @@ def _window_tokens(item_windows: DataFrame) -> DataFrame:
 
 
 def _scan(documents: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The documents' shingles that the benchmark has too, and ``n_words`` once per input row.
+    """The documents' shingles that the benchmark may have, and ``n_words`` once per input row.
 
     Shingles have ``SHINGLE_WORDS`` words. Narrower ones are tried only if some item is that short.
     """
     widths = sorted(row.width for row in tokens.select("width").distinct().collect())
     widths = widths or [SHINGLE_WORDS]
-    known = tokens.select(F.xxhash64(F.split("shingle", " ")).alias("known")).distinct()
-    known = materialise(known)
+    known = tokens.select(F.xxhash64(F.split("shingle", " ")).alias("hash"))
+    bloom = known.groupBy(_filter_row().alias("row")).agg(F.bit_or(_filter_bits()).alias("bits"))
 
     worded = documents.select(frames.document_key(documents).alias("doc"), _words())
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))
@@ -140,14 +144,24 @@ def _scan(documents: DataFrame, tokens: DataFrame) -> DataFrame:
             F.concat_ws(" ", piece).alias("shingle"),
         )
     )
-    known = frames.broadcast_if_small(known, known.count())
-    is_shared = F.col("known").isNotNull() & F.col("is_whole")
-    probed = probes.join(known, F.col("hash") == F.col("known"), "left")
+    is_shared = (F.col("bits").bitwiseOR(_filter_bits()) == F.col("bits")) & F.col("is_whole")
+    probed = probes.join(F.broadcast(bloom), _filter_row() == F.col("row"), "left")
     return probed.where(is_shared | F.col("n_words").isNotNull()).select(
         "doc", "width", "place", "n_words", F.when(is_shared, F.col("shingle")).alias("shingle")
     )
 
 
+def _filter_row() -> Column:
+    return F.col("hash").bitwiseAND(FILTER_ROWS - 1)
+
+
+def _filter_bits() -> Column:
+    """The three bits, chosen by the high end of its ``hash``, that a shingle sets in its row."""
+    places = (F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
 def _prefixes(tokens: DataFrame, shared: DataFrame) -> DataFrame:
     """The rarest shingle of each window. A window with one that no document has cannot occur."""
     counts = materialise(shared.groupBy("shingle").count())

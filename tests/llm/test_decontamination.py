@@ -88,7 +88,14 @@ def test_hits_equal_those_of_sliding_windows(spark, size, operators_in):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", operators_in(result))
 
 
-def test_only_contaminated_rows_go_when_nothing_is_broadcast(spark, without_broadcasts):
+def test_a_full_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_ROWS", 1)
+    documents, benchmark = table(spark, TEXTS, CORPUS), table(spark, ITEMS, BENCHMARK)
+    result = decontamination.find_contamination(documents, benchmark)
+    assert bag(overlap_of(result)) == bag(plain_overlap(CORPUS, BENCHMARK))
+
+
+def test_only_contaminated_rows_go_also_by_way_of_a_shuffle(spark, without_broadcasts):
     documents = with_clashing_columns(table(spark, TEXTS, CORPUS))
     kept = decontamination.drop_contaminated(documents, table(spark, ITEMS, BENCHMARK))
     clean = [row for row, found in zip(CORPUS, plain_overlap(CORPUS, BENCHMARK)) if not found[-1]]
