@@ -128,7 +128,9 @@ def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) ->
 
     entities = mentions.groupBy("entity").agg(*support).where(is_supported)
     entities = materialise(entities.select("entity", F.col("documents").alias("with_entity")))
-    nearby = mentions.join(entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
+    # Written out, or the next aggregate would keep a much-mentioned entity in one task.
+    supported = materialise(mentions.join(entities, "entity"))
+    nearby = supported.withColumn("term", F.explode("terms")).drop("terms")
     pairs = nearby.groupBy("term", "entity", "with_entity").agg(*support).where(is_supported)
     pairs = materialise(pairs)
 

@@ -49,7 +49,7 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     rows = frames.among(documents, repeated)
-    once = rows.groupBy(frames.document_key(rows)).agg(F.min(F.struct("*")).alias("row"))
+    once = rows.groupBy(frames.document_key(rows)).agg(F.any_value(F.struct("*")).alias("row"))
     return kept.union(once.select("row.*"))
 
 
