@@ -8,7 +8,7 @@ from rainledger.operators import stations
 from rainledger.session import concurrently
 from rainledger.sources import catalogues
 from rainledger.sources.inputs import Inputs
-from rainledger.sources.outputs import Outputs, export_files
+from rainledger.sources.outputs import Outputs
 
 STATIONS = "stations"
 STATION_TABLE = f"{STATIONS}/table"
@@ -16,14 +16,20 @@ COUNTRIES = "countries"
 
 
 def station_catalogue_export(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, overwrite: bool = False
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    files: int = 1,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Turn the raw station catalogue into a Parquet table and normalised text.
 
-    ``source`` is the catalogue's text or an input folder. Returns the text as read back.
+    ``source`` is the catalogue's text or an input folder. The text keeps the catalogue's order, in
+    one file unless ``files`` asks for more. Returns it as read back.
     """
     lines = Inputs.around(spark, source, "station_lines").catalogue_lines("station_lines")
-    return export_stations(lines, Outputs(spark, output_dir, overwrite, [STATIONS]))
+    return export_stations(lines, Outputs(spark, output_dir, overwrite, [STATIONS]), files)
 
 
 def country_catalogue_export(
@@ -75,14 +81,14 @@ def station_numeric_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return stations.numeric_keys(stations.positions(Inputs(spark, input_dir).stations()))
 
 
-def export_stations(lines: DataFrame, outputs: Outputs) -> DataFrame:
+def export_stations(lines: DataFrame, outputs: Outputs, files: int = 1) -> DataFrame:
     """Write ``stations/table``, ``stations/text`` and ``stations/rejected``; read the text back."""
     table, _ = concurrently(
         outputs.spark,
         lambda: outputs.table(STATION_TABLE, catalogues.station_entries(lines)),
         lambda: outputs.table(f"{STATIONS}/rejected", catalogues.rejected_station_lines(lines)),
     )
-    text = outputs.text(f"{STATIONS}/text", catalogues.station_text(table), export_files(table))
+    text = outputs.text(f"{STATIONS}/text", catalogues.station_text(table), files)
     return catalogues.station_entries(text)
 
 

@@ -51,10 +51,10 @@ def lenient_stations(lines: DataFrame) -> DataFrame:
 
 
 def station_text(stations: DataFrame) -> DataFrame:
-    """One normalised ``line`` per station entry."""
+    """One normalised ``line`` per station entry, with its ``line_id``."""
     latitude, longitude = (text.decimal_text(F.col(name)) for name in ("latitude", "longitude"))
     fields = F.concat_ws(FIELD_GAP, "station", latitude, longitude)
-    return stations.select(F.concat(fields, F.lit(STATION_LINE_END)).alias("line"))
+    return stations.select("line_id", F.concat(fields, F.lit(STATION_LINE_END)).alias("line"))
 
 
 def country_entries(lines: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ Every writer returns its rows as read back, so later steps build on what was rea
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainledger.sources import lines, storage, tables
@@ -23,7 +23,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-ROWS_PER_EXPORT_FILE = 5_000_000
 
 
 class Outputs:
@@ -76,13 +75,13 @@ class Outputs:
         self.table(f"{part}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}", rows)
 
     def text(self, part: str, rows: DataFrame, files: int = 1) -> DataFrame:
-        """Write the column ``line`` as text."""
-        self._writer(rows.repartition(files)).text(self.path(part))
+        """Write the column ``line`` as text, in order of ``line_id`` if the rows have one."""
+        self._writer(_in_files(rows, files)).text(self.path(part))
         return lines.read_lines(self.spark, self.path(part)).select("line")
 
     def csv(self, part: str, rows: DataFrame, files: int = 1) -> DataFrame:
-        """Write headerless CSV."""
-        self._writer(rows.repartition(files)).options(**CSV_OPTIONS).csv(self.path(part))
+        """Write headerless CSV. A column ``line_id`` gives the order and is left out."""
+        self._writer(_in_files(rows, files)).options(**CSV_OPTIONS).csv(self.path(part))
         return self.read_csv(part, rows.schema)
 
     def csv_by_year(self, part: str, rows: DataFrame) -> DataFrame:
@@ -106,6 +105,11 @@ class Outputs:
         return rows.write.mode(self.mode).option("partitionOverwriteMode", "static")
 
 
-def export_files(rows: DataFrame) -> int:
-    """How many files an export that grows with the data gets: one, until that overloads a task."""
-    return max(1, math.ceil(rows.count() / ROWS_PER_EXPORT_FILE))
+def _in_files(rows: DataFrame, files: int) -> DataFrame:
+    """One task per file. All tasks turn values into text first, so those few only copy it."""
+    fields = [name for name in rows.columns if name != "line_id"]
+    finished = rows.withColumns({name: F.col(name).cast("string") for name in fields})
+    if "line_id" not in rows.columns:
+        return finished.repartition(files)
+    ordered = finished.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
+    return ordered.drop("line_id")
