@@ -135,13 +135,14 @@ def descend(
     return LinearModel(scaling, tuple(weights.tolist())), iteration
 
 
-def train(training: DataFrame, preset: Preset) -> DataFrame:
+def train(training: DataFrame, preset: Preset, seed: int = 0, split: str = "hash") -> DataFrame:
     """Bound, split, fit and evaluate in one pass over a training table.
 
     Returns a model table (``TRAINED_MODELS``) of one row, or of none, with a warning, if nothing
     trains or the fit is not unique. Bounds are taken over all examples, before the split.
     """
-    sides = moments_by(features.split(known_means(training), preset.train_share), "is_train")
+    examples = features.split(known_means(training), preset.train_share, seed, split)
+    sides = moments_by(examples, "is_train")
     trained, held_out = sides.get(True), sides.get(False)
     no_model = literal_frame(training.sparkSession, TRAINED_MODELS)
     if trained is None:

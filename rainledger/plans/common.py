@@ -7,6 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.models import features
 from rainledger.operators import daily, stations, yearly
 from rainledger.sources.inputs import Inputs
+from rainledger.sources.lines import read_lines
+from rainledger.sources.observations import QUARANTINE, check_lines, unreadable_lines
+from rainledger.sources.outputs import Outputs
+
+
+def quarantine_unreadable(inputs: Inputs, outputs: Outputs, strict: bool = False) -> None:
+    """If the reports are raw CSV, write the lines that give no report to ``quarantine``.
+
+    With ``strict``, any such line that is not blank is an error, and nothing is written.
+    """
+    if not inputs.is_text("observations"):
+        return
+    rejected = unreadable_lines(check_lines(read_lines(inputs.spark, inputs.path("observations"))))
+    if strict and (first := rejected.where("reason <> 'blank'").first()):
+        raise ValueError(f"Unreadable line in {first.file_name} ({first.reason}): {first.line:.80}")
+    outputs.table(QUARANTINE, rejected)
 
 
 def yearly_means(spark: SparkSession, input_dir: str) -> DataFrame:

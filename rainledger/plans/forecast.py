@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.models import features, forecasts, linear
 from rainledger.models.features import RIDGE
 from rainledger.models.linear import LinearModel
+from rainledger.plans import common
 from rainledger.plans.catalogue import (
     COUNTRIES,
     STATION_TABLE,
@@ -35,16 +36,18 @@ def country_forecast(
     *,
     year: int = FORECAST_YEAR,
     penalty: float = RIDGE.penalty,
+    strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Fit the penalised model and forecast every country for one year, by the legacy rules.
 
     Those rules keep figures comparable with earlier exports: countries go by their first word,
     coordinates are scaled by the bounds of the whole catalogue, and scores are read against a fixed
-    range of 0 to 8000. For figures in real units, run ``country_forecast_corrected``.
+    range of 0 to 8000. For figures in real units, run ``country_forecast_corrected``. Unreadable
+    CSV lines go to ``quarantine``, or fail the job if it is ``strict``.
     """
     outputs = _forecast_outputs(spark, output_dir, year, overwrite)
-    model, stations, countries = _prepare(Inputs(spark, input_dir), outputs, penalty)
+    model, stations, countries = _prepare(Inputs(spark, input_dir), outputs, penalty, strict)
     if model:
         model = forecasts.with_fixed_range(forecasts.with_catalogue_bounds(model, stations))
     forecast = forecasts.by_country(model, stations, countries, year, names="first_token")
@@ -58,15 +61,17 @@ def country_forecast_corrected(
     *,
     year: int = FORECAST_YEAR,
     penalty: float = RIDGE.penalty,
+    strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Fit the penalised model and forecast every country, by full name and in 0.1 mm a day.
 
     Stations are scaled by the bounds saved with the model. A row per country gives the number of
     its station forecasts and their mean; the ``country,value`` file goes to ``prediction/<year>``.
+    Unreadable CSV lines go to ``quarantine``, or fail the job if it is ``strict``.
     """
     outputs = _forecast_outputs(spark, output_dir, year, overwrite)
-    model, stations, countries = _prepare(Inputs(spark, input_dir), outputs, penalty)
+    model, stations, countries = _prepare(Inputs(spark, input_dir), outputs, penalty, strict)
     forecast = materialise(forecasts.by_country(model, stations, countries, year))
     outputs.csv(f"{PREDICTION}/{year}", forecast.select("country", "avg_prcp"))
     return forecast.select("country", "n_forecasts", "avg_prcp")
@@ -132,9 +137,10 @@ def _forecast_outputs(
 
 
 def _prepare(
-    inputs: Inputs, outputs: Outputs, penalty: float
+    inputs: Inputs, outputs: Outputs, penalty: float, strict: bool
 ) -> tuple[LinearModel | None, DataFrame, DataFrame]:
     """Store both catalogues, the training table and the model; return the stored copies."""
+    common.quarantine_unreadable(inputs, outputs, strict)
     preset, observations = replace(RIDGE, penalty=penalty), inputs.observations()
     station_lines, country_lines = map(inputs.catalogue_lines, ("station_lines", "country_lines"))
 

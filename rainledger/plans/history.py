@@ -34,15 +34,18 @@ def country_history(
     *,
     country_list: str | None = None,
     names: str = "first_token",
+    strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Export each country's observed mean precipitation, one file per year, for maps.
 
     Writes ``country,value`` files under ``prevYears/yy=<year>`` and returns them as read back.
-    Countries go by their first word, so several may merge, unless ``names`` is ``full``.
+    Countries go by their first word, so several may merge, unless ``names`` is ``full``. Unreadable
+    CSV lines go to ``quarantine``, or fail the job if it is ``strict``.
     """
     inputs = Inputs(spark, input_dir, country_lines=country_list)
     outputs = Outputs(spark, output_dir, overwrite, [COUNTRIES, YEAR_FILES])
+    common.quarantine_unreadable(inputs, outputs, strict)
     history = observed_history(inputs, names).select(*HISTORY_COLUMNS)
     stored, _ = concurrently(
         spark,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.models import forecasts, linear
 from rainledger.models.features import PLAIN
+from rainledger.plans import common
 from rainledger.plans.catalogue import STATION_TABLE, STATIONS, export_stations
 from rainledger.plans.training import MODEL, TRAINING, store_model, store_training_table
 from rainledger.sources import storage, tables
 from rainledger.sources.inputs import Inputs
-from rainledger.sources.outputs import Outputs, export_files
+from rainledger.sources.observations import QUARANTINE
+from rainledger.sources.outputs import Outputs
 from rainledger.sources.progress import Build, fingerprint
 
 POINTS = "predictions"
@@ -26,12 +28,14 @@ def point_forecast(
     *,
     model: str | None = None,
     year: int = POINT_YEAR,
+    files: int = 1,
     overwrite: bool = False,
 ) -> DataFrame:
     """Forecast one year at every catalogued station's coordinates from the current saved model.
 
     ``source`` is an input folder, or station text if ``model`` names the saved models. The
-    ``prediction,latitude,longitude`` file goes to the output path with the year appended.
+    ``prediction,latitude,longitude`` file goes to the output path with the year appended. It keeps
+    the catalogue's order, and is one file unless ``files`` asks for more.
     """
     inputs = Inputs.around(spark, source, "station_lines", saved_models=model)
     target = f"{output_dir or storage.fresh_folder(spark, 'output') + '/' + POINTS}{year}"
@@ -39,7 +43,7 @@ def point_forecast(
     outputs = Outputs(spark, folder or ".", overwrite, [part])
     saved = linear.current_model(inputs.table("saved_models"))
     points = storage.materialise(forecasts.at_stations(saved, inputs.stations(), year))
-    _write_points(points, outputs, part)
+    _write_points(points, outputs, part, files)
     return points.select(*POINT_COLUMNS, "raw_score")
 
 
@@ -53,7 +57,7 @@ def staged_forecast_run(
     ever replaces output in a folder that an earlier staged run has claimed.
     """
     inputs, points_part = Inputs(spark, input_dir), f"{POINTS}{year}"
-    outputs = _claim(spark, output_dir, [STATIONS, TRAINING, MODEL, points_part])
+    outputs = _claim(spark, output_dir, [STATIONS, QUARANTINE, TRAINING, MODEL, points_part])
 
     def stations() -> DataFrame:
         return tables.read_stations(spark, outputs.path(STATION_TABLE))
@@ -68,6 +72,7 @@ def staged_forecast_run(
 
     training = stage(TRAINING, catalogue.state(), fingerprint(spark, inputs.path("observations")))
     if not training.is_finished():
+        common.quarantine_unreadable(inputs, outputs)
         store_training_table(inputs.observations(), stations(), PLAIN, outputs)
         training.finish()
 
@@ -94,5 +99,5 @@ def _claim(spark: SparkSession, output_dir: str | None, parts: list[str]) -> Out
     return outputs
 
 
-def _write_points(points: DataFrame, outputs: Outputs, part: str) -> None:
-    outputs.csv(part, points.select("prediction", "latitude", "longitude"), export_files(points))
+def _write_points(points: DataFrame, outputs: Outputs, part: str, files: int = 1) -> None:
+    outputs.csv(part, points.select("line_id", "prediction", "latitude", "longitude"), files)

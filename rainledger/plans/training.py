@@ -31,35 +31,46 @@ def training_table_build(
     output_dir: str | None = None,
     *,
     station_text: str | None = None,
+    strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Store the training table: rounded yearly precipitation means with station coordinates.
 
     ``source`` is an input folder, or a folder of observations if ``station_text`` names the
-    catalogue, raw or normalised. Returns the table as read back.
+    catalogue, raw or normalised. Unreadable CSV lines go to ``quarantine``, or fail the job if it
+    is ``strict``. Returns the table as read back.
     """
     inputs = Inputs.around(spark, source, "observations", station_lines=station_text)
     outputs = Outputs(spark, output_dir, overwrite, [TRAINING])
+    common.quarantine_unreadable(inputs, outputs, strict)
     return store_training_table(inputs.observations(), inputs.stations(), PLAIN, outputs)
 
 
 def train_plain_model(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, overwrite: bool = False
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    split: str = "hash",
+    seed: int = 0,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Fit unpenalised regression through the origin, save it with its bounds, and evaluate it.
 
     ``source`` is a stored training table, or an input folder from which one is stored first. The
     error comes from scoring the held-out examples with the reloaded model. A fit without a unique
-    solution is logged and gives no row.
+    solution is logged and gives no row. The ``split`` follows a hash of station and year, or is
+    ``random``.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir, overwrite, [MODEL])
     if inputs.is_input_folder():
+        common.quarantine_unreadable(inputs, outputs)
         training = store_training_table(inputs.observations(), inputs.stations(), PLAIN, outputs)
     else:
         training = tables.read_training(spark, source)
-    saved = store_model(training, PLAIN, outputs)
+    saved = store_model(training, PLAIN, outputs, seed, split)
     if reloaded := linear.current_model(saved):
-        examples = features.split(yearly.known_means(training), PLAIN.train_share)
+        examples = features.split(yearly.known_means(training), PLAIN.train_share, seed, split)
         scored = linear.evaluate(examples.where(~F.col("is_train")), reloaded)
         saved = saved.withColumn("test_mse", scored.select("mse").scalar())
     return saved.select("n_train", "n_test", *WEIGHTS, "min_prcp", "max_prcp", "test_mse")
@@ -71,17 +82,20 @@ def train_ridge_model(
     output_dir: str | None = None,
     *,
     penalty: float = RIDGE.penalty,
+    split: str = "hash",
+    seed: int = 0,
     overwrite: bool = False,
 ) -> DataFrame:
     """Fit the penalised model on unrounded means, save it with its bounds, and give its errors.
 
     The result is one row, read back from ``model``, or none if nothing trains. The training table
-    is kept in ``training``.
+    is kept in ``training``. The ``split`` follows a hash of station and year, or is ``random``.
     """
     inputs, preset = Inputs(spark, input_dir), replace(RIDGE, penalty=penalty)
     outputs = Outputs(spark, output_dir, overwrite, [TRAINING, MODEL])
+    common.quarantine_unreadable(inputs, outputs)
     training = store_training_table(inputs.observations(), inputs.stations(), preset, outputs)
-    saved = store_model(training, preset, outputs)
+    saved = store_model(training, preset, outputs, seed, split)
     return saved.select("n_train", "n_test", *WEIGHTS, "intercept", "train_mse", "test_mse")
 
 
@@ -149,6 +163,8 @@ def store_training_table(
     return outputs.table(TRAINING, features.training_table(observations, stations, preset.digits))
 
 
-def store_model(training: DataFrame, preset: Preset, outputs: Outputs) -> DataFrame:
+def store_model(
+    training: DataFrame, preset: Preset, outputs: Outputs, seed: int = 0, split: str = "hash"
+) -> DataFrame:
     """Train, write weights, bounds and errors as one row to ``model``, and read that back."""
-    return outputs.table(MODEL, linear.train(training, preset))
+    return outputs.table(MODEL, linear.train(training, preset, seed, split))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainledger.sources import catalogues, lines, storage
-from rainledger.sources.observations import read_observations, scan_observations
+from rainledger.sources.observations import check_lines, read_observations, readable_reports
 from rainledger.sources.schemas import TABLES
 
 RAW_FILES = {
@@ -51,25 +50,25 @@ class Inputs:
             raise FileNotFoundError(f"No {name} at {' or '.join(self._candidates(name))}")
         return path
 
+    def is_text(self, name: str) -> bool:
+        """Whether an input is raw text."""
+        return name in RAW_FILES and not self.path(name).endswith(".parquet")
+
     def observations(self) -> DataFrame:
-        """The daily reports."""
-        if self._is_text("observations"):
+        """The daily reports; from text, those in readable lines."""
+        if self.is_text("observations"):
             return read_observations(self.spark, self.path("observations"))
         return self.table("observations")
 
     def delivery_lines(self) -> DataFrame:
-        """Delivered CSV lines as ``line_id``, ``file_name`` and ``line``.
-
-        From text the ids are unique within one read but have gaps, which saves a second scan.
-        """
-        if self._is_text("observation_lines"):
-            text = lines.read_lines(self.spark, self.path("observation_lines"))
-            return text.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        return self.table("observation_lines")
+        """Delivered CSV lines as ``file_name`` and ``line``."""
+        if self.is_text("observation_lines"):
+            return lines.read_lines(self.spark, self.path("observation_lines"))
+        return self.table("observation_lines").drop("line_id")
 
     def catalogue_lines(self, name: str) -> DataFrame:
         """A catalogue as ``line_id`` and ``line``."""
-        if self._is_text(name):
+        if self.is_text(name):
             return lines.read_numbered_lines(self.spark, self.path(name)).drop("file_name")
         return self.table(name)
 
@@ -95,11 +94,10 @@ class Inputs:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if not self._is_text(name):
+        if not self.is_text(name):
             return reader.schema(TABLES[name]).parquet(path)
-        if name == "observations":
-            return scan_observations(reader, path)
-        return lines.scan_lines(reader, path)
+        text = lines.scan_lines(reader, path)
+        return readable_reports(check_lines(text)) if name == "observations" else text
 
     def _candidates(self, name: str) -> list[str]:
         raw = [f"{self.folder}/{RAW_FILES[name]}"] if name in RAW_FILES else []
@@ -108,6 +106,3 @@ class Inputs:
     def _search(self, name: str) -> str | None:
         present = (path for path in self._candidates(name) if storage.exists(self.spark, path))
         return next(present, None)
-
-    def _is_text(self, name: str) -> bool:
-        return name in RAW_FILES and not self.path(name).endswith(".parquet")

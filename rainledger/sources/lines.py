@@ -13,8 +13,19 @@ SPLIT = ["file_path", "file_block_start"]
 OFFSETS = "file_path string, file_block_start bigint, offset bigint"
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, *origin: str) -> DataFrame:
-    """The lines of a file or folder as ``file_name`` and ``line``, in a batch or as a stream.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The full path ``file``, ``file_name`` and ``size`` of each file, without opening any."""
+    return spark.read.load(path, "binaryFile").select(
+        F.col("path").alias("file"),
+        F.col("_metadata.file_name").alias("file_name", metadata={}),
+        F.col("length").alias("size"),
+    )
+
+
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], *origin: str
+) -> DataFrame:
+    """The lines of files or a folder as ``file_name`` and ``line``, in a batch or as a stream.
 
     Lines end in LF or CRLF; a stray CR inside one does not cut it. ``origin`` names further fields
     of Spark's file metadata to keep.

@@ -1,37 +1,32 @@
-"""Daily reports from headerless CSV."""
+"""Daily reports from headerless CSV. Every job reads a line by the one rule in this module."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from rainledger.functions import dates, text
-from rainledger.sources.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, OBSERVATIONS
+from rainledger.sources.lines import read_lines
+from rainledger.sources.schemas import OBSERVATION_FIELDS
 
 REASONS = ("blank", "no_key", "bad_date", "bad_value")
 REPORTS = "observations"
 QUARANTINE = "quarantine"
 
 
-def read_observations(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read trusted CSV files with Spark's own reader, which prunes columns and pushes filters.
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The reports in the readable lines of CSV files."""
+    return readable_reports(check_lines(read_lines(spark, path)))
 
-    ``mode`` is the reader's parse mode. By default a value that is no integer becomes null, and a
-    line without station, date or element is left out. Deliveries whose faults must be accounted
-    for go through :func:`check_lines` instead.
-    """
-    return scan_observations(spark.read, path, mode)
+
+def readable_reports(checked: DataFrame) -> DataFrame:
+    """The eight typed fields of the readable lines."""
+    return checked.where(F.col("reason").isNull()).select(*OBSERVATION_FIELDS)
 
 
-def scan_observations(
-    reader: DataFrameReader | DataStreamReader, path: str, mode: str = "PERMISSIVE"
-) -> DataFrame:
-    """:func:`read_observations` through a given batch or streaming reader."""
-    reports = reader.csv(path, schema=OBSERVATIONS, header=False, quote="", mode=mode)
-    for name in OBSERVATION_KEY:
-        reports = reports.where(F.col(name).isNotNull())
-    return reports
+def unreadable_lines(checked: DataFrame) -> DataFrame:
+    """The ``file_name``, ``line`` and ``reason`` of all other lines."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

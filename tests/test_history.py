@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from rainledger.jobs import JOBS
 from rainledger.operators import stations, yearly
 from rainledger.plans import catalogue, history
 from rainledger.sources import tables
@@ -64,6 +65,36 @@ def test_history_from_deliveries_quarantines_what_it_cannot_read(spark, raw_fold
     )
 
 
+def test_both_history_jobs_read_a_dirty_folder_alike(spark, raw_folder, tmp_path):
+    # Made-up lines that are broken on purpose: foreign digits, a trace mark and a dashed date.
+    broken = ["BB1,20000102,PRCP,١٠٠", "BB1,20020101,PRCP,T", "BB1,2000-01-03,PRCP,5"]
+    (raw_folder / "data/dirty.csv").write_text("\n".join(broken), encoding="utf-8")
+    found = history.country_history(spark, str(raw_folder), str(tmp_path / "out"), names="full")
+    assert_rows(found, history.country_history_from_csv(spark, str(raw_folder)).drop("n_stations"))
+    quarantined = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert_rows(quarantined.select("line"), zip(broken))
+
+
+@pytest.mark.parametrize("name", ["country_history", "country_forecast", "training_table_build"])
+def test_a_strict_job_stops_at_an_unreadable_line(spark, raw_folder, tmp_path, name):
+    # A made-up line that is broken on purpose.
+    (raw_folder / "data/dirty.csv").write_text("\nBB1,20020101,PRCP,T\n")
+    with pytest.raises(ValueError, match=r"dirty.csv \(bad_value\)"):
+        JOBS[name](spark, str(raw_folder), str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+
+
+def test_exports_keep_the_order_of_the_catalogue(spark, tmp_path):
+    lines = [(n, f"S{n % 7}   {n / 8:.4f}   0.0000 ") for n in range(600)]
+    for start in range(4):
+        folder = made_up.write_tables(tmp_path / "input", station_lines=lines[::-1][start::4])
+    for files, options in ((1, {}), (3, {"files": 3})):
+        catalogue.station_catalogue_export(spark, folder, f"{tmp_path}/{files}", **options)
+        written = sorted(data_files(tmp_path / f"{files}/stations/text"))
+        assert len(written) == files
+        assert "".join(file.read_text() for file in written).splitlines() == [x for _, x in lines]
+
+
 def test_a_backfill_resumes_and_leaves_other_years_alone(spark, raw_folder, tmp_path):
     def backfill():
         years = [2000, 2001, 2002]
