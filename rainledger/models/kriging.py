@@ -1,15 +1,14 @@
 """A gap-free yearly precipitation map with its uncertainty, by lognormal simple kriging.
 
 The stations of a grid cell are first averaged into one observation, whose noise falls with their
-number. Every station therefore counts, while the work of kriging depends on the grid alone. The
-grid is solved in tiles of 4 by 4 cells, each from the observations nearest to it in that year. Far
-from any station the map falls back to the year's mean, with the field's full spread as its error.
+number. Every station therefore counts, while the work of kriging depends on the grid alone. Each
+year is one system over all its occupied cells, and the years are solved side by side. The system
+takes 100 MB if all land is gauged, and 860 MB if every cell is. Far from any station the map falls
+back to the year's mean, with the field's full spread as its error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,118 +16,94 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import geo
 from rainledger.models.variogram import Variogram, learn_variogram
-from rainledger.operators.nearest import nearest
 from rainledger.session import spread
 from rainledger.sources.storage import materialise
 
-TILE_SIDE = 4
+CELL = ["yy", "grid_row", "grid_col", "latitude", "longitude"]
+FIELD = (
+    "yy int, grid_row int, grid_col int, latitude double, longitude double, "
+    "mean double, variance double, n_stations bigint"
+)
+CELLS_AT_ONCE = 512
 
 
-def krige(located_means: DataFrame, observations_per_tile: int = 48) -> DataFrame:
-    """For every grid cell and year with a mean: ``avg_prcp`` at its centre and its error ``sd``.
+def krige(located_means: DataFrame, variogram: Variogram | None = None) -> DataFrame:
+    """For every grid cell and year with a mean: ``avg_prcp`` at its centre, and its errors.
 
     ``located_means`` has ``yy``, ``latitude``, ``longitude`` and a non-negative ``avg_prcp``.
-    ``n_stations`` counts the stations that an estimate draws on.
+    ``sd`` is the error against a single gauge, and ``field_sd`` that against the mean of many.
+    ``n_stations`` counts the stations within reach. The variogram is learned unless it is given.
     """
     value = F.log1p("avg_prcp").alias("value")
     values = materialise(located_means.select("yy", "latitude", "longitude", value))
-    variogram = learn_variogram(values)
-    observations = materialise(_cell_observations(values))
-    tiles = _tiles(observations.groupBy("yy").agg(F.avg("value").alias("year_mean")))
-    evidence = (
-        nearest(tiles, observations, observations_per_tile, variogram.reach_km, by=["yy"])
-        .groupBy("site")
-        .agg(
-            F.flatten(F.collect_list(F.array(*geo.AXES, "value", "n_stations"))).alias("observed"),
-            F.sum("n_stations").alias("n_stations"),
-        )
+    variogram = variogram or learn_variogram(values)
+
+    def solve(observed: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        return _solve_year(observed, cells, variogram)
+
+    observed, cells = (
+        spread(rows, "yy").groupBy("yy")
+        for rows in (_cell_observations(values), _all_cells(values.select("yy").distinct()))
     )
-    centres = F.flatten(F.transform("cells", _centre))
-    field = _tile_solver(variogram)(centres, F.coalesce("observed", F.array()), "year_mean")
-    per_cell = F.inline(F.arrays_zip("cells", "field.means", "field.variances"))
-    expected = F.exp(F.col("mean") + F.col("variance") / 2)
-    return (
-        tiles.join(evidence, "site", "left")
-        .withColumn("cells", _cells_of_tile(F.col("site")))
-        .withColumn("field", field)
-        .select("yy", "n_stations", per_cell.alias("cell", "mean", "variance"))
-        .select(
-            "yy",
-            "cell.*",
-            geo.row_latitude(F.col("cell.grid_row")).alias("latitude"),
-            geo.column_longitude(F.col("cell.grid_col")).alias("longitude"),
-            F.greatest(expected - 1, F.lit(0.0)).alias("avg_prcp"),
-            (expected * F.sqrt(F.expm1("variance"))).alias("sd"),
-            F.coalesce("n_stations", F.lit(0)).alias("n_stations"),
-        )
+    gauge_variance = F.col("variance") + variogram.nugget
+    expected = F.exp(F.col("mean") + gauge_variance / 2)
+    field = observed.cogroup(cells).applyInPandas(solve, FIELD)
+    return field.select(
+        *CELL,
+        F.greatest(expected - 1, F.lit(0.0)).alias("avg_prcp"),
+        (expected * F.sqrt(F.expm1(gauge_variance))).alias("sd"),
+        (expected * F.sqrt(F.expm1("variance"))).alias("field_sd"),
+        "n_stations",
+        F.when(F.lit(variogram.is_learned), variogram.range_km).alias("range_km"),
     )
 
 
 def _cell_observations(values: DataFrame) -> DataFrame:
-    """Per year and cell, the mean value at its stations' mean position; the cell is its id."""
+    """Per year and cell, the mean value at its stations' mean position."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     cell = geo.cell_number(**geo.grid_cell(latitude, longitude))
-    return values.groupBy("yy", cell.alias("station")).agg(
-        F.avg(latitude).alias("latitude"),
-        F.avg(F.when(longitude == 180, -180).otherwise(longitude)).alias("longitude"),
+    return values.groupBy("yy", cell.alias("cell")).agg(
+        *(F.avg(axis).alias(name) for name, axis in geo.cartesian(latitude, longitude).items()),
         F.avg("value").alias("value"),
         F.count("*").alias("n_stations"),
     )
 
 
-def _tiles(years: DataFrame) -> DataFrame:
-    """Each year once per tile, with the tile's centre. ``site`` is the year and its first cell."""
-    to_middle = (TILE_SIDE - 1) / 2
-    tiles = (
-        years.withColumn("grid_row", F.explode(_steps(geo.GRID_ROWS, TILE_SIDE)))
-        .withColumn("grid_col", F.explode(_steps(geo.GRID_COLUMNS, TILE_SIDE)))
-        .select(
-            *years.columns,
-            F.struct("yy", "grid_row", "grid_col").alias("site"),
-            geo.row_latitude(F.col("grid_row") + to_middle).alias("latitude"),
-            geo.column_longitude(F.col("grid_col") + to_middle).alias("longitude"),
-        )
-    )
-    return spread(tiles, "site")
-
-
-def _steps(end: int, step: int = 1) -> Column:
-    return F.sequence(F.lit(0), F.lit(end - 1), F.lit(step))
+def _all_cells(years: DataFrame) -> DataFrame:
+    def each_below(end: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(end - 1)))
 
-
-def _cells_of_tile(site: Column) -> Column:
-    return F.transform(
-        _steps(TILE_SIDE**2),
-        lambda index: F.struct(
-            (site.grid_row + (index / TILE_SIDE).cast("int")).alias("grid_row"),
-            (site.grid_col + index % TILE_SIDE).alias("grid_col"),
-        ),
+    return (
+        years.withColumn("grid_row", each_below(geo.GRID_ROWS))
+        .withColumn("grid_col", each_below(geo.GRID_COLUMNS))
+        .withColumn("latitude", geo.row_latitude(F.col("grid_row")))
+        .withColumn("longitude", geo.column_longitude(F.col("grid_col")))
+        .withColumns(geo.cartesian(F.col("latitude"), F.col("longitude")))
     )
 
 
-def _centre(cell: Column) -> Column:
-    position = geo.cartesian(geo.row_latitude(cell.grid_row), geo.column_longitude(cell.grid_col))
-    return F.array(*position.values())
-
-
-def _tile_solver(variogram: Variogram) -> Callable[..., Column]:
-    """From a tile's flattened centres and observations to the field's means and variances."""
-
-    def covariances(places: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return variogram.covariance(np.linalg.norm(places[:, np.newaxis] - others, axis=2))
-
-    def solve_tile(centres: np.ndarray, observed: np.ndarray, year_mean: float) -> tuple:
-        observed = observed.reshape(-1, 5)
-        places, values, n_stations = observed[:, :3], observed[:, 3], observed[:, 4]
-        between = covariances(places, places) + np.diag(variogram.nugget / n_stations)
-        towards = covariances(places, centres.reshape(-1, 3))
-        weights = np.linalg.solve(between, towards)
-        variances = variogram.sill - (weights * towards).sum(axis=0)
-        return year_mean + (values - year_mean) @ weights, variances.clip(min=0)
-
-    @F.pandas_udf("means array<double>, variances array<double>")
-    def solve_tiles(centres: pd.Series, observed: pd.Series, year_mean: pd.Series) -> pd.DataFrame:
-        solved = map(solve_tile, centres, observed, year_mean)
-        return pd.DataFrame(solved, columns=["means", "variances"])
-
-    return solve_tiles
+def _solve_year(observed: pd.DataFrame, cells: pd.DataFrame, variogram: Variogram) -> pd.DataFrame:
+    """The field's mean and variance at every cell's centre, from all of one year's observations."""
+    places, counts = observed[list(geo.AXES)].to_numpy(), observed.n_stations.to_numpy()
+
+    def distances(rows: pd.DataFrame):
+        for start in range(0, len(rows), CELLS_AT_ONCE):
+            block = rows.iloc[start : start + CELLS_AT_ONCE]
+            offsets = block[list(geo.AXES)].to_numpy()[:, np.newaxis] - places
+            yield block, np.linalg.norm(offsets, axis=2)
+
+    between = np.vstack([variogram.covariance(away) for _, away in distances(observed)])
+    between[np.diag_indices_from(between)] += variogram.nugget / counts
+    precision, year_mean = np.linalg.inv(between), observed.value.mean()
+
+    estimates = []
+    for block, away in distances(cells):
+        towards = variogram.covariance(away)
+        weights = towards @ precision
+        estimate = block[CELL].assign(
+            mean=year_mean + weights @ (observed.value.to_numpy() - year_mean),
+            variance=(variogram.sill - (weights * towards).sum(axis=1)).clip(min=0),
+            n_stations=(away <= variogram.reach_km) @ counts,
+        )
+        estimates.append(estimate)
+    return pd.concat(estimates)

@@ -8,6 +8,7 @@ the pairs that part at that size: one class of distances.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from rainledger.functions import geo
 from rainledger.functions.stats import add_up
 
+log = logging.getLogger(__name__)
+
 # From 25 km up to one cube around the whole Earth.
 CUBE_SIZES_KM = [25.0 * 2**level for level in range(10)]
 CANDIDATE_RANGES_KM = np.geomspace(25, 6400, 49)
@@ -31,6 +34,7 @@ class Variogram:
     nugget: float
     sill: float
     range_km: float
+    is_learned: bool = True
 
     def covariance(self, chord_km: np.ndarray) -> np.ndarray:
         """The covariance of the underlying field between places that far apart."""
@@ -70,12 +74,15 @@ def distance_classes(values: DataFrame) -> np.ndarray:
 def learn_variogram(values: DataFrame) -> Variogram:
     """The variogram closest to the distance classes, by relative error.
 
-    With too few classes to fit a curve, the values' variance is all put down to the field.
+    With too few classes to fit a curve, the values' variance is all put down to the field, over
+    an assumed range. That is logged, and the result is marked as not learned.
     """
     pairs, distance, semivariance = distance_classes(values).T
     if len(pairs) < 3 or semivariance.max() < SMALLEST_VARIANCE:
         variance = values.agg(F.var_pop("value")).first()[0] or 0.0
-        return Variogram(SMALLEST_VARIANCE, max(variance, SMALLEST_VARIANCE), FALLBACK_RANGE_KM)
+        log.warning("Too few stations to learn a range from; assuming %g km", FALLBACK_RANGE_KM)
+        sill = max(variance, SMALLEST_VARIANCE)
+        return Variogram(SMALLEST_VARIANCE, sill, FALLBACK_RANGE_KM, is_learned=False)
 
     # Pairs share their stations, so a class is worth far less than its number of pairs suggests.
     weight = np.log1p(pairs) / (semivariance + 0.1 * semivariance.mean())

@@ -63,7 +63,8 @@ def neighbour_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
 def kriged_rain_map(spark: SparkSession, input_dir: str) -> DataFrame:
     """Interpolate the full years' means to a gap-free yearly grid with an uncertainty per cell.
 
-    A row per year and 2.5-degree cell of the whole globe, with the estimate ``avg_prcp`` and its
-    standard error ``sd``. How far a station's influence reaches is learned from the stations.
+    A row per year and 2.5-degree cell of the whole globe, with the estimate ``avg_prcp``. ``sd`` is
+    how far a gauge there may be expected to differ from it. How far a station's influence reaches,
+    ``range_km``, is learned from the stations; it is null if they are too few for that.
     """
     return kriging.krige(common.located_years(spark, input_dir))
