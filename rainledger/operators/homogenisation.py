@@ -1,55 +1,55 @@
 """Removing artificial shifts from monthly series by repeated comparison with neighbours.
 
-Weather cancels in the ratio of a station's rain to what its neighbours lead one to expect, so a
-step in that ratio means that a gauge changed (Alexandersson 1986). Each pass cuts every segment of
-a series at its strongest step, unless that may be the echo of a neighbour's, and scales all
-segments to the latest. The next pass looks inside the new segments, against the neighbours as
-adjusted.
+A moved or replaced gauge catches more or less of each rain, but sees as many rainy days as before.
+A month's *catch*, the sum of the cube roots of its amounts, is therefore set against what its own
+rainy days and its neighbours' catch lead one to expect. Cube roots tame single storms.
+Weather cancels in that ratio, so a step in it means that the gauge changed (Alexandersson 1986).
+
+Each pass cuts every segment of a series at its strongest step, unless that may be the echo of a
+neighbour's, and scales all segments to the latest. The next pass looks inside the new segments,
+against the neighbours as adjusted. The strongest step of a pass is never an echo, so every pass
+adds a break, and they end when no step is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates
-from rainledger.operators import monthly
+from rainledger.functions.stats import clamp
+from rainledger.operators import daily
 from rainledger.operators.nearest import neighbours
 from rainledger.sources.frames import literal_frame
 from rainledger.sources.storage import materialise
 
 SEGMENTS = "station string, since int, until int, levelling double, factor double"
-MIN_SEGMENT_MONTHS = 18
-MIN_WITNESSES = 2
+MIN_RECORD_MONTHS = 36
+MIN_SEGMENT_MONTHS = 12
+MIN_NEIGHBOURS = 2
 SAME_STEP_MONTHS = 12
+HIGHEST_CORRELATION = 0.999
+# An ordinary month counts for as much as this many rainy days at neighbours of weight 1.
+ORDINARY_DAYS = 60.0
 
-# Standard errors that a step must exceed. For independent months a little over 3 would do, but
-# local wet and dry spells last, and a false break would erase a real trend.
-CRITICAL_STEP = 4.0
+# Standard errors that the strongest step of a segment must exceed. About one steady series in
+# sixty has such a step by chance.
+CRITICAL_STEP = 3.2
 
 
 def homogenise(
-    totals: DataFrame,
-    positions: DataFrame,
-    k: int = 8,
-    radius_km: float = 400.0,
-    passes: int = 3,
+    months: DataFrame, positions: DataFrame, k: int = 8, radius_km: float = 1000.0
 ) -> DataFrame:
     """Every month total with its ``factor`` and ``adjusted_total``, at the level of the latest.
 
-    ``is_break`` marks the first month after a shift; each pass can double a station's segments. A
-    station with fewer than two long-running neighbours (``n_neighbours``) cannot be judged and
-    keeps a factor of 1.
+    ``is_break`` marks the first month after a shift. A station without two long-running neighbours
+    that share its weather cannot be judged; its ``n_neighbours`` is 0 and its factor 1.
     """
-    usual = F.avg("total").over(monthly.same_calendar_month())
-    dated = totals.select("station", "month", *dates.year_and_month(F.col("month")), "total")
-    series = materialise(dated.withColumn("usual", usual))
-    long_running = series.groupBy("station").count().where(F.col("count") >= 2 * MIN_SEGMENT_MONTHS)
-    gauges = positions.join(long_running, "station", "left_semi")
-    links = materialise(neighbours(gauges, k, radius_km).select("station", "neighbour"))
-
-    segments, to_test = literal_frame(totals.sparkSession, SEGMENTS), links
-    for _ in range(passes):
+    series = materialise(_catches(daily.complete_months(months)))
+    links = materialise(_weighted_links(series, positions, k, radius_km))
+
+    segments, to_test = literal_frame(months.sparkSession, SEGMENTS), links
+    while True:
         compared = materialise(_with_expected(_in_segments(series, segments), to_test))
         steps = materialise(_strongest_steps(compared))
         if steps.isEmpty():
@@ -65,8 +65,7 @@ def homogenise(
         .join(n_neighbours, "station", "left")
         .select(
             "station",
-            "yy",
-            "mm",
+            *dates.year_and_month(F.col("month")),
             "total",
             "factor",
             (F.col("total") * F.col("factor")).alias("adjusted_total"),
@@ -76,6 +75,57 @@ def homogenise(
     )
 
 
+def _catches(months: DataFrame) -> DataFrame:
+    """Add each month's ``rainy_days``, its ``catch``, and the catch that is ``usual`` with those.
+
+    Rain is heavier in months with many rainy days, by a power that is fitted per station.
+    ``exposure`` is the rainy days weighted by that.
+    """
+
+    def of_record(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy("station"))
+
+    rains = F.filter("amounts", lambda amount: amount > 0)
+    caught = F.aggregate(rains, F.lit(0.0), lambda so_far, amount: so_far + F.cbrt(amount))
+    days, catch, often = F.col("rainy_days"), F.col("catch"), F.col("often")
+    log_days = F.log(F.greatest(days, F.lit(1)))
+    per_day = F.try_divide(of_record(catch), of_record(days))
+    # The added 1 leaves the power at 0 where the number of rainy days never varies.
+    power = F.try_divide(of_record(catch * often), per_day * (of_record(days * often * often) + 1))
+    per_exposure = F.try_divide(of_record(catch), of_record(F.col("exposure")))
+    return (
+        months.withColumns({"rainy_days": F.size(rains), "catch": caught})
+        .select("station", "month", "total", days, catch)
+        .withColumn("often", log_days - F.try_divide(of_record(days * log_days), of_record(days)))
+        .withColumn("exposure", days * F.exp(power * often))
+        .withColumn("usual", F.col("exposure") * per_exposure)
+        .drop("often")
+    )
+
+
+def _weighted_links(series: DataFrame, positions: DataFrame, k: int, radius_km: float) -> DataFrame:
+    """Each station's neighbours, with the ratio of shared to own variance as their ``weight``.
+
+    The correlation is that of the rainy days, which a shift in either gauge does not disturb.
+    """
+    long_running = series.groupBy("station").count().where(F.col("count") >= MIN_RECORD_MONTHS)
+    nearby = neighbours(positions.join(long_running, "station", "left_semi"), k, radius_km)
+    theirs = series.select("station", "month", "rainy_days").toDF("neighbour", "month", "theirs")
+    spreads = F.stddev_pop("rainy_days") * F.stddev_pop("theirs")
+    correlation = F.try_divide(F.covar_pop("rainy_days", "theirs"), spreads)
+    shared = F.pow(clamp(F.col("correlation"), 0.0, HIGHEST_CORRELATION), 2)
+    return (
+        nearby.join(theirs, "neighbour")
+        .join(series, ["station", "month"])
+        .groupBy("station", "neighbour")
+        .agg(F.when(F.count("*") >= MIN_SEGMENT_MONTHS, correlation).alias("correlation"))
+        .where(F.col("correlation") > 0)
+        .withColumn("n", F.count("*").over(Window.partitionBy("station")))
+        .where(F.col("n") >= MIN_NEIGHBOURS)
+        .select("station", "neighbour", (shared / (1 - shared)).alias("weight"))
+    )
+
+
 def _in_segments(series: DataFrame, segments: DataFrame) -> DataFrame:
     """Add each month's segment. A station without any is one segment, as measured."""
     is_inside = F.expr("station = owner AND month >= since AND (month < until OR until IS NULL)")
@@ -84,39 +134,40 @@ def _in_segments(series: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _with_expected(series: DataFrame, links: DataFrame) -> DataFrame:
-    """The months with an ``expected`` total: the usual one, times how wet the neighbours were."""
-    wetness = F.try_divide(F.sum(F.col("total") * F.col("levelling")), F.sum("usual"))
+    """The months with an ``expected`` catch: the usual one, times how the neighbours fared."""
+    fared = F.try_divide(F.col("catch") * F.col("levelling"), "usual")
+    evidence = F.col("weight") * F.col("exposure")
+    surplus = F.coalesce(F.sum(evidence * (fared - 1)), F.lit(0.0))
     around = (
         links.join(series.withColumnRenamed("station", "neighbour"), "neighbour")
         .groupBy("station", "month")
-        .agg(F.when(F.count("*") >= MIN_WITNESSES, wetness).alias("wetness"))
-        .dropna()
+        .agg((1 + surplus / (F.sum(evidence) + ORDINARY_DAYS)).alias("heaviness"))
     )
-    expected = (F.col("usual") * F.col("wetness")).alias("expected")
+    expected = (F.col("usual") * F.col("heaviness")).alias("expected")
     compared = series.join(around, ["station", "month"])
-    return compared.select("station", "month", "since", "total", expected)
+    return compared.select("station", "month", "since", "catch", expected).dropna()
 
 
 def _strongest_steps(compared: DataFrame) -> DataFrame:
     """Per segment with a significant step, the strongest one's ``month`` and relative ``size``.
 
-    Its ``strength`` is the rain in excess of expectation before that month, in standard errors. A
-    total's variance is taken to grow with its expected size, so dry months carry little weight.
+    Its ``strength`` is the catch in excess of expectation before that month, in standard errors. A
+    catch's variance is taken to grow with its expected size, so dry months carry little weight.
     """
     segment = Window.partitionBy("station", "since")
     before = segment.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    level = F.try_divide(F.sum("total").over(segment), F.sum("expected").over(segment))
+    level = F.try_divide(F.sum("catch").over(segment), F.sum("expected").over(segment))
     excess = F.col("excess")
     share = F.try_divide(F.sum("expected").over(before), F.sum("expected").over(segment))
     variance = F.sum(excess * excess).over(segment) * share * (1 - share)
     n, n_before = F.count("*").over(segment), F.count("*").over(before)
-    # Totals are whole numbers, so a variance below 1 is rounding noise.
-    is_testable = (F.least(n_before, n - n_before) >= MIN_SEGMENT_MONTHS) & (variance > 1)
+    # Less variance than this is rounding noise.
+    is_testable = (F.least(n_before, n - n_before) >= MIN_SEGMENT_MONTHS) & (variance > 1e-6)
     surplus = F.abs(F.sum(excess).over(before))
     strength = F.when(is_testable, surplus / F.sqrt(variance))
-    size = F.try_divide(surplus, F.sum("total").over(segment) * share * (1 - share))
+    size = F.try_divide(surplus, F.sum("catch").over(segment) * share * (1 - share))
     return (
-        compared.withColumn("excess", F.col("total") - level * F.col("expected"))
+        compared.withColumn("excess", F.col("catch") - level * F.col("expected"))
         .withColumns({"strength": strength, "size": size})
         .where(F.col("strength") > CRITICAL_STEP)
         .groupBy("station", "since")
@@ -142,26 +193,26 @@ def _own_steps(steps: DataFrame, links: DataFrame) -> DataFrame:
 def _new_segments(compared: DataFrame, breaks: DataFrame) -> DataFrame:
     """All segments of the stations with new breaks.
 
-    ``levelling`` brings a segment to the level of the whole record, and ``factor`` to that of the
-    latest segment with any rain.
+    ``levelling`` brings a segment's catch to the level of the whole record, and ``factor`` its
+    amounts to that of the latest segment with any rain.
     """
     station = Window.partitionBy("station")
-    total, expected, level = F.col("total"), F.col("expected"), F.col("level")
-    overall = F.try_divide(F.sum(total).over(station), F.sum(expected).over(station))
+    catch, expected, level = F.col("catch"), F.col("expected"), F.col("level")
+    overall = F.try_divide(F.sum(catch).over(station), F.sum(expected).over(station))
     latest = F.first(level, ignorenulls=True).over(station.orderBy(F.desc("since")))
     return (
         compared.join(breaks, "station", "left_semi")
         .join(breaks.withColumn("new_since", F.col("month")), ["station", "month"], "left")
         .withColumn("since", F.greatest("since", F.max("new_since").over(station.orderBy("month"))))
         .groupBy("station", "since")
-        .agg(F.sum(total).alias("total"), F.sum(expected).alias("expected"))
-        .withColumn("level", F.when(total > 0, F.try_divide(total, expected)))
+        .agg(F.sum(catch).alias("catch"), F.sum(expected).alias("expected"))
+        .withColumn("level", F.when(catch > 0, F.try_divide(catch, expected)))
         .select(
             "station",
             "since",
             F.lead("since").over(station.orderBy("since")).alias("until"),
             (overall / level).alias("levelling"),
-            (latest / level).alias("factor"),
+            F.pow(latest / level, 3).alias("factor"),
         )
     )
 

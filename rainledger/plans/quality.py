@@ -86,13 +86,13 @@ def station_break_points(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def station_homogenisation(
-    spark: SparkSession, input_dir: str, *, k: int = 8, radius_km: float = 400.0, passes: int = 3
+    spark: SparkSession, input_dir: str, *, k: int = 8, radius_km: float = 1000.0
 ) -> DataFrame:
     """Adjust each station's monthly series for the artificial shifts that its neighbours reveal.
 
     A moved or replaced gauge would otherwise pass for a trend. A row per complete month gives the
     measured ``total``, the ``factor`` to today's level and the ``adjusted_total``; ``is_break``
-    marks the first month after a shift.
+    marks the first month after a shift. Neighbours count by how closely they share its weather.
     """
-    totals, positions = common.month_totals(spark, input_dir), common.positions(spark, input_dir)
-    return homogenisation.homogenise(totals, positions, k, radius_km, passes)
+    months, positions = common.station_months(spark, input_dir), common.positions(spark, input_dir)
+    return homogenisation.homogenise(months, positions, k, radius_km)
