@@ -5,17 +5,19 @@ normal, given that soil and its heat, is learned per station and calendar month.
 accumulate into the index, at rates fitted to the station's own longest extremes, and the index is
 scaled so that 2% of its months lie below -4 and 2% above 4.
 
-Unlike Palmer's, this index is not revised backwards when a spell turns out to have ended. Only the
-two month-to-month recurrences run in Python, on one station's monthly rows at a time.
+Unlike Palmer's, this index is not revised backwards when a spell turns out to have ended. The two
+month-to-month recurrences are folds over one station's months, which the calendar bounds.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates
+from rainledger.functions.stats import add_up
 from rainledger.operators import monthly
 from rainledger.sources.storage import materialise
 
@@ -39,10 +41,9 @@ def drought_index(months: DataFrame, capacity_mm: float = 150.0) -> DataFrame:
     if capacity_mm <= TOP_LAYER_MM:
         raise ValueError(f"The soil must hold more than its top layer's {TOP_LAYER_MM} mm")
     anomalies = materialise(_with_z_index(_with_soil(months, capacity_mm), capacity_mm))
-    rated = anomalies.join(_duration_factors(anomalies), "station", "left").fillna(DEFAULT_RATES)
-    accumulated = rated.groupBy("station").applyInPandas(
-        _accumulate, f"{anomalies.schema.toDDL()}, raw_index double"
-    )
+    records = _records(anomalies).join(_duration_factors(anomalies), "station", "left")
+    start = _state(raw_index=F.lit(0.0), last_month=F.lit(None).cast("int"))
+    accumulated = _carry(records.fillna(DEFAULT_RATES), start, _next_index)
 
     raw = F.col("raw_index")
     shares = [EXTREME_SHARE, 1 - EXTREME_SHARE]
@@ -60,32 +61,52 @@ def drought_index(months: DataFrame, capacity_mm: float = 150.0) -> DataFrame:
     )
 
 
+def _records(months: DataFrame) -> DataFrame:
+    """One row per station, with the array of its ``months`` in order."""
+    others = [name for name in months.columns if name not in ("station", "month")]
+    in_order = F.sort_array(F.collect_list(F.struct("month", *others)))
+    return months.repartition("station").groupBy("station").agg(in_order.alias("months"))
+
+
+def _carry(records: DataFrame, start: Column, step: Callable[..., Column]) -> DataFrame:
+    """Carry a state through each record; give a row per month, with the state that follows it."""
+
+    def extend(states: Column, month: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), month))
+
+    states = F.slice(F.aggregate("months", F.array(start), extend), 2, F.size("months"))
+    pairs = F.inline(F.arrays_zip("months", states)).alias("given", "state")
+    return records.select("station", pairs).select("station", "given.*", "state.*")
+
+
+def _state(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _with_soil(months: DataFrame, capacity_mm: float) -> DataFrame:
     """Add the soil's water ``before`` and after each month, and the loss it risked without rain."""
 
-    def carry(station: pd.DataFrame) -> pd.DataFrame:
-        station = station.sort_values("month", ignore_index=True)
-        top, deep = TOP_LAYER_MM, capacity_mm - TOP_LAYER_MM
-
-        def losses(demand: float) -> tuple[float, float]:
+    def next_soil(soil: Column, month: Column) -> Column:
+        def losses(demand: Column) -> tuple[Column, Column]:
             """The top layer gives freely; the deep one in proportion to how full it is."""
-            from_top = min(demand, top)
-            return from_top, min(deep, (demand - from_top) * deep / capacity_mm)
-
-        states = []
-        for rain, pet in zip(station.rain_mm, station.pet_mm):
-            before, potential_loss = top + deep, sum(losses(pet))
-            if rain >= pet:
-                top = min(TOP_LAYER_MM, top + rain - pet)
-                deep = min(capacity_mm, before + rain - pet) - top
-            else:
-                from_top, from_deep = losses(pet - rain)
-                top, deep = top - from_top, deep - from_deep
-            states.append((before, potential_loss, top + deep))
-        return station.join(pd.DataFrame(states, columns=["before", "potential_loss", "soil_mm"]))
+            from_top = F.least(demand, soil.top)
+            return from_top, F.least(soil.deep, (demand - from_top) * soil.deep / capacity_mm)
+
+        before, surplus = soil.top + soil.deep, month.rain_mm - month.pet_mm
+        wet_top = F.least(F.lit(TOP_LAYER_MM), soil.top + surplus)
+        wet_deep = F.least(F.lit(float(capacity_mm)), before + surplus) - wet_top
+        from_top, from_deep = losses(-surplus)
+        return _state(
+            top=F.when(surplus >= 0, wet_top).otherwise(soil.top - from_top),
+            deep=F.when(surplus >= 0, wet_deep).otherwise(soil.deep - from_deep),
+            before=before,
+            potential_loss=add_up(losses(month.pet_mm)),
+        )
 
-    added = "before double, potential_loss double, soil_mm double"
-    return months.groupBy("station").applyInPandas(carry, f"{months.schema.toDDL()}, {added}")
+    top, deep, unused = F.lit(TOP_LAYER_MM), F.lit(capacity_mm - TOP_LAYER_MM), F.lit(0.0)
+    full = _state(top=top, deep=deep, before=unused, potential_loss=unused)
+    soil = _carry(_records(months), full, next_soil)
+    return soil.withColumn("soil_mm", F.col("top") + F.col("deep"))
 
 
 def _with_z_index(soil: DataFrame, capacity_mm: float) -> DataFrame:
@@ -156,13 +177,13 @@ def _duration_factors(anomalies: DataFrame) -> DataFrame:
     return extremes.withColumns(slopes).groupBy("station").agg(*factors)
 
 
-def _accumulate(station: pd.DataFrame) -> pd.DataFrame:
-    """Run one station's index forward, at the rates of the kind of spell it is in."""
-    station = station.sort_values("month")
-    rates = station.iloc[0].filter(regex="_(memory|gain)$").to_dict()
-    index, path = 0.0, []
-    for elapsed, anomaly in zip(station.month.diff().fillna(1), station.z_index):
-        side = "dry" if (index or anomaly) < 0 else "wet"
-        index = index * rates[f"{side}_memory"] ** elapsed + anomaly * rates[f"{side}_gain"]
-        path.append(index)
-    return station.drop(columns=list(rates)).assign(raw_index=path)
+def _next_index(before: Column, month: Column) -> Column:
+    """Move the index on by a month, at the station's rates for the kind of spell it is in."""
+    index = before.raw_index
+    is_dry = F.when(index == 0, month.z_index).otherwise(index) < 0
+    memory, gain = (
+        F.when(is_dry, F.col(f"dry_{rate}")).otherwise(F.col(f"wet_{rate}"))
+        for rate in ("memory", "gain")
+    )
+    faded = index * F.pow(memory, F.coalesce(month.month - before.last_month, F.lit(1)))
+    return _state(raw_index=faded + month.z_index * gain, last_month=month.month)
