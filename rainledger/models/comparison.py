@@ -31,7 +31,7 @@ def compare(examples: DataFrame, preset: Preset) -> DataFrame:
         "overall_mean": overall_mean,
         "station_mean": F.coalesce("own_mean", overall_mean),
         "penalised_plane": linear.fit(moments, scaling, preset.penalty).prediction(),
-        "plane": linear.fit(moments, scaling, LIGHT_PENALTY).prediction(),
+        "lightly_penalised_plane": linear.fit(moments, scaling, LIGHT_PENALTY).prediction(),
         "nested_grid": F.col("prediction"),
     }
     own_means = training.groupBy("station").agg(F.avg("avg_prcp").alias("own_mean"))

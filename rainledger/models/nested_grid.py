@@ -22,6 +22,10 @@ STAGES = ["climate", "year", "local"]
 CELL_DEGREES = [720.0, 40.0, 20.0, 10.0, 5.0, 2.5, 0.5, 0.02]
 CELL = ["stage", "level", "cell_year", "cell_row", "cell_col"]
 
+# Cells of 2.5 degrees and more hold many sites each, but number under 15,000 per stage and year.
+COARSE_LEVELS = CELL_DEGREES.index(2.5) + 1
+MAX_BROADCAST_CELLS = 3_000_000
+
 # A cell's parent counts for as much as this many examples in the cell.
 PARENT_WEIGHT = 1.0
 
@@ -64,6 +68,16 @@ def _in_cells(sites: DataFrame, stages: list[str]) -> DataFrame:
     )
 
 
+def _with_sums(placed: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the model's ``n`` and ``total`` for each row's cell, never shuffling by a coarse one."""
+    is_coarse = F.col("level") < COARSE_LEVELS
+    coarse, fine = model.where(is_coarse), model.where(~is_coarse)
+    if coarse.count() <= MAX_BROADCAST_CELLS:
+        coarse = F.broadcast(coarse)
+    in_coarse_cells = placed.where(is_coarse).join(coarse, CELL, "left")
+    return in_coarse_cells.unionByName(placed.where(~is_coarse).join(fine, CELL, "left"))
+
+
 def _stage_effects(sites: DataFrame, model: DataFrame, stages: list[str]) -> DataFrame:
     """Each distinct site with every stage's ``effect``; null if the stage knows nothing of it."""
 
@@ -74,8 +88,7 @@ def _stage_effects(sites: DataFrame, model: DataFrame, stages: list[str]) -> Dat
     known = F.when(F.col("n").isNotNull(), F.struct("level", "n", "total"))
     effect = F.aggregate(F.sort_array(F.collect_list(known)), F.lit(0.0), refine)
     return (
-        _in_cells(sites, stages)
-        .join(model, CELL, "left")
+        _with_sums(_in_cells(sites, stages), model)
         .groupBy(*sites.columns, "stage")
         .agg(F.when(F.count("n") > 0, effect).alias("effect"))
     )
