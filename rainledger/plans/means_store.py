@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators import changes
+from rainledger.operators import changes, yearly
 from rainledger.sources.outputs import Outputs
-from rainledger.sources.storage import materialise
 
 
 class MeansStore:
@@ -15,6 +14,7 @@ class MeansStore:
 
     The archive is read once, when the folder is new, into ``day_sums`` of a row per station-month.
     From then on a mean follows from those sums and the winning changes so far, the ``amendments``.
+    All three are divided by station bucket, and a refresh opens only the buckets that it touches.
     """
 
     def __init__(self, outputs: Outputs):
@@ -29,18 +29,17 @@ class MeansStore:
             means = changes.archived_means(self.day_sums.read())
             self.means.replace(means.withColumn("refreshed", F.lit(False)))
 
-    def record(self, winners: DataFrame) -> DataFrame:
-        """Add winners to the amendments; return the station-years they fall in, to refresh."""
-        is_first = not self.amendments.exists()
-        won = self.amendments.upsert(winners)
-        if not is_first:
-            won = self.amendments.read().join(won, changes.STATION_YEAR, "left_semi")
-        return materialise(changes.changed_years(won))
+    def record(self, feed: DataFrame) -> DataFrame:
+        """Weigh changes against the amendments; store and return the winners of their keys."""
+        rain = yearly.select_element(feed)
+        return self.amendments.upsert(changes.winners(rain, self.amendments.read(near=rain)))
 
-    def refresh(self, changed_years: DataFrame) -> None:
-        """Update, add or remove the means of these station-years.
+    def refresh(self, won: DataFrame) -> None:
+        """Update, add or remove the means of the station-years that these winners fall in.
 
         They are recomputed rather than adjusted, so a stopped or repeated refresh does no harm.
         """
-        fresh = changes.refreshed_means(self.day_sums.read(), changed_years)
+        touched = won.select(*changes.STATION_YEAR).distinct()
+        amendments = self.amendments.read(near=won).join(touched, changes.STATION_YEAR, "left_semi")
+        fresh = changes.refreshed_means(self.day_sums.read(near=won), amendments)
         self.means.upsert(fresh.withColumn("refreshed", F.lit(True)))

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where that costs the following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes by year keeps a file open for each, which spares it sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches are small; keep one per group in memory instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
@@ -66,9 +68,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, and would leave such work to a few.
     """
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session is meant to run at once."""
     tasks = spark.sparkContext.defaultParallelism
-    if not is_local(spark):
-        # A cluster may not have all its executors yet.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    if is_local(spark):
+        return tasks
+    # A cluster may not have all its executors yet.
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))

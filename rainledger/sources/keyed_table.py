@@ -1,24 +1,40 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table."""
+"""Upserts on plain Parquet, at a cost that follows the parts a change touches."""
 
 from __future__ import annotations
 
+import json
 import uuid
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.session import task_count
 from rainledger.sources import storage
 from rainledger.sources.frames import literal_frame
 
+MANIFEST = "_manifest.json"
+CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A table's number of buckets, and the version folder that holds each of its parts."""
+
+    buckets: int
+    number: int = 0
+    parts: dict[str, str] = field(default_factory=dict)
+
 
 class KeyedTable:
-    """A table kept as one full copy and the patches written since, for a single writer.
+    """A table for a single writer, divided by year, by a hash bucket of one key, or by both.
 
-    Each write goes to a folder of its own that counts only once it is committed. A stopped write
-    is therefore invisible, repeating an upsert changes nothing, and a frame from :meth:`read` keeps
+    An upsert reads and rewrites only the parts that its keys fall in, and a read is a plain scan.
+    Each write goes to a version folder that counts only once it is committed. A stopped write is
+    therefore invisible, repeating an upsert changes nothing, and a frame from :meth:`read` keeps
     showing the table as it was. Nothing is ever deleted; :meth:`superseded` lists what may be.
-    A table that is divided ``by_year`` has ``yy`` among its keys.
+
+    The table gets as many buckets as the session that creates it runs tasks at once.
     """
 
     def __init__(
@@ -27,105 +43,111 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: list[str],
+        bucket_by: str | None = None,
         by_year: bool = False,
-        max_patches: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
-        self.by_year = by_year
-        self.max_patches = max_patches
+        self.bucket_by = bucket_by
+        self._levels = ["yy", "bucket"] if by_year else ["bucket"]
         self._empty = literal_frame(spark, schema)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(storage.committed(self.spark, self.path))
 
-    def read(self) -> DataFrame:
-        """The current rows: the full copy, with each patched key replaced by its latest patch."""
-        copy, patches = self._current()
-        parts = [self._unpatched(copy, patches) if copy else self._empty]
-        if patches:
-            parts.append(self._latest(patches).where(~F.col("removed")))
-        return _union([part.select(*self._empty.columns) for part in parts])
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those in the parts that its rows fall in."""
+        manifest = self._manifest()
+        wanted = manifest.parts.keys()
+        if near is not None and wanted:
+            wanted &= self._parts_of(near, manifest)
+        return self._load({part: manifest.parts[part] for part in wanted})
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Keys may repeat, and missing columns are null."""
-        self._write("full", rows.select(*(n for n in self._empty.columns if n in rows.columns)))
+        known = rows.select(*(name for name in self._empty.columns if name in rows.columns))
+        blank = Manifest(task_count(self.spark), self._manifest().number)
+        self._write(known, _next_version(blank), blank, blank.parts)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make each row the only one of its key, or drop the key if ``removed`` is true.
 
-        The column ``removed`` is optional. Keys must be unique and not null. Returns the rows as
-        stored, which are cheap to read again.
+        The column ``removed`` is optional. Keys must be unique and not null. Returns the rows that
+        were stored, which are cheap to read again.
         """
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        self._write("patch", rows.select(*self._empty.columns, removed.alias("removed")))
-        _, patches = self._current()
-        if len(patches) > self.max_patches:
-            self.compact()
-        return self._load(patches[-1])
-
-    def compact(self) -> None:
-        """Fold the patches into a new full copy, which any Parquet reader can use."""
-        self.replace(self.read())
+        if not self.exists():
+            self.replace(rows.where(~removed))
+            return self.read()
+
+        manifest = self._manifest()
+        version = _next_version(manifest)
+        marked = rows.select(*self._empty.columns, removed.alias("removed"))
+        changes = storage.materialise(marked, f"{self.path}/{version}/{CHANGES}")
+        touched = self._parts_of(changes, manifest)
+        old = {part: folder for part, folder in manifest.parts.items() if part in touched}
+        others = {part: folder for part, folder in manifest.parts.items() if part not in touched}
+        self._write(merge(self._load(old), changes, self.keys), version, manifest, others)
+        return changes.where(~F.col("removed")).drop("removed")
 
     def superseded(self) -> list[str]:
-        """The committed folders that the current rows no longer depend on."""
-        copy, _ = self._current()
-        names = storage.committed(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if copy and name < copy]
-
-    def _current(self) -> tuple[str | None, list[str]]:
-        names = storage.committed(self.spark, self.path)
-        copy = max((name for name in names if "-full-" in name), default=None)
-        return copy, [name for name in names if copy is None or name > copy]
-
-    def _unpatched(self, copy: str, patches: list[str]) -> DataFrame:
-        """The copy's rows whose key is in no patch. Years that only one side has skip the join."""
-        rows = self._load(copy)
-        if self.by_year:
-            held = self._years(copy)
-            shared = {patch: held & self._years(patch) for patch in patches}
-            rivals = [self._load(patch, years) for patch, years in shared.items() if years]
-            is_contested = F.col("yy").isin(sorted(set().union(*shared.values())))
-        else:
-            rivals, is_contested = [self._load(patch) for patch in patches], F.lit(True)
-        if not rivals:
-            return rows
-        surviving = rows.where(is_contested).join(_union(rivals), self.keys, "left_anti")
-        return rows.where(~is_contested).unionByName(surviving)
-
-    def _latest(self, names: list[str]) -> DataFrame:
-        patches = [self._load(name) for name in names]
-        if len(patches) == 1:
-            return patches[0]
-        values = [name for name in patches[0].columns if name not in self.keys]
-        return (
-            _union([patch.withColumn("patch", F.lit(n)) for n, patch in enumerate(patches)])
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*values), "patch").alias("latest"))
-            .select(*self.keys, "latest.*")
-        )
-
-    def _years(self, name: str) -> set[int]:
-        folders = storage.find(self.spark, f"{self.path}/{name}", "yy=*")
-        return {int(folder.rpartition("=")[2]) for folder in folders}
-
-    def _load(self, name: str, years: set[int] | None = None) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        paths = [f"{folder}/yy={year}" for year in sorted(years)] if years else [folder]
-        reader = self.spark.read.schema(f"{self.schema}, removed boolean")
-        return reader.option("basePath", folder).parquet(*paths)
-
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        names = storage.committed(self.spark, self.path)
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        storage.write_divided(rows, folder, ["yy"] if self.by_year else [])
+        """The committed folders that the current rows do not depend on."""
+        current = self._manifest().parts
+        return [
+            f"{self.path}/{version}/{part}"
+            for version in storage.committed(self.spark, self.path)
+            for part in self._folders(version, [CHANGES]) + self._written_parts(version)
+            if current.get(part) != version
+        ]
+
+    def _manifest(self) -> Manifest:
+        versions = storage.committed(self.spark, self.path)
+        if not versions:
+            return Manifest(buckets=1)
+        text = storage.read_text(self.spark, f"{self.path}/{versions[-1]}/{MANIFEST}")
+        return Manifest(**json.loads(text))
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), manifest.buckets) if self.bucket_by else F.lit(0)
+
+    def _parts_of(self, rows: DataFrame, manifest: Manifest) -> set[str]:
+        parts = rows.withColumn("bucket", self._bucket(manifest)).select(*self._levels).distinct()
+        return {"/".join(f"{name}={row[name]}" for name in self._levels) for row in parts.collect()}
+
+    def _written_parts(self, version: str) -> list[str]:
+        return self._folders(version, [f"{name}=*" for name in self._levels])
+
+    def _folders(self, version: str, patterns: list[str]) -> list[str]:
+        found = storage.find(self.spark, f"{self.path}/{version}", "/".join(patterns))
+        return [path.rpartition(f"/{version}/")[2] for path in found]
+
+    def _load(self, parts: dict[str, str]) -> DataFrame:
+        if not parts:
+            return self._empty
+        folders = sorted(f"{self.path}/{version}/{part}" for part, version in parts.items())
+        reader = self.spark.read.schema(f"{self.schema}, version string, bucket int")
+        return reader.option("basePath", self.path).parquet(*folders).select(*self._empty.columns)
+
+    def _write(self, rows: DataFrame, version: str, before: Manifest, kept: dict[str, str]) -> None:
+        folder = f"{self.path}/{version}"
+        # Rebalancing gathers each part, but splits one that a busy station makes too large.
+        placed = rows.withColumn("bucket", self._bucket(before)).hint("rebalance", *self._levels)
+        order = [*self._levels, self.bucket_by] if self.bucket_by else self._levels
+        storage.write_divided(placed.sortWithinPartitions(order), folder, self._levels, "append")
+        parts = kept | dict.fromkeys(self._written_parts(version), version)
+        manifest = Manifest(before.buckets, before.number + 1, parts)
+        storage.write_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(asdict(manifest)))
         storage.commit(self.spark, folder)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def merge(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key has no change, and the changes that are not ``removed``."""
+    unchanged = rows.join(changes, keys, "left_anti")
+    return unchanged.unionByName(changes.where(~F.col("removed")).drop("removed"))
+
+
+def _next_version(manifest: Manifest) -> str:
+    return f"version={manifest.number + 1:010d}-{uuid.uuid4().hex}"

@@ -27,6 +27,10 @@ MODELS = f"model_id bigint, {MODEL_FIELDS}"
 
 # A report with the change that set it. A withdrawn key stays, marked as deleted.
 WINNERS = f"{OBSERVATIONS}, update_id bigint, issued_at timestamp, deleted boolean, yy int"
+VERSIONS = (
+    f"{OBSERVATIONS}, version int, update_id bigint, valid_from timestamp, valid_to timestamp, "
+    "deleted boolean, yy int"
+)
 POSITIONS = "station string, latitude double, longitude double"
 DAY_SUMS = "station string, yy int, base bigint, n_values array<bigint>, total array<bigint>"
 MEANS = "station string, yy int, n_values bigint, avg_prcp double"

@@ -6,14 +6,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-OPEN_FILES_PER_TASK = 16
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -32,33 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and read it back, so that it is computed only once.
+def materialise(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a frame, by default to the shared folder, and read it back: it is computed only once.
 
     The copy survives the loss of executors, and Spark knows its true size: in a join it is
     broadcast if it is under the session's threshold, and shuffled, with hot keys split, if not.
     """
     spark = frame.sparkSession
-    path = fresh_folder(spark, "step")
+    path = path or fresh_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_divided(rows: DataFrame, path: str, by: Sequence[str], mode: str = "error") -> None:
-    """Write a Parquet table with a folder for each value of the columns ``by``.
-
-    Unless the session says otherwise, a task keeps a file open for each of its first few values,
-    which spares it sorting its rows.
-    """
-    settings = rows.sparkSession.conf
-    is_ours = settings.get(OPEN_FILES_SETTING, None) is None
-    if is_ours:
-        settings.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
-    try:
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(by))
-    finally:
-        if is_ours:
-            settings.unset(OPEN_FILES_SETTING)
+    """Write a Parquet table with a folder for each value of the columns ``by``."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(by))
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -112,6 +99,20 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is not yet in use."""
     files, origin = _locate(spark, source)

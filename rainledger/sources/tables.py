@@ -8,29 +8,28 @@ from rainledger.sources import schemas
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.schemas import OBSERVATION_KEY
 
-# The tables that are kept up to date in place: their folder names, schemas and keys.
+# The tables that are kept up to date: their folder names, schemas, keys and bucket columns.
 KEYED_TABLES = {
-    "archive": (schemas.WINNERS, ["yy", *OBSERVATION_KEY]),
-    "state": (schemas.WINNERS, OBSERVATION_KEY),
-    "amendments": (schemas.WINNERS, OBSERVATION_KEY),
-    "streak_reports": (schemas.WINNERS, OBSERVATION_KEY),
-    "positions": (schemas.POSITIONS, ["station"]),
-    "day_sums": (schemas.DAY_SUMS, ["station", "yy", "base"]),
-    "yearly_means": (f"{schemas.MEANS}, refreshed boolean", ["station", "yy"]),
-    "history_means": (schemas.MEANS, ["station", "yy"]),
-    "history": (schemas.HISTORY, ["country", "yy"]),
-    "lateness": (schemas.LATENESS, ["issue_day", "code"]),
-    "records": (schemas.RECORDS, ["station"]),
-    "alerts": (schemas.ALERTS, ["update_id"]),
-    "streaks": (schemas.STREAKS, ["station"]),
+    "archive": (schemas.WINNERS, OBSERVATION_KEY, "station"),
+    "state": (schemas.WINNERS, OBSERVATION_KEY, "station"),
+    "amendments": (schemas.WINNERS, OBSERVATION_KEY, "station"),
+    "streak_reports": (schemas.WINNERS, OBSERVATION_KEY, "station"),
+    "positions": (schemas.POSITIONS, ["station"], "station"),
+    "day_sums": (schemas.DAY_SUMS, ["station", "yy", "base"], "station"),
+    "yearly_means": (f"{schemas.MEANS}, refreshed boolean", ["station", "yy"], "station"),
+    "history_means": (schemas.MEANS, ["station", "yy"], None),
+    "history": (schemas.HISTORY, ["country", "yy"], None),
+    "lateness": (schemas.LATENESS, ["issue_day", "code"], None),
+    "records": (schemas.RECORDS, ["station"], "station"),
+    "alerts": (schemas.ALERTS, ["update_id"], "update_id"),
+    "streaks": (schemas.STREAKS, ["station"], "station"),
 }
-DIVIDED_BY_YEAR = {"archive", "day_sums"}
+DIVIDED_BY_YEAR = {"archive", "state", "history_means"}
 
 
 def keyed_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
     """One of ``KEYED_TABLES`` in a job's output folder."""
-    schema, keys = KEYED_TABLES[name]
-    return KeyedTable(spark, f"{output_dir}/{name}", schema, keys, by_year=name in DIVIDED_BY_YEAR)
+    return KeyedTable(spark, f"{output_dir}/{name}", *KEYED_TABLES[name], name in DIVIDED_BY_YEAR)
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +42,11 @@ def read_training(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TRAINING).parquet(path)
 
 
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """A stored history of the reports' versions."""
+    return spark.read.schema(schemas.VERSIONS).parquet(path)
+
+
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     """Saved linear models, one per row, each with its scaling bounds."""
     return spark.read.schema(schemas.MODELS).parquet(path)

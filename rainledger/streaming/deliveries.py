@@ -54,15 +54,15 @@ def stream_country_history(
     """Keep the yearly means and the country history current as reports arrive, however late.
 
     Spark's state is one sum and count per station-year. Each batch stores the means that changed,
-    then the history of the years they fall in.
+    then the history of the years they fall in. Other years are neither read nor written.
     """
     inputs, streams = Inputs(spark, input_dir), Streams(spark, output_dir, every)
     entries = inputs.countries()
     means, history = map(streams.outputs.keyed_table, ("history_means", "history"))
 
     def store(changed: DataFrame, _: int) -> None:
-        years = means.upsert(changed).select("yy").distinct()
-        history.upsert(countries.history(means.read().join(years, "yy", "left_semi"), entries))
+        stored = means.upsert(changed)
+        history.upsert(countries.history(means.read(near=stored), entries))
 
     with streams:
         arriving = inputs.stream("observations", files_per_batch)

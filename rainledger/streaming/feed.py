@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rainledger.operators import changes, climate, daily, drought, yearly
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
 from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
-from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
 
 FEED = "observation_updates"
@@ -24,7 +23,7 @@ def stream_observation_state(
 ) -> DataFrame:
     """Maintain the current value of every key in the feed, whatever order its changes come in.
 
-    Spark's state holds each key's winner, so a batch reads and writes only its own keys.
+    Spark's state holds each key's winner, and a batch rewrites only the parts that it touches.
     """
     with Streams(spark, output_dir, every) as streams:
         state = streams.outputs.keyed_table("state")
@@ -50,7 +49,7 @@ def stream_feed_lateness(
         table = streams.outputs.keyed_table("lateness")
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
         issued = feed.drop("element", *OBSERVATION_REPORT)
-        figures = changes.lateness(first_deliveries(issued, "update_id"))
+        figures = changes.lateness(issued.dropDuplicates(["update_id"]))
         streams.each_batch("lateness", figures, lambda changed, _: table.upsert(changed))
     return table.read()
 
@@ -96,19 +95,20 @@ def stream_dry_streaks(
     """Keep each station's run of rainless days current, revising it as corrections arrive.
 
     A late change can split or join runs anywhere in the past, so the winning changes are stored and
-    each batch works out afresh the streaks of the stations that it touches.
+    each batch works out afresh the streaks of the stations that it touches, from their buckets.
     """
     streams = Streams(spark, output_dir, every)
     days = streams.outputs.keyed_table("streak_reports")
     streaks = streams.outputs.keyed_table("streaks")
 
-    def revise(won: DataFrame, _: int) -> None:
-        touched = days.upsert(won).select("station").distinct()
-        known = changes.known_days(days.read()).join(touched, "station", "left_semi")
+    def revise(batch: DataFrame, _: int) -> None:
+        won = days.upsert(changes.winners(batch, days.read(near=batch)))
+        touched = won.select("station").distinct()
+        known = changes.known_days(days.read(near=won)).join(touched, "station", "left_semi")
         revised = touched.join(drought.dry_streaks(known), "station", "left")
         streaks.upsert(revised.withColumn("removed", F.col("last_day").isNull()))
 
     with streams:
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
-        streams.each_batch("streaks", changes.winners(yearly.select_element(feed)), revise)
+        streams.each_batch("streaks", yearly.select_element(feed), revise)
     return streaks.read()

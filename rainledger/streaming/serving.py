@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from rainledger.models import forecasts, linear
 from rainledger.models.features import RIDGE
-from rainledger.operators import changes, yearly
 from rainledger.operators.stations import attach_coordinates
 from rainledger.plans.means_store import MeansStore
 from rainledger.plans.training import WEIGHTS
 from rainledger.sources import storage
 from rainledger.sources.inputs import FILES_PER_BATCH, Inputs
 from rainledger.streaming.feed import FEED
-from rainledger.streaming.redelivery import first_deliveries
 from rainledger.streaming.runner import Streams
 
 
@@ -35,7 +33,7 @@ def stream_request_scoring(
     ``unknown_model``.
     """
     inputs = Inputs(spark, input_dir, saved_models=model)
-    requests = first_deliveries(inputs.stream("forecast_requests", files_per_batch), "request_id")
+    requests = inputs.stream("forecast_requests", files_per_batch).dropDuplicates(["request_id"])
     answers = forecasts.answer(requests, inputs.table("saved_models"))
     with Streams(spark, output_dir, every) as streams:
         streams.append("answers", answers)
@@ -69,13 +67,12 @@ def stream_model_refresh(
         model.drop("model_id").write.parquet(folder, mode="overwrite")
         storage.commit(spark, folder)
 
-    def refresh(won: DataFrame, number: int) -> None:
-        store.refresh(store.record(won))
+    def refresh(batch: DataFrame, number: int) -> None:
+        store.refresh(store.record(batch))
         publish(number + 1)
 
     with streams:
-        feed = inputs.stream(FEED, files_per_batch)
-        streams.each_batch("models", changes.winners(yearly.select_element(feed)), refresh)
+        streams.each_batch("models", inputs.stream(FEED, files_per_batch), refresh)
     if not storage.committed(spark, models):
         publish(0)
     latest = spark.read.parquet(f"{models}/{storage.committed(spark, models)[-1]}")

@@ -6,8 +6,10 @@ import csv
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rainledger.sources import storage
 
@@ -29,6 +31,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def files_read_by(rows: DataFrame) -> set[Path]:
+    """The local files that a frame would scan."""
+    return {Path(urlparse(file).path) for file in rows.inputFiles()}
+
+
 @contextmanager
 def stopped_before_marking(part: str) -> Iterator[None]:
     """Expect a job to fail after writing to a path that contains ``part``, before it marks it."""

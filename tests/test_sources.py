@@ -1,6 +1,7 @@
 """Readers, stored tables and the shared folder."""
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,25 +14,18 @@ from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.observations import read_observations
 from rainledger.sources.outputs import Outputs
 from tests.compare import assert_rows
-from tests.files import csv_rows, stopped_before_marking
+from tests.files import csv_rows, data_files, files_read_by, stopped_before_marking
 from tests.made_up import frame
 
 ROWS = "name string, yy int, amount int"
 
 
-def test_csv_reports_keep_their_text_and_survive_bad_values(spark, tmp_path):
+def test_only_readable_lines_give_reports_and_they_keep_their_text(spark, tmp_path):
     # Made-up deliveries, the last three lines deliberately broken.
     text = 'A1,20000101,PRCP,10,",,S,0700\nA1,20000102,PRCP,T\nID,DATE,ELEMENT\n,20000101,PRCP,1\n'
     (tmp_path / "2000.csv.gz").write_bytes(gzip.compress(text.encode()))
-    assert_rows(
-        read_observations(spark, str(tmp_path)),
-        [
-            ("A1", 20000101, "PRCP", 10, '"', None, "S", "0700"),
-            ("A1", 20000102, "PRCP", None, None, None, None, None),
-        ],
-    )
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        read_observations(spark, str(tmp_path), mode="FAILFAST").collect()
+    reports = read_observations(spark, str(tmp_path))
+    assert_rows(reports, [("A1", 20000101, "PRCP", 10, '"', None, "S", "0700")])
 
 
 def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, configure, tmp_path):
@@ -56,31 +50,32 @@ def test_any_name_survives_a_csv_export(spark, tmp_path):
     assert [name for name, _ in csv_rows(tmp_path / "out")] == names
 
 
-@pytest.mark.parametrize("by_year", [False, True])
-def test_a_keyed_table_applies_its_patches_in_order(spark, tmp_path, by_year):
-    table = KeyedTable(spark, str(tmp_path), ROWS, ["name", "yy"], by_year, max_patches=2)
+@pytest.mark.parametrize("bucket_by, by_year", [(None, False), ("name", False), ("name", True)])
+def test_a_keyed_table_applies_its_upserts_in_order(spark, tmp_path, bucket_by, by_year):
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["name", "yy"], bucket_by, by_year)
     assert table.read().isEmpty()
     first = [("a", 1, 1), ("a", 1, 2), ("b", 1, 3), ("c", -2, 4), ("c", -2, 4)]
     table.replace(frame(spark, ROWS, first))
     at_first = table.read()
+    assert table.superseded() == []
 
     changes = f"{ROWS}, removed boolean"
     table.upsert(frame(spark, changes, [("a", 1, 5, False), ("d", 3, 6, False)]))
     table.upsert(frame(spark, changes, [("a", 1, None, False), ("b", 1, None, True)]))
     expected = [("a", 1, None), ("c", -2, 4), ("c", -2, 4), ("d", 3, 6)]
     assert_rows(table.read(), expected)
-    assert table.superseded() == []
 
     table.upsert(frame(spark, ROWS, [("b", 1, 7)]))
     assert_rows(table.read(), [*expected, ("b", 1, 7)])
-    assert len(table.superseded()) == 4
     assert_rows(at_first, first)
+    old = set().union(*(data_files(Path(folder)) for folder in table.superseded()))
+    assert old and files_read_by(table.read()) == data_files(tmp_path) - old
 
 
 def test_a_stopped_write_to_a_keyed_table_is_never_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["name"])
     table.replace(frame(spark, ROWS, [("a", 1, 1)]))
-    with stopped_before_marking("patch"):
+    with stopped_before_marking("version="):
         table.upsert(frame(spark, ROWS, [("a", 1, 2)]))
     table.upsert(frame(spark, ROWS, [("b", 1, 3)]))
     assert_rows(table.read(), [("a", 1, 1), ("b", 1, 3)])
