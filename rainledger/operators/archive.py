@@ -13,50 +13,19 @@ from rainledger.sources.observations import REASONS
 from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.sources.storage import materialise
 
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def repeated_keys(observations: DataFrame) -> DataFrame:
-    """Each ``station``, ``date`` and ``element`` that has more than one row."""
-    counts = packing.each_day("count(*)").alias("n_rows")
-    months = packing.by_month(observations, "station", "element").agg(counts)
-    days = packing.unpack(months.where(F.array_max("n_rows") > 1), "n_rows")
-    return days.where(F.col("n_rows") > 1).select(*OBSERVATION_KEY)
-
 
 def compact(observations: DataFrame) -> DataFrame:
     """The best report per station, date and element, with how many rows and values it stands for.
 
-    Nearly every report is alone under its key. While the repeated keys are few enough to broadcast,
-    the lone reports pass straight through and only the others are shuffled.
-    """
-    repeated = materialise(repeated_keys(observations))
-    if repeated.count() > MAX_BROADCAST_KEYS:
-        return best_reports(observations)
-    alone, rivals = (
-        observations.join(F.broadcast(repeated), OBSERVATION_KEY, how)
-        for how in ("left_anti", "left_semi")
-    )
-    counts = {"n_rows": F.lit(1), "n_values": F.col("value").isNotNull().cast("int")}
-    return best_reports(rivals).unionByName(alone.withColumns(counts))
-
-
-def best_reports(observations: DataFrame) -> DataFrame:
-    """:func:`compact` by aggregation alone.
-
-    A value beats none, then an unflagged report a flagged one, then the larger value wins. Rows
-    collapse in each task, first per value and then per key, so no key is ever gathered whole.
+    A value beats none, then an unflagged report a flagged one, then the larger value wins. Each
+    scanning task reduces a key's rows to its best one and its distinct values before the only
+    shuffle, so a station that resends its figures all day is no hot key.
     """
     report = F.struct(F.col("value").isNotNull(), F.col("qflag").isNull(), *OBSERVATION_REPORT)
-    return (
-        observations.groupBy(*OBSERVATION_KEY, "value")
-        .agg(F.count("*").alias("n_rows"), F.max(report).alias("report"))
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
-            *(F.max("report")[name].alias(name) for name in OBSERVATION_REPORT),
-            F.sum("n_rows").alias("n_rows"),
-            F.count("value").alias("n_values"),
-        )
+    return observations.groupBy(*OBSERVATION_KEY).agg(
+        *(F.max(report)[name].alias(name) for name in OBSERVATION_REPORT),
+        F.count("*").alias("n_rows"),
+        F.size(F.collect_set("value")).cast("bigint").alias("n_values"),
     )
 
 
@@ -116,6 +85,25 @@ def delivery_audit(checked_lines: DataFrame) -> DataFrame:
     )
 
 
+def refusals(checked_lines: DataFrame) -> DataFrame:
+    """Per file with a line that is neither blank nor readable in exactly eight fields: the first.
+
+    ``fault_line`` is its place in the file, from 1, and ``fault`` the first thing wrong with it.
+    The place is a count of earlier lines, so no file is ever sorted.
+    """
+    reason, place = F.col("reason"), F.struct("block", "line_id")
+    fault = F.when(~F.col("is_regular"), "field_count")
+    for name in OBSERVATION_KEY:
+        fault = fault.when(F.col(name).isNull(), name)
+    faulty = checked_lines.where(F.coalesce(reason != "blank", ~F.col("is_regular")))
+    firsts = faulty.groupBy("file_name").agg(
+        F.min(place).alias("first"), F.min_by(fault.otherwise("value"), place).alias("fault")
+    )
+    leading = checked_lines.join(materialise(firsts), "file_name").where(place <= F.col("first"))
+    counted = leading.groupBy("file_name", "fault").agg(F.count("*").alias("fault_line"))
+    return counted.select("file_name", "fault_line", "fault")
+
+
 def means_and_rejects(routed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one scan of delivered lines: the yearly means, and the unreadable lines with ``copies``.
 

@@ -2,51 +2,102 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.sources import storage
+from rainledger.sources import lines, storage
 from rainledger.sources.frames import literal_frame
-from rainledger.sources.observations import QUARANTINE, REPORTS, check_lines, routed
-from rainledger.sources.schemas import OBSERVATIONS
+from rainledger.sources.inputs import Inputs
+from rainledger.sources.observations import QUARANTINE, REPORTS, routed
+from rainledger.sources.schemas import OBSERVATION_FIELDS, OBSERVATIONS
 
+log = logging.getLogger(__name__)
+
+SOURCE = "observation_lines"
+LEDGER = "files"
+FILES = "file string, file_name string, size bigint"
+LINES = "line_id bigint, file_name string, block bigint, line string"
 PARTS = {
     REPORTS: f"line_id bigint, file_name string, {OBSERVATIONS}, yy int",
     QUARANTINE: "line_id bigint, file_name string, line string, reason string",
-    "files": "file_name string",
+    LEDGER: f"{FILES}, highest_id bigint",
 }
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Files (``FILES``) with their lines (``LINES``), which run in order of block and id."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
 class DeliveryStore:
     """Reports divided by year, the quarantined lines, and a ledger of the files behind both.
 
-    A load parses its lines once, without a shuffle, into ``part=<part>/load=<id>``. It counts once
-    its ledger entry is committed. One that stops midway is never read, and its files are still new
-    to the next load.
+    A load writes its lines, without a shuffle, into ``part=<part>/load=<id>``. It counts once its
+    ledger entry is committed. One that stops midway is never read, and its files are still new to
+    the next load.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def load(self, lines: DataFrame) -> None:
-        """Store the lines of every ``file_name`` that has not been loaded before."""
+    def pending(self, inputs: Inputs) -> Delivery:
+        """What the inputs deliver that has not been loaded.
+
+        A text file is known by its full path and is not opened again; if its size has changed, that
+        is logged. New lines are numbered on from the highest id so far, with gaps. A table of lines
+        brings its own ids, and its files are known by name.
+        """
+        if inputs.is_text(SOURCE):
+            return self._pending_text(inputs.path(SOURCE))
+        loaded = self.read(LEDGER).select(F.col("file").alias("file_name"))
+        new = inputs.table(SOURCE).join(loaded, "file_name", "left_anti")
+        files = new.selectExpr("file_name AS file", "file_name", "bigint(NULL) AS size").distinct()
+        return Delivery(files, new.withColumn("block", F.lit(0)))
+
+    def add(self, files: DataFrame, checked_lines: DataFrame) -> None:
+        """Store the checked lines of these files, and then enter the files in the ledger."""
         load = uuid.uuid4().hex
-        new = lines.join(self.read("files"), "file_name", "left_anti")
-        rows = routed(check_lines(new)).withColumn("load", F.lit(load))
+        columns = ["part", "line_id", "file_name", *OBSERVATION_FIELDS, "yy", "line", "reason"]
+        rows = routed(checked_lines).select(*columns, F.lit(load).alias("load"))
         storage.write_divided(rows, self.folder, ["part", "load", "yy"], mode="append")
 
         reports, rejects = (self._read(part, {f"load={load}"}) for part in (REPORTS, QUARANTINE))
-        files = reports.select("file_name").union(rejects.select("file_name")).distinct()
-        ledger_entry = f"{self._path('files')}/load={load}"
-        files.write.parquet(ledger_entry)
+        highest = reports.select("line_id").union(rejects.select("line_id")).agg(F.max("line_id"))
+        ledger_entry = f"{self._path(LEDGER)}/load={load}"
+        files.withColumn("highest_id", highest.scalar()).write.parquet(ledger_entry)
         storage.commit(self.spark, ledger_entry)
 
     def read(self, part: str = REPORTS) -> DataFrame:
         """One of ``PARTS`` over all finished loads."""
-        return self._read(part, set(storage.committed(self.spark, self._path("files"))))
+        return self._read(part, set(storage.committed(self.spark, self._path(LEDGER))))
+
+    def _pending_text(self, path: str) -> Delivery:
+        ledger = self.read(LEDGER)
+        loaded = ledger.select("file", F.col("size").alias("loaded_size"))
+        listed = lines.list_files(self.spark, path).join(loaded, "file", "left")
+        new = []
+        for file in listed.where(~F.col("size").eqNullSafe(F.col("loaded_size"))).collect():
+            if file.loaded_size is None:
+                new.append(file.asDict())
+            else:
+                log.warning("%s has changed since it was loaded, and is skipped", file.file)
+
+        files = literal_frame(self.spark, FILES, new)
+        if not new:
+            return Delivery(files, literal_frame(self.spark, LINES))
+        first_id = (ledger.agg(F.max("highest_id")).first()[0] or 0) + 1
+        paths = [storage.escape_glob(file["file"]) for file in new]
+        text = lines.scan_lines(self.spark.read, paths, "file_block_start")
+        numbered = text.withColumn("line_id", F.monotonically_increasing_id() + first_id)
+        return Delivery(files, numbered.withColumnRenamed("file_block_start", "block"))
 
     def _read(self, part: str, loads: set[str]) -> DataFrame:
         empty, table = literal_frame(self.spark, PARTS[part]), self._path(part)
