@@ -60,13 +60,13 @@ def station_months(observations: DataFrame, at_least: int = 0) -> DataFrame:
     )
 
 
-def daily_amounts(months: DataFrame) -> DataFrame:
-    """Station-months unfolded to ``station``, ``day`` and ``prcp``, without the missing days."""
+def daily_amounts(months: DataFrame, *kept: str) -> DataFrame:
+    """Station-months unfolded to ``station``, ``day``, ``prcp`` and ``kept``, where not missing."""
     return (
         months.withColumn("first_day", dates.month_start(F.col("month")))
-        .select("station", "first_day", F.posexplode("amounts").alias("offset", "prcp"))
+        .select("station", "first_day", *kept, F.posexplode("amounts").alias("offset", "prcp"))
         .where(F.col("prcp").isNotNull())
-        .select("station", F.date_add("first_day", "offset").alias("day"), "prcp")
+        .select("station", F.date_add("first_day", "offset").alias("day"), "prcp", *kept)
     )
 
 
@@ -76,6 +76,11 @@ def daily_series(months: DataFrame) -> DataFrame:
     return daily_amounts(gathered.sortWithinPartitions("station", "month"))
 
 
+def record_lengths(months: DataFrame) -> DataFrame:
+    """Each ``station`` with the number ``n_days`` of its amounts."""
+    return months.groupBy("station").agg(F.sum("n_days").cast("int").alias("n_days"))
+
+
 def complete_months(months: DataFrame) -> DataFrame:
     """The station-months without a missing day."""
     return months.where(F.col("n_days") == dates.days_in_month(F.col("month")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COORDINATES = ("latitude", "longitude")
@@ -20,6 +20,11 @@ def positions(entries: DataFrame) -> DataFrame:
     return entries.groupBy("station").agg(*last)
 
 
+def seniority() -> Column:
+    """A value that is smallest for the station with the most ``n_days``, then the smaller id."""
+    return F.struct((-F.col("n_days")).alias("shortness"), "station")
+
+
 def compare_positions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every station of either list with its ``old_`` coordinates and what ``new`` does to it.
 
