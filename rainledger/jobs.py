@@ -10,6 +10,7 @@ from rainledger.plans import (
     archive,
     catalogue,
     climate,
+    consolidation,
     drought,
     evaluation,
     forecast,
@@ -58,7 +59,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         evaluation.saved_model_evaluation,
         evaluation.penalty_cross_validation,
         evaluation.forecast_backtest,
+        evaluation.random_split_trials,
         archive.observation_csv_ingest,
+        archive.strict_delivery_load,
         archive.delivery_file_audit,
         archive.observation_upsert,
         archive.yearly_mean_refresh,
@@ -68,6 +71,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         archive.join_loss_audit,
         archive.approx_rain_quantiles,
         archive.approx_reporting_counts,
+        consolidation.supplier_rain_blend,
+        consolidation.duplicate_gauge_merge,
+        consolidation.reference_network_selection,
+        consolidation.observation_version_history,
+        consolidation.archive_as_of,
         quality.quality_screened_history,
         quality.stuck_gauge_runs,
         quality.copied_station_months,
@@ -93,6 +101,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         drought.standardized_precipitation_index,
         drought.precipitation_evaporation_index,
         drought.drought_events,
+        drought.drought_recovery_odds,
+        drought.drought_pattern_modes,
         drought.country_drought_extent,
         drought.drought_regions,
         drought.soil_moisture_drought_index,
@@ -104,6 +114,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         spatial.kriged_rain_map,
         learning.nonlinear_rain_model,
         learning.forecast_method_comparison,
+        learning.monthly_rain_forecast,
         learning.rain_regime_clusters,
         learning.dry_month_classifier,
         deliveries.stream_csv_ingest,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.keys import station_year_draw
+from rainledger.functions.keys import DRAW_RANGE, station_year_draw
 from rainledger.functions.stats import add_up
 from rainledger.models import features, linear
 from rainledger.models.features import LABEL, VARIABLES, Preset
@@ -17,9 +18,13 @@ from rainledger.models.moments import SIZE, Moments, moments_by, pooled, summary
 from rainledger.operators.countries import with_country_code
 from rainledger.operators.stations import COORDINATES
 from rainledger.sources.frames import literal_frame
+from rainledger.sources.schemas import MODEL_FIELDS
 from rainledger.sources.storage import materialise
 
+log = logging.getLogger(__name__)
+
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
+TRIAL_MODELS = f"seed int, {MODEL_FIELDS}, test_mse double"
 
 
 def compare_bounds(examples: DataFrame, stations: DataFrame) -> DataFrame:
@@ -187,3 +192,30 @@ def _year_summaries(examples: DataFrame) -> DataFrame:
 def _baseline_rmse(year: Row, overall_mean: float) -> float:
     new_errors = year.n_new * (year.new_variance + (year.new_mean - overall_mean) ** 2)
     return math.sqrt((year.known_errors + new_errors) / year.n)
+
+
+def split_trials(examples: DataFrame, preset: Preset, seeds: Sequence[int]) -> DataFrame:
+    """Every example once per seed, with its side of that seed's split and the fit's verdict on it.
+
+    Each example draws for itself, by a hash of the seed, its ``line_id`` and its year. Unlike
+    ``rand``, that survives task retries. All fits come from one aggregate.
+    """
+    draw = F.pmod(F.xxhash64("seed", "line_id", "yy"), F.lit(DRAW_RANGE)) / DRAW_RANGE
+    every_seed = F.explode(F.lit(sorted(set(seeds))).cast("array<int>"))
+    drawn = materialise(examples).withColumn("seed", every_seed)
+    drawn = drawn.withColumn("is_train", draw < preset.train_share)
+    sides = moments_by(drawn, F.struct("seed", "is_train"))
+
+    fits = []
+    for seed in sorted({seed for seed, _ in sides}):
+        trained, held_out = sides.get((seed, True)), sides.get((seed, False))
+        scaling = pooled(filter(None, (trained, held_out))).scaling(preset)
+        model = trained and linear.fit(trained, scaling, preset.penalty, preset.intercept)
+        error = model and held_out and model.mse(held_out)
+        log.info("Held-out mean squared error with seed %d: %s", seed, error)
+        fits.append((model or scaling).fields() | {"seed": seed, "test_mse": error})
+    models = literal_frame(examples.sparkSession, TRIAL_MODELS, fits)
+    own = LinearModel.from_fields(models)
+    label, score = own.scaling.scale(features.LABEL).alias("label"), own.score().alias("score")
+    scored = drawn.join(models, "seed")
+    return scored.select("seed", "line_id", "yy", "station", label, "is_train", score, "test_mse")

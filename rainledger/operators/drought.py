@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates, geo, stats
@@ -145,6 +145,46 @@ def events(totals: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def recovery_odds(totals: DataFrame) -> DataFrame:
+    """For each dry three-month sum: what the next three months must bring, and how often they have.
+
+    A *season* is all of a station's sums that end in one calendar month. Both comparisons are made
+    in whole numbers, so that a sum exactly at a threshold is never put on the wrong side.
+    """
+    total, mm, n, n_next = F.col("total_3m"), F.col("mm"), F.col("n"), F.col("n_years")
+    rain, next_rain = F.col("rain"), F.col("next_rain")
+    sums = _recent_sums(totals, F.col("total"), 3, "total_3m")
+    # Each sum also joins the season that ends three months before its own, as one of its next.
+    roles = F.array(
+        F.struct(mm.alias("season"), F.lit(False).alias("is_next")),
+        F.struct(((mm + 8) % 12 + 1).alias("season"), F.lit(True).alias("is_next")),
+    )
+    own, following = F.when(~F.col("is_next"), total), F.when(F.col("is_next"), total)
+    season = Window.partitionBy("station", "season")
+    figures = {
+        "n": F.count(own),
+        "rain": F.sum(own),
+        "n_years": F.count(following),
+        "next_rain": F.sum(following),
+        "next_sums": F.collect_list(following),
+    }
+    both_normals = rain * n_next + next_rain * n
+    enough = F.filter("next_sums", lambda later: (total + later) * n * n_next >= both_normals)
+    has_outlook = n_next >= monthly.NORMAL_MIN_YEARS
+    return (
+        sums.select("*", F.inline(roles))
+        .withColumns({name: figure.over(season) for name, figure in figures.items()})
+        .where((n >= monthly.NORMAL_MIN_YEARS) & (own * n * 100 < rain * monthly.DRY_PERCENT))
+        .select(
+            *sums.columns,
+            (rain / n - total).alias("deficit"),
+            n_next.cast("int"),
+            F.when(has_outlook, rain / n - total + next_rain / n_next).alias("needed"),
+            F.when(has_outlook, F.size(enough) / n_next).alias("odds"),
+        )
+    )
+
+
 def country_extent(totals: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and month, the share of its rated stations that are dry."""
     per_code = (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.models import patterns
 from rainledger.operators import drought, evaporation, monthly, water_balance
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
+from rainledger.sources.outputs import Outputs
 
 
 def monthly_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,14 +50,16 @@ def standardized_precipitation_index(
 
 
 def precipitation_evaporation_index(
-    spark: SparkSession, input_dir: str, *, months: int = 3
+    spark: SparkSession, input_dir: str, *, months: int = 3, min_years: int = 5
 ) -> DataFrame:
     """Compute the drought index that sets rain against evaporation, so that warming shows.
 
-    A row per month of each station that also reports temperatures. ``balance_mm`` is rain minus
-    potential evaporation over the latest ``months`` months, and ``spei`` reads like ``spi``.
+    It covers the placed stations that have rain and temperatures for every calendar month in
+    ``min_years`` years, and rates a month against at least that many others. ``balance_mm`` is rain
+    minus potential evaporation over the latest ``months`` months, and ``spei`` reads like ``spi``.
     """
-    return drought.balance_index(_supply_and_demand(spark, input_dir), months)
+    water = _supply_and_demand(spark, input_dir, min_years)
+    return drought.balance_index(water, months, min_years + 1)
 
 
 def drought_events(spark: SparkSession, input_dir: str, *, min_months: int = 3) -> DataFrame:
@@ -66,6 +70,36 @@ def drought_events(spark: SparkSession, input_dir: str, *, min_months: int = 3)
     return drought.events(common.month_totals(spark, input_dir), min_months)
 
 
+def drought_recovery_odds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell how much rain would end each drought within three months, and how likely that is.
+
+    A row per station and three months with less than 75% of their normal. ``needed`` is their
+    ``deficit`` plus the normal of the next three, and ``odds`` the share of years in which those
+    brought as much; both are null if there are fewer than five.
+    """
+    return drought.recovery_odds(common.month_totals(spark, input_dir))
+
+
+def drought_pattern_modes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    modes: int = 3,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Find the leading worldwide patterns of rain anomalies: the regions that dry out together.
+
+    A row per ``mode`` and 2.5-degree cell gives the cell's ``loading`` and the share of all
+    variance that the mode has ``explained``. Its strength in every month goes to ``strengths``.
+    """
+    outputs = Outputs(spark, output_dir, overwrite, ["strengths"])
+    totals, positions = common.month_totals(spark, input_dir), common.positions(spark, input_dir)
+    loadings, strengths = patterns.leading_patterns(totals, positions, modes)
+    outputs.table("strengths", strengths)
+    return loadings
+
+
 def country_drought_extent(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track, month by month, the share of each country's stations that are in drought.
 
@@ -87,17 +121,18 @@ def drought_regions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def soil_moisture_drought_index(
-    spark: SparkSession, input_dir: str, *, capacity_mm: float = 150.0
+    spark: SparkSession, input_dir: str, *, capacity_mm: float = 150.0, min_years: int = 5
 ) -> DataFrame:
     """Compute a self-calibrating drought index from the monthly balance of water in the soil.
 
-    A row per month of each station that also reports temperatures: rain, potential evaporation, the
-    water left in the soil, the month's own anomaly ``z_index``, and the accumulated
-    ``drought_index``, on which -4 is an extreme drought anywhere.
+    It covers the placed stations that have rain and temperatures for every calendar month in
+    ``min_years`` years; fewer admit more stations, with a rougher calibration. A row per month
+    gives rain, potential evaporation, the water left in the soil, the month's own anomaly
+    ``z_index``, and the accumulated ``drought_index``, on which -4 is an extreme drought anywhere.
     """
-    return water_balance.drought_index(_supply_and_demand(spark, input_dir), capacity_mm)
+    return water_balance.drought_index(_supply_and_demand(spark, input_dir, min_years), capacity_mm)
 
 
-def _supply_and_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+def _supply_and_demand(spark: SparkSession, input_dir: str, min_years: int) -> DataFrame:
     weather, positions = common.weather_months(spark, input_dir), common.positions(spark, input_dir)
-    return evaporation.supply_and_demand(weather, positions)
+    return evaporation.supply_and_demand(weather, positions, min_years)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.models import evaluation
 from rainledger.models.features import RIDGE
+from rainledger.operators import yearly
 from rainledger.plans import common
 from rainledger.sources.inputs import Inputs
 
@@ -80,3 +81,20 @@ def forecast_backtest(
     ``baseline_rmse``.
     """
     return evaluation.backtest(common.examples(spark, input_dir), replace(RIDGE, penalty=penalty))
+
+
+def random_split_trials(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    seeds: Sequence[int] = tuple(range(10)),
+    train_share: float = RIDGE.train_share,
+) -> DataFrame:
+    """Train the penalised model on several random splits, to show how much its error owes to luck.
+
+    A row per seed and example gives its side, its scaled label and score, and that seed's held-out
+    mean squared error, which is also logged.
+    """
+    means = yearly.known_means(common.yearly_means(spark, input_dir))
+    examples = means.join(Inputs(spark, input_dir).stations(), "station")
+    return evaluation.split_trials(examples, replace(RIDGE, train_share=train_share), seeds)

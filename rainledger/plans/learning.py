@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.models import comparison, dry_months, features, nested_grid, regimes
+from rainledger.models import comparison, dry_months, features, nested_grid, regimes, seasonal
 from rainledger.operators import monthly
 from rainledger.plans import common
 from rainledger.sources.outputs import Outputs
@@ -39,6 +39,15 @@ def forecast_method_comparison(spark: SparkSession, input_dir: str) -> DataFrame
     return comparison.compare(common.located_years(spark, input_dir), features.RIDGE)
 
 
+def monthly_rain_forecast(spark: SparkSession, input_dir: str, *, year: int = 2011) -> DataFrame:
+    """Forecast each station's rain for every month of a year from the years before, with a range.
+
+    A row per month of each station with 24 earlier month totals. Four totals in five should lie
+    from ``low`` to ``high``. ``observed`` is what then fell, if the archive has it.
+    """
+    return seasonal.forecast_year(common.month_totals(spark, input_dir), year)
+
+
 def rain_regime_clusters(spark: SparkSession, input_dir: str, *, clusters: int = 4) -> DataFrame:
     """Group stations by the shape of their rainy season, into regions that ignore borders.
 
