@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from rainledger.llm.html_tree import Node, is_hidden
@@ -13,15 +14,20 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+FURNITURE_NAME = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ar)|consent|cookie|footer|masthead|navbar|navigation"
+    r"|newsletter|pagination|popup|sidebar|sponsor|subscribe|widget"
+    r"|(?<![a-z])(?:ads?|header|menu|modal|nav|notice|promo|related|replies|reply|share|social)"
+    r"(?![a-z])"
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the element without saying what it is.
 DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
+DISCUSSION_HEADING = re.compile(
+    r"(?i)(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios)"
+    r"(?: \(\d+\))?:?"
+)
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+CONTAINERS = frozenset(["article", "div", "form", "section"])
 LISTS = frozenset(["ul", "ol"])
 
 
@@ -36,29 +42,48 @@ class Layout:
 def read_layout(nodes: list[Node]) -> Layout:
     """Find the body: the articles, or else the main element, or else where most paragraphs are.
 
-    If the page declares its body, all else but a missing headline is furniture. If not, only what
-    consists mostly of links is, and telling the rest from the site's template is left to counting.
+    If the page declares its body, all else but a missing headline is furniture. If not, that is
+    what consists mostly of links, and what lies outside the element that joins headline and body.
+    Telling the rest from the site's template is left to counting.
     """
     furniture = _declared_furniture(nodes)
     candidates = [i for i, node in enumerate(nodes) if node.tag and not furniture[i]]
     declared = [i for i in candidates if _is_article(nodes[i])]
     declared = declared or [i for i in candidates if _is_main(nodes[i])]
-    roots = set(declared or [_richest(nodes, furniture)])
+    roots = declared or _sections(nodes, _richest(nodes, furniture))
+    in_body = _inside(nodes, set(roots))
 
-    in_body = [0 in roots]
-    for i, node in enumerate(nodes[1:], 1):
-        in_body.append(i in roots or in_body[node.parent])
     headlines = [i for i in candidates if nodes[i].tag == "h1" and nodes[i].blocks]
-    headline = None if any(in_body[i] for i in headlines) else next(iter(headlines), None)
+    headline = min(headlines, key=lambda i: (not in_body[i], abs(i - roots[0])), default=0)
+    if declared:
+        in_scope = _inside(nodes, {*roots, headline} - {0})
+    else:
+        lineages = (set(_lineage(nodes, i)) for i in (headline, roots[0], roots[-1]))
+        in_scope = _inside(nodes, {max(set.intersection(*lineages))})
 
     for i, node in enumerate(nodes):
-        if node.text and not in_body[i] and node.parent != headline:
-            furniture[i] |= bool(declared) or 2 * node.link_chars > node.chars
+        is_linked = 2 * node.link_chars > node.chars and nodes[node.parent].tag != "h1"
+        if node.text and not in_body[i] and (is_linked or not in_scope[i]):
+            furniture[i] = True
     return Layout(in_body, furniture)
 
 
+def _inside(nodes: list[Node], roots: set[int]) -> list[bool]:
+    inside = [0 in roots]
+    for i, node in enumerate(nodes[1:], 1):
+        inside.append(i in roots or inside[node.parent])
+    return inside
+
+
+def _lineage(nodes: list[Node], i: int) -> Iterator[int]:
+    """A node and all that enclose it."""
+    while i >= 0:
+        yield i
+        i = nodes[i].parent
+
+
 def _declared_furniture(nodes: list[Node]) -> list[bool]:
-    wrappers = _wrappers(nodes)
+    wrappers, discussions = _wrappers(nodes), _discussions(nodes)
     furniture, in_article, in_title = [False], [False], [False]
     for i, node in enumerate(nodes[1:], 1):
         parent = node.parent
@@ -68,29 +93,29 @@ def _declared_furniture(nodes: list[Node]) -> list[bool]:
         in_title.append(in_title[parent] or is_title)
         if in_title[parent] and node.tag in HEADINGS:
             furniture.append(False)
+        elif furniture[parent] or not node.tag or i in wrappers:
+            furniture.append(furniture[parent])
         else:
-            is_own = bool(node.tag) and i not in wrappers
-            furniture.append(furniture[parent] or (is_own and _is_furniture(node)))
+            furniture.append(i in discussions or _is_furniture(node))
     return furniture
 
 
+def _discussions(nodes: list[Node]) -> set[int]:
+    """The elements that open with a subheading such as "3 comments"."""
+    holders = (node.parent for node in nodes if DISCUSSION_HEADING.fullmatch(node.text))
+    subheadings = (i for i in holders if nodes[i].tag in HEADINGS - {"h1"})
+    return {nodes[i].parent for i in subheadings if nodes[i].parent == i - 1}
+
+
 def _wrappers(nodes: list[Node]) -> set[int]:
     """Elements that hold the content whatever they are called, such as a form around a whole page.
 
     They enclose the main element, or else the first headline together with most of the text.
     """
-    found = set()
     main = next((i for i, node in enumerate(nodes) if node.tag and _is_main(node)), 0)
-    while main > 0:
-        found.add(main)
-        main = nodes[main].parent
     holder = next((node.parent for node in nodes if node.tag == "h1"), 0)
-    while holder > 0:
-        node = nodes[holder]
-        if node.tag in ("article", "div", "form", "section") and 2 * node.chars > nodes[0].chars:
-            found.add(holder)
-        holder = node.parent
-    return found
+    large = (i for i in _lineage(nodes, holder) if 2 * nodes[i].chars > nodes[0].chars)
+    return {*_lineage(nodes, main), *(i for i in large if nodes[i].tag in CONTAINERS)}
 
 
 def _is_furniture(node: Node) -> bool:
@@ -100,7 +125,7 @@ def _is_furniture(node: Node) -> bool:
     if not (attributes := node.attributes):
         return False
     names = DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    is_named = not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    is_named = bool(FURNITURE_NAME.search(names))
     return is_named or attributes.get("role") in FURNITURE_ROLES or is_hidden(attributes)
 
 
@@ -121,3 +146,15 @@ def _richest(nodes: list[Node], furniture: list[bool]) -> int:
             is_paragraph = holder.tag == "p" or holder.tag in HEADINGS
             prose[holder.parent if is_paragraph else node.parent] += node.chars - node.link_chars
     return prose.index(max(prose))
+
+
+def _sections(nodes: list[Node], richest: int) -> list[int]:
+    """The element, with the siblings that continue it: sections, or others of the same class."""
+
+    def kind(node: Node) -> tuple:
+        return node.parent, node.tag, node.attributes.get("class")
+
+    own = nodes[richest]
+    if own.tag != "section" and not own.attributes.get("class"):
+        return [richest]
+    return [i for i, node in enumerate(nodes) if kind(node) == kind(own)]

@@ -55,6 +55,10 @@ def test_markup_and_declared_furniture(spark):
         "<div><a href=/>Home</a></div><div><p>See <a href=/>this</a> here.</div>": "See this here.",
         "<article>T<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><ul><li>x<li>y</ul>": "T\nx\ny",
         "<p>a<span hidden><span>x</span>y</span>b<button>go<p>z</p></button><svg></p>c": "ab\nc",
+        "<div><h1>H</h1><div class=x><p>Text</div></div><div class=y><p>Hi!</div>": "H\nText",
+        "<div>z</div><div><div class=x><h1>H</h1><p>One</div><div class=x><p>2</div>": "H\nOne\n2",
+        "<div id=topCookieBar>Cookies?</div><div class=commentary>T</div>": "T",
+        "<article>T<div><h2>2 Comments</h2><article>Nice!</article></div></article>": "T",
         "<table><tr><td>a<td>b<tr><td>c</table>": "a\nb\nc",
         "<nav>m</nav><article></article><div>x</div>": "",
         "<p>cut off <a href='x": "cut off",
