@@ -70,15 +70,10 @@ class Lexicon:
         return weights[numbers]
 
 
-def learn_lexicon(
-    examples: DataFrame,
-    known_terms: Iterable[str] = (),
-    max_terms: int = 5_000,
-    max_innocent: int = 50_000,
-) -> Lexicon:
+def learn_lexicon(examples: DataFrame, known_terms: Iterable[str], max_terms: int) -> Lexicon:
     """Learn from ``text`` and boolean ``toxic``; ``known_terms`` are added with full weight.
 
-    It keeps the ``max_terms`` strongest terms and the ``max_innocent`` commonest look-alikes.
+    It keeps the ``max_terms`` strongest terms and ten times as many of their look-alikes.
     """
     partial = examples.mapInArrow(_count_words, WORD_COUNTS)
     counts = partial.groupBy("word").agg(
@@ -95,7 +90,7 @@ def learn_lexicon(
     weights = _abusive_words(counts, toxic / (toxic + clean), max_terms) | weights
     look_alikes = materialise(_look_alikes(counts, Lexicon.of(weights)))
     ordinary = look_alikes.where(F.col("clean") > 0).orderBy(F.desc("clean"), "word")
-    innocent = [row.word for row in ordinary.limit(max_innocent).collect()]
+    innocent = [row.word for row in ordinary.limit(10 * max_terms).collect()]
     return Lexicon.of(weights, innocent, _trust(look_alikes, toxic / clean))
 
 

@@ -74,15 +74,17 @@ def train(
     known_terms: Iterable[str] = (),
     context: Context = Context(),
     examples_per_class: int = 20_000,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn the lexicon and the curve from the documents that ``labels`` marks ``toxic`` 0 or 1.
 
     At most ``examples_per_class`` toxic and as many clean ids are used, chosen by hash. Null ids
     and labels are ignored, and an id with both labels is toxic. Copies and most near copies count
-    once. Without examples of both classes the model has only ``known_terms``.
+    once. The model has the ``max_terms`` strongest terms, or without examples of both classes only
+    the ``known_terms``.
     """
     examples = materialise(_examples(documents, labels, examples_per_class))
-    lexicon = learn_lexicon(examples, known_terms)
+    lexicon = learn_lexicon(examples, known_terms, max_terms)
     strength = F.round(F.log1p(_evidence(lexicon, context)["evidence"]), 2)
     levels = examples.select(strength.alias("strength"), "toxic").groupBy("strength")
     histogram = levels.agg(F.count_if("toxic"), F.count("*")).collect()
