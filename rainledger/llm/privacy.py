@@ -137,7 +137,7 @@ def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) ->
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("with_entity"))
     disclosed = information + F.log(F.col("documents") / F.col("with_term"))
-    counted = pairs.join(materialise(_document_counts(documents, pairs)), "term")
+    counted = pairs.join(materialise(_document_counts(documents)), "term")
     risky = counted.where((information > 0) & (disclosed >= policy.disclosure * information))
     found = nearby.join(materialise(risky.select("entity", "term")), ["entity", "term"])
     return found.groupBy("doc").agg(F.collect_set("term").alias("terms"))
@@ -162,8 +162,8 @@ def _mentions(mentioning: DataFrame, window: int) -> DataFrame:
     return found.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms")})
 
 
-def _document_counts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """In how many of all documents each ``term`` of the pairs occurs."""
+def _document_counts(documents: DataFrame) -> DataFrame:
+    """In how many of all documents each ``term`` occurs."""
 
     def count_terms(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(parts):
@@ -175,9 +175,7 @@ def _document_counts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
     texts = documents.select(batches.readable("text").alias("text"))
     partial = texts.mapInArrow(count_terms, "term long, n long")
-    wanted = materialise(pairs.select("term").distinct())
-    counts = partial.groupBy("term").agg(F.sum("n").alias("with_term"))
-    return counts.join(frames.broadcast_if_small(wanted, wanted.count()), "term", "left_semi")
+    return partial.groupBy("term").agg(F.sum("n").alias("with_term"))
 
 
 def _add_term_spans(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
