@@ -1,6 +1,6 @@
 """Texts as NumPy arrays, for the steps that run in Python workers.
 
-Spark's batches are cut again into chunks of about a megabyte of text, so a worker's memory depends
+Spark's batches are cut again into chunks of half a megabyte of text, so a worker's memory depends
 on the longest single text and not on the size of a partition.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.text import or_empty
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))

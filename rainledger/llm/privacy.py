@@ -65,7 +65,8 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     ip, card, phone, name, and term for a risky word. Spans of different kinds may overlap. Null and
     empty texts have none. Repeated rows each get their own, equal result.
     """
-    return _marked(documents.select("doc_id", "text"), policy).select("row.doc_id", "spans")
+    clean, marked = _mark(documents.select("doc_id", "text"), policy)
+    return clean.union(marked).select("row.doc_id", "spans")
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -78,15 +79,14 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         rows = zip(texts.to_pylist(), _span_lists(spans))
         return pa.array([_masked(text, own, policy.generalise) for text, own in rows], pa.string())
 
-    has_spans = F.size("spans") > 0
-    own_text = batches.readable(F.when(has_spans, F.col("row.text")))
-    masked = batches.chunked_udf(mask_spans, "string")(own_text, "spans")
-    row = F.col("row").withField("text", F.when(has_spans, masked).otherwise(F.col("row.text")))
-    return _marked(documents, policy).select(row.alias("row")).select("row.*")
+    clean, marked = _mark(documents, policy)
+    masked = batches.chunked_udf(mask_spans, "string")(batches.readable("row.text"), "spans")
+    changed = marked.withColumn("row", F.col("row").withField("text", masked))
+    return clean.union(changed).select("row.*")
 
 
-def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each input ``row`` as a struct, with all its ``spans``."""
+def _mark(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The documents without and with entities: each ``row`` as a struct, and all its ``spans``."""
     scanned = documents.select(
         F.struct("*").alias("row"),
         frames.document_key(documents).alias("doc"),
@@ -100,7 +100,8 @@ def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
     widened = mentioning.join(risky, "doc", "left").select(
         "row", add_terms(own_text, "spans", "terms").alias("spans")
     )
-    return scanned.where(F.size("spans") == 0).select("row", "spans").union(widened)
+    # Written out, so that a later Python step does not need a second worker in the same task.
+    return scanned.where(F.size("spans") == 0).drop("doc"), materialise(widened)
 
 
 def _entity_spans(names: Sequence[str]) -> Column:
