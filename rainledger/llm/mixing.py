@@ -59,7 +59,9 @@ class Mix:
             F.min("slot").alias("slot"),
             F.min_by("position", "slot").alias("position"),
         )
-        rows = documents.select(_row_key(documents).alias("doc"), F.struct("*").alias("row"))
+        # With exactly the stored key's type, the join reuses the shuffle that drops the repeats.
+        key = _row_key(documents).cast(self.sizes.schema["doc"].dataType)
+        rows = documents.select(key.alias("doc"), F.struct("*").alias("row"))
         used = rows.dropDuplicates(["doc"]).join(uses, "doc")
         whole = F.col("row.text")
         cut = F.when(F.col("taken") < F.col("size"), _first_words(whole, F.col("taken")))
