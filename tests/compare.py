@@ -38,13 +38,20 @@ def defined_rows(name: str, folder: Path | str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> int:
+def rows_of(result: DataFrame) -> list[tuple]:
+    """A result as plain tuples."""
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
+def assert_matches_definition(
+    result: DataFrame, name: str, folder: Path | str, fetched: list[tuple] | None = None
+) -> int:
     """Check column names, types and rows against a SQL definition; return the number of rows."""
     expected = database(folder).sql(definition(name))
     types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     rows = expected.fetchall()
-    assert_rows(result, rows)
+    assert_rows(fetched or result, rows)
     return len(rows)
 
 
@@ -62,7 +69,7 @@ def _ordered(rows: DataFrame | list) -> list[tuple]:
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
     if isinstance(rows, DataFrame):
-        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+        rows = rows_of(rows)
     return sorted(map(tuple, rows), key=key)
 
 

@@ -1,15 +1,18 @@
 """Loading and amending the archive over several runs, and its approximate profiles."""
 
+import gzip
 from collections import defaultdict
 
 import pytest
 
 from rainledger.operators import sketches
 from rainledger.plans import archive
+from rainledger.sources import storage
 from rainledger.sources.deliveries import DeliveryStore
 from tests import made_up
-from tests.compare import assert_matches_definition, assert_rows, database
-from tests.files import data_files, stopped_before_marking
+from tests.compare import assert_matches_definition, assert_rows, database, rows_of
+from tests.files import data_files, files_read_by, stopped_before_marking
+from tests.plain.world import Report, World, grouped
 
 
 def test_each_delivered_file_is_loaded_once(spark, raw_folder, tmp_path):
@@ -27,6 +30,90 @@ def test_each_delivered_file_is_loaded_once(spark, raw_folder, tmp_path):
         assert archive.observation_csv_ingest(spark, str(landing), output).count() == 11
     quarantined = store.read("quarantine").drop("line_id")
     assert_rows(quarantined, [("2001.csv", "ID,DATE,ELEMENT", "bad_date")])
+    ids = store.read().select("line_id").union(store.read("quarantine").select("line_id")).collect()
+    assert len(set(ids)) == len(ids) == 12
+
+
+def test_files_are_known_by_their_path_and_never_opened_again(spark, tmp_path, caplog):
+    def deliver(path, content):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+        landing = str((tmp_path / path).parent)
+        return archive.observation_csv_ingest(spark, landing, str(tmp_path / "output"))
+
+    deliver("north/a [1].csv.gz", gzip.compress(b"N,20000101,PRCP,1"))
+    deliver("south/a [1].csv.gz", gzip.compress(b"S,20000101,PRCP,2"))
+    # Deliberately no valid archive any more, so that reading it would fail.
+    table = deliver("north/a [1].csv.gz", b"overwritten")
+    assert_rows(table.select("line_id", "station"), [(1, "N"), (2, "S")])
+    assert "north/a [1].csv.gz has changed" in caplog.text
+
+
+def test_a_strict_load_takes_whole_files_or_nothing_of_them(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    # Made-up deliveries, most of them broken on purpose.
+    sound = "A,20000230,PRCP,,,,,\n"
+    texts = {
+        "sound": f"{sound} \n{sound}",
+        "blank": "\n",
+        "field_count": sound * 900 + "\nA,20000101,PRCP,1\n" + sound * 50 + ",,,,,,,",
+        "station": ",x,,y,,,,",
+        "date": "A,x,,y,,,,",
+        "element": "A,1,,y,,,,",
+        "value": "A,1,PRCP,y,,,,",
+    }
+    landing.mkdir()
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    with pytest.raises(ValueError, match="Refused date: line 1, date"):
+        archive.strict_delivery_load(spark, str(landing), output, all_or_none=True)
+    assert not (tmp_path / "output").exists()
+
+    expected = {name: (name, False, 0, 1, name) for name in texts}
+    expected["field_count"] = ("field_count", False, 0, 902, "field_count")
+    expected |= {name: (name, True, n, None, None) for name, n in [("sound", 2), ("blank", 0)]}
+    assert_rows(archive.strict_delivery_load(spark, str(landing), output), expected.values())
+    (landing / "value").write_text(sound)
+    expected["value"] = ("value", True, 1, None, None)
+    assert_rows(archive.strict_delivery_load(spark, str(landing), output), expected.values())
+
+
+def test_compaction_keeps_one_of_the_best_reports_of_each_key(spark, odd_world):
+    def merit(report):
+        return report.value is not None, report.qflag is None, report.value or 0
+
+    rivals = grouped((report[:3], report) for report in World(made_up.odd_world()).reports)
+    found = rows_of(archive.archive_compaction(spark, odd_world))
+    assert sorted(row[:3] for row in found) == sorted(rivals)
+    for *fields, n_rows, n_values in found:
+        kept = Report(*fields)
+        own = rivals[kept[:3]]
+        assert kept in own and merit(kept) == max(map(merit, own))
+        assert (n_rows, n_values) == (len(own), len({report.value for report in own} - {None}))
+
+
+@pytest.mark.parametrize("job", [archive.observation_upsert, archive.yearly_mean_refresh])
+def test_a_change_at_one_station_touches_only_its_bucket(
+    spark, odd_world, tmp_path, monkeypatch, job
+):
+    output = tmp_path / "output"
+    job(spark, odd_world, str(output))
+    stored, read, write = data_files(output), set(), storage.write_divided
+
+    def record_and_write(rows, *arguments):
+        read.update(files_read_by(rows))
+        write(rows, *arguments)
+
+    def buckets(files):
+        return {part for file in files for part in file.parts if part.startswith("bucket=")}
+
+    monkeypatch.setattr(storage, "write_divided", record_and_write)
+    change = (999, made_up.FEED_START, "update", "AA01", 20050505, "PRCP", 77)
+    later = made_up.write_tables(tmp_path / "later", observations=[], observation_updates=[change])
+    job(spark, later, str(output))
+    assert len(buckets(stored)) > 1 and len(buckets(read)) == 1
+    assert buckets(data_files(output) - stored) == buckets(read)
 
 
 @pytest.mark.parametrize(

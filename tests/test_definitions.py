@@ -1,17 +1,31 @@
-"""Every job that can be stated in SQL returns what its statement says."""
+"""Every job returns what its SQL statement says, and what its plain Python version works out."""
 
 import pytest
 
 from rainledger.definitions import definition, has_definition
 from rainledger.jobs import JOBS
-from tests.compare import assert_matches_definition
+from tests import made_up
+from tests.compare import assert_matches_definition, assert_rows, rows_of
+from tests.plain import PLAIN
+from tests.plain.world import World
 
-DEFINED = [name for name in JOBS if has_definition(name)]
+DEFINED = [name for name in JOBS if has_definition(name) or name in PLAIN]
+
+
+@pytest.fixture(scope="module")
+def odd_rows():
+    return World(made_up.odd_world())
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_world, name):
-    assert assert_matches_definition(JOBS[name](spark, odd_world), name, odd_world) > 0
+def test_on_odd_rows(spark, odd_world, odd_rows, name):
+    result = JOBS[name](spark, odd_world)
+    rows = rows_of(result)
+    assert rows
+    if has_definition(name):
+        assert_matches_definition(result, name, odd_world, rows)
+    if name in PLAIN:
+        assert_rows(rows, PLAIN[name](odd_rows))
 
 
 @pytest.mark.parametrize(
@@ -48,6 +62,22 @@ def test_on_empty_tables(spark, empty_world, name):
     assert_matches_definition(JOBS[name](spark, empty_world), name, empty_world)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "drought_pattern_modes",
+        "duplicate_gauge_merge",
+        "kriged_rain_map",
+        "monthly_rain_forecast",
+        "random_split_trials",
+        "reference_network_selection",
+        "strict_delivery_load",
+    ],
+)
+def test_no_input_gives_no_rows(spark, empty_world, name):
+    assert JOBS[name](spark, empty_world).collect() == []
+
+
 @pytest.mark.parametrize("name", ["stream_feed_lateness", "station_inventory", "point_forecast"])
 def test_in_another_time_zone_without_ansi_mode(spark, configure, odd_world, name):
     configure("spark.sql.session.timeZone", "Pacific/Kiritimati")

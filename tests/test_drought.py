@@ -147,6 +147,23 @@ def test_the_soil_index_finds_the_planted_drought(spark, water):
     assert gain.between(surplus.clip(upper=0) - 1e-9, surplus.clip(lower=0) + 1e-9).all()
 
 
+def test_the_soil_dries_from_the_top_and_fills_up_again(spark):
+    months = [("A", n, n + 1, rain, 50.0) for n, rain in enumerate([40.0, 0.0, 70.0, 500.0])]
+    found = water_balance.drought_index(frame(spark, WATER, months), capacity_mm=125.4)
+    # In the second month the top layer has 15.4 mm left, and the deep one is 100 / 125.4 full.
+    after_drought = 100 - 34.6 * 100 / 125.4
+    expected = [115.4, after_drought, after_drought + 20, 125.4]
+    assert_rows(found.select("mm", "soil_mm"), enumerate(expected, 1))
+
+
+def test_a_shorter_calibration_admits_more_stations(spark, sample_tables):
+    folder = str(sample_tables / "sf0.01")
+    strict, lenient = (
+        jobs.soil_moisture_drought_index(spark, folder, min_years=n).toPandas() for n in (5, 2)
+    )
+    assert set(strict.station) < set(lenient.station) and lenient.notna().all(axis=None)
+
+
 def test_evaporation_follows_heat_and_daylight(spark):
     june = 2001 * 12 + 5
     cases = [(-5, 45), (20, 0), (20, 45), (20, 89), (20, -89), (30, 0)]

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from rainledger.jobs import JOBS
-from rainledger.operators import archive
+from rainledger.operators import archive, water_balance
 from rainledger.plans import common
+from rainledger.sources import keyed_table, storage
 from rainledger.sources.inputs import Inputs
+from rainledger.sources.schemas import OBSERVATION_KEY
 from tests.compare import assert_matches_definition
 
 # Jobs that read the archive once, and how many shuffles each may take.
@@ -48,11 +50,14 @@ def test_reports_are_aggregated_before_the_first_shuffle(spark, odd_world, capsy
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(steps))
 
 
-def test_filters_and_columns_reach_the_scan(spark, odd_world, raw_folder, capsys):
-    for folder in (odd_world, str(raw_folder)):
-        plan = plan_of(common.yearly_means(spark, folder), capsys)
-        assert "EqualTo(element,PRCP)" in plan
-        assert "ReadSchema: struct<station:string,date:int,element:string,value:int>" in plan
+def test_filters_and_columns_reach_the_scan(spark, odd_world, capsys):
+    plan = plan_of(common.yearly_means(spark, odd_world), capsys)
+    assert "EqualTo(element,PRCP)" in plan
+    assert "ReadSchema: struct<station:string,date:int,element:string,value:int>" in plan
+
+
+def test_a_raw_line_is_split_only_once(spark, raw_folder, capsys):
+    assert plan_of(common.yearly_means(spark, str(raw_folder)), capsys).count("split(") == 1
 
 
 def test_the_top_stations_are_cut_down_before_the_shuffle(spark, odd_world, capsys):
@@ -60,20 +65,22 @@ def test_the_top_stations_are_cut_down_before_the_shuffle(spark, odd_world, caps
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["archive_compaction", "copied_station_months", "observation_upsert", "monthly_gap_fill"],
-)
+@pytest.mark.parametrize("name", ["copied_station_months", "monthly_gap_fill"])
 def test_joins_also_work_when_nothing_fits_a_broadcast(spark, configure, odd_world, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_definition(JOBS[name](spark, odd_world), name, odd_world)
 
 
-def test_compaction_joins_nothing_when_many_keys_repeat(spark, odd_world, capsys, monkeypatch):
-    monkeypatch.setattr(archive, "MAX_BROADCAST_KEYS", 10)
-    compacted = archive.compact(Inputs(spark, odd_world).observations())
-    assert "Join" not in plan_of(compacted, capsys)
-    assert_matches_definition(compacted, "archive_compaction", odd_world)
+def test_compaction_reduces_each_key_before_its_only_shuffle(spark, odd_world, capsys):
+    steps = operators(plan_of(archive.compact(Inputs(spark, odd_world).observations()), capsys))
+    assert steps[:-1] == ["Scan", "ObjectHashAggregate", "Exchange", "ObjectHashAggregate"]
+
+
+def test_reading_the_merged_archive_is_a_plain_scan(spark, configure, odd_world, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merged = JOBS["observation_upsert"](spark, odd_world)
+    assert not re.search("Exchange|Join", plan_of(merged, capsys))
+    assert_matches_definition(merged, "observation_upsert", odd_world)
 
 
 def test_a_hot_key_is_split_when_the_feed_is_joined_by_shuffle(spark, configure, odd_world, capsys):
@@ -81,6 +88,21 @@ def test_a_hot_key_is_split_when_the_feed_is_joined_by_shuffle(spark, configure,
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    merged = JOBS["observation_upsert"](spark, odd_world)
+    reports = storage.materialise(Inputs(spark, odd_world).observations().repartition(4))
+    changes = reports.where("date = 20060606").selectExpr("*", "true AS removed")
+    merged = keyed_table.merge(reports, changes, OBSERVATION_KEY)
     merged.collect()
     assert "skew=true" in plan_of(merged, capsys)
+
+
+def test_the_soil_index_stays_in_the_jvm(spark, odd_world, capsys, monkeypatch):
+    monkeypatch.setattr(water_balance, "materialise", lambda rows: rows)
+    steps = operators(plan_of(JOBS["soil_moisture_drought_index"](spark, odd_world), capsys))
+    assert not re.search("Python|Pandas|Arrow", " ".join(steps))
+
+
+def test_only_fine_cells_of_the_nonlinear_model_are_shuffled(spark, configure, odd_world, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(JOBS["nonlinear_rain_model"](spark, odd_world), capsys)
+    assert operators(plan).count("BroadcastHashJoin") == 1
+    assert "LessThan(level,6)" in plan and "GreaterThanOrEqual(level,6)" in plan
