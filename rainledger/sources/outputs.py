@@ -82,7 +82,7 @@ class Outputs:
     def csv(self, part: str, rows: DataFrame, files: int = 1) -> DataFrame:
         """Write headerless CSV. A column ``line_id`` gives the order and is left out."""
         self._writer(_in_files(rows, files)).options(**CSV_OPTIONS).csv(self.path(part))
-        return self.read_csv(part, rows.schema)
+        return self.read_csv(part, rows.drop("line_id").schema)
 
     def csv_by_year(self, part: str, rows: DataFrame) -> DataFrame:
         """Write one headerless CSV file per year, under ``yy=<year>``, for rows per country."""
