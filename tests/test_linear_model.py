@@ -120,7 +120,7 @@ def test_the_country_forecast_stores_every_step(spark, raw_folder, tmp_path, cap
         result = forecast.country_forecast_corrected(spark, str(raw_folder), str(output), year=2030)
     assert "Held-out mean squared error" in caplog.text
     parts = {part.name for part in output.iterdir()}
-    assert parts == {"stations", "countries", "training", "model", "prediction"}
+    assert parts == {"stations", "countries", "quarantine", "training", "model", "prediction"}
 
     exported = {name: float(value) for name, value in csv_rows(output / "prediction/2030")}
     assert set(exported) == {"United Alpha", "United Beta", 'Gamma, The "Free"', "Delta"}
