@@ -49,7 +49,7 @@ def compare_versions(rows: DataFrame, original: str, versions: dict[str, str]) -
     Each new column, which replaces one of the same name, is a struct of both fingerprints, the
     lengths of the ``common_prefix``, the ``common_suffix`` and the ``longest_passage`` found in
     both, and ``likeness``. That is the text covered by shared passages, on the side where it is
-    less, as a share of the longer text: 1 for equal texts, also empty ones, and 0 for unrelated.
+    less, as a share of the longer text: 1 for equal texts, also empty ones, near 0 for unrelated.
     """
     compare = batches.chunked_udf(_compare_texts, COMPARISON)
     left = batches.readable(original)

@@ -32,6 +32,7 @@ def test_chunks_cover_all_rows_and_exceed_the_limit_by_one_row_at_most():
 
 
 def test_broken_utf8_is_made_readable(spark):
+    # Made-up bytes that are deliberately no valid UTF-8.
     broken = F.unhex(F.lit("61ff62")).cast("string")
     assert spark.range(1).select(batches.readable(broken)).first()[0] == "a�b"
 
