@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop() if merges else links.toDF("node", "root")
     for merge in reversed(merges):
-        onward = merge.join(roots.toDF("root", "later"), "root", "left")
+        onward = lookup(merge, roots.toDF("root", "later"), "root", "left")
         roots = onward.select("node", F.coalesce("later", "root").alias("root"))
         roots = materialise(roots)
     return roots
@@ -39,7 +40,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+    moved = lookup(lookup(links, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
     between = moved.where(F.col("new_a") != F.col("new_b"))
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return between.select(*ends).distinct()
