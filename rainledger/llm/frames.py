@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.sources.storage import materialise
@@ -19,14 +19,20 @@ def document_key(documents: DataFrame) -> Column:
     return F.struct(documents["doc_id"].alias("doc_id"), digest.alias("digest"))
 
 
+def may_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many narrow rows may be broadcast to spare texts a shuffle.
+
+    The limit is the setting ``spark.rainledger.broadcastRows``.
+    """
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a join side of ``rows`` narrow rows for broadcast, if they are within the limit.
 
-    The limit is the setting ``spark.rainledger.broadcastRows``. A larger side is shuffled, and
-    should be a written table: adaptive execution splits a hot key only between two plain shuffles.
+    A larger side is shuffled as it is, which suits joins by document. Hot keys need a lookup.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(table) if rows <= limit else table
+    return F.broadcast(table) if may_broadcast(table.sparkSession, rows) else table
 
 
 def among(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -45,8 +51,19 @@ def _filter_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame
     return documents.join(keys, document_key(documents) == keys["doc"], how)
 
 
+def with_running_total(rows: DataFrame, order: Column, amount: Column) -> DataFrame:
+    """Add ``offset``: the sum of ``amount`` over all rows that come earlier in the ``order``.
+
+    The rows are cut into ranges, and each range is sorted by a task of its own.
+    """
+    places = {"whole": F.lit(0), "range": F.spark_partition_id()}
+    # The cuts come from a sample, so the ranges are fixed by writing them.
+    ranged = materialise(rows.repartitionByRange(order).withColumns(places))
+    return with_offsets(ranged, *places, [order], amount).drop(*places)
+
+
 def with_offsets(
-    rows: DataFrame, group: str, bucket: str, order: Sequence[str], amount: Column
+    rows: DataFrame, group: str, bucket: str, order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the earlier rows of the group.
 

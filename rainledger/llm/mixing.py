@@ -6,7 +6,7 @@ falls into one source's stretch of the cumulative weights, and a source's k-th s
 block. Those points fill every interval evenly, so a run that stops early has still seen the sources
 in the right proportions, to within a few blocks.
 
-Only the table with one row per source passes through a single task.
+No task sees all documents of a source or all sources, so every web host may be a source of its own.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import frames, text
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 # A source's documents, and its slots, are ranked in up to 2**BUCKET_BITS separate stretches.
@@ -92,7 +93,8 @@ def plan_mix(
     if budget < 0 or max_repeats < 0 or block_words < 1:
         raise ValueError("budget and max_repeats must not be negative, nor block_words below 1")
     sizes = materialise(_sizes(documents))
-    sources = materialise(_lanes(_targets(sizes, weights, budget, max_repeats), block_words))
+    targets = _targets(materialise(_weighed_sources(sizes, weights)), budget, max_repeats)
+    sources = materialise(_lanes(targets, block_words))
     blocks = _blocks(_with_source(sizes, sources), block_words, seed)
     pieces = blocks.join(schedule(sources), ["lane", "block"])
     return Mix(sizes, sources, pieces.drop("lane", "block"))
@@ -100,9 +102,10 @@ def plan_mix(
 
 def cyclic_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Deal the weights of ``pattern`` to the sources again and again, by code point, null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit([float(weight) for weight in pattern]), rank % len(pattern))
-    return documents.select("source").distinct().withColumn("weight", weight)
+    ranked = _in_source_order(documents.select("source").distinct(), F.lit(1))
+    turn = (F.col("offset") % len(pattern)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in pattern]), turn)
+    return ranked.select("source", weight.alias("weight"))
 
 
 def schedule(sources: DataFrame) -> DataFrame:
@@ -112,22 +115,24 @@ def schedule(sources: DataFrame) -> DataFrame:
     that unit, one per block, so every source gets just as many slots as it has blocks. Slots whose
     point lies beyond the last source stay unused.
     """
-    total = sources.agg(F.sum("blocks")).first()[0] or 0
-    bits = max(1, (total - 1).bit_length())
-    coarse = max(0, bits - BUCKET_BITS)
+    total, lanes = sources.agg(F.sum("blocks"), F.count("*")).first()
+    bits = max(1, ((total or 0) - 1).bit_length())
+    bucket_bits = max(0, bits - BUCKET_BITS)
+    # With more cells than sources, the average point is held against fewer than two of them.
+    cell_bits = max(0, min(bucket_bits, bits - lanes.bit_length()))
     digits = (F.shiftright("slot", bit).bitwiseAND(1) for bit in range(bits))
     point = reduce(lambda high, digit: F.shiftleft(high, 1) + digit, digits)
     slots = sources.sparkSession.range(1 << bits).toDF("slot").withColumn("point", point)
 
     # Cutting the unit interval into cells makes the search for a point's source an equality join.
     last = F.col("start") + F.col("blocks") - 1
-    cells = F.sequence(F.shiftright("start", coarse), F.shiftright(last, coarse))
+    cells = F.sequence(F.shiftright("start", cell_bits), F.shiftright(last, cell_bits))
     stretches = sources.where(F.col("blocks") > 0).withColumn("cell", F.explode(cells))
     dealt = (
-        slots.withColumn("cell", F.shiftright("point", coarse))
+        slots.withColumn("cell", F.shiftright("point", cell_bits))
         .join(stretches, "cell")
         .where(F.col("point").between(F.col("start"), last))
-        .select("lane", "slot", F.shiftright("slot", coarse).alias("bucket"))
+        .select("lane", "slot", F.shiftright("slot", bucket_bits).alias("bucket"))
     )
     ranked = frames.with_offsets(dealt, "lane", "bucket", ["slot"], F.lit(1))
     return ranked.select("lane", F.col("offset").alias("block"), "slot")
@@ -138,8 +143,13 @@ def _row_key(documents: DataFrame) -> Column:
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    sources = frames.broadcast_if_small(sources, sources.count())
-    return rows.join(sources, F.col("doc.source").eqNullSafe(F.col("source")))
+    # Inside a struct, the null source is equal to itself.
+    keyed_rows = rows.withColumn("key", F.struct(F.col("doc.source").alias("source")))
+    return lookup(keyed_rows, sources.withColumn("key", F.struct("source")), "key").drop("key")
+
+
+def _in_source_order(sources: DataFrame, amount: Column) -> DataFrame:
+    return frames.with_running_total(sources, F.col("source").asc_nulls_last(), amount)
 
 
 def _sizes(documents: DataFrame) -> DataFrame:
@@ -148,48 +158,44 @@ def _sizes(documents: DataFrame) -> DataFrame:
     return counted.select("doc", F.explode(F.sequence(F.lit(1), "count")).alias("copy"), "size")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:
-    """Fill the sources to one level per unit of weight, each up to its limit.
-
-    Take the sources in the order in which they fill up. If the first k are full, the rest share
-    what remains. No k gives too high a level and the right k gives the true one, so it is the
-    highest of them.
-    """
+def _weighed_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     totals = sizes.groupBy("doc.source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("given"))
-    weight = F.greatest(F.col("given").cast("double"), F.lit(0.0))
-    limit = F.when(weight > 0, F.col("source_size") * float(max_repeats)).otherwise(0.0)
-    sources = totals.join(given, F.col("source").eqNullSafe(F.col("named")), "left").select(
-        "source", "source_size", weight.alias("weight"), limit.alias("limit")
-    )
+    weight = F.greatest(F.col("given").cast("double"), F.lit(0.0)).alias("weight")
+    weighed = totals.join(given, F.col("source").eqNullSafe(F.col("named")), "left")
+    return weighed.select("source", "source_size", weight)
 
-    filling = Window.orderBy(F.try_divide("limit", "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def of_full_sources(name: str) -> Column:
-        earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0.0))
+def _targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+    """Fill the sources to one level per unit of weight, each up to its ``limit``.
 
-    words_left = F.sum("source_size").over(everything) * float(budget) - of_full_sources("limit")
-    weight_left = F.sum("weight").over(everything) - of_full_sources("weight")
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least("limit", F.max("level").over(everything) * F.col("weight"))
-    return levels.select("source", "source_size", "weight", "limit", target.alias("target"))
+    Each pass stops the sources that the level fills, and shares what is left among the others.
+    That only ever raises the level, and it is final once no further source fills up.
+    """
+    usable = F.when(F.col("weight") > 0, F.col("source_size")).otherwise(0)
+    limit = usable * float(max_repeats)
+
+    def level_after(level: float) -> float:
+        is_full = limit <= F.col("weight") * level
+        spent = F.sum(F.when(is_full, usable).otherwise(0)) * float(max_repeats)
+        # Unlike a sum of doubles, one of decimals is the same in any order.
+        weight_left = F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)")))
+        words_left = F.sum("source_size") * float(budget) - spent
+        return sources.agg(F.try_divide(words_left, weight_left.cast("double"))).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := level_after(level)) > level:
+        level = raised
+    return sources.withColumns({"limit": limit, "target": F.least(limit, F.col("weight") * level)})
 
 
 def _lanes(targets: DataFrame, block_words: int) -> DataFrame:
-    """Number the sources, and give each its ``quota`` of words and its stretch of the blocks."""
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
+    """Give each source its ``quota`` of words and a stretch of blocks, whose start is its lane."""
     quota = F.least(F.round("target").cast("long"), F.floor("limit"))
     blocks = _whole_blocks(quota + (block_words - 1), block_words)
-    return targets.withColumns(
-        {
-            "lane": F.row_number().over(in_order),
-            "quota": quota,
-            "blocks": blocks,
-            "start": F.sum(blocks).over(in_order) - blocks,
-        }
-    )
+    sized = targets.withColumns({"quota": quota, "blocks": blocks})
+    laid = _in_source_order(sized, F.col("blocks")).withColumnRenamed("offset", "start")
+    return laid.withColumn("lane", F.when(F.col("blocks") > 0, F.col("start")))
 
 
 def _blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:

@@ -69,6 +69,27 @@ def test_blocks_are_equal_and_every_stretch_keeps_the_weights(spark, without_bro
             assert abs(seen[name] - share * count) < 5
 
 
+def test_many_sources_are_ranked_and_filled_across_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    documents = spark.range(6000).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', int(id * id % 97)) AS text",
+        "if(id % 7 = 0, NULL, concat('host', id)) AS source",
+    )
+    mix = queries.standard_mix(documents)
+    check_standard_mix(mix.usage().collect())
+    stretches = sorted(mix.sources.where("blocks > 0")["start", "blocks"].collect())
+    assert len(stretches) > 2**mixing.BUCKET_BITS
+    assert [start for start, _ in stretches] == [0, *map(sum, stretches[:-1])]
+
+
+def test_a_budget_beyond_all_limits_fills_every_weighted_source(spark):
+    weights = table(spark, WEIGHTS, [("Books", 0.1), ("code", 0.7), ("web", 0.0)])
+    mix = mixing.plan_mix(table(spark, SOURCED, ROWS), weights, budget=50, max_repeats=1.5)
+    targets = {"Books": 1200, "code": 9450, "web": 0, None: 0, "hollow": 0}
+    assert dict(mix.sources["source", "target"].collect()) == targets
+
+
 def test_the_mixed_texts_have_the_words_taken(spark):
     rows = [*ROWS, ROWS[310], (None, "without an id", "Books")]
     documents = with_clashing_columns(table(spark, SOURCED, rows))
