@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import frames, text
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 # A run of ASCII digits, lower-case ASCII letters and anything beyond ASCII.
@@ -74,7 +75,7 @@ def _contamination(
     reach = window_words - min(SHINGLE_WORDS, window_words)
     prefixes = materialise(_prefixes(tokens, shared))
     occurrences = materialise(_occurrences(_with_surroundings(shared, reach), prefixes))
-    owners = occurrences.join(item_windows, "window")
+    owners = lookup(occurrences.select("doc", "window"), item_windows, "window")
     items = owners.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     rows = scanned.where(F.col("n_words").isNotNull()).select("doc", "n_words")
@@ -166,7 +167,8 @@ def _prefixes(tokens: DataFrame, shared: DataFrame) -> DataFrame:
     """The rarest shingle of each window. A window with one that no document has cannot occur."""
     counts = materialise(shared.groupBy("shingle").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
-    rarest = tokens.join(counts, "shingle", "left").groupBy("window").agg(F.min(rarity).alias("it"))
+    counted = lookup(tokens, counts, "shingle", "left")
+    rarest = counted.groupBy("window").agg(F.min(rarity).alias("it"))
     return rarest.where(F.col("it.count") > 0).select("window", "it.shingle", "it.offset")
 
 
@@ -199,7 +201,7 @@ def _occurrences(surrounded: DataFrame, prefixes: DataFrame) -> DataFrame:
     is_contained = F.slice("around", first + 1, F.size("wanted")) == F.col("wanted")
     start = F.col("place") - F.col("offset")
     return (
-        surrounded.join(sets, "shingle")
+        lookup(surrounded, sets, "shingle")
         .where(F.when(is_long_enough & is_in_position, is_contained))
         .select("doc", "window", start.alias("start"), (start + F.col("length")).alias("end"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rainledger.llm import batches, frames, html_tree, text
 from rainledger.llm.html_tree import Node
 from rainledger.llm.page_layout import Layout, read_layout
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 # A shorter subtree of the body, such as a heading or a table cell, recurs by coincidence.
@@ -52,9 +53,12 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     page count once, and repeated rows each get their own, equal result.
     """
     templates = materialise(site_templates(pages, recurrence))
-    hashes = templates.agg(F.sum(F.size("body") + F.size("frame"))).first()[0] or 0
     hosted = pages.select("page_id", "url", "html", text.url_host("url").alias("host"))
-    joined = hosted.join(frames.broadcast_if_small(templates, hashes), "host", "left")
+    hashes = templates.agg(F.sum(F.size("body") + F.size("frame"))).first()[0] or 0
+    if frames.may_broadcast(pages.sparkSession, hashes):
+        joined = hosted.join(F.broadcast(templates), "host", "left")
+    else:
+        joined = lookup(hosted, templates, "host", "left")
     extract = batches.chunked_udf(_extract_texts, EXTRACT)
     found = extract(batches.readable("html"), batches.readable("host"), "body", "frame")
     return joined.select("page_id", "url", found.alias("found")).select("page_id", "url", "found.*")
@@ -82,7 +86,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     totals = counts.where(F.col("hash").isNull()).drop("hash").withColumnRenamed("count", "pages")
     in_body = F.col("zone") == "body"
     share = F.when(in_body, recurrence.body_share).otherwise(recurrence.frame_share)
-    counted = counts.where(F.col("hash").isNotNull()).join(totals, ["host", "zone"])
+    counted = lookup(counts.where(F.col("hash").isNotNull()), totals, ["host", "zone"])
     recurring = counted.where(F.col("count") >= share * F.col("pages"))
     return recurring.groupBy("host").agg(
         F.collect_list(F.when(in_body, F.col("hash"))).alias("body"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rainledger.llm import batches, frames
 from rainledger.llm.batches import Words
 from rainledger.llm.identifiers import TELLTALE, Span, by_start, find_identifiers
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -129,8 +130,7 @@ def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) ->
 
     entities = mentions.groupBy("entity").agg(*support).where(is_supported)
     entities = materialise(entities.select("entity", F.col("documents").alias("with_entity")))
-    # Written out, or the next aggregate would keep a much-mentioned entity in one task.
-    supported = materialise(mentions.join(entities, "entity"))
+    supported = materialise(lookup(mentions, entities, "entity"))
     nearby = supported.withColumn("term", F.explode("terms")).drop("terms")
     pairs = nearby.groupBy("term", "entity", "with_entity").agg(*support).where(is_supported)
     pairs = materialise(pairs)
@@ -138,9 +138,9 @@ def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) ->
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("with_entity"))
     disclosed = information + F.log(F.col("documents") / F.col("with_term"))
-    counted = pairs.join(materialise(_document_counts(documents)), "term")
+    counted = lookup(pairs, materialise(_document_counts(documents)), "term")
     risky = counted.where((information > 0) & (disclosed >= policy.disclosure * information))
-    found = nearby.join(materialise(risky.select("entity", "term")), ["entity", "term"])
+    found = lookup(nearby, materialise(risky.select("entity", "term")), ["entity", "term"])
     return found.groupBy("doc").agg(F.collect_set("term").alias("terms"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import frames, text
 from rainledger.operators.components import connected_components
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 BITS = 64
@@ -106,11 +107,11 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     values = materialise(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     roots = connected_components(close_pairs(values, max_distance)).toDF("fingerprint", "root")
     firsts = values.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("linked"))
-    linked = roots.join(materialise(firsts), "root")
+    linked = lookup(roots, materialise(firsts), "root")
     keepers = values.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked", "first")["doc"].alias("keeper")
     )
-    return prints.join(materialise(keepers), "fingerprint")
+    return lookup(prints, materialise(keepers), "fingerprint")
 
 
 def _search(
@@ -124,9 +125,9 @@ def _search(
         if len(rest) >= count and 2 ** len(rest) > crowd:
             crowded = materialise(_crowded_signatures(entries, segment, crowd))
             if not crowded.isEmpty():
-                inside = materialise(variants.join(crowded, "signature", "left_semi"))
+                inside = materialise(lookup(variants, crowded, "signature", "left_semi"))
                 yield from _search(inside, rest, max_distance, crowd)
-                variants = variants.join(crowded, "signature", "left_anti")
+                variants = lookup(variants, crowded, "signature", "left_anti")
         yield _verified_pairs(variants, max_distance)
 
 

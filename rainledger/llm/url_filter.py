@@ -5,8 +5,8 @@ and anything else by being rare at its depth. Sibling branches whose verdicts ca
 statistically are merged, which pools their evidence. A template is rejected if the smoothed share
 of blocked pages among its labelled ones is high.
 
-Pages are summed per path shape first. Every later join is against a written table of sums, so
-adaptive execution can split a host that has most of the pages.
+Pages are summed per path shape first. Every later join is a lookup in a written table of sums, which
+splits a host, fork or template that has most of the pages.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import text
+from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 ALLOW, BLOCK = "allow", "block"
@@ -90,7 +91,7 @@ def judge_urls(
     )
     templates = materialise(learn_templates(materialise(shapes), settings))
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
-    return urls.join(templates, SHAPE).select(
+    return lookup(urls, templates, SHAPE).select(
         "page_id",
         "host",
         "path",
@@ -109,7 +110,7 @@ def learn_templates(shapes: DataFrame, settings: TreeSettings = TreeSettings())
     prior = settings.prior_pages
     purity = F.try_divide(F.sum("blocked") + prior / 2, F.sum("labelled") + prior)
     purities = materialise(named.groupBy("host", "template").agg(purity.alias("purity")))
-    return named.join(purities, ["host", "template"]).select(*SHAPE, "template", "purity")
+    return lookup(named, purities, ["host", "template"]).select(*SHAPE, "template", "purity")
 
 
 def _first_fit(rules: Sequence[Rule]) -> Column:
@@ -145,7 +146,7 @@ def _generalise(shapes: DataFrame, min_pages: int) -> DataFrame:
     common = materialise(support.where(F.col("support") >= min_pages))
     stays = F.col("support").isNotNull() | (F.col("segment") == "")
     segment = F.when(stays, F.col("segment")).otherwise("*")
-    return _branches(nodes.join(common, place, "left"), segment)
+    return _branches(lookup(nodes, common, place, "left"), segment)
 
 
 def _merge_siblings(branches: DataFrame, max_deviation: float) -> DataFrame:
@@ -166,11 +167,11 @@ def _merge_siblings(branches: DataFrame, max_deviation: float) -> DataFrame:
     deviation = F.abs(blocked - labelled * share)
     is_similar = deviation <= max_deviation * F.sqrt(labelled * share * (1 - share))
     merged = (
-        children.join(materialise(forks), FORK)
+        lookup(children, materialise(forks), FORK)
         .where((pool["members"] >= 2) & is_similar)
         .select(*FORK, "segment", pool["name"].alias("merged"))
     )
-    renamed = nodes.join(materialise(merged), [*FORK, "segment"], "left")
+    renamed = lookup(nodes, materialise(merged), [*FORK, "segment"], "left")
     return _branches(renamed, F.coalesce("merged", "segment"))
 
 
