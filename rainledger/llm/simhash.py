@@ -149,14 +149,20 @@ def _crowded_signatures(entries: DataFrame, segment: Sequence[int], crowd: int)
 
 
 def _verified_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
-    left = variants.toDF("signature", "a", "wild")
-    right = variants.toDF("signature", "b", "wild")
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    # Equal segments meet under every wildcard, but count only where they need none.
-    needs_wildcards = difference.bitwiseAND(F.col("wild")) == F.col("wild")
-    is_close = F.bit_count(difference) <= max_distance
-    met = left.join(right, ["signature", "wild"])
-    return met.where((F.col("a") < F.col("b")) & needs_wildcards & is_close).select("a", "b")
+    """Join variants whose signatures agree and whose bits under the wildcards are opposite.
+
+    Equal segments therefore meet only once, without a wildcard, and a variant that has one goes to
+    only one side of the join.
+    """
+    hidden = F.col("fingerprint").bitwiseAND(F.col("wild"))
+    opposite = hidden.bitwiseXOR(F.col("wild"))
+    left = variants.where(hidden <= opposite).select(F.xxhash64("signature", hidden), "fingerprint")
+    right = variants.where(hidden >= opposite).select(
+        F.xxhash64("signature", opposite), "fingerprint"
+    )
+    met = left.toDF("key", "a").join(right.toDF("key", "b"), "key")
+    close = met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
+    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _mask(bits: Sequence[int]) -> Column:
