@@ -3,16 +3,24 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given. Each step's own docstring says what becomes of
 nulls, empty texts and repeated rows.
+
+As a command, ``corpus_pipeline.py <input> <output>`` keeps every stage's table, and skips the
+stages that an earlier run finished on the same input.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.llm import decontamination, language, privacy, simhash
 from rainledger.llm.queries import standard_mix
+from rainledger.llm.stages import run_stages
 from rainledger.llm.tables import read_table
+from rainledger.session import build_session
 from rainledger.sources.storage import materialise
 
 
@@ -56,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print each one's rows and folder. The last is the mix."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the stages keep their tables")
+    options = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    for done in run_stages(spark, STAGES, options.input, options.output, ["benchmark"]):
+        state = "reused" if done.reused else "built"
+        print(f"{done.name}: {done.rows_in} -> {done.rows_out} rows, {state} in {done.path}")
+
+
+if __name__ == "__main__":
+    main()

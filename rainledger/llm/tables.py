@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table is: ``<name>.parquet``, which is one file or a folder of them."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet``, which is one file or a folder of them."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    """One of the folder's tables."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def in_fold(fold: int, folds: int) -> Column:
