@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from rainledger.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_COMMITTED"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
@@ -38,11 +41,36 @@ def materialise(frame: DataFrame, path: str | None = None) -> DataFrame:
     broadcast if it is under the session's threshold, and shuffled, with hot keys split, if not.
     """
     spark = frame.sparkSession
-    path = path or fresh_folder(spark, "step")
+    path = path or scratch_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table. It belongs to the open :func:`scratch` block, if any."""
+    folder = fresh_folder(spark, "step")
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that this thread made inside it.
+
+    Write out within the block whatever is to outlast it. Only folders that :func:`scratch_folder`
+    made up are removed, never a path that a caller or a setting named. Blocks may be nested.
+    """
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            files, location = _locate(spark, folder)
+            files.delete(location, True)
+
+
 def write_divided(rows: DataFrame, path: str, by: Sequence[str], mode: str = "error") -> None:
     """Write a Parquet table with a folder for each value of the columns ``by``."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(by))
