@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import decontamination, language, privacy, simhash
 from rainledger.llm.queries import standard_mix
-from rainledger.llm.stages import run_stages
+from rainledger.llm.stages import apply_stages, run_stages
 from rainledger.llm.tables import read_table
 from rainledger.session import build_session
-from rainledger.sources.storage import materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    return apply_stages(spark, STAGES, sf_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

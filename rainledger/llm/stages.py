@@ -1,4 +1,4 @@
-"""Runs a chain of corpus stages into an output folder, and takes it up again after a stop."""
+"""Runs a chain of corpus stages: for its result alone, or resumably into an output folder."""
 
 from __future__ import annotations
 
@@ -25,6 +25,22 @@ class StageResult(NamedTuple):
     reused: bool
 
 
+def apply_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str
+) -> DataFrame:
+    """What the stages make of the folder's ``documents``, as a table in the shared folder.
+
+    Each result is written as Parquet and reread. Once it is, the stage's intermediate tables and
+    the result before it are removed, so the shared folder never holds more than two results.
+    """
+    if not stages:
+        return read_table(spark, folder, "documents")
+    *earlier, (_, last) = stages
+    path = storage.scratch_folder(spark)
+    with storage.scratch(spark):
+        return storage.materialise(last(spark, apply_stages(spark, earlier, folder), folder), path)
+
+
 def run_stages(
     spark: SparkSession,
     stages: Sequence[tuple[str, Stage]],
@@ -37,7 +53,7 @@ def run_stages(
     A stage is skipped if it once finished on the same input: the same result of the stage before
     it, and the same files of ``documents`` and the ``side_tables``. Stages are known by name, so
     rename one whose settings change. Each attempt writes a new folder, which counts only once it
-    is committed, and nothing is ever replaced.
+    is committed, and nothing is ever replaced. A stage's intermediate tables go when it ends.
     """
     tables = (table_path(folder, name) for name in ("documents", *side_tables))
     origin = progress.fingerprint(spark, *tables)
@@ -49,7 +65,8 @@ def run_stages(
         attempt = finished[0] if finished else f"{prefix}-{uuid.uuid4().hex}"
         path = f"{parent}/{attempt}"
         if not finished:
-            stage(spark, docs, folder).write.parquet(path)
+            with storage.scratch(spark):
+                stage(spark, docs, folder).write.parquet(path)
             storage.commit(spark, path)
         docs = spark.read.parquet(path)
         results.append(StageResult(name, path, rows_in, docs.count(), bool(finished)))

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from rainledger.llm.stages import run_stages
+from rainledger.llm.stages import apply_stages, run_stages
+from rainledger.sources import storage
 from tests.llm.corpus import TEXTS, table
 
 
@@ -17,6 +18,22 @@ def fail_while_writing(spark, docs, folder):
     return docs.where("assert_true(doc_id < 0) IS NULL")
 
 
+def test_only_the_latest_result_stays_in_the_shared_folder(spark, tmp_path):
+    def tables():
+        return set(storage.find(spark, storage.shared_folder(spark)))
+
+    def double_by_way_of_a_table(spark, docs, folder):
+        held.append(len(tables() - before))
+        return storage.materialise(docs).union(docs)
+
+    table(spark, TEXTS, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    before, held = tables(), []
+    result = apply_stages(spark, [("double", double_by_way_of_a_table)] * 4, str(tmp_path))
+    assert held == [0, 1, 1, 1] and len(tables() - before) == 1
+    assert result.count() == 16
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 1
+
+
 def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path):
     def deliver(name, ids):
         rows = table(spark, TEXTS, [(n, "text") for n in ids])
