@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ MIN_SHARE = 0.05
 FILTER_ROWS = 1 << 21
 
 
+class _Search(NamedTuple):
+    """Each input row's ``n_words``, where windows occur, and which items have each window."""
+
+    sizes: DataFrame
+    occurrences: DataFrame
+    item_windows: DataFrame
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -47,8 +56,10 @@ def find_contamination(
     Null and empty texts have no words and match nothing. An item without an id marks words but is
     not listed, and a repeated item counts once. Repeated rows each get their own, equal result.
     """
-    found = _contamination(documents, benchmark, window_words, min_share)
-    return found.select("doc.doc_id", *found.drop("doc").columns)
+    search = _search(documents, benchmark, window_words)
+    found = _verdicts(search, min_share).join(_items_met(search), "doc", "left")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return found.select("doc.doc_id", "n_words", "n_hit", "spans", item_ids, "contaminated")
 
 
 def drop_contaminated(
@@ -58,13 +69,11 @@ def drop_contaminated(
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """The rows that :func:`find_contamination` does not call contaminated, unchanged."""
-    found = _contamination(documents, benchmark, window_words, min_share)
+    found = _verdicts(_search(documents, benchmark, window_words), min_share)
     return frames.without(documents, found.where("contaminated"))
 
 
-def _contamination(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, min_share: float
-) -> DataFrame:
+def _search(documents: DataFrame, benchmark: DataFrame, window_words: int) -> _Search:
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     item_windows = materialise(_item_windows(benchmark, window_words))
@@ -75,23 +84,37 @@ def _contamination(
     reach = window_words - min(SHINGLE_WORDS, window_words)
     prefixes = materialise(_prefixes(tokens, shared))
     occurrences = materialise(_occurrences(_with_surroundings(shared, reach), prefixes))
-    owners = lookup(occurrences.select("doc", "window"), item_windows, "window")
-    items = owners.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    sizes = scanned.where(F.col("n_words").isNotNull()).select("doc", "n_words")
+    return _Search(sizes, occurrences, item_windows)
+
 
-    rows = scanned.where(F.col("n_words").isNotNull()).select("doc", "n_words")
+def _verdicts(search: _Search, min_share: float) -> DataFrame:
     share = Fraction(str(min_share))
     n_hit = F.coalesce("n_hit", F.lit(0))
     enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
-    return rows.join(_hit_spans(occurrences).join(items, "doc"), "doc", "left").select(
+    return search.sizes.join(_hit_spans(search.occurrences), "doc", "left").select(
         "doc",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
         ((n_hit > 0) & enough).alias("contaminated"),
     )
 
 
+def _items_met(search: _Search) -> DataFrame:
+    """Per ``doc``, the sorted ``item_ids`` of the windows that occur in it.
+
+    An instruction that opens thousands of items makes many windows with the same owners. One of
+    them stands for all, so a document meets those items once, however often it has the instruction.
+    """
+    named = search.item_windows.where(F.col("item_id").isNotNull())
+    owners = named.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("owners"))
+    owned = lookup(search.occurrences.select("doc", "window"), materialise(owners), "window")
+    one_each = owned.groupBy("doc", "owners").agg(F.min("window").alias("window"))
+    met = lookup(materialise(one_each.drop("owners")), named, "window")
+    return met.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _words() -> Column:
     return text.matches(text.ascii_lower(text.or_empty("text")), WORD).alias("words")
 

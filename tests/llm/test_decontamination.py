@@ -95,6 +95,18 @@ def test_a_full_filter_changes_nothing(spark, monkeypatch):
     assert bag(overlap_of(result)) == bag(plain_overlap(CORPUS, BENCHMARK))
 
 
+def test_items_that_share_an_instruction_are_all_listed(spark, without_broadcasts):
+    opening, ending = prose("opening", 60, "ou"), prose("ending", 20, "ou")
+    items = [(n, f"{opening} {prose(n, 20, 'br')} {ending * (n % 2)}") for n in range(200)]
+    texts = [f"{opening} " * 30, ending, prose(8, 20, "br"), f"{prose(8, 20, 'br')} {ending}"]
+    rows = list(enumerate(texts))
+    documents, benchmark = table(spark, TEXTS, rows), table(spark, ITEMS, items)
+    expected = list(plain_overlap(rows, items))
+    assert [len(found[3]) for found in expected] == [200, 100, 1, 101]
+    result = decontamination.find_contamination(documents, benchmark)
+    assert bag(overlap_of(result)) == bag(expected)
+
+
 def test_only_contaminated_rows_go_also_by_way_of_a_shuffle(spark, without_broadcasts):
     documents = with_clashing_columns(table(spark, TEXTS, CORPUS))
     kept = decontamination.drop_contaminated(documents, table(spark, ITEMS, BENCHMARK))
