@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainledger.llm import batches
+from rainledger.llm import batches, frames
+from rainledger.operators.lookups import lookup
+from rainledger.sources.storage import materialise
 
 ESCAPE = "\\"
 SEGMENTS = 5
@@ -63,19 +65,25 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into formatted texts.
 
-    Gives ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``. A part holds a range of
-    ``turns_per_part`` turn numbers, so an endless conversation spreads over many tasks; its parts
-    in order, null last, make up its text. ``loss_spans`` are the code points, within the part, of
-    what ``loss_roles`` said, and with ``loss_on_closing`` also of the mark that ends their turns.
+    Gives ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans``. No row has
+    more than ``turns_per_part`` turns, so an endless conversation spreads over many tasks. A part
+    holds a range of so many turn numbers, and comes in several pieces only if equal or missing
+    numbers crowd it. The rows in order of part, null last, and piece make up the conversation.
+    ``loss_spans`` are the code points, within the row, of what ``loss_roles`` said, and with
+    ``loss_on_closing`` also of the mark that ends their turns.
 
     A null role or text is empty. Turns without a number come last, and equal numbers are ordered by
     role and text. Repeated rows are repeated turns. Rows without an id form one conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     turn = F.struct(
         "turn", batches.readable("role").alias("role"), batches.readable("text").alias("text")
     )
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    # Inside a struct, a null id or part is equal to itself.
+    key = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    keyed = turns.select(key.alias("key"), turn.alias("turn"))
+    parts = _gather(keyed, turns_per_part).select("key.*", "piece", "turns")
     roles = pa.array(sorted(loss_roles), pa.string())
     loss_end = SEGMENTS if loss_on_closing else CONTENT + 1
 
@@ -116,6 +124,40 @@ def unescape(escaped: Column) -> Column:
     return F.regexp_replace(escaped, r"(?s)\\(.)", "$1")
 
 
+def _gather(rows: DataFrame, limit: int) -> DataFrame:
+    """The sorted ``turns`` of each ``key``, in numbered pieces of up to ``limit``."""
+
+    def in_one_piece(own: DataFrame) -> DataFrame:
+        listed = own.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        return listed.withColumn("piece", F.lit(0).cast("long"))
+
+    crowded = materialise(rows.groupBy("key").count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return in_one_piece(rows)
+    others = lookup(rows, crowded, "key", "left_anti")
+    return in_one_piece(others).unionByName(_in_pieces(rows, crowded, limit))
+
+
+def _in_pieces(rows: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """Rank the turns of the crowded keys across tasks, and cut after every ``limit`` of them.
+
+    Equal turns travel as one row with a count until they have reached their pieces.
+    """
+    origins = frames.with_running_total(crowded, F.col("key"), F.col("count"))
+    origins = materialise(origins.select("key", F.col("offset").alias("origin")))
+    counted = lookup(rows, origins, "key").groupBy("key", "origin", "turn").count()
+    ranked = frames.with_running_total(counted, F.struct("key", "turn"), F.col("count"))
+
+    start = F.col("offset") - F.col("origin")
+    end, cut = start + F.col("count"), F.col("piece") * limit
+    touched = F.sequence(F.floor(start / limit), F.floor((end - 1) / limit))
+    copies = (F.least(end, cut + limit) - F.greatest(start, cut)).cast("int")
+    runs = F.sort_array(F.collect_list(F.struct("turn", copies.alias("copies"))))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"])))
+    dealt = ranked.withColumn("piece", F.explode(touched))
+    return dealt.groupBy("key", "piece").agg(turns.alias("turns"))
+
+
 def _escape(texts: pa.Array, template: Template) -> pa.Array:
     texts = pc.replace_substring(texts.cast(pa.large_string()), ESCAPE, 2 * ESCAPE)
     for control in template.controls:
@@ -160,6 +202,7 @@ def _assemble(
         {
             "conv_id": parts["conv_id"],
             "part": parts["part"],
+            "piece": parts["piece"],
             "n_turns": np.diff(first_turn),
             "text": text.cast(turns.field("text").type),
             "loss_spans": batches.list_array(part, len(parts), spans),

@@ -13,7 +13,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(formatted, template=chat.Template()):
     """Each conversation's turns and loss text, from its parts in order."""
-    parts = formatted.orderBy(F.col("part").asc_nulls_last()).select(
+    parts = formatted.orderBy(F.col("part").asc_nulls_last(), "piece").select(
         "conv_id",
         chat.parse_turns(F.col("text"), template),
         chat.text_under_loss(F.col("text"), F.col("loss_spans")),
@@ -81,6 +81,25 @@ def test_odd_rows(spark):
     assert chat.format_conversations(table(spark, TURNS)).collect() == []
 
 
+def test_equal_and_missing_turn_numbers_never_crowd_a_row(spark, configure, without_broadcasts):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [
+        *((1, None, "user", f"{n:03}") for n in range(95)),
+        *[(1, None, "assistant", "again")] * 37,
+        (1, 40, "user", "alone"),
+        *((None, n % 2, "assistant", f"é{n % 7}") for n in range(60)),
+        *[(2, 0, "user", "just fits")] * 10,
+    ]
+    formatted = chat.format_conversations(table(spark, TURNS, rows), turns_per_part=10)
+    assert sorted(row.n_turns for row in formatted.collect()) == [1, 2, *[10] * 20]
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, *row[2:]))
+    conversations = read_back(formatted)
+    assert set(conversations) == {1, 2, None}
+    for conv_id, (turns, loss) in conversations.items():
+        assert turns == [row[2:] for row in in_order if row[0] == conv_id]
+        assert loss == "".join(text for role, text in turns if role == "assistant")
+
+
 @pytest.mark.parametrize("reserved", ["\n", "<<SYS>>", "a\\b", "</s>!"])
 def test_a_control_string_that_cannot_be_escaped_is_refused(reserved):
     with pytest.raises(ValueError):
