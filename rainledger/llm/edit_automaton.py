@@ -4,6 +4,8 @@ Each word gets a Levenshtein automaton, held as one bit set per number of edits:
 the word's first ``i`` letters are within that many edits of what has been read (Wu and Manber, CACM
 1992). All automata read the lexicon's trie together, level by level, and leave a branch as soon as
 no state is alive. A word therefore meets only the small part of the lexicon that resembles it.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours, as fast typing often does.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ MAX_EDITS = 2
 MAX_TERM_LETTERS = 60
 # Words are searched in blocks whose table of letter positions has about this many cells.
 BLOCK_CELLS = 1 << 17
-ONE = np.uint64(1)
+ONE, TWO = np.uint64(1), np.uint64(2)
 
 
 def allowed_edits(lengths: np.ndarray) -> np.ndarray:
@@ -93,24 +95,33 @@ class Trie:
         final = ONE << lengths.astype(np.uint64)
         word, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         states = [np.full(len(word), (2 << edits) - 1, np.uint64) for edits in range(MAX_EDITS + 1)]
+        swaps = [np.zeros(len(word), np.uint64)] * MAX_EDITS
         for depth in range(1, self.depth + 1):
             fan = self.children[node]
             node, word = batches.ranges(self.first_child[node], fan), np.repeat(word, fan)
             fits = positions[word * len(self.alphabet) + self.symbol[node]]
-            states = _advance([np.repeat(state, fan) for state in states], fits)
+            states, swaps = ([np.repeat(bits, fan) for bits in sets] for sets in (states, swaps))
+            states, swaps = _advance(states, swaps, fits)
 
             within_word = (final[word] << ONE) - ONE
             alive = np.flatnonzero(np.choose(allowed[word], states) & within_word)
-            word, node, states = word[alive], node[alive], [state[alive] for state in states]
+            word, node = word[alive], node[alive]
+            states, swaps = ([bits[alive] for bits in sets] for sets in (states, swaps))
             edits = sum((state & final[word]) == 0 for state in states)
             limit = np.minimum(allowed[word], allowed_edits(np.int64(depth)))
             accepted = (self.term[node] >= 0) & (edits <= limit)
             yield word[accepted], self.term[node[accepted]], edits[accepted]
 
 
-def _advance(states: list[np.ndarray], fits: np.ndarray) -> list[np.ndarray]:
-    """Read one letter: match it, or spend an edit on inserting, replacing or deleting."""
+def _advance(
+    states: list[np.ndarray], swaps: list[np.ndarray], fits: np.ndarray
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Read one letter: match it, spend an edit on it, or finish a swap with it.
+
+    ``swaps`` has, from one edit on, the places where the letter before matched one place early.
+    """
     advanced = [(states[0] << ONE) & fits]
-    for fewer, state in zip(states, states[1:]):
-        advanced.append((state << ONE) & fits | fewer | (fewer | advanced[-1]) << ONE)
-    return advanced
+    for fewer, state, begun in zip(states, states[1:], swaps):
+        edited = fewer | (fewer | advanced[-1]) << ONE
+        advanced.append((state << ONE) & fits | edited | begun & (fits << ONE))
+    return advanced, [(fewer << TWO) & fits for fewer in states[:-1]]

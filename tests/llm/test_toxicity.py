@@ -19,12 +19,16 @@ HAND_MADE = toxicity.ToxicityModel(Lexicon.of(dict.fromkeys(INSULTS, 1.0), innoc
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, letter in enumerate(a, 1):
-        above, row = row, [i]
+    rows = [list(range(len(b) + 1))]
+    for i, letter in enumerate(a):
+        above, row = rows[i], [i + 1]
         for j, other in enumerate(b):
-            row.append(min(above[j] + (letter != other), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+            ways = [above[j] + (letter != other), above[j + 1] + 1, row[j] + 1]
+            if i and j and (a[i - 1], letter) == (other, b[j - 1]):
+                ways.append(rows[i - 1][j - 1] + 1)
+            row.append(min(ways))
+        rows.append(row)
+    return rows[-1][-1]
 
 
 def scores(spark, model, texts):
@@ -54,6 +58,11 @@ def test_the_longest_possible_term_is_found_in_a_longer_word():
     assert Lexicon.of({"ab" * 30: 1.0}).weigh(words).tolist() == [0.7, 0.0]
 
 
+def test_swapped_neighbours_are_one_edit():
+    words = Words.of(["lfarp falrp flapr lfapr parlf snolylgostre"])
+    assert HAND_MADE.lexicon.weigh(words).tolist() == [0.9, 0.9, 0.9, 0.0, 0.0, 0.7]
+
+
 def test_misspellings_count_and_innocent_look_alikes_do_not(spark):
     texts = ["Grubwit, snollygoster!", "grubw1t snolygostr flarrp", "a flare, a flare and a grub"]
     exact, misspelt, innocent = scores(spark, HAND_MADE, texts)
