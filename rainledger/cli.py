@@ -18,21 +18,23 @@ from pyspark.sql import DataFrame
 from rainledger.jobs import JOBS
 from rainledger.session import build_session
 from rainledger.sources.outputs import Outputs
+from rainledger.sources.storage import scratch
 
 PREVIEW_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result."""
+    """Run one job, show the first rows of its result, and remove its intermediate tables."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rainledger").setLevel(logging.INFO)
+    name, source, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     try:
-        result = run(options.pop("job"), options.pop("input"), options.pop("output"), **options)
+        with scratch(build_session(f"rainledger {name}")):
+            run(name, source, output_dir, **options).show(PREVIEW_ROWS, truncate=False)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
         print(f"rainledger: {problem}", file=sys.stderr)
         return 1
-    result.show(PREVIEW_ROWS, truncate=False)
     return 0
 
 

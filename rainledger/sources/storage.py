@@ -47,7 +47,7 @@ def materialise(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path for an intermediate table. It belongs to the open :func:`scratch` block, if any."""
+    """A new path for an intermediate table, owned by the open :func:`scratch` block, if any."""
     folder = fresh_folder(spark, "step")
     _scratch_folders.get([]).append(folder)
     return folder

@@ -52,9 +52,15 @@ class Streams:
     ) -> None:
         """Hand each batch, or an aggregate's changed rows, to ``apply`` with the batch's number.
 
-        A batch that was interrupted is handed over again, so ``apply`` must be safe to repeat.
+        A batch that was interrupted is handed over again, so ``apply`` must be safe to repeat. Its
+        intermediate tables go when the batch ends, or a running stream would pile them up.
         """
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with storage.scratch(self.spark):
+                apply(batch, number)
+
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}"))

@@ -4,6 +4,7 @@ import pytest
 
 from rainledger.jobs import JOBS
 from rainledger.plans.staged import point_forecast
+from rainledger.sources import storage
 from rainledger.streaming import deliveries, feed, serving
 from tests import made_up
 from tests.compare import assert_matches_definition, assert_rows
@@ -87,7 +88,10 @@ def test_forecasts_pick_up_the_latest_published_model(spark, configure, tmp_path
 
     def refreshed_by(number, kind, value):
         made_up.write_tables(folder, observation_updates=[(number, FEED_START, kind, *key, value)])
-        return serving.stream_model_refresh(spark, str(folder), output)
+        before = storage.find(spark, storage.shared_folder(spark))
+        latest = serving.stream_model_refresh(spark, str(folder), output)
+        assert storage.find(spark, storage.shared_folder(spark)) == before
+        return latest
 
     for number, value in enumerate([20, 30]):
         assert refreshed_by(number, "update", value).first().n_examples == 1
