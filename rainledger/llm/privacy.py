@@ -6,7 +6,8 @@ P(e)`` of that, with both probabilities counted over the whole corpus. A word th
 all of it is as telling as the entity itself (Sánchez and Batet, JASIST 2016), and is generalised or
 removed in the documents that mention the entity beside it.
 
-Documents without an entity are never changed, and their texts are never shuffled.
+Copies of a text count once. Documents without an entity are never changed, and their texts are
+shuffled only if too many different texts have copies to broadcast their hashes.
 """
 
 from __future__ import annotations
@@ -37,14 +38,15 @@ class Policy:
     """What to protect, and how.
 
     A word is risky if it discloses ``disclosure`` of an entity's information or more. It occurs
-    with an entity if it is within ``window`` words of it, and must do so in ``min_contexts``
-    different passages, since one passage and its copies are no evidence. ``names`` are protected
-    beside the built-in kinds. Risky words become their class, such as ``[NAME]``, or are removed.
+    with an entity if it is within ``window`` words of it. Every such pair is judged, however rare:
+    ``P(e | w)`` is drawn towards ``P(e)`` as if the word stood in ``smoothing`` more documents,
+    picked at random. ``names`` are protected beside the built-in kinds. Risky words become their
+    class, such as ``[NAME]``, or are removed.
     """
 
     disclosure: float = 0.9
     window: int = 25
-    min_contexts: int = 3
+    smoothing: float = 0.1
     names: tuple[str, ...] = ()
     generalise: bool = True
 
@@ -124,28 +126,32 @@ def _entity_spans(names: Sequence[str]) -> Column:
 
 def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
     """Per ``doc``, the hashes of the ``terms`` beside its entities that disclose too much."""
-    mentions = materialise(_mentions(mentioning, policy.window))
-    support = [F.count("*").alias("documents"), F.count_distinct("context").alias("contexts")]
-    is_supported = F.col("contexts") >= policy.min_contexts
-
-    entities = mentions.groupBy("entity").agg(*support).where(is_supported)
-    entities = materialise(entities.select("entity", F.col("documents").alias("with_entity")))
-    supported = materialise(lookup(mentions, entities, "entity"))
-    nearby = supported.withColumn("term", F.explode("terms")).drop("terms")
-    pairs = nearby.groupBy("term", "entity", "with_entity").agg(*support).where(is_supported)
-    pairs = materialise(pairs)
-
-    total = F.lit(float(documents.count()))
-    information = F.log(total / F.col("with_entity"))
-    disclosed = information + F.log(F.col("documents") / F.col("with_term"))
-    counted = lookup(pairs, materialise(_document_counts(documents)), "term")
-    risky = counted.where((information > 0) & (disclosed >= policy.disclosure * information))
+    mentions = _mentions(mentioning, policy.window).dropDuplicates(["digest", "entity"])
+    mentions = materialise(mentions)
+    entities = materialise(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")))
+    nearby = materialise(lookup(mentions, entities, "entity"))
+    nearby = nearby.withColumn("term", F.explode("terms")).drop("terms")
+    pairs = materialise(nearby.groupBy("term", "entity", "with_entity").count())
+
+    copies = materialise(documents.groupBy(F.xxhash64("text").alias("digest")).count())
+    counted = lookup(pairs, materialise(_document_counts(documents, copies)), "term")
+    risky = counted.where(_discloses(F.col("count"), copies.count(), policy))
     found = lookup(nearby, materialise(risky.select("entity", "term")), ["entity", "term"])
-    return found.groupBy("doc").agg(F.collect_set("term").alias("terms"))
+    by_text = materialise(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
+    holders = mentioning.select("doc", "doc.digest").distinct()
+    return lookup(holders, by_text, "digest").drop("digest")
+
+
+def _discloses(with_both: Column, total: int, policy: Policy) -> Column:
+    """Whether a word is risky, from how many of ``total`` texts have it, the entity, and both."""
+    prior = F.col("with_entity") / total
+    given_term = (with_both + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
+    information = -F.log(prior)
+    return (information > 0) & (information + F.log(given_term) >= policy.disclosure * information)
 
 
 def _mentions(mentioning: DataFrame, window: int) -> DataFrame:
-    """A row per document and ``entity``: the distinct ``terms`` around it, and their hash."""
+    """A row per document and ``entity``: the text's ``digest``, and the ``terms`` around it."""
 
     def surroundings(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
@@ -159,12 +165,12 @@ def _mentions(mentioning: DataFrame, window: int) -> DataFrame:
         return pa.array(rows, ARROW_MENTIONS)
 
     around = batches.chunked_udf(surroundings, "array<struct<entity: string, terms: array<long>>>")
-    found = mentioning.select("doc", F.inline(around(batches.readable("row.text"), "spans")))
-    return found.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms")})
+    found = mentioning.select("doc.digest", F.inline(around(batches.readable("row.text"), "spans")))
+    return found.withColumn("entity", F.xxhash64("entity"))
 
 
-def _document_counts(documents: DataFrame) -> DataFrame:
-    """In how many of all documents each ``term`` occurs."""
+def _document_counts(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """In how many different texts each ``term`` occurs, given each ``digest`` and its ``count``."""
 
     def count_terms(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(parts):
@@ -172,11 +178,20 @@ def _document_counts(documents: DataFrame) -> DataFrame:
             chosen, numbers = batches.distinct(words.hashes)
             uses, _ = batches.distinct(words.rows * len(chosen) + numbers)
             terms = words.hashes[chosen].view(np.int64)
-            yield pa.record_batch({"term": terms, "n": np.bincount(numbers[uses])})
-
-    texts = documents.select(batches.readable("text").alias("text"))
-    partial = texts.mapInArrow(count_terms, "term long, n long")
-    return partial.groupBy("term").agg(F.sum("n").alias("with_term"))
+            weights = 1 / chunk["count"].to_numpy()[words.rows[uses]]
+            counts = pa.array(np.bincount(numbers[uses], weights), pa.float64())
+            yield pa.record_batch({"term": terms, "n": counts})
+
+    # The id lets a lookup deal the copies of one text over several tasks.
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    repeated = copies.where(F.col("count") > 1)
+    if frames.may_broadcast(documents.sparkSession, repeated.count()):
+        texts = texts.join(F.broadcast(repeated), "digest", "left")
+    else:
+        texts = lookup(texts, repeated, "digest", "left")
+    texts = texts.select(batches.readable("text").alias("text"), "count").fillna({"count": 1})
+    partial = texts.mapInArrow(count_terms, "term long, n double")
+    return partial.groupBy("term").agg(F.round(F.sum("n")).cast("long").alias("with_term"))
 
 
 def _add_term_spans(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:

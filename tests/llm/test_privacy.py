@@ -70,7 +70,8 @@ def test_only_words_that_disclose_an_entity_are_generalised(spark, letters):
     result = privacy.sanitise(documents)
     expected = [
         *((n, f"{prose(n, 9)} [NAME] of Dunmarsh, [EMAIL] 😀") for n in range(8)),
-        *((n, "Ottoline has [PHONE].") for n in range(8, 14)),
+        # No other text has either word, so both disclose the number.
+        *((n, "[NAME] [WORD] [PHONE].") for n in range(8, 14)),
         *rows[14:],
     ]
     assert bag(result) == bag(with_clashing_columns(table(spark, TEXTS, expected)))
@@ -89,8 +90,21 @@ def test_listed_names_overlapping_spans_and_removal(spark, letters):
     policy = privacy.Policy(names=("ottoline", "Otto"), generalise=False)
     texts = dict(privacy.sanitise(table(spark, TEXTS, rows), policy).collect())
     assert texts[0] == f"{prose(0, 9)}  of Dunmarsh, [EMAIL] 😀"
-    assert texts[8] == "[NAME] has [PHONE]."
-    assert texts[None] == "Pay [PHONE] or ask [EMAIL]"
+    assert texts[8] == "[NAME]  [PHONE]."
+    assert texts[None] == " [PHONE]   [EMAIL]"
+
+
+def test_a_unique_name_beside_a_one_off_address_is_generalised(spark):
+    others = [f"Write to us at {prose(n, 5)}" for n in range(20)]
+    documents = table(spark, TEXTS, enumerate(["Write to Ysolde at y@mail.example", *others]))
+    expected = ["Write to [NAME] at [EMAIL]", *others]
+    assert bag(privacy.sanitise(documents)) == bag(enumerate(expected))
+
+
+def test_copies_of_a_text_count_once(spark, letters):
+    swords = [(n, "Quillon is also a part of a sword.") for n in range(100, 149)]
+    texts = dict(privacy.sanitise(table(spark, TEXTS, letters + swords)).collect())
+    assert texts[0] == f"{prose(0, 9)} [NAME] of Dunmarsh, [EMAIL] 😀"
 
 
 def test_an_empty_table(spark):
