@@ -4,7 +4,7 @@ Every e-mail address, IP address, card number, phone number and listed name is a
 Its information content is ``IC(e) = -log P(e)``, and a word discloses ``PMI(e, w) = log P(e | w) /
 P(e)`` of that, with both probabilities counted over the whole corpus. A word that discloses nearly
 all of it is as telling as the entity itself (Sánchez and Batet, JASIST 2016), and is generalised or
-removed in the documents that mention the entity beside it.
+removed in the documents that mention the entity.
 
 Copies of a text count once. Documents without an entity are never changed, and their texts are
 shuffled only if too many different texts have copies to broadcast their hashes.
@@ -30,7 +30,8 @@ from rainledger.sources.storage import materialise
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-ARROW_MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.int64())}))
+CONTENTS = "entities array<string>, terms array<long>"
+ARROW_CONTENTS = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,13 @@ class Policy:
     """What to protect, and how.
 
     A word is risky if it discloses ``disclosure`` of an entity's information or more. It occurs
-    with an entity if it is within ``window`` words of it. Every such pair is judged, however rare:
+    with an entity if it is anywhere in the same document. Every such pair is judged, however rare:
     ``P(e | w)`` is drawn towards ``P(e)`` as if the word stood in ``smoothing`` more documents,
     picked at random. ``names`` are protected beside the built-in kinds. Risky words become their
     class, such as ``[NAME]``, or are removed.
     """
 
     disclosure: float = 0.9
-    window: int = 25
     smoothing: float = 0.1
     names: tuple[str, ...] = ()
     generalise: bool = True
@@ -125,18 +125,21 @@ def _entity_spans(names: Sequence[str]) -> Column:
 
 
 def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc``, the hashes of the ``terms`` beside its entities that disclose too much."""
-    mentions = _mentions(mentioning, policy.window).dropDuplicates(["digest", "entity"])
-    mentions = materialise(mentions)
-    entities = materialise(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")))
-    nearby = materialise(lookup(mentions, entities, "entity"))
-    nearby = nearby.withColumn("term", F.explode("terms")).drop("terms")
-    pairs = materialise(nearby.groupBy("term", "entity", "with_entity").count())
-
+    """Per ``doc``, the hashes of its ``terms`` that disclose too much of one of its entities."""
     copies = materialise(documents.groupBy(F.xxhash64("text").alias("digest")).count())
-    counted = lookup(pairs, materialise(_document_counts(documents, copies)), "term")
-    risky = counted.where(_discloses(F.col("count"), copies.count(), policy))
-    found = lookup(nearby, materialise(risky.select("entity", "term")), ["entity", "term"])
+    total = copies.count()
+    contents = materialise(_contents(mentioning))
+    terms = contents.select("digest", F.explode("terms").alias("term"))
+    terms = lookup(terms, materialise(_document_counts(documents, copies)), "term")
+
+    # A pair shares no more texts than its rarer half has. If even so many would not make the word
+    # risky, its verdict is known without counting them.
+    at_most = F.least("with_entity", "with_term")
+    together = terms.join(materialise(_mentions(contents)), "digest")
+    together = materialise(together.where(_discloses(at_most, total, policy)))
+    pairs = together.groupBy("entity", "term", "with_entity", "with_term").count()
+    risky = pairs.where(_discloses(F.col("count"), total, policy))
+    found = lookup(together, materialise(risky.select("entity", "term")), ["entity", "term"])
     by_text = materialise(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
     holders = mentioning.select("doc", "doc.digest").distinct()
     return lookup(holders, by_text, "digest").drop("digest")
@@ -150,23 +153,32 @@ def _discloses(with_both: Column, total: int, policy: Policy) -> Column:
     return (information > 0) & (information + F.log(given_term) >= policy.disclosure * information)
 
 
-def _mentions(mentioning: DataFrame, window: int) -> DataFrame:
-    """A row per document and ``entity``: the text's ``digest``, and the ``terms`` around it."""
+def _contents(mentioning: DataFrame) -> DataFrame:
+    """A row per different text: its ``digest``, and its distinct ``entities`` and ``terms``."""
+
+    def list_contents(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [
+            (sorted({_entity(own.text, span) for span in own.spans}), np.unique(own.hashes))
+            for own in _marked_texts(texts, spans)
+        ]
+        return pa.array(rows, ARROW_CONTENTS)
+
+    found = batches.chunked_udf(list_contents, CONTENTS)(batches.readable("row.text"), "spans")
+    listed = mentioning.select("doc.digest", found.alias("found"))
+    return listed.select("digest", "found.*").distinct()
 
-    def surroundings(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for own in _marked_texts(texts, spans):
-            beside: dict[str, set[int]] = {}
-            for span in own.spans:
-                place = np.searchsorted(own.starts, span.start)
-                near = own.hashes[max(0, place - window) : place + window]
-                beside.setdefault(_entity(own.text, span), set()).update(near.tolist())
-            rows.append([(entity, sorted(terms)) for entity, terms in beside.items()])
-        return pa.array(rows, ARROW_MENTIONS)
 
-    around = batches.chunked_udf(surroundings, "array<struct<entity: string, terms: array<long>>>")
-    found = mentioning.select("doc.digest", F.inline(around(batches.readable("row.text"), "spans")))
-    return found.withColumn("entity", F.xxhash64("entity"))
+def _mentions(contents: DataFrame) -> DataFrame:
+    """A row per ``digest`` and ``entity``, with the number of texts ``with_entity``.
+
+    Entities that stand in the very same texts are disclosed by the same words. Each is therefore
+    known by a hash of its texts, so that a list of one-off addresses is judged only once.
+    """
+    mentions = contents.select("digest", F.explode("entities").alias("written"))
+    entities = mentions.groupBy("written").agg(
+        F.bit_xor("digest").alias("entity"), F.count("*").alias("with_entity")
+    )
+    return lookup(mentions, materialise(entities), "written").drop("written").distinct()
 
 
 def _document_counts(documents: DataFrame, copies: DataFrame) -> DataFrame:

@@ -107,6 +107,16 @@ def test_copies_of_a_text_count_once(spark, letters):
     assert texts[0] == f"{prose(0, 9)} [NAME] of Dunmarsh, [EMAIL] 😀"
 
 
+def test_a_name_far_from_its_address_is_generalised(spark):
+    def letter(n, name, address):
+        return f"{name} {prose(n, 5 if n < 4 else 200)} {address}"
+
+    others = [prose(n, 200) for n in range(60)]
+    rows = enumerate([*(letter(n, "Ysolde", "y@mail.example") for n in range(10)), *others])
+    expected = [*(letter(n, "[NAME]", "[EMAIL]") for n in range(10)), *others]
+    assert bag(privacy.sanitise(table(spark, TEXTS, rows))) == bag(enumerate(expected))
+
+
 def test_an_empty_table(spark):
     assert privacy.sanitise(table(spark, TEXTS)).collect() == []
 
