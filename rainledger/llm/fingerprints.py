@@ -1,7 +1,7 @@
 """Fingerprints of documents and of their spans, and how much two versions of a text share.
 
-Everything is read off prefix hashes; no two texts are compared letter by letter. Null texts are
-empty. Each row is handled by itself, so repeated rows get equal results and nothing is shuffled.
+Everything is read off hashes; no two texts are compared letter by letter. Null texts are empty.
+Each row is handled by itself, so repeated rows get equal results and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from rainledger.llm import batches
 from rainledger.llm.prefix_hashes import PrefixHashes
 
-# A shared passage is found if it holds an anchor: a span of so many code points that starts at one
-# of the positions, about one in 2**ANCHOR_BITS, which their own content selects.
-ANCHOR_LENGTH = 32
-ANCHOR_BITS = 4
+# In mid-text, so many equal code points in a row make a shared passage, wherever they start.
+PASSAGE_BITS = 5
+PASSAGE_LENGTH = 1 << PASSAGE_BITS
 COMPARISON = (
     "left_fingerprint string, right_fingerprint string, common_prefix long, common_suffix long, "
     "longest_passage long, likeness double"
@@ -75,54 +74,83 @@ def _compare_texts(left: pa.Array, right: pa.Array) -> pa.Array:
     starts, lengths = hashes.starts.reshape(2, count), hashes.lengths.reshape(2, count)
     ends = starts + lengths
 
-    # Passages grow from seeds: both starts, both ends, and the anchors that the texts share.
-    anchor_pair, anchors = _shared_anchors(hashes, count)
-    pair = np.concatenate([np.arange(count), np.arange(count), anchor_pair])
-    seeds = np.concatenate([starts, ends, anchors], axis=1)
-    after = hashes.common_extension(*seeds, (ends[:, pair] - seeds).min(axis=0))
-    before = hashes.common_extension(*seeds, (seeds - starts[:, pair]).min(axis=0), backwards=True)
+    prefix = hashes.common_extension(*starts, lengths.min(axis=0))
+    suffix = hashes.common_extension(*ends, lengths.min(axis=0), backwards=True)
+    owner, start, end = _shared_stretches(hashes, count)
+    longest = _longest_passages(hashes, owner, start, end, np.maximum(prefix, suffix))
 
-    covered = np.min([_covered(side - before, side + after, pair, count) for side in seeds], axis=0)
+    start = np.concatenate([start, *starts, *(ends - suffix)])
+    end = np.concatenate([end, *(starts + prefix), *ends])
+    owner = np.concatenate([owner, np.tile(np.arange(2 * count), 2)])
+    covered = _covered(start, end, owner, 2 * count).reshape(2, count).min(axis=0)
     longer = lengths.max(axis=0)
-    longest = np.zeros(count, np.int64)
-    np.maximum.at(longest, pair, before + after)
     digests = pa.array(hashes.digests(hashes.starts, hashes.lengths), pa.string())
     return batches.struct_array(
         left_fingerprint=digests[:count],
         right_fingerprint=digests[count:],
-        common_prefix=after[:count],
-        common_suffix=before[count : 2 * count],
+        common_prefix=prefix,
+        common_suffix=suffix,
         longest_passage=longest,
         likeness=np.divide(covered, longer, where=longer > 0, out=np.ones(count)),
     )
 
 
-def _shared_anchors(hashes: PrefixHashes, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pair, and the positions on both sides, of the first anchor of each shared passage."""
-    codes = hashes.codes
-    mixed = ((codes[:-2] << 14) + (codes[1:-1] << 7) + codes[2:]) * np.uint32(0x9E3779B1)
-    at = np.flatnonzero(mixed < 1 << (32 - ANCHOR_BITS))
-    ends = hashes.starts + hashes.lengths
-    owner = np.repeat(np.arange(2 * count), np.diff(np.searchsorted(at, ends), prepend=0))
-    is_inside = at + ANCHOR_LENGTH <= ends[owner]
-    at, owner = at[is_inside], owner[is_inside]
+def _shared_stretches(hashes: PrefixHashes, count: int) -> tuple[np.ndarray, ...]:
+    """The text, start and end of each run of spans that the other text of the pair has too."""
+    owner = np.repeat(np.arange(2 * count), hashes.lengths)
+    # The pair's number stands above the 21 bits of a code point, so spans meet only in their pair.
+    pairs = np.tile(np.arange(count, dtype=np.uint64) << np.uint64(21), 2)
+    keys = (np.repeat(pairs, hashes.lengths) + hashes.codes) * batches.MULTIPLIER
+    for half in (1 << bit for bit in range(PASSAGE_BITS)):
+        keys = keys[:-half] * np.uint64(pow(int(batches.MULTIPLIER), half, 1 << 64)) + keys[half:]
 
-    keys = (owner % count << 31) + hashes.arrays[0].span(at, ANCHOR_LENGTH).view(np.int64)
-    on_left = np.searchsorted(owner, count)
-    partner = pc.index_in(keys[:on_left], pa.array(keys[on_left:])).fill_null(-1).to_numpy()
-    met = np.flatnonzero(partner >= 0)
-    pair, a, b = owner[met], at[met], at[on_left + partner[met]]
+    at = np.flatnonzero(owner[: len(keys)] == owner[PASSAGE_LENGTH - 1 :])
+    left, right = np.split(keys[at], [np.searchsorted(at, hashes.lengths[:count].sum())])
+    on_left = _is_among(left, right)
+    at = at[np.concatenate([on_left, _is_among(right, left[on_left])])]
+    first, last = at[np.diff(at, prepend=-2) != 1], at[np.diff(at, append=-2) != 1]
+    return owner[first], first, last + PASSAGE_LENGTH
 
-    # An anchor adds nothing if the passage of the one before it runs on past its end.
-    reach = np.diff(a) + ANCHOR_LENGTH
-    may_follow = np.flatnonzero((np.diff(pair) == 0) & (b[:-1] + reach <= ends[count + pair[1:]]))
-    follows = may_follow[hashes.equal(a[may_follow], b[may_follow], reach[may_follow])] + 1
-    return np.delete(pair, follows), np.delete(np.stack([a, b]), follows, axis=1)
 
+def _longest_passages(
+    hashes: PrefixHashes, owner: np.ndarray, start: np.ndarray, end: np.ndarray, known: np.ndarray
+) -> np.ndarray:
+    """The length of each pair's longest shared passage, or ``known`` if that is more.
 
-def _covered(start: np.ndarray, end: np.ndarray, pair: np.ndarray, count: int) -> np.ndarray:
-    """The length of the union of each pair's spans. Those of different pairs never overlap."""
+    A stretch may be pieced together from passages that lie apart in the other text. Its length is
+    therefore a bound, which is tried first; if it fails, the search halves.
+    """
+    count = len(known)
+    bounds = np.zeros(2 * count, np.int64)
+    np.maximum.at(bounds, owner, end - start)
+    low, high = known, bounds.reshape(2, count).min(axis=0)
+    tried, pair = high, owner % count
+    while (is_open := low < high).any():
+        places = np.maximum(end - start - tried[pair] + 1, 0) * is_open[pair]
+        at, own = batches.ranges(start, places), np.repeat(pair, places)
+        keys = own.astype(np.uint64)
+        for array in hashes.arrays[:2]:
+            keys = (keys * batches.MULTIPLIER + array.span(at, tried[own])) * batches.MULTIPLIER
+        cut = places[owner < count].sum()
+        is_met = np.bincount(own[:cut][_is_among(keys[:cut], keys[cut:])], minlength=count) > 0
+        low, high = np.where(is_met, tried, low), np.where(is_met, high, tried - 1)
+        tried = (low + high + 1) // 2
+    return low
+
+
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which hashes are among the others. A table of their leading bits rules most out cheaply."""
+    bits = len(others).bit_length() + 3
+    shift, is_used = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+    is_used[(others >> shift).view(np.int64)] = True
+    found = is_used[(keys >> shift).view(np.int64)]
+    found[found] = pc.is_in(keys[found], pa.array(others)).to_numpy(zero_copy_only=False)
+    return found
+
+
+def _covered(start: np.ndarray, end: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The length of the union of each text's spans. Those of different texts never overlap."""
     order = np.argsort(start, kind="stable")
     start, end = start[order], end[order]
     reached = np.concatenate([[0], np.maximum.accumulate(end)[:-1]])
-    return np.bincount(pair[order], np.maximum(end - np.maximum(start, reached), 0), count)
+    return np.bincount(owner[order], np.maximum(end - np.maximum(start, reached), 0), count)

@@ -1,3 +1,5 @@
+import random
+from difflib import SequenceMatcher
 from os.path import commonprefix
 
 import numpy as np
@@ -85,3 +87,26 @@ def test_likeness_is_the_share_of_shared_passages(spark):
         assert (found.left_fingerprint == found.right_fingerprint) == (old == new)
     assert compared(spark, [(f"<{a}|{b}>", f"[{b}]")])[0].longest_passage == 1000
     assert compared(spark, [("", "")])[0].likeness == 1.0
+
+
+def test_every_shared_passage_is_found_whatever_its_letters(spark):
+    passages = [prose(n, 20)[:32] for n in range(100)] + [f"{word} " * 500 for word in "abcdef"]
+    pairs = [(f"<{passage}>", f"[{passage}]") for passage in passages]
+    for passage, found in zip(passages, compared(spark, pairs)):
+        assert found.longest_passage == len(passage)
+        assert found.likeness == pytest.approx(len(passage) / (len(passage) + 2))
+
+
+def test_repeated_and_reordered_passages_equal_a_plain_comparison(spark):
+    def covered(text, other):
+        starts = (i for i in range(len(text) - 31) if text[i : i + 32] in other)
+        return len({i + step for i in starts for step in range(32)})
+
+    draw, pieces = random.Random(1), [prose(1, 9), prose(2, 4), "ab" * 12, "a" * 20, "😀"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(300)]
+    pairs = [(f"<{old}>", f"[{new}]") for old, new in zip(texts[::2], texts[1::2])]
+    for (old, new), found in zip(pairs, compared(spark, pairs)):
+        longest = SequenceMatcher(None, old, new, autojunk=False).find_longest_match().size
+        shared = min(covered(old, new), covered(new, old))
+        assert found.longest_passage == (longest if longest >= 32 else 0)
+        assert found.likeness == pytest.approx(shared / max(len(old), len(new)))
