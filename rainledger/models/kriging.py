@@ -5,12 +5,17 @@ number. Every station therefore counts, while the work of kriging depends on the
 year is one system over all its occupied cells, and the years are solved side by side. The system
 takes 100 MB if all land is gauged, and 860 MB if every cell is. Far from any station the map falls
 back to the year's mean, with the field's full spread as its error.
+
+The solved systems are stored as blocks of rows. Each block meets each tile of its year's map, in
+any task, and a cell's estimate is the sum of what the blocks contribute to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +25,13 @@ from rainledger.session import spread
 from rainledger.sources.storage import materialise
 
 CELL = ["yy", "grid_row", "grid_col", "latitude", "longitude"]
-FIELD = (
-    "yy int, grid_row int, grid_col int, latitude double, longitude double, "
-    "mean double, variance double, n_stations bigint"
+BLOCKS = (
+    "yy int, block int, year_mean double, places array<double>, counts array<bigint>, "
+    "coefficients array<double>, precision array<double>"
 )
+PARTS = "yy int, cell int, mean double, explained double, n_stations bigint"
 CELLS_AT_ONCE = 512
+GRID_ROWS_PER_TILE = 9
 
 
 def krige(located_means: DataFrame, variogram: Variogram | None = None) -> DataFrame:
@@ -38,16 +45,28 @@ def krige(located_means: DataFrame, variogram: Variogram | None = None) -> DataF
     values = materialise(located_means.select("yy", "latitude", "longitude", value))
     variogram = variogram or learn_variogram(values)
 
-    def solve(observed: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-        return _solve_year(observed, cells, variogram)
-
-    observed, cells = (
-        spread(rows, "yy").groupBy("yy")
-        for rows in (_cell_observations(values), _all_cells(values.select("yy").distinct()))
+    def solve(observed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _solve_year(pa.Table.from_batches(observed), variogram)
+
+    def predict(pairs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pairs:
+            yield from (_predict_tile(pair, variogram) for pair in batch.to_struct_array())
+
+    observed = spread(_cell_observations(values), "yy").groupBy("yy")
+    blocks = materialise(observed.applyInArrow(solve, BLOCKS))
+    cells = materialise(_all_cells(values.select("yy").distinct()))
+    tiles = cells.groupBy("yy", "tile").agg(F.collect_list(F.struct("cell", *geo.AXES)).alias("at"))
+    numbers = F.sequence(F.lit(0), F.lit((geo.GRID_ROWS - 1) // GRID_ROWS_PER_TILE))
+    copies = spread(blocks.withColumn("tile", F.explode(numbers)), "yy", "tile")
+    parts = copies.join(spread(tiles, "yy", "tile"), ["yy", "tile"]).mapInArrow(predict, PARTS)
+    sums = parts.groupBy("yy", "cell").agg(
+        F.sum("mean").alias("mean"),
+        F.greatest(variogram.sill - F.sum("explained"), F.lit(0.0)).alias("variance"),
+        F.sum("n_stations").alias("n_stations"),
     )
     gauge_variance = F.col("variance") + variogram.nugget
     expected = F.exp(F.col("mean") + gauge_variance / 2)
-    field = observed.cogroup(cells).applyInPandas(solve, FIELD)
+    field = cells.join(sums, ["yy", "cell"])
     return field.select(
         *CELL,
         F.greatest(expected - 1, F.lit(0.0)).alias("avg_prcp"),
@@ -76,34 +95,58 @@ def _all_cells(years: DataFrame) -> DataFrame:
     return (
         years.withColumn("grid_row", each_below(geo.GRID_ROWS))
         .withColumn("grid_col", each_below(geo.GRID_COLUMNS))
+        .withColumn("cell", F.col("grid_row") * geo.GRID_COLUMNS + F.col("grid_col"))
+        .withColumn("tile", F.floor(F.col("grid_row") / GRID_ROWS_PER_TILE).cast("int"))
         .withColumn("latitude", geo.row_latitude(F.col("grid_row")))
         .withColumn("longitude", geo.column_longitude(F.col("grid_col")))
         .withColumns(geo.cartesian(F.col("latitude"), F.col("longitude")))
     )
 
 
-def _solve_year(observed: pd.DataFrame, cells: pd.DataFrame, variogram: Variogram) -> pd.DataFrame:
-    """The field's mean and variance at every cell's centre, from all of one year's observations."""
-    places, counts = observed[list(geo.AXES)].to_numpy(), observed.n_stations.to_numpy()
+def _solve_year(observed: pa.Table, variogram: Variogram) -> Iterator[pa.RecordBatch]:
+    """The inverse of one year's covariances, and its coefficients, in blocks of rows."""
+    places = np.column_stack([observed[axis].to_numpy() for axis in geo.AXES])
+    counts, values = observed["n_stations"].to_numpy(), observed["value"].to_numpy()
+    between = np.vstack([variogram.covariance(away) for away in _distances(places, places)])
+    between[np.diag_indices_from(between)] += variogram.nugget / counts
+    precision, year_mean = np.linalg.inv(between), values.mean()
+
+    for block, start in enumerate(range(0, len(places), CELLS_AT_ONCE)):
+        own = slice(start, start + CELLS_AT_ONCE)
+        yield pa.record_batch(
+            {
+                "yy": pa.repeat(observed["yy"][0], 1),
+                "block": pa.array([block], pa.int32()),
+                "year_mean": [year_mean],
+                "places": [places.ravel()],
+                "counts": [counts[own]],
+                "coefficients": [precision[own] @ (values - year_mean)],
+                "precision": [precision[own].ravel()],
+            }
+        )
 
-    def distances(rows: pd.DataFrame):
-        for start in range(0, len(rows), CELLS_AT_ONCE):
-            block = rows.iloc[start : start + CELLS_AT_ONCE]
-            offsets = block[list(geo.AXES)].to_numpy()[:, np.newaxis] - places
-            yield block, np.linalg.norm(offsets, axis=2)
 
-    between = np.vstack([variogram.covariance(away) for _, away in distances(observed)])
-    between[np.diag_indices_from(between)] += variogram.nugget / counts
-    precision, year_mean = np.linalg.inv(between), observed.value.mean()
+def _predict_tile(pair: pa.StructScalar, variogram: Variogram) -> pa.RecordBatch:
+    """What one block adds to the mean, explained variance and stations of each cell of a tile."""
+    places, counts, coefficients, precision = (
+        pair[name].values.to_numpy() for name in ("places", "counts", "coefficients", "precision")
+    )
+    places, precision = places.reshape(-1, len(geo.AXES)), precision.reshape(len(counts), -1)
+    cells, *axes = pair["at"].values.flatten()
+    start = pair["block"].as_py() * CELLS_AT_ONCE
+    own, base = slice(start, start + len(counts)), 0.0 if start else pair["year_mean"].as_py()
 
-    estimates = []
-    for block, away in distances(cells):
+    parts = []
+    for away in _distances(np.column_stack([axis.to_numpy() for axis in axes]), places):
         towards = variogram.covariance(away)
-        weights = towards @ precision
-        estimate = block[CELL].assign(
-            mean=year_mean + weights @ (observed.value.to_numpy() - year_mean),
-            variance=(variogram.sill - (weights * towards).sum(axis=1)).clip(min=0),
-            n_stations=(away <= variogram.reach_km) @ counts,
-        )
-        estimates.append(estimate)
-    return pd.concat(estimates)
+        explained = ((towards @ precision.T) * towards[:, own]).sum(axis=1)
+        n_stations = (away[:, own] <= variogram.reach_km) @ counts
+        parts.append((base + towards[:, own] @ coefficients, explained, n_stations))
+    columns = [pa.repeat(pair["yy"], len(cells)), cells, *map(np.concatenate, zip(*parts))]
+    return pa.record_batch(columns, ["yy", "cell", "mean", "explained", "n_stations"])
+
+
+def _distances(points: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+    """The chords from the points to all places, for some of the points at a time."""
+    for start in range(0, len(points), CELLS_AT_ONCE):
+        yield np.linalg.norm(points[start : start + CELLS_AT_ONCE, np.newaxis] - places, axis=2)
