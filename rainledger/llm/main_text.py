@@ -2,6 +2,7 @@
 
 Every subtree of every page is hashed, and Spark counts on how many of a host's pages each hash
 occurs. Subtrees that recur are the host's template and are deleted, whatever they are called.
+They are also counted within each section and each layout, which may have templates of their own.
 What differs from page to page, like reader comments, cannot be counted away; it goes afterwards if
 the markup declares it.
 """
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import batches, frames, html_tree, text
 from rainledger.llm.html_tree import Node
-from rainledger.llm.page_layout import Layout, read_layout
+from rainledger.llm.page_layout import Layout, read_layout, skeleton
 from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
 # A shorter subtree of the body, such as a heading or a table cell, recurs by coincidence.
 MIN_BODY_CHARS = 20
-SUBTREES = "body array<long>, frame array<long>"
-ARROW_SUBTREES = pa.struct({"body": pa.list_(pa.int64()), "frame": pa.list_(pa.int64())})
+ZONES = ("body", "frame")
+SUBTREES = "body array<long>, frame array<long>, layout string"
+ARROW_SUBTREES = pa.struct(dict.fromkeys(ZONES, pa.list_(pa.int64())) | {"layout": pa.string()})
 EXTRACT = "text string, template_chars long"
 ARROW_EXTRACT = pa.struct({"text": pa.string(), "template_chars": pa.int64()})
 
@@ -35,7 +37,8 @@ class Recurrence:
 
     It needs ``min_pages``, and a share of the pages: a small one in the frame around the body,
     where menus and adverts rotate, and a large one in the body, where articles also quote each
-    other. The shares bound a template at so many times the subtrees of an average page.
+    other. A page loses what recurs that often in any group that it belongs to: its host, each
+    folder on its path, and the host's pages of the same layout.
     """
 
     min_pages: int = 5
@@ -52,48 +55,78 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Null or empty ``html`` gives an empty text. Pages without a host share no template. Copies of a
     page count once, and repeated rows each get their own, equal result.
     """
-    templates = materialise(site_templates(pages, recurrence))
-    hosted = pages.select("page_id", "url", "html", text.url_host("url").alias("host"))
-    hashes = templates.agg(F.sum(F.size("body") + F.size("frame"))).first()[0] or 0
-    if frames.may_broadcast(pages.sparkSession, hashes):
-        joined = hosted.join(F.broadcast(templates), "host", "left")
-    else:
-        joined = lookup(hosted, templates, "host", "left")
+    hosted = pages.select("page_id", "url", "html").withColumns(
+        {"host": text.url_host("url"), "page": F.xxhash64("url", "html")}
+    )
+    joined = hosted
+    for key, templates in zip(("host", "page"), _templates(hosted, recurrence)):
+        hashes = templates.agg(F.sum(F.size("body") + F.size("frame"))).first()[0] or 0
+        templates = templates.withColumnsRenamed({zone: f"{key}_{zone}" for zone in ZONES})
+        if frames.may_broadcast(pages.sparkSession, hashes):
+            joined = joined.join(F.broadcast(templates), key, "left")
+        else:
+            joined = lookup(joined, templates, key, "left")
     extract = batches.chunked_udf(_extract_texts, EXTRACT)
-    found = extract(batches.readable("html"), batches.readable("host"), "body", "frame")
+    lists = "host_body", "host_frame", "page_body", "page_frame"
+    found = extract(batches.readable("html"), batches.readable("host"), *lists)
     return joined.select("page_id", "url", found.alias("found")).select("page_id", "url", "found.*")
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per ``host``, the hashes of the subtrees that recur in the ``body`` and in the ``frame``."""
-    subtrees = batches.chunked_udf(_hash_subtrees, SUBTREES)(batches.readable("html"))
-    hosted = pages.select(text.url_host("url").alias("host"), "html").where(F.col("host") != "")
-    hashed = hosted.select("host", subtrees.alias("subtrees"))
-    # Both zones carry the body's hash, so that an article counts once under whatever address.
-    zones = F.array(
-        *(
-            F.struct(F.lit(zone).alias("zone"), F.col(f"subtrees.{zone}").alias("hashes"))
-            for zone in ("body", "frame")
-        )
-    )
-    variants = hashed.select("host", F.xxhash64("subtrees.body").alias("article"), F.inline(zones))
+def _templates(hosted: DataFrame, recurrence: Recurrence) -> tuple[DataFrame, DataFrame]:
+    """The hashes of recurring subtrees in ``body`` and ``frame``, per ``host`` and per ``page``.
+
+    A page lists only what its sections and layout add, so no row grows with the number of those.
+    """
+    zones = _grouped_zones(hosted)
     # The null that is added to each list counts the pages themselves.
     listed = F.explode(F.array_append("hashes", F.lit(None))).alias("hash")
-    occurrences = variants.distinct().select("host", "zone", listed)
-    counts = occurrences.groupBy("host", "zone", "hash").count()
+    place = ["host", "group", "zone"]
+    occurrences = zones.drop("page").distinct().select(*place, listed)
+    counts = occurrences.groupBy(*place, "hash").count()
     counts = materialise(counts.where(F.col("count") >= recurrence.min_pages))
 
     totals = counts.where(F.col("hash").isNull()).drop("hash").withColumnRenamed("count", "pages")
     in_body = F.col("zone") == "body"
     share = F.when(in_body, recurrence.body_share).otherwise(recurrence.frame_share)
-    counted = lookup(counts.where(F.col("hash").isNotNull()), totals, ["host", "zone"])
-    recurring = counted.where(F.col("count") >= share * F.col("pages"))
-    return recurring.groupBy("host").agg(
-        F.collect_list(F.when(in_body, F.col("hash"))).alias("body"),
-        F.collect_list(F.when(~in_body, F.col("hash"))).alias("frame"),
+    counted = lookup(counts.where(F.col("hash").isNotNull()), totals, place)
+    recurring = materialise(counted.where(F.col("count") >= share * F.col("pages")))
+
+    is_host = F.col("group") == ""
+    of_hosts = recurring.where(is_host).select("host", "zone", "hash")
+    of_parts = recurring.where(~is_host).select(*place, "hash")
+    added = materialise(lookup(of_parts, of_hosts, of_hosts.columns, "left_anti"))
+    affected = lookup(zones, materialise(added.select(place).distinct()), place, "left_semi")
+    subtrees = affected.select("page", *place, F.explode("hashes").alias("hash"))
+    of_pages = lookup(subtrees, added, [*place, "hash"], "left_semi")
+    lists = [F.collect_set(F.when(F.col("zone") == own, F.col("hash"))).alias(own) for own in ZONES]
+    return (
+        materialise(of_hosts.groupBy("host").agg(*lists)),
+        materialise(of_pages.groupBy("page").agg(*lists)),
     )
 
 
+def _grouped_zones(hosted: DataFrame) -> DataFrame:
+    """The ``hashes`` of each ``page`` and ``zone``, once per ``group``; the host's own is empty."""
+    subtrees = batches.chunked_udf(_hash_subtrees, SUBTREES)(batches.readable("html"))
+    hashed = hosted.where(F.col("host") != "").select(
+        "host", "page", text.url_path("url").alias("path"), subtrees.alias("subtrees")
+    )
+    depths = F.sequence(F.lit(0), F.regexp_count("path", F.lit("/")))
+    steps = F.split("path", "/")
+    folders = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    groups = F.array_append(F.array_distinct(folders), F.col("subtrees.layout"))
+    zones = F.array(
+        *(
+            F.struct(F.lit(zone).alias("zone"), F.col(f"subtrees.{zone}").alias("hashes"))
+            for zone in ZONES
+        )
+    )
+    grouped = materialise(hashed).withColumn("group", F.explode(groups))
+    # Both zones carry the body's hash, so that an article counts once under whatever address.
+    article = F.xxhash64("subtrees.body").alias("article")
+    return grouped.select("host", "group", "page", article, F.inline(zones))
+
+
 def _hashes(nodes: list[Node]) -> list[int]:
     """Each node's digest as a signed number; 0 for one without text."""
     return np.frombuffer(b"".join([node.digest or bytes(8) for node in nodes]), "<i8").tolist()
@@ -103,24 +136,28 @@ def _hash_subtrees(pages: pa.Array) -> pa.Array:
     rows = []
     for page in pages.to_pylist():
         nodes = html_tree.parse(page)
-        body, frame = set(), set()
-        for node, digest, in_body in zip(nodes, _hashes(nodes), read_layout(nodes).in_body):
+        body, frame, layout = set(), set(), read_layout(nodes)
+        for node, digest, in_body in zip(nodes, _hashes(nodes), layout.in_body):
             if not in_body:
                 frame.add(digest)
             elif node.chars >= MIN_BODY_CHARS:
                 body.add(digest)
-        rows.append((sorted(body - {0}), sorted(frame - {0})))
+        rows.append((sorted(body - {0}), sorted(frame - {0}), skeleton(page, nodes, layout)))
     return pa.array(rows, ARROW_SUBTREES)
 
 
-def _extract_texts(pages: pa.Array, hosts: pa.Array, body: pa.Array, frame: pa.Array) -> pa.Array:
+def _extract_texts(
+    pages: pa.Array, hosts: pa.Array, body: pa.Array, frame: pa.Array, *added: pa.Array
+) -> pa.Array:
     rows, templates = [], {}
     for row, (page, host) in enumerate(zip(pages.to_pylist(), hosts.to_pylist())):
         if host not in templates:
             lists = body[row].values, frame[row].values
             templates[host] = [set(own.to_numpy().tolist() if own else ()) for own in lists]
         nodes = html_tree.parse(page)
-        rows.append(_without_template(nodes, read_layout(nodes), *templates[host]))
+        extras = (zone[row].as_py() for zone in added)
+        template = (own.union(more) if more else own for own, more in zip(templates[host], extras))
+        rows.append(_without_template(nodes, read_layout(nodes), *template))
     return pa.array(rows, ARROW_EXTRACT)
 
 

@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import xxhash
+
 from rainledger.llm.html_tree import Node, is_hidden
 
 # Tags, ARIA roles and words in classes or ids that declare an element not to be the article.
@@ -26,6 +28,8 @@ DISCUSSION_HEADING = re.compile(
     r"(?i)(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios)"
     r"(?: \(\d+\))?:?"
 )
+LANGUAGE = re.compile(r"""<html\b[^<>]*?\blang=["']?([a-z-]+)""", re.ASCII | re.IGNORECASE)
+NUMBER = re.compile("[0-9]+")
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 CONTAINERS = frozenset(["article", "div", "form", "section"])
 LISTS = frozenset(["ul", "ol"])
@@ -68,6 +72,22 @@ def read_layout(nodes: list[Node]) -> Layout:
     return Layout(in_body, furniture)
 
 
+def skeleton(page: str, nodes: list[Node], layout: Layout) -> str:
+    """A hash that pages of one layout share: of their language and the nesting of their frame.
+
+    Texts, numbers in classes and the markup inside the body do not count, so that articles are
+    never grouped by what they say.
+    """
+    paths = {0: b""}
+    for i, node in enumerate(nodes):
+        if node.tag and not layout.in_body[node.parent]:
+            classes = NUMBER.sub("", DESCRIPTIVE_CLASS.sub("", node.attributes.get("class", "")))
+            name = " ".join([node.tag, *classes.split()])
+            paths[i] = xxhash.xxh3_64_digest(paths[node.parent] + name.encode())
+    language = declared[1].lower() if (declared := LANGUAGE.search(page)) else ""
+    return xxhash.xxh3_64_hexdigest(b"".join([language.encode(), *sorted(set(paths.values()))]))
+
+
 def _inside(nodes: list[Node], roots: set[int]) -> list[bool]:
     inside = [0 in roots]
     for i, node in enumerate(nodes[1:], 1):

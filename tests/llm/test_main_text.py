@@ -34,6 +34,23 @@ def test_subtrees_go_where_they_recur_on_their_own_host(spark, without_broadcast
     assert elsewhere.startswith("Home\nArchive\n") and elsewhere.endswith("Made in Dunmarsh")
 
 
+def test_a_section_has_a_template_of_its_own(spark):
+    notice = "Our news desk is open every weekday."
+    articles = [[prose(n, 40), prose(-n, 30)] for n in range(1, 21)]
+    bodies = [[*own, notice] for own in articles[:15]] + articles[15:]
+    urls = [f"http://a.example/en/{'news' if n < 14 else 'blog'}/{n}/" for n in range(20)]
+    texts = extracted(spark, zip(urls, ("<article><p>" + "<p>".join(own) for own in bodies)))
+    assert texts == ["\n".join(own) for own in articles[:14] + bodies[14:]]
+
+
+def test_a_rare_layout_has_a_template_of_its_own(spark):
+    articles = [prose(n, 40) for n in range(400)]
+    pages = [f"<div>Made in Dunmarsh</div><div><p>{own}</div>" for own in articles[:6]]
+    pages += [f"<article><p>{own}</article>" for own in articles[6:]]
+    rows = [(f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    assert extracted(spark, rows) == articles
+
+
 def test_a_host_of_copies_keeps_its_body_whole(spark):
     article = [prose("a", 60), prose("b", 60)]
     exact = [(f"http://a.example/{n}", f"<p>{article[0]}<p>{article[1]}") for n in range(9)]
