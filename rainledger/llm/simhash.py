@@ -160,7 +160,8 @@ def _verified_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
     right = variants.where(hidden >= opposite).select(
         F.xxhash64("signature", opposite), "fingerprint"
     )
-    met = left.toDF("key", "a").join(right.toDF("key", "b"), "key")
+    # Spark does not reckon with a row per bit, and would broadcast all variants unmeasured.
+    met = left.toDF("key", "a").join(right.toDF("key", "b").hint("merge"), "key")
     close = met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
     return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 

@@ -8,6 +8,7 @@ import xxhash
 
 from rainledger.llm import queries, simhash
 from rainledger.llm.tables import read_table
+from tests.executions import traffic
 from tests.llm.corpus import TEXTS, bag, odd_texts, prose, table, with_clashing_columns
 
 
@@ -74,6 +75,13 @@ def test_signatures_find_every_close_pair_also_in_a_crowd(spark, distance, crowd
     assert expected and bag(simhash.close_pairs(frame, distance, crowd)) == expected
 
 
+def test_the_variants_of_fingerprints_are_never_broadcast(spark):
+    values = spark.range(500).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint")
+    with traffic(spark) as moved:
+        assert len(simhash.close_pairs(values).collect()) == 250
+    assert moved.shuffles and not moved.broadcasts
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(table(spark, TEXTS)).collect() == []
 
