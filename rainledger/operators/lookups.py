@@ -45,7 +45,8 @@ def lookup(
     ways = F.coalesce(WAYS, F.lit(1))
     dealt = dealt.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), ways).alias(SALT))
     copied = copied.select(*table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias(SALT))
-    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+    # Spark would still broadcast a side whose compressed files are within the threshold.
+    return dealt.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def _size_as_text(table: DataFrame) -> int:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainledger.operators.lookups import lookup
+from rainledger.sources.storage import materialise
 
 
 @pytest.fixture
@@ -52,6 +53,12 @@ def test_bytes_and_not_rows_decide_on_a_broadcast(spark, rows, plain_shuffles):
     assert "SortMergeJoin" in joins_of(lookup(rows, wide, "key"))
 
 
+def test_a_large_table_in_small_files_is_not_broadcast(spark, configure, rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    padded = materialise(spark.range(0, 500, 1, 1).selectExpr("id AS key", "space(900) AS pad"))
+    assert "SortMergeJoin" in joins_of(lookup(rows, padded, "key"))
+
+
 def test_no_rows(rows, table, plain_shuffles):
     assert lookup(rows.where("id < 0"), table, "key", "left").collect() == []
 
