@@ -5,10 +5,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from rainledger.operators import daily, gauges
 from rainledger.operators.components import connected_components
 from rainledger.plans import consolidation, training
 from tests import made_up
 from tests.compare import assert_rows
+from tests.executions import traffic
 from tests.made_up import FEED_START, frame, numbered, rain
 from tests.plain import PLAIN
 from tests.plain.world import World
@@ -47,6 +49,16 @@ def test_ids_of_one_gauge_are_chained_and_spliced(spark, tmp_path):
     assert [row.prcp for row in merged.collect()] == amounts[:40] + [0] * 4 + amounts[44:]
 
 
+def test_matching_gauges_broadcasts_neither_their_days_nor_their_months(spark):
+    reports = [row for station in "AB" for row in rain(station, START, range(1, 1500))]
+    months = daily.station_months(made_up.observations(spark, reports))
+    places = [("A", 45.0, 10.0), ("B", 45.01, 10.0)]
+    positions = frame(spark, "station string, latitude double, longitude double", places)
+    with traffic(spark) as moved:
+        assert_rows(gauges.matching_stations(months, positions, 5.0), [("A", "B")])
+    assert moved.shuffles and max(moved.broadcasts, default=0) <= 8 * len(places)
+
+
 def test_the_network_is_that_of_a_walk_down_the_ranking_and_serves_as_a_catalogue(spark, tmp_path):
     chance = random.Random(4)
     places = [(chance.gauss(45, 1), chance.gauss(10, 1.5)) for _ in range(150)]
