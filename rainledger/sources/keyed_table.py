@@ -131,10 +131,18 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, version string, bucket int")
         return reader.option("basePath", self.path).parquet(*folders).select(*self._empty.columns)
 
+    def _gather(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        """Add ``bucket`` and bring each part together, or every task would write a file to each."""
+        placed = rows.withColumn("bucket", self._bucket(manifest))
+        # Rebalancing splits a part that a busy station makes too large, but Spark ignores it
+        # without adaptive execution, as in the batches of a stream that has state.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return placed.hint("rebalance", *self._levels)
+        return placed.repartition(*self._levels)
+
     def _write(self, rows: DataFrame, version: str, before: Manifest, kept: dict[str, str]) -> None:
         folder = f"{self.path}/{version}"
-        # Rebalancing gathers each part, but splits one that a busy station makes too large.
-        placed = rows.withColumn("bucket", self._bucket(before)).hint("rebalance", *self._levels)
+        placed = self._gather(rows, before)
         order = [*self._levels, self.bucket_by] if self.bucket_by else self._levels
         storage.write_divided(placed.sortWithinPartitions(order), folder, self._levels, "append")
         parts = kept | dict.fromkeys(self._written_parts(version), version)

@@ -23,12 +23,18 @@ def stream_observation_state(
 ) -> DataFrame:
     """Maintain the current value of every key in the feed, whatever order its changes come in.
 
-    Spark's state holds each key's winner, and a batch rewrites only the parts that it touches.
+    The stored table holds each key's winner, so executors keep none in memory between batches. A
+    batch reads and rewrites only the parts that it touches.
     """
-    with Streams(spark, output_dir, every) as streams:
-        state = streams.outputs.keyed_table("state")
+    streams = Streams(spark, output_dir, every)
+    state = streams.outputs.keyed_table("state")
+
+    def weigh(batch: DataFrame, _: int) -> None:
+        state.upsert(changes.winners(batch, state.read(near=yearly.with_year(batch))))
+
+    with streams:
         feed = Inputs(spark, input_dir).stream(FEED, files_per_batch)
-        streams.each_batch("state", changes.winners(feed), lambda won, _: state.upsert(won))
+        streams.each_batch("winners", feed, weigh)
     return state.read().select(*OBSERVATION_KEY, "update_id", "deleted", "value", "qflag")
 
 

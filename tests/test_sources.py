@@ -81,6 +81,14 @@ def test_a_stopped_write_to_a_keyed_table_is_never_read(spark, tmp_path):
     assert_rows(table.read(), [("a", 1, 1), ("b", 1, 3)])
 
 
+def test_a_part_is_one_file_without_adaptive_execution(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = frame(spark, ROWS, [(str(n), n % 2, n) for n in range(200)]).repartition(4)
+    KeyedTable(spark, str(tmp_path), ROWS, ["name"], "name", by_year=True).replace(rows)
+    files = data_files(tmp_path)
+    assert len(files) == len({file.parent for file in files})
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = storage.materialise(spark.range(3))
     shared = urlparse(storage.shared_folder(spark)).path

@@ -8,7 +8,7 @@ from rainledger.sources import storage
 from rainledger.streaming import deliveries, feed, serving
 from tests import made_up
 from tests.compare import assert_matches_definition, assert_rows
-from tests.files import stopped_before_marking
+from tests.files import data_files, stopped_before_marking
 from tests.made_up import FEED_START
 
 # Each stream, the input that arrives, and the table its batches write last (None: the file sink).
@@ -55,6 +55,15 @@ def test_batches_and_restarts_change_nothing(
     assert not spark.streams.active
 
 
+def test_the_winners_are_kept_only_in_their_table_with_a_file_to_each_part(spark, tmp_path):
+    rows = [(n, FEED_START, "insert", f"AA{n}", 20120101, "PRCP", n) for n in range(200)]
+    folder = made_up.write_tables(tmp_path / "input", observation_updates=rows)
+    assert feed.stream_observation_state(spark, folder, str(tmp_path)).count() == 200
+    files = data_files(tmp_path / "state")
+    assert len(files) == len({file.parent for file in files})
+    assert not list(tmp_path.glob("checkpoints/*/state"))
+
+
 def test_a_landing_folder_of_text_is_split_into_reports_and_quarantine(spark, raw_folder, tmp_path):
     # A deliberately broken line, made up for the test.
     (raw_folder / "data/late.csv").write_text("AA000000001;20000103;PRCP;1\n")
