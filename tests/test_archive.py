@@ -1,16 +1,17 @@
 """Loading and amending the archive over several runs, and its approximate profiles."""
 
 import gzip
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from rainledger.operators import sketches
+from rainledger.operators import packing, sketches
 from rainledger.plans import archive
 from rainledger.sources import storage
 from rainledger.sources.deliveries import DeliveryStore
 from tests import made_up
 from tests.compare import assert_matches_definition, assert_rows, database, rows_of
+from tests.executions import traffic
 from tests.files import data_files, files_read_by, stopped_before_marking
 from tests.plain.world import Report, World, grouped
 
@@ -93,6 +94,27 @@ def test_compaction_keeps_one_of_the_best_reports_of_each_key(spark, odd_world):
         assert (n_rows, n_values) == (len(own), len({report.value for report in own} - {None}))
 
 
+def test_bundles_keep_every_report_and_stay_within_a_batch(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [("A", n % 5 or None, "PRCP", n % 3 or None, None if n % 9 else "T") for n in range(200)]
+    reports = made_up.observations(spark, rows)
+    bundles = packing.bundle(reports)
+    assert max(len(row.date) for row in bundles.collect()) == 7
+    unfolded = packing.unbundle(bundles).select(reports.columns)
+    assert Counter(unfolded.collect()) == Counter(reports.collect())
+
+
+def test_an_upsert_does_not_shuffle_the_archive_report_by_report(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reports = made_up.rain("A", made_up.FEED_START.date(), [5] * 2000)
+    change = (1, made_up.FEED_START, "update", "A", 20120505, "PRCP", 77)
+    folder = made_up.write_tables(tmp_path, observations=reports * 2, observation_updates=[change])
+    with traffic(spark) as moved:
+        found = archive.observation_upsert(spark, folder).collect()
+    assert Counter(row.value for row in found) == {5: 3998, 77: 1}
+    assert 0 < sum(moved.shuffles) < 200
+
+
 @pytest.mark.parametrize("job", [archive.observation_upsert, archive.yearly_mean_refresh])
 def test_a_change_at_one_station_touches_only_its_bucket(
     spark, odd_world, tmp_path, monkeypatch, job
