@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import dates, day_sets
-from rainledger.operators import packing
+from rainledger.operators import packing, sieve
 from rainledger.operators.countries import with_country_code
 from rainledger.operators.yearly import PRECIPITATION
 from rainledger.sources.observations import REASONS
@@ -14,13 +14,20 @@ from rainledger.sources.schemas import OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.sources.storage import materialise
 
 
-def compact(observations: DataFrame) -> DataFrame:
+def compact(observations: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The best report per station, date and element, with how many rows and values it stands for.
 
     A value beats none, then an unflagged report a flagged one, then the larger value wins. Each
     scanning task reduces a key's rows to its best one and its distinct values before the only
     shuffle, so a station that resends its figures all day is no hot key.
+
+    Given the :func:`repeated_keys`, a report that has no rival is kept without being shuffled.
     """
+    if repeated is not None:
+        rivals, alone = sieve.split(observations, repeated, *OBSERVATION_KEY)
+        counts = F.lit(1).cast("bigint"), F.col("value").isNotNull().cast("bigint")
+        return compact(rivals).union(alone.select(*OBSERVATION_KEY, *OBSERVATION_REPORT, *counts))
+
     report = F.struct(F.col("value").isNotNull(), F.col("qflag").isNull(), *OBSERVATION_REPORT)
     return observations.groupBy(*OBSERVATION_KEY).agg(
         *(F.max(report)[name].alias(name) for name in OBSERVATION_REPORT),
@@ -29,6 +36,23 @@ def compact(observations: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(observations: DataFrame) -> DataFrame:
+    """Every key with several reports, and some others of the same months.
+
+    Only a row per month is shuffled.
+    """
+    day = F.col("day")
+    months = packing.by_month(observations, "station", "element").agg(
+        (F.count("*") > F.bit_count(day_sets.gather(day))).alias("has_repeats"),
+        day_sets.gather_repeated(day).alias("days"),
+    )
+    every_day = F.sequence(F.lit(1), F.lit(packing.PLACES))
+    listed = F.filter(every_day, lambda number: day_sets.has(F.col("days"), number))
+    days = months.where("has_repeats").withColumn("day", F.explode_outer(listed))
+    date = (F.col("base") + day).cast(observations.schema["date"].dataType)
+    return days.withColumn("date", date).select(*OBSERVATION_KEY)
+
+
 def inventory(observations: DataFrame) -> DataFrame:
     """Per station and element: its rows, their defects, and its period of record.
 

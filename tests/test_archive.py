@@ -94,6 +94,18 @@ def test_compaction_keeps_one_of_the_best_reports_of_each_key(spark, odd_world):
         assert (n_rows, n_values) == (len(own), len({report.value for report in own} - {None}))
 
 
+def test_compaction_shuffles_only_reports_that_have_rivals(spark, tmp_path):
+    reports = made_up.rain("A", made_up.FEED_START.date(), [5] * 2000)
+    extra = {20120105: 1, 20120205: 2, 20120305: 3, 20120399: 2, -7: 2, None: 2}
+    reports += [("A", date, "PRCP", 9) for date in Counter(extra).elements()]
+    folder = made_up.write_tables(tmp_path, observations=reports)
+    with traffic(spark) as moved:
+        found = archive.archive_compaction(spark, folder).collect()
+    assert len(found) == 2003 and sum(row.n_rows for row in found) == len(reports)
+    assert {row.date: row.value for row in found if row.n_rows > 1} == dict.fromkeys(extra, 9)
+    assert 0 < sum(moved.shuffles) < 300
+
+
 def test_bundles_keep_every_report_and_stay_within_a_batch(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [("A", n % 5 or None, "PRCP", n % 3 or None, None if n % 9 else "T") for n in range(200)]

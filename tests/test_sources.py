@@ -89,6 +89,21 @@ def test_a_part_is_one_file_without_adaptive_execution(spark, configure, tmp_pat
     assert len(files) == len({file.parent for file in files})
 
 
+def test_a_table_is_divided_by_year_without_a_sort_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    before = plain.conf.getAll
+    rows = plain.range(50).selectExpr("id", "int(id % 3) AS yy")
+    stored = Outputs(plain, str(tmp_path)).table_by_year("table", rows)
+    plain.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = plain._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(stored, rows.collect())
+    assert all(".gz." in file.name for file in data_files(tmp_path))
+    assert plain.conf.getAll == before and not plain.catalog.listTables("global_temp")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = storage.materialise(spark.range(3))
     shared = urlparse(storage.shared_folder(spark)).path
