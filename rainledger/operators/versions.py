@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.operators import changes
+from rainledger.operators import changes, packing, sieve
 from rainledger.sources.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.sources.storage import materialise
 
@@ -18,6 +18,7 @@ def version_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """The archive's rows as version 0, and each key's changes as versions from 1 in order of issue.
 
     A version holds from ``valid_from`` until just before ``valid_to``; null leaves that end open.
+    Of the archive, only the months that the feed changes are shuffled.
     """
     in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("valid_from", "update_id")
     changed = materialise(
@@ -29,7 +30,10 @@ def version_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
     )
     first_changes = changed.where(F.col("version") == 1)
     ends = first_changes.select(*OBSERVATION_KEY, F.col("valid_from").alias("valid_to"))
-    original = archive.join(ends, OBSERVATION_KEY, "left")
+    near, apart = sieve.split(archive, ends, *packing.month_key())
+    # Keys are many times larger in memory than in their files, by which Spark would broadcast.
+    ended = near.join(ends.hint("merge"), OBSERVATION_KEY, "left")
+    original = ended.unionByName(apart, allowMissingColumns=True)
     original = original.withColumns({"version": F.lit(0), "deleted": F.lit(False)})
     both = changed.unionByName(original, allowMissingColumns=True)
     return both.select(*OBSERVATION_KEY, *VALIDITY, *OBSERVATION_REPORT)

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from rainledger.operators import daily, gauges
+from rainledger.operators import daily, gauges, versions
 from rainledger.operators.components import connected_components
 from rainledger.plans import consolidation, training
+from rainledger.sources.inputs import Inputs
 from tests import made_up
 from tests.compare import assert_rows
 from tests.executions import traffic
@@ -94,6 +95,24 @@ def test_a_blend_names_its_sources_and_lists_conflicts(spark, tmp_path):
     assert_rows(quarantine, [("a.csv", lines[-1], "bad_value")])
 
 
+@pytest.fixture
+def one_correction(tmp_path):
+    """An input folder with 2,000 days of rain, of which one is corrected from 5 to 77."""
+    change = (1, FEED_START, "update", "A", 20050505, "PRCP", 77)
+    reports = rain("A", START, [5] * 2000)
+    return made_up.write_tables(tmp_path, observations=reports, observation_updates=[change])
+
+
+def test_versions_shuffle_only_the_months_that_change(spark, configure, one_correction):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(spark, one_correction)
+    with traffic(spark) as moved:
+        feed = inputs.table("observation_updates")
+        found = versions.version_history(inputs.observations(), feed).collect()
+    assert len(found) == 2001 and [row.date for row in found if row.valid_to] == [20050505]
+    assert 0 < sum(moved.shuffles) < 100
+
+
 @pytest.fixture(scope="module")
 def stored_versions(spark, odd_world, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("versions"))
