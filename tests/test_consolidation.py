@@ -113,6 +113,14 @@ def test_versions_shuffle_only_the_months_that_change(spark, configure, one_corr
     assert 0 < sum(moved.shuffles) < 100
 
 
+def test_an_instant_is_read_without_shuffling_the_archive(spark, configure, one_correction):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with traffic(spark) as moved:
+        found = consolidation.archive_as_of(spark, one_correction).collect()
+    assert sorted(row.value for row in found) == [5] * 1999 + [77]
+    assert 0 < sum(moved.shuffles) < 100
+
+
 @pytest.fixture(scope="module")
 def stored_versions(spark, odd_world, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("versions"))
