@@ -19,16 +19,20 @@ PLACES = 31
 BUNDLED = ["date", "value"]
 
 
-def by_month(reports: DataFrame, *keys: str) -> GroupedData:
-    """Group by the keys and ``base``, after splitting each ``date`` into ``base + day``.
+def split_dates(reports: DataFrame) -> DataFrame:
+    """Add the two parts of each ``date``, which is ``base + day``.
 
     ``day`` runs from 1 to 31, so the base of a real date is its month as ``yyyyMM00``. Dates with
     other day digits fall into groups of their own and are not lost.
     """
     date = F.col("date").cast("bigint")
     day = F.pmod(F.pmod(date, 100) - 1, PLACES).cast("int") + 1
-    split = reports.withColumn("day", day).withColumn("base", date - F.col("day"))
-    return split.groupBy(*keys, "base")
+    return reports.withColumn("day", day).withColumn("base", date - F.col("day"))
+
+
+def by_month(reports: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and ``base``, after :func:`split_dates`."""
+    return split_dates(reports).groupBy(*keys, "base")
 
 
 def month_key() -> list[Column]:

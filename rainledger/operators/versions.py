@@ -8,32 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.operators import changes, packing, sieve
+from rainledger.session import task_count
 from rainledger.sources.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, OBSERVATION_REPORT
 from rainledger.sources.storage import materialise
 
 VALIDITY = ["version", "update_id", "valid_from", "valid_to", "deleted"]
+MONTH = ["station", "element", "base"]
+# Spark sizes tasks by compressed bytes, which gives each more changes than it can sort in memory.
+CHANGES_PER_TASK = 400_000
 
 
 def version_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """The archive's rows as version 0, and each key's changes as versions from 1 in order of issue.
 
     A version holds from ``valid_from`` until just before ``valid_to``; null leaves that end open.
-    Of the archive, only the months that the feed changes are shuffled.
+    Of the archive, only the months that the feed changes are shuffled, and those in bundles.
     """
-    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("valid_from", "update_id")
-    changed = materialise(
-        changes.known_changes(feed)
-        .distinct()
-        .withColumnRenamed("issued_at", "valid_from")
-        .withColumn("version", F.row_number().over(in_time))
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-    )
+    changed = materialise(_change_versions(feed))
     first_changes = changed.where(F.col("version") == 1)
-    ends = first_changes.select(*OBSERVATION_KEY, F.col("valid_from").alias("valid_to"))
-    near, apart = sieve.split(archive, ends, *packing.month_key())
-    # Keys are many times larger in memory than in their files, by which Spark would broadcast.
-    ended = near.join(ends.hint("merge"), OBSERVATION_KEY, "left")
-    original = ended.unionByName(apart, allowMissingColumns=True)
+    near, apart = sieve.split(archive, first_changes, *packing.month_key())
+    original = _with_ends(near, first_changes).unionByName(apart, allowMissingColumns=True)
     original = original.withColumns({"version": F.lit(0), "deleted": F.lit(False)})
     both = changed.unionByName(original, allowMissingColumns=True)
     return both.select(*OBSERVATION_KEY, *VALIDITY, *OBSERVATION_REPORT)
@@ -44,3 +38,35 @@ def as_of(versions: DataFrame, instant: datetime) -> DataFrame:
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
     still_holds = F.col("valid_to").isNull() | (F.col("valid_to") > instant)
     return versions.where(has_begun & still_holds & ~F.col("deleted")).select(*OBSERVATION_FIELDS)
+
+
+def _change_versions(feed: DataFrame) -> DataFrame:
+    """Each distinct change with its version and period, from one shuffle and one sort.
+
+    The sort puts the copies of a change side by side; the last, which sees the next version, stays.
+    A month's changes end up together, so they can be packed before they are shuffled again.
+    """
+    content = ["valid_from", "update_id", "deleted", *OBSERVATION_REPORT]
+    in_time = Window.partitionBy(*packing.month_key(), "date").orderBy(*content)
+    change = F.struct(*content)
+    numbering = {
+        "version": F.dense_rank().over(in_time),
+        "valid_to": F.lead("valid_from").over(in_time),
+        "is_copy": change.eqNullSafe(F.lead(change).over(in_time)),
+    }
+    known = changes.known_changes(feed).withColumnRenamed("issued_at", "valid_from")
+    tasks = max(task_count(feed.sparkSession), 1 + feed.count() // CHANGES_PER_TASK)
+    numbered = known.repartition(tasks, *packing.month_key()).withColumns(numbering)
+    return numbered.where(~F.col("is_copy")).drop("is_copy")
+
+
+def _with_ends(reports: DataFrame, first_changes: DataFrame) -> DataFrame:
+    """Add ``valid_to``, the instant of the key's first change, in a join of packed months."""
+    ends = packing.by_month(first_changes, "station", "element").agg(
+        packing.each_day("min(valid_from)").alias("ends")
+    )
+    bundles = packing.bundle(packing.split_dates(reports).select(*OBSERVATION_FIELDS, "base"))
+    # Months are many times larger in memory than in their files, by which Spark would broadcast.
+    ended = packing.unbundle(bundles.join(ends.hint("merge"), MONTH, "left"))
+    place = (F.col("date") - F.col("base") - 1).cast("int")
+    return ended.select(*OBSERVATION_FIELDS, F.get("ends", place).alias("valid_to"))

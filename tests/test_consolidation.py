@@ -121,6 +121,41 @@ def test_an_instant_is_read_without_shuffling_the_archive(spark, configure, one_
     assert 0 < sum(moved.shuffles) < 100
 
 
+def test_the_resent_reports_of_a_changed_month_are_shuffled_in_bundles(spark, tmp_path):
+    reports = [("A", 20050501 + n % 10, "PRCP", n) for n in range(5000)]
+    change = (1, FEED_START, "delete", "A", 20050501, "PRCP")
+    folder = made_up.write_tables(tmp_path, observations=reports, observation_updates=[change])
+    with traffic(spark) as moved:
+        found = consolidation.archive_as_of(spark, folder).collect()
+    assert sorted(row.value for row in found) == [n for n in range(5000) if n % 10]
+    assert 0 < sum(moved.shuffles) < 100
+
+
+def test_the_feed_is_shuffled_only_once_row_by_row(spark, tmp_path):
+    feed = [(n, FEED_START, "update", *row) for n, row in enumerate(rain("A", START, [7] * 3000))]
+    reports = rain("A", START, [5] * 3001)
+    folder = made_up.write_tables(tmp_path, observations=reports, observation_updates=feed)
+    with traffic(spark) as moved:
+        found = consolidation.archive_as_of(spark, folder).collect()
+    assert sorted(row.value for row in found) == [5] + [7] * 3000
+    assert len(feed) <= sum(moved.shuffles) < 1.2 * len(feed)
+
+
+def test_versions_tell_copies_from_ties_and_keep_impossible_dates_apart(spark, tmp_path):
+    days = [-(2**31), -1, 0, 2**31 - 1, *range(20050090, 20050202)]
+    later = FEED_START + timedelta(microseconds=1)
+    issues = [(later, "delete"), (FEED_START, "update"), (FEED_START, "update")]
+    issued = [(*issue, "A", day, "PRCP", 7) for day in days[::3] for issue in issues]
+    tables = {
+        "observations": [("A", day, "PRCP", value) for day in days for value in (5, 5, None)],
+        "observation_updates": [(n, *change) for n, change in enumerate(issued)] * 3,
+    }
+    found = consolidation.observation_version_history(
+        spark, made_up.write_tables(tmp_path, **tables)
+    )
+    assert_rows(found, PLAIN["observation_version_history"](World(tables)))
+
+
 @pytest.fixture(scope="module")
 def stored_versions(spark, odd_world, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("versions"))
