driest_90_days: sort months instead of days

Symptom: The last stage unfolded each month into days and sorted them all, so a task held far more than it read and would spill on a large archive.
Evidence: On 35 million reports that stage read 40 MB over 9 tasks, yet its largest task held 408 MB; no other stage held more than 55 MB.
Fix: Running totals and gaps come from windows over months. Days are unfolded afterwards and stream straight into the yearly aggregate.
Effect: at 1 GB of input CPU 661 -> 510 s, shuffle 0.87 -> 0.87 GB, spill 1.17 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 1093 -> 235 MB; at 6 GB of input CPU 2485 -> 1960 s, shuffle 5.32 -> 5.32 GB, spill 9.75 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 1613 -> 341 MB; with hot keys, at 1 GB of input CPU 554 -> 555 s, shuffle 0.86 -> 0.86 GB, spill 1.13 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1057 -> 235 MB.

@@ -5,6 +5,8 @@ A set is gathered by an aggregate of fixed size, however often its days are repo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def gather_repeated(day: Column) -> Column:
     return F.when(F.count(day) == F.bit_count(days) + F.bit_count(even), even).otherwise(days)
 
 
+def not_null(values: Sequence[Column]) -> Column:
+    """The set of the days that have a value, given a column for each day from the first."""
+    return sum(value.isNotNull().cast("bigint") * 2**day for day, value in enumerate(values, 1))
+
+
 def has(days: Column, day: Column | int) -> Column:
     """Whether the day is in the set."""
     return F.bit_get(days, F.lit(day)) == 1
@@ -36,6 +43,11 @@ def last(days: Column) -> Column:
     return F.when(days != 0, F.length(F.bin(days)) - 1)
 
 
+def last_absent(days: Column, until: Column) -> Column:
+    """The latest day from 1 to ``until`` that is not in the set; null if it has them all."""
+    return last(F.bitwise_not(days).bitwiseAND(_only(until + 1) - 2))
+
+
 def run_length(days: Column, day: Column) -> Column:
     """The number of consecutive days in the set that end on one of its days."""
     return day - last(F.bitwise_not(days).bitwiseAND(_only(day) - 1))

@@ -70,10 +70,10 @@ def daily_amounts(months: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def daily_series(months: DataFrame) -> DataFrame:
-    """:func:`daily_amounts`, gathered by station before unfolding, for windows along the days."""
-    gathered = months.select("station", "month", "amounts").repartition("station")
-    return daily_amounts(gathered.sortWithinPartitions("station", "month"))
+def daily_series(months: DataFrame, *kept: str) -> DataFrame:
+    """:func:`daily_amounts`, gathered by station before unfolding, so that no day is shuffled."""
+    gathered = months.select("station", "month", "amounts", *kept).repartition("station")
+    return daily_amounts(gathered.sortWithinPartitions("station", "month"), *kept)
 
 
 def record_lengths(months: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions import dates, geo, stats
-from rainledger.operators import daily, monthly
+from rainledger.functions import dates, day_sets, geo, stats
+from rainledger.operators import daily, monthly, packing
 from rainledger.operators.countries import attach_country, with_country_code
 from rainledger.operators.grid import place_in_cells
 from rainledger.operators.regions import label_regions
@@ -15,6 +17,7 @@ from rainledger.operators.runs import day_runs, group_runs, spells
 INDEX_LIMIT = 3.09
 SMALLEST_SPREAD_MM = 1e-6
 LARGEST_SKEW = 1 - 1e-6
+SHORTEST_MONTH = 28
 
 
 def dry_spells(months: DataFrame, min_days: int = 15) -> DataFrame:
@@ -37,25 +40,21 @@ def dry_streaks(days: DataFrame) -> DataFrame:
 def driest_periods(months: DataFrame, length: int = 90) -> DataFrame:
     """Per station and year, the driest of the unbroken periods of ``length`` days that end in it.
 
-    A period's total is a difference of running totals, so the cost does not grow with its length.
+    A period's total is a difference of running totals. Those are worked out a month at a time, so
+    a task sorts only months, and the days pass through it without being held.
     """
-    in_time = Window.partitionBy("station").orderBy("day")
-    so_far, before_start = (
-        F.sum("prcp").over(in_time.rowsBetween(Window.unboundedPreceding, last))
-        for last in (0, -length)
-    )
+    carried = ["known_days", "eve", "earlier_gap", "rain_before", "n_earlier"]
+    day = F.datediff("day", "eve")
+    last_gap = F.coalesce(_gap_in_month(day), "earlier_gap")
+    place = F.col("n_earlier") + day
+    total = F.get("rain_before", place - 1) + F.col("prcp") - F.get("rain_before", place - length)
     # Total and day of the year in one number, so that a plain minimum takes the earliest on ties.
     ranked = F.col("total") * 1000 + F.dayofyear("day")
     day_of_year = (F.col("driest") % 1000).cast("int")
     return (
-        daily.daily_series(months)
-        .select(
-            "station",
-            "day",
-            F.lag("day", length - 1).over(in_time).alias("first_day"),
-            (so_far - F.coalesce(before_start, F.lit(0))).alias("total"),
-        )
-        .where(F.datediff("day", "first_day") == length - 1)
+        daily.daily_series(_with_past(months, length - 1), *carried)
+        .where(F.datediff("day", last_gap) >= length)
+        .withColumn("total", total)
         .groupBy("station", F.year("day").alias("yy"))
         .agg(
             F.count("*").cast("int").alias("n_windows"),
@@ -223,6 +222,50 @@ def regions(totals: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _with_past(months: DataFrame, days_back: int) -> DataFrame:
+    """Give each station-month what its days need to know of the time before it.
+
+    ``eve`` is the day before the month, and ``earlier_gap`` the latest missing day up to then.
+    ``rain_before`` has the station's running total before each day: first for ``n_earlier`` days of
+    earlier months, which reach ``days_back`` days back if none is missing, then for its own.
+    """
+    in_time = Window.partitionBy("station").orderBy("month")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    recent = in_time.rowsBetween(-math.ceil(days_back / SHORTEST_MONTH), 0)
+    month, size = F.col("month"), F.size("amounts")
+    # A month's total and known days follow from its amounts, so they need not be shuffled.
+    amounts = [F.get("amounts", place) for place in range(packing.PLACES)]
+    total = sum(F.coalesce(amount, F.lit(0)).cast("bigint") for amount in amounts)
+
+    def add_day(totals: Column, amount: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + F.coalesce(amount, F.lit(0)))
+
+    running = F.slice(F.aggregate("amounts", F.array("earlier_rain"), add_day), 1, size)
+    absent_eve = F.when(~F.col("previous").eqNullSafe(month - 1), F.col("eve"))
+    gap_by_end = F.coalesce(_gap_in_month(size), absent_eve)
+    return (
+        months.repartition("station")
+        .select(
+            "*",
+            F.lag("month").over(in_time).alias("previous"),
+            F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias("earlier_rain"),
+        )
+        .withColumn("known_days", day_sets.not_null(amounts))
+        .withColumn("eve", F.date_sub(dates.month_start(month), 1))
+        .select(
+            "*",
+            F.coalesce(absent_eve, F.max(gap_by_end).over(earlier)).alias("earlier_gap"),
+            F.flatten(F.collect_list(running).over(recent)).alias("rain_before"),
+        )
+        .withColumn("n_earlier", F.size("rain_before") - size)
+    )
+
+
+def _gap_in_month(until: Column) -> Column:
+    """The date of a month's latest missing day up to day ``until``; null if there is none."""
+    return F.date_add("eve", day_sets.last_absent(F.col("known_days"), until))
+
+
 def _recent_sums(rows: DataFrame, amount: Column, months: int, name: str) -> DataFrame:
     """Per ``station``, ``yy`` and ``mm``: the sum over that many months, if none is missing."""
     recent = Window.partitionBy("station").orderBy("month").rangeBetween(1 - months, 0)

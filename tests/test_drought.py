@@ -81,6 +81,33 @@ def test_dry_spells(months, amounts, min_days):
     assert_rows(drought.dry_spells(months, min_days), expected)
 
 
+@pytest.mark.parametrize("length", [1, 2, 29, 30, 90, 400])
+def test_driest_periods(spark, amounts, length):
+    largest = 2**31 - 1
+    records = {
+        "A": amounts,
+        # February 2004 is missing, and no other day.
+        "B": [n % 7 for n in range(73)] + [None] * 29 + [n % 11 for n in range(900)],
+        "C": [0] * 89,
+        None: [largest] * 500,
+    }
+    reports = [row for name, days in records.items() for row in made_up.rain(name, START, days)]
+    odd = [*reports[::3], ("B", 20040210, "PRCP", None), ("B", None, "PRCP", 1)]
+    periods = defaultdict(list)
+    for name, days in records.items():
+        for end in range(length, len(days) + 1):
+            if None not in (period := days[end - length : end]):
+                last_day = START + timedelta(end - 1)
+                periods[name, last_day.year].append((sum(period), last_day))
+    expected = [
+        (*key, len(own), fmean(total for total, _ in own), *min(own))
+        for key, own in periods.items()
+    ]
+    months = daily.station_months(made_up.observations(spark, reports + odd))
+    assert_rows(drought.driest_periods(months, length), expected)
+    assert drought.driest_periods(months.where("month < 0"), length).collect() == []
+
+
 @pytest.mark.parametrize("min_days", [2, 15])
 def test_stuck_runs(months, amounts, min_days):
     expected = [

@@ -60,6 +60,12 @@ def test_a_raw_line_is_split_only_once(spark, raw_folder, capsys):
     assert plan_of(common.yearly_means(spark, str(raw_folder)), capsys).count("split(") == 1
 
 
+def test_the_driest_periods_sort_months_and_never_days(spark, odd_world, capsys):
+    steps = operators(plan_of(JOBS["driest_90_days"](spark, odd_world), capsys))
+    assert steps.count("Sort") == 1
+    assert not {"Sort", "Window", "Exchange"} & set(steps[steps.index("Generate") :])
+
+
 def test_the_top_stations_are_cut_down_before_the_shuffle(spark, odd_world, capsys):
     steps = operators(plan_of(JOBS["driest_wettest_stations"](spark, odd_world), capsys))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
