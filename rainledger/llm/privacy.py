op3_pii: shuffle only the words that could disclose an entity

Symptom: Finding disclosing words shuffled the counts of every word in the corpus and every word of each text with an entity, though few of them can be risky.
Evidence: On 0.51 GB, 133 of 329 MB were partial word counts, 98 MB joined words to those counts, and 36 MB moved word lists only to drop copies.
Fix: Work out how common a word may be and still disclose an entity beside it, and filter the others out before the shuffles with the existing sieve (16 MiB at most). Only texts with copies are deduplicated.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 512 -> 435 s, shuffle 0.24 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 93 -> 68 MB; at 6 GB of input CPU 2034 -> 1824 s, shuffle 1.84 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 25.71 -> 25.93 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 351 -> 113 MB; with hot keys, at 0.6 GB of input CPU 300 -> 310 s, shuffle 0.11 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 77 -> 68 MB.

@@ -7,7 +7,8 @@ all of it is as telling as the entity itself (Sánchez and Batet, JASIST 2016),
 removed in the documents that mention the entity.
 
 Copies of a text count once. Documents without an entity are never changed, and their texts are
-shuffled only if too many different texts have copies to broadcast their hashes.
+shuffled only if too many different texts have copies to broadcast their hashes. Words that stand
+beside no entity, or are too common to disclose one, are set apart before they are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from rainledger.llm import batches, frames
 from rainledger.llm.batches import Words
 from rainledger.llm.identifiers import TELLTALE, Span, by_start, find_identifiers
+from rainledger.operators import sieve
 from rainledger.operators.lookups import lookup
 from rainledger.sources.storage import materialise
 
@@ -32,6 +34,8 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 CONTENTS = "entities array<string>, terms array<long>"
 ARROW_CONTENTS = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.list_(pa.int64())})
+# Widens a bound, so that rounding never rules out a word that the exact test would find risky.
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -129,13 +133,18 @@ def _risky_terms(documents: DataFrame, mentioning: DataFrame, policy: Policy) ->
     copies = materialise(documents.groupBy(F.xxhash64("text").alias("digest")).count())
     total = copies.count()
     contents = materialise(_contents(mentioning))
+    mentions = materialise(_mentions(contents))
+    suspects = materialise(_suspects(contents, mentions, total, policy))
+    counts = _document_counts(documents, copies, suspects).join(suspects, "term")
+    rare = materialise(counts.where(F.col("with_term") <= F.col("limit")).drop("limit"))
     terms = contents.select("digest", F.explode("terms").alias("term"))
-    terms = lookup(terms, materialise(_document_counts(documents, copies)), "term")
+    terms, _ = sieve.split(terms, rare, "term")
+    terms = lookup(materialise(terms), rare, "term")
 
     # A pair shares no more texts than its rarer half has. If even so many would not make the word
     # risky, its verdict is known without counting them.
     at_most = F.least("with_entity", "with_term")
-    together = terms.join(materialise(_mentions(contents)), "digest")
+    together = terms.join(mentions, "digest")
     together = materialise(together.where(_discloses(at_most, total, policy)))
     pairs = together.groupBy("entity", "term", "with_entity", "with_term").count()
     risky = pairs.where(_discloses(F.col("count"), total, policy))
@@ -153,6 +162,26 @@ def _discloses(with_both: Column, total: int, policy: Policy) -> Column:
     return (information > 0) & (information + F.log(given_term) >= policy.disclosure * information)
 
 
+def _suspects(contents: DataFrame, mentions: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each ``term`` that may be risky, provided that no more than ``limit`` texts have it.
+
+    The limit is :func:`_discloses` solved for ``with_term``, for a word that stands in every text
+    of the commonest entity beside it. A word that exceeds it in ``contents`` alone is left out.
+    """
+    prior = F.max("with_entity") / total
+    smoothed = (total + policy.smoothing) * prior**policy.disclosure
+    limit = F.floor(smoothed * ROUNDING_MARGIN - policy.smoothing)
+    limits = mentions.groupBy("digest").agg(limit.alias("limit"))
+    return (
+        contents.join(materialise(limits), "digest")
+        .select(F.explode("terms").alias("term"), "limit")
+        .groupBy("term")
+        .agg(F.count("*").alias("at_least"), F.max("limit").alias("limit"))
+        .where(F.col("at_least") <= F.col("limit"))
+        .drop("at_least")
+    )
+
+
 def _contents(mentioning: DataFrame) -> DataFrame:
     """A row per different text: its ``digest``, and its distinct ``entities`` and ``terms``."""
 
@@ -163,9 +192,14 @@ def _contents(mentioning: DataFrame) -> DataFrame:
         ]
         return pa.array(rows, ARROW_CONTENTS)
 
-    found = batches.chunked_udf(list_contents, CONTENTS)(batches.readable("row.text"), "spans")
-    listed = mentioning.select("doc.digest", found.alias("found"))
-    return listed.select("digest", "found.*").distinct()
+    found = batches.chunked_udf(list_contents, CONTENTS)(batches.readable("text"), "spans")
+    keyed = mentioning.select("doc.digest", "row.text", "spans")
+    repeated = keyed.groupBy("digest").count().where(F.col("count") > 1)
+    copied, alone = (
+        half.select("digest", found.alias("found")).select("digest", "found.*")
+        for half in sieve.split(keyed, repeated, "digest")
+    )
+    return copied.distinct().union(alone)
 
 
 def _mentions(contents: DataFrame) -> DataFrame:
@@ -181,8 +215,11 @@ def _mentions(contents: DataFrame) -> DataFrame:
     return lookup(mentions, materialise(entities), "written").drop("written").distinct()
 
 
-def _document_counts(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """In how many different texts each ``term`` occurs, given each ``digest`` and its ``count``."""
+def _document_counts(documents: DataFrame, copies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many different texts each ``wanted`` ``term`` occurs, and perhaps some others.
+
+    ``copies`` has each ``digest`` and its ``count``.
+    """
 
     def count_terms(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(parts):
@@ -202,7 +239,7 @@ def _document_counts(documents: DataFrame, copies: DataFrame) -> DataFrame:
     else:
         texts = lookup(texts, repeated, "digest", "left")
     texts = texts.select(batches.readable("text").alias("text"), "count").fillna({"count": 1})
-    partial = texts.mapInArrow(count_terms, "term long, n double")
+    partial, _ = sieve.split(texts.mapInArrow(count_terms, "term long, n double"), wanted, "term")
     return partial.groupBy("term").agg(F.round(F.sum("n")).cast("long").alias("with_term"))
 
 

@@ -1,6 +1,9 @@
 """All addresses, numbers and names in these tests are made up."""
 
+import math
+import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 from rainledger.llm import privacy, queries
 from rainledger.llm.identifiers import KINDS, find_identifiers
 from rainledger.llm.tables import read_table
+from tests.executions import traffic
 from tests.llm.corpus import TEXTS, bag, odd_texts, prose, table, with_clashing_columns
 
 
@@ -117,6 +121,45 @@ def test_a_name_far_from_its_address_is_generalised(spark):
     assert bag(privacy.sanitise(table(spark, TEXTS, rows))) == bag(enumerate(expected))
 
 
+def test_words_that_cannot_disclose_anything_are_not_shuffled(spark, without_broadcasts):
+    common = " ".join(f"common{n}" for n in range(200))
+    signed = [f"{common} Owner{n} u{n}@mail.example" for n in range(60)]
+    others = [" ".join(f"rare{n}x{place}" for place in range(200)) for n in range(60)]
+    with traffic(spark) as moved:
+        texts = dict(privacy.sanitise(table(spark, TEXTS, enumerate(signed + others))).collect())
+    assert texts == dict(enumerate([f"{common} [CODE] [EMAIL]"] * 60 + others))
+    assert 0 < max(moved.shuffles) < 60 * 200 / 2
+
+
+@pytest.mark.parametrize("policy", [privacy.Policy(), privacy.Policy(disclosure=0.5, smoothing=2)])
+def test_the_risky_words_are_those_found_by_judging_every_pair(spark, policy):
+    chance, texts = random.Random(3), []
+    for _ in range(150):
+        owners = {int(chance.paretovariate(0.7)) for _ in range(chance.choice([0, 1, 1, 2]))}
+        words = [f"w{int(chance.paretovariate(0.4))}" for _ in range(8)]
+        names = [f"name{owner}" for owner in owners if chance.random() < 0.8]
+        texts.append(" ".join([*words, *names, *(f"u{owner}@mail.example" for owner in owners)]))
+    rows = [*enumerate([*texts, *texts[:20], "", None]), *enumerate(texts[:30]), (None, texts[1])]
+
+    different = [set((text or "").split()) for text in {text for _, text in rows}]
+    alone = Counter(word for own in different for word in own)
+    both = Counter((entity, word) for own in different for entity in own for word in own)
+
+    def discloses(word, entity):
+        prior, weight = alone[entity] / len(different), policy.smoothing
+        given_word = (both[entity, word] + weight * prior) / (alone[word] + weight)
+        return math.log(given_word / prior) >= -policy.disclosure * math.log(prior)
+
+    def masked(text):
+        words = text.split()
+        entities = {word: "[EMAIL]" for word in words if "@" in word}
+        risky = {word: "[CODE]" for word in words for one in entities if discloses(word, one)}
+        return " ".join((risky | entities).get(word, word) for word in words)
+
+    expected = [(doc_id, text and masked(text)) for doc_id, text in rows]
+    assert bag(privacy.sanitise(table(spark, TEXTS, rows), policy)) == bag(expected)
+
+
 def test_an_empty_table(spark):
     assert privacy.sanitise(table(spark, TEXTS)).collect() == []
 
