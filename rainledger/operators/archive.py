delivery_file_audit: shuffle only the lines that may repeat

Symptom: Counting a file's repeats sent the whole text of every readable line through a shuffle.
Evidence: Of 2.57 million lines, 2.52 million rows and 44 MB were shuffled, since the partial aggregate finds almost nothing to merge.
Fix: A first pass that parses nothing finds the station, date and element keys that occur twice in a file. The sieve (16 MiB at most) marks their lines, which are still compared whole; all others are counted where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 267 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 436 -> 72 MB; at 6 GB of input CPU 842 -> 679 s, shuffle 4.33 -> 0.30 GB, spill 1.64 -> 0.00 GB, read 0.68 -> 1.38 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 1007 -> 88 MB; with hot keys, at 1 GB of input CPU 235 -> 273 s, shuffle 0.71 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 76 MB.

@@ -46,9 +46,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
         (F.count("*") > F.bit_count(day_sets.gather(day))).alias("has_repeats"),
         day_sets.gather_repeated(day).alias("days"),
     )
-    every_day = F.sequence(F.lit(1), F.lit(packing.PLACES))
-    listed = F.filter(every_day, lambda number: day_sets.has(F.col("days"), number))
-    days = months.where("has_repeats").withColumn("day", F.explode_outer(listed))
+    days = months.where("has_repeats").withColumn("day", F.explode_outer(_listed(F.col("days"))))
     date = (F.col("base") + day).cast(observations.schema["date"].dataType)
     return days.withColumn("date", date).select(*OBSERVATION_KEY)
 
@@ -89,12 +87,19 @@ def inventory(observations: DataFrame) -> DataFrame:
     )
 
 
-def delivery_audit(checked_lines: DataFrame) -> DataFrame:
-    """Per delivered file: its lines by fault, and how many readable ones are odd or repeated."""
+def delivery_audit(checked_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Per delivered file: its lines by fault, and how many readable ones are odd or repeated.
+
+    Repeats are found by comparing whole texts. Given the :func:`repeated_line_keys`, a line that
+    has no rival is counted without being shuffled.
+    """
     reason = F.col("reason")
-    is_readable = reason.isNull()
+    is_readable = is_compared = reason.isNull()
+    if repeated is not None:
+        checked_lines = sieve.mark(_with_line_key(checked_lines), repeated, "series", "place")
+        is_compared = is_readable & F.col(sieve.MAY_MATCH)
     copies = checked_lines.groupBy(
-        "file_name", "reason", "is_regular", F.when(is_readable, F.col("line")).alias("line")
+        "file_name", "reason", "is_regular", F.when(is_compared, F.col("line")).alias("line")
     ).count()
 
     def lines_where(condition: Column) -> Column:
@@ -105,10 +110,20 @@ def delivery_audit(checked_lines: DataFrame) -> DataFrame:
         *(lines_where(reason == name).alias(f"n_{name}") for name in REASONS),
         lines_where(is_readable).alias("n_readable"),
         lines_where(is_readable & ~F.col("is_regular")).alias("n_irregular"),
-        (lines_where(is_readable) - F.count("line")).alias("n_repeats"),
+        (lines_where(F.col("line").isNotNull()) - F.count("line")).alias("n_repeats"),
     )
 
 
+def repeated_line_keys(lines: DataFrame) -> DataFrame:
+    """The ``series`` and ``place`` of every line that its file repeats, and of some others.
+
+    No line is parsed, and only a narrow row per file, station, element and month is shuffled.
+    """
+    places = day_sets.gather_repeated(F.col("place")).alias("places")
+    months = _with_line_key(lines).groupBy("series").agg(places).where(F.col("places") != 0)
+    return months.select("series", F.explode(_listed(F.col("places"))).alias("place"))
+
+
 def refusals(checked_lines: DataFrame) -> DataFrame:
     """Per file with a line that is neither blank nor readable in exactly eight fields: the first.
 
@@ -176,3 +191,23 @@ def join_losses(means: DataFrame, stations: DataFrame, countries: DataFrame) ->
             (F.greatest(*entries) > 1).alias("multiplied"),
         )
     )
+
+
+def _with_line_key(lines: DataFrame) -> DataFrame:
+    """Add ``series``, a hash of file, station, month and element, and the day's ``place`` in it.
+
+    Equal lines of a file get equal keys, whatever they hold. Different lines that share a key only
+    cost a comparison.
+    """
+    # Cut as bytes, since a line need not be valid UTF-8.
+    dated = F.substring_index("line", ",", 2).cast("binary")
+    keyed = F.substring_index("line", ",", 3).cast("binary")
+    size = F.length(dated)
+    series = F.xxhash64("file_name", F.substring(dated, 1, size - 2), F.substr(keyed, size + 1))
+    tens, units = (F.ascii(F.substring(dated, end, 1).cast("string")) for end in (-2, -1))
+    return lines.withColumns({"series": series, "place": (10 * tens + units) % packing.PLACES + 1})
+
+
+def _listed(days: Column) -> Column:
+    every_day = F.sequence(F.lit(1), F.lit(packing.PLACES))
+    return F.filter(every_day, lambda number: day_sets.has(days, number))

@@ -19,7 +19,7 @@ MARKS_PER_KEY = 4
 WORDS_PER_LINE = 64
 MOST_LINES = 2**15
 
-LINE, WORDS = "sieve_line", "sieve_words"
+LINE, WORDS, MAY_MATCH = "sieve_line", "sieve_words", "sieve_may_match"
 
 
 def split(rows: DataFrame, keys: DataFrame, *on: Column | str) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +28,12 @@ def split(rows: DataFrame, keys: DataFrame, *on: Column | str) -> tuple[DataFram
     Null agrees with null. ``on`` must have the same types on both sides. Each half reads ``rows``
     anew, so give a stored table or a cheap view of one.
     """
+    marked, may_match = mark(rows, keys, *on), F.col(MAY_MATCH)
+    return marked.where(may_match).drop(MAY_MATCH), marked.where(~may_match).drop(MAY_MATCH)
+
+
+def mark(rows: DataFrame, keys: DataFrame, *on: Column | str) -> DataFrame:
+    """Both halves of :func:`split` from one reading of ``rows``, told apart by ``MAY_MATCH``."""
     row_types, key_types = ([kind for _, kind in side.select(*on).dtypes] for side in (rows, keys))
     if row_types != key_types:
         raise ValueError("Rows and keys must have the same types to be compared by their hashes")
@@ -38,7 +44,7 @@ def split(rows: DataFrame, keys: DataFrame, *on: Column | str) -> tuple[DataFram
     line, word, marks = _place(digest, lines)
     probed = rows.join(F.broadcast(_bloom_filter(digests, lines)), line == F.col(LINE), "left")
     may_match = F.get(WORDS, word).bitwiseAND(marks).eqNullSafe(marks)
-    return probed.where(may_match).drop(LINE, WORDS), probed.where(~may_match).drop(LINE, WORDS)
+    return probed.withColumn(MAY_MATCH, may_match).drop(LINE, WORDS)
 
 
 def _bloom_filter(digests: DataFrame, lines: int) -> DataFrame:

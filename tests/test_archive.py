@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from rainledger.operators import packing, sketches
+from rainledger.operators.archive import delivery_audit, repeated_line_keys
 from rainledger.plans import archive
 from rainledger.sources import storage
 from rainledger.sources.deliveries import DeliveryStore
+from rainledger.sources.observations import check_lines
 from tests import made_up
 from tests.compare import assert_matches_definition, assert_rows, database, rows_of
 from tests.executions import traffic
@@ -106,6 +108,37 @@ def test_compaction_shuffles_only_reports_that_have_rivals(spark, tmp_path):
     assert 0 < sum(moved.shuffles) < 300
 
 
+def test_the_audit_shuffles_only_lines_that_have_rivals(spark, tmp_path):
+    reports = made_up.rain("A", made_up.FEED_START.date(), [5] * 2000)
+    lines = [",".join(map(str, report)) + ",,,," for report in reports]
+    lines += [lines[0], lines[700], lines[700], lines[1500].replace(",5,", ",+5,")]
+    rows = [(number, "a.csv", line) for number, line in enumerate(lines)]
+    folder = made_up.write_tables(tmp_path, observation_lines=rows)
+    with traffic(spark) as moved:
+        found = archive.delivery_file_audit(spark, folder).collect()
+    assert found == [("a.csv", 2004, 0, 0, 0, 0, 2004, 0, 3)]
+    assert 0 < sum(moved.shuffles) < 300
+
+
+def test_the_audit_counts_repeats_among_odd_lines(spark):
+    # Made-up lines, some of them deliberately corrupted.
+    readable = [b"A,20000101,PRCP,1,,,,", b"A,20000101,PRCP,01,,,,", b"A,20000132,PRCP,1,,,,"]
+    irregular = [b"A,+20000101,PRCP", b"A,-7,PRCP,", b"\xf0,5,PRCP", "Ä,0,é".encode()]
+    faulty = [b"", b" ", None, b"A;20000101;PRCP;1", b"A,,PRCP", b"A,20000101,PRCP,T,,,,"]
+    copies = {"once.csv": 1, "twice.csv": 2, None: 3}
+    rows = [(name, x) for name, n in copies.items() for x in (readable + irregular + faulty) * n]
+    lines = spark.createDataFrame(rows, "file_name string, line binary")
+    lines = lines.selectExpr("file_name", "string(line) AS line")
+
+    def audit(lines):
+        return delivery_audit(check_lines(lines), repeated_line_keys(lines)).collect()
+
+    assert {row[0]: row[1:] for row in audit(lines)} == {
+        name: (13 * n, 2 * n, 2 * n, n, n, 7 * n, 4 * n, 7 * (n - 1)) for name, n in copies.items()
+    }
+    assert audit(lines.limit(0)) == []
+
+
 def test_bundles_keep_every_report_and_stay_within_a_batch(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [("A", n % 5 or None, "PRCP", n % 3 or None, None if n % 9 else "T") for n in range(200)]
